@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.sources.archive_folder import archive_sums, list_archives, move_archives, write_archives
+from imagelens.sources.warehouse import Warehouse
 
 
 def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
@@ -20,24 +21,24 @@ def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
     return compared.selectExpr("dataset", "source_file", f"{status} AS status", "actual_md5", "n_bytes")
 
 
-def data_folder(landing_folder: str) -> str:
+def data_folder(warehouse: Warehouse) -> str:
     """Where the admitted archives lie."""
-    return f"{landing_folder}/data"
+    return warehouse.archive_folder("data")
 
 
-def land_archives(archives: DataFrame, checksums: DataFrame, landing_folder: str) -> DataFrame:
+def land_archives(archives: DataFrame, checksums: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make the `data_folder` hold exactly the verified archives, and return `verify_checksums`.
 
     Files that are already there with the right sum are left alone. Any other file found there is kept
     under `set_aside` for inspection. New files are written under `staging` and moved in when complete,
     so a stopped run can simply be repeated.
     """
-    folder = data_folder(landing_folder)
+    folder = data_folder(warehouse)
     verdicts = materialize(verify_checksums(archives, checksums))
     identity = ["dataset", "source_file", "actual_md5"]
     admitted = verdicts.where("status = 'ok'").select(*identity)
     present = materialize(archive_sums(list_archives(archives.sparkSession, folder)))
-    move_archives(present.join(admitted, identity, "left_anti"), folder, f"{landing_folder}/set_aside/{uuid.uuid4().hex}")
+    move_archives(present.join(admitted, identity, "left_anti"), folder, warehouse.archive_folder(f"set_aside/{uuid.uuid4().hex}"))
     absent = admitted.join(present, identity, "left_anti").drop("actual_md5")
-    write_archives(lookup(archives, absent, absent.columns, "left_semi"), folder, f"{landing_folder}/staging")
+    write_archives(lookup(archives, absent, absent.columns, "left_semi"), folder, warehouse.archive_folder("staging"))
     return verdicts

@@ -43,10 +43,9 @@ def run_study(archives: DataFrame, checksums: DataFrame, split_sizes: DataFrame,
     A dataset halts as bad_checksum before any of it is decoded, or as invalid at the validation gate.
     """
     spark = warehouse.spark
-    landing_folder = f"{warehouse.folder}/archives"
-    landed = warehouse.table("archive_landing").replace(land_archives(archives, checksums, landing_folder))
+    landed = warehouse.table("archive_landing").replace(land_archives(archives, checksums, warehouse))
     datasets = landed.dropna(subset="dataset").groupBy("dataset").agg(F.expr("bool_and(status = 'ok') AS verified"))
-    verified = _only(list_archives(spark, data_folder(landing_folder)), datasets.where("verified"))
+    verified = _only(list_archives(spark, data_folder(warehouse)), datasets.where("verified"))
 
     build = build_metadata(verified, split_sizes, warehouse)
     complete = passed_datasets(warehouse)

@@ -19,7 +19,7 @@ def file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archives whose MD5 matches a published sum, and give the status of every file."""
     delivery = inputs.tables(spark, data_dir, "archive_files", "checksums")
-    return landing.land_archives(*delivery, scratch_folder(spark, "landing")).drop("dataset")
+    return landing.land_archives(*delivery, inputs.fresh_warehouse(spark)).drop("dataset")
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

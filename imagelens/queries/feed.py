@@ -6,7 +6,7 @@ from imagelens.jobs import intake
 from imagelens.jobs.ledger import StoredLedger
 from imagelens.operators import feed, ledger
 from imagelens.queries import inputs
-from imagelens.sources.tables import read_table
+from imagelens.sources.tables import read_table, table_path
 from imagelens.streaming import ingest, monitors, scoring
 from imagelens.streaming.runner import read_arrivals
 
@@ -86,4 +86,4 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, f"{data_dir}/arrivals.parquet")
+    return read_arrivals(spark, table_path(data_dir, "arrivals"))

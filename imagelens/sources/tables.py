@@ -36,13 +36,18 @@ SCHEMAS = {
 COLLECTION_DATASET = "core"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its declared schema."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
-def read_listing(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a publisher's list, such as `checksums`, from Parquet or from a `.csv` file with a header."""
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table from Parquet or, as suits a publisher's list, from a `.csv` file with a header."""
     reader = spark.read.schema(SCHEMAS[name])
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")

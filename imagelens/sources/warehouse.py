@@ -168,7 +168,7 @@ class StoredTable:
 
 
 class Warehouse:
-    """A folder with `tables/<name>`, `reports/<name>` and the progress of streams in `streams/<name>`."""
+    """A folder with `tables`, `reports`, landed `archives` and the progress of `streams`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -182,6 +182,10 @@ class Warehouse:
         """A CSV report. Its part files each have a header, and are in report order by file name."""
         return StoredTable(self.spark, f"{self.folder}/reports/{name}", "csv")
 
+    def archive_folder(self, name: str) -> str:
+        """A folder of archive files."""
+        return f"{self.folder}/archives/{name}"
+
     def stream_folder(self, name: str) -> str:
         """Where a stream keeps its offsets and state."""
         return f"{self.folder}/streams/{name}"

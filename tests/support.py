@@ -6,11 +6,13 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from imagelens.queries import sql
 from imagelens.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -54,11 +56,21 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def sql_rows(data_dir: str, name: str) -> tuple[list[str], list[dict]]:
+    """The columns and rows that DuckDB computes from a query's statement."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        result = connection.sql(sql.statement(name))
+        return result.columns, [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def picture(seed: int, label: int | None = 0) -> np.ndarray:
     """A standard image of noise. Label 1 tends to be flatter, and a little brighter in its upper half."""
     random = np.random.default_rng(seed)
     ill = label == 1
-    values = random.normal(random.normal(120, 8), random.normal(40 - 5 * ill, 4), (28, 28))
+    # Contrast is spread evenly over its range, so no sound image falls below the low-variance fence by chance.
+    values = random.normal(random.normal(120, 8), 33 + seed * 7 % 15 - 5 * ill, (28, 28))
     values[:14] += random.normal(8 * ill, 5)
     return values.clip(0, 255).astype(np.uint8)
 

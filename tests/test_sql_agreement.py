@@ -3,21 +3,11 @@
 import functools
 from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 from pyspark import inheritable_thread_target
 
 from imagelens.queries import catalog, sql
-from imagelens.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, rows_of
-
-
-def sql_rows(data_dir: str, name: str) -> tuple[list[str], list[dict]]:
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        result = connection.sql(sql.statement(name))
-        return result.columns, [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def spark_rows(session, data_dir: str, name: str) -> tuple[list[str], list[dict]]:
