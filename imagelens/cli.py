@@ -14,7 +14,7 @@ from imagelens.sources import files
 from imagelens.sources.archive_folder import list_archives
 from imagelens.sources.archives import read_images
 from imagelens.sources.dicom import read_dicom
-from imagelens.sources.tables import COLLECTION_DATASET, read_table_at, table_path
+from imagelens.sources.tables import COLLECTION_DATASET, SCHEMAS, literal_table, read_table_at, table_path
 from imagelens.sources.warehouse import Warehouse
 from imagelens.streaming import ingest, monitors, scoring
 from imagelens.streaming.runner import read_arrivals
@@ -71,7 +71,11 @@ class _Run:
         return files.as_uri(given) if given else table_path(self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table_at(self.spark, self.path(name), name)
+        path = self.path(name)
+        # A feed that has no history yet starts with an empty ledger.
+        if name == "image_ledger" and not (files.is_file(path) or files.list_folder(path)):
+            return literal_table(self.spark, [], SCHEMAS[name])
+        return read_table_at(self.spark, path, name)
 
     def archives(self) -> DataFrame:
         folder = self.arguments.archives

@@ -9,7 +9,7 @@ from imagelens.modeling.features import labelled_examples
 from imagelens.modeling.logistic import model_table
 from imagelens.modeling.selection import held_out_scores, model_metrics, search_table, select_model
 from imagelens.plans.lineage import materialize
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
 from imagelens.sources.warehouse import Warehouse
 
@@ -23,7 +23,9 @@ def train_baseline(images: DataFrame, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     examples = labelled_examples(images)
     selection = select_model(examples)
-    settings = literal_table(spark, [(selection.c, selection.threshold)] if selection else [], "C double, threshold double")
+    settings = literal_table(
+        spark, [(selection.c, selection.threshold)] if selection else [], "C double, threshold double"
+    )
     metrics = materialize(model_metrics(settings, held_out_scores(examples, selection)))
     concurrently(
         spark,

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame
 
 from imagelens.jobs.ledger import StoredLedger
-from imagelens.operators.feed import PARTITION_COLUMNS, PROVENANCE_COLUMNS, distinct_arrivals, with_errors
+from imagelens.operators.feed import (
+    PARTITION_COLUMNS,
+    PROVENANCE_COLUMNS,
+    distinct_arrivals,
+    grouped_by_folder,
+    with_errors,
+)
 from imagelens.operators.ledger import CONTENT_COLUMNS, new_content_metadata, recomputed_metadata, settled_hashes
 from imagelens.plans.lineage import materialize
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
 from imagelens.sources.warehouse import Warehouse
 
@@ -25,7 +31,9 @@ def quarantine_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
     checked = with_errors(arrivals)
     _, quarantined = concurrently(
         warehouse.spark,
-        lambda: warehouse.table(ACCEPTED_TABLE).replace(distinct_arrivals(checked.where("errors IS NULL").drop("errors"))),
+        lambda: warehouse.table(ACCEPTED_TABLE).replace(
+            distinct_arrivals(checked.where("errors IS NULL").drop("errors"))
+        ),
         lambda: warehouse.table(QUARANTINE_TABLE).replace(distinct_arrivals(checked.where("errors IS NOT NULL"))),
     )
     return quarantined
@@ -37,7 +45,7 @@ def append_new_metadata(arrivals: DataFrame, ledger: DataFrame, warehouse: Wareh
     known = settled_hashes(ledger)
     if store.exists:
         known = known.unionByName(store.read().select("content_hash"))
-    return store.append(new_content_metadata(arrivals, known), PARTITION_COLUMNS)
+    return store.append(grouped_by_folder(new_content_metadata(arrivals, known), "content_hash"), PARTITION_COLUMNS)
 
 
 def recompute_stale_metadata(ledger: StoredLedger, images: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -52,6 +60,6 @@ def recompute_stale_metadata(ledger: StoredLedger, images: DataFrame, warehouse:
     origins = store.read() if store.exists else literal_table(warehouse.spark, [], _ORIGIN_SCHEMA)
     origins = origins.select("content_hash", "n_arrivals", *PROVENANCE_COLUMNS)
     rows = recomputed.withColumnRenamed("ledger_key", "content_hash").join(origins, "content_hash", "left")
-    store.upsert(rows.select(*CONTENT_COLUMNS), ["content_hash"], PARTITION_COLUMNS)
+    store.upsert(grouped_by_folder(rows.select(*CONTENT_COLUMNS), "content_hash"), ["content_hash"], PARTITION_COLUMNS)
     ledger.mark_current(recomputed.select("ledger_key"))
     return outcomes

@@ -13,12 +13,20 @@ from imagelens.sources.warehouse import Warehouse
 
 def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
     """One row per delivered or listed file: ok, mismatch, missing or unexpected. Any listed sum may match."""
-    listed = checksums.where("expected_md5 IS NOT NULL").groupBy("source_file")
-    published = listed.agg(F.expr("collect_set(lower(expected_md5)) AS sums"))
-    status = """CASE WHEN actual_md5 IS NULL THEN 'missing' WHEN sums IS NULL THEN 'unexpected'
-        WHEN array_contains(sums, actual_md5) THEN 'ok' ELSE 'mismatch' END"""
-    compared = archive_sums(archives).join(published, "source_file", "full")
-    return compared.selectExpr("dataset", "source_file", f"{status} AS status", "actual_md5", "n_bytes")
+    listed = checksums.where("expected_md5 IS NOT NULL").selectExpr("source_file", "lower(expected_md5) AS actual_md5")
+    published = listed.distinct().withColumn("listed", F.lit(True))
+    files = (
+        archive_sums(archives)
+        .join(published, ["source_file", "actual_md5"], "full")
+        .groupBy("source_file")
+        .agg(
+            F.expr("max(struct(dataset, actual_md5, n_bytes, listed)) FILTER (WHERE n_bytes IS NOT NULL) AS came"),
+            F.expr("bool_or(listed) AS listed"),
+        )
+    )
+    status = """CASE WHEN came IS NULL THEN 'missing' WHEN came.listed THEN 'ok'
+        WHEN listed THEN 'mismatch' ELSE 'unexpected' END"""
+    return files.selectExpr("came.dataset", "source_file", f"{status} AS status", "came.actual_md5", "came.n_bytes")
 
 
 def data_folder(warehouse: Warehouse) -> str:
@@ -38,7 +46,9 @@ def land_archives(archives: DataFrame, checksums: DataFrame, warehouse: Warehous
     identity = ["dataset", "source_file", "actual_md5"]
     admitted = verdicts.where("status = 'ok'").select(*identity)
     present = materialize(archive_sums(list_archives(archives.sparkSession, folder)))
-    move_archives(present.join(admitted, identity, "left_anti"), folder, warehouse.archive_folder(f"set_aside/{uuid.uuid4().hex}"))
+    move_archives(
+        present.join(admitted, identity, "left_anti"), folder, warehouse.archive_folder(f"set_aside/{uuid.uuid4().hex}")
+    )
     absent = admitted.join(present, identity, "left_anti").drop("actual_md5")
     write_archives(lookup(archives, absent, absent.columns, "left_semi"), folder, warehouse.archive_folder("staging"))
     return verdicts

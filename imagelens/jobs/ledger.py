@@ -43,10 +43,11 @@ class StoredLedger:
         if self._journal.exists:
             # Looking the batch up in the journal scans the journal, but does not shuffle it.
             journalled = self._journal.read().select("arrival_id")
-            seen = lookup(journalled, unseen.select("arrival_id"), ["arrival_id"], "left_semi")
+            seen = lookup(journalled, unseen, ["arrival_id"], "left_semi")
             unseen = lookup(unseen, seen, ["arrival_id"], "left_anti")
         if not unseen.isEmpty():
-            self._journal.append(unseen.withColumn("lot", F.lit(self._journal.position + 1)), position=self._journal.position + 1)
+            lot = self._journal.position + 1
+            self._journal.append(unseen.withColumn("lot", F.lit(lot)), position=lot)
         if self._journal.position > self._entries.position:
             pending = self._journal.read().where(F.col("lot") > self._entries.position)
             self._entries.upsert(self._changes(pending), _KEY, position=self._journal.position)
@@ -60,8 +61,10 @@ class StoredLedger:
         """The entries under the delivered keys, and the other entries that those now supersede."""
         stored = self._entries.read()
         updated = materialize(updated_entries(stored, delivered))
-        updated_keys = materialize(updated.select(*_KEY))
-        old_claims = lookup(claimed_keys(stored), updated_keys, _KEY, "left_semi")
-        claims = materialize(old_claims.union(claimed_keys(updated)).distinct().withColumn("superseded", F.lit(True)))
-        retired = lookup(stored.where("NOT superseded").drop("superseded"), claims, _KEY).join(updated_keys, _KEY, "left_anti")
-        return updated.join(claims, _KEY, "left").fillna({"superseded": False}).unionByName(retired)
+        # Only the updated entries can be newly claimed or make new claims. Just keys are joined to find them.
+        new_claims = claimed_keys(updated)
+        claimed = lookup(claimed_keys(stored).union(new_claims), updated, _KEY, "left_semi")
+        reached = lookup(stored.where("NOT superseded").select(*_KEY), new_claims.distinct(), _KEY, "left_semi")
+        claims = materialize(claimed.union(reached).distinct().withColumn("superseded", F.lit(True)))
+        retired = lookup(stored.drop("superseded"), claims, _KEY).join(updated, _KEY, "left_anti")
+        return lookup(updated, claims, _KEY, "left").fillna({"superseded": False}).unionByName(retired)

@@ -13,7 +13,7 @@ from imagelens.operators.duplicates import largest_first
 from imagelens.operators.outliers import unusual_images
 from imagelens.operators.profile import is_standard_profile
 from imagelens.plans.joins import lookup
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources import files
 from imagelens.sources.warehouse import Warehouse
 
@@ -35,7 +35,9 @@ def export_reports(warehouse: Warehouse, datasets: DataFrame | None = None) -> d
     metadata = stored(METADATA_TABLE)
     standard = metadata.where(is_standard_profile())
     reports: dict[str, Callable[[], DataFrame]] = {
-        "validation_results": lambda: stored(RESULTS_TABLE).orderBy(*by, "position").select(*by, "check", "status", "detail"),
+        "validation_results": lambda: stored(RESULTS_TABLE).orderBy(*by, "position").select(
+            *by, "check", "status", "detail"
+        ),
         "duplicate_images": lambda: largest_first(stored(DUPLICATES_TABLE), by),
         "split_summary": lambda: classes.split_summary(metadata, by),
         "intensity_by_class": lambda: classes.intensity_by_class(standard, by),
@@ -57,7 +59,9 @@ def report_inventory(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
         report = warehouse.report(name)
         part = min(file for file in files.list_folder(report.path) if file.endswith(".csv"))
         header = files.first_line(f"{report.path}/{part}")
-        return report.read().select(F.lit(name).alias("report"), F.lit(header).alias("header"), F.expr("count(*) AS n_rows"))
+        return report.read().select(
+            F.lit(name).alias("report"), F.lit(header).alias("header"), F.expr("count(*) AS n_rows")
+        )
 
     return functools.reduce(DataFrame.unionByName, map(entry, names))
 

@@ -19,7 +19,7 @@ from imagelens.modeling.selection import Selection, held_out_scores, model_metri
 from imagelens.operators import classes, duplicates, evaluation, outliers, roc
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.archive_folder import list_archives
 from imagelens.sources.archives import read_images
 from imagelens.sources.warehouse import Warehouse
@@ -90,7 +90,9 @@ def _report(images: DataFrame, complete: DataFrame, warehouse: Warehouse) -> Dat
     balance = reports["split_summary"].where(f"split = '{TOTAL}'").select("dataset", "pct_pneumonia")
     contrast = reports["intensity_effect_size"].where(f"split = '{TOTAL}' AND statistic = 'std_intensity'")
     n_unusual = unusual.groupBy("dataset").agg(F.expr("count(DISTINCT image_id) AS n_unusual"))
-    return balance.join(contrast.selectExpr("dataset", "cohens_d AS contrast_d"), "dataset", "left").join(n_unusual, "dataset", "left")
+    return balance.join(contrast.selectExpr("dataset", "cohens_d AS contrast_d"), "dataset", "left").join(
+        n_unusual, "dataset", "left"
+    )
 
 
 def _describe_intensities(metadata: DataFrame, images: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -118,7 +120,7 @@ def _model(images: DataFrame, complete: DataFrame, warehouse: Warehouse) -> Data
         for frames in zip(*((part.search, part.scores, part.ablation) for part in parts), strict=True)
     )
     settings = materialize(search.where("selected").select("dataset", "C", "threshold"))
-    decided = materialize(lookup(roc.roc_steps(scores, _CURVE), settings, BY_DATASET))
+    decided = materialize(lookup(roc.roc_steps(scores, _CURVE, with_corners=True), settings, BY_DATASET))
     test_metrics = evaluation.classification_metrics(decided.where("split = 'test'"), _CURVE)
     concurrently(
         spark,

@@ -9,7 +9,7 @@ from imagelens.operators import checks, duplicates
 from imagelens.operators.outliers import low_variance_images
 from imagelens.operators.profile import METADATA_COLUMNS, profile_images
 from imagelens.plans.lineage import materialize
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.warehouse import Warehouse
 
 METADATA_TABLE = "image_metadata"
@@ -42,7 +42,9 @@ def audit(metadata: DataFrame, formats: DataFrame, split_sizes: DataFrame, by: S
         lambda: low_variance_images(metadata, by),
         lambda: materialize(duplicates.duplicate_groups(metadata, by)),
     )
-    return Audit(checks.validation_results(metadata, formats, split_sizes, low_variance, groups, by), low_variance, groups)
+    return Audit(
+        checks.validation_results(metadata, formats, split_sizes, low_variance, groups, by), low_variance, groups
+    )
 
 
 def validate(formats: DataFrame, split_sizes: DataFrame, warehouse: Warehouse, by: Sequence[str] = ()) -> Audit:
@@ -53,7 +55,9 @@ def validate(formats: DataFrame, split_sizes: DataFrame, warehouse: Warehouse, b
         warehouse.spark,
         lambda: warehouse.table(RESULTS_TABLE).replace(found.results),
         lambda: warehouse.table(LOW_VARIANCE_TABLE).replace(found.low_variance),
-        lambda: warehouse.table(DUPLICATES_TABLE).replace(duplicates.duplicate_images(metadata, found.duplicate_groups, by)),
+        lambda: warehouse.table(DUPLICATES_TABLE).replace(
+            duplicates.duplicate_images(metadata, found.duplicate_groups, by)
+        ),
     )
     return Audit(results, low_variance, found.duplicate_groups)
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.functions.identity import is_labelled
 from imagelens.functions.matrices import byte_matrix, list_column, map_features
 from imagelens.functions.pixels import is_standard
-from imagelens.modeling.scaling import fit_scaler
+from imagelens.modeling.scaling import any_features, fit_scaler
 from imagelens.operators.leakage import without_shared
 from imagelens.operators.profile import distinct_images, profile_images
 from imagelens.plans.joins import lookup
@@ -43,16 +43,19 @@ def pixel_features(examples: DataFrame) -> DataFrame:
 def standardize_features(examples: DataFrame) -> DataFrame:
     """The pixels of the modelling splits, centred and scaled by train alone. Without train there are no rows."""
     rows = split_examples(examples, *MODEL_SPLITS)
-    scaler = fit_scaler(split_examples(examples, "train"), "pixels")
-    if scaler is None:
+    origin = any_features(examples.where("split = 'train'"), "pixels")
+    if origin is None:
         return rows.limit(0).selectExpr("image_id", "split", "label", "cast(NULL AS array<double>) AS features")
+    scaler = fit_scaler(split_examples(examples, "train"), "pixels", origin)
     return rows.select("image_id", "split", "label", map_features("pixels", scaler.standardize).alias("features"))
 
 
 def stat_features(examples: DataFrame) -> DataFrame:
     """The unscaled STAT_FEATURES of the modelling splits, without val images that are copies of train images."""
     profiles = profile_images(examples.where(F.col("split").isin(*MODEL_SPLITS)))
-    rows = materialize(profiles.select("image_id", "split", "label", F.array(*STAT_FEATURES).alias("features"), "pixel_sha1"))
+    rows = materialize(
+        profiles.select("image_id", "split", "label", F.array(*STAT_FEATURES).alias("features"), "pixel_sha1")
+    )
     val = without_shared(rows.where("split = 'val'"), rows.where("split = 'train'"), "pixel_sha1")
     return rows.where("split != 'val'").unionByName(val).drop("pixel_sha1")
 
@@ -62,13 +65,17 @@ def class_weights(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     `balanced` says whether the group has every class; with one missing, no weight can even it out.
     """
-    group = Window.partitionBy(*by)
-    sizes = train.groupBy(*by, "label").agg(F.expr("count(*) AS n_images"))
-    return sizes.withColumns({"total": F.sum("n_images").over(group), "n_labels": F.count("*").over(group)}).selectExpr(
-        *sizes.columns,
+    sizes = ", ".join(f"{label}, count_if(label = {label})" for label in CLASS_NAMES)
+    groups = train.groupBy(*by).agg(
+        F.expr(f"map_filter(map({sizes}), (code, n) -> n > 0) AS sizes"), F.count_if(is_labelled()).alias("total")
+    )
+    return groups.selectExpr("*", "explode(sizes) AS (label, n_images)").selectExpr(
+        *by,
+        "label",
+        "n_images",
         "n_images / total AS class_share",
-        "total / (n_labels * n_images) AS weight",
-        f"n_labels = {len(CLASS_NAMES)} AS balanced",
+        "total / (size(sizes) * n_images) AS weight",
+        f"size(sizes) = {len(CLASS_NAMES)} AS balanced",
     )
 
 

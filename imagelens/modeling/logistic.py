@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from imagelens.functions.matrices import map_features
 from imagelens.functions.pixels import is_standard
 from imagelens.modeling.features import labelled_examples, split_examples
-from imagelens.modeling.scaling import Scaler, fit_scaler_and_correlation
+from imagelens.modeling.scaling import Scaler, any_features, fit_scaler_and_correlation
 from imagelens.operators.profile import distinct_images
-from imagelens.plans.lineage import cached
-from imagelens.plans.threads import concurrently
+from imagelens.plans.lineage import materialize
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
 
 BASELINE_C = 0.01
@@ -32,8 +32,8 @@ _TOLERANCE = 1e-7
 _MAX_CLASSES = 10_000
 # With fewer rows than this, a task takes longer to schedule than to run, in every iteration.
 _MIN_TASK_ROWS = 2000
-# The logistic loss never curves more than this.
-_LOSS_CURVATURE = 0.25
+# Gradients are summed in a tree that is deep enough for no node to receive many more than this.
+_GRADIENT_FAN_IN = 200
 
 _INTERCEPT_INDEX = -1
 _MODEL_SCHEMA = "feature_index int, train_mean double, train_scale double, coefficient double"
@@ -49,13 +49,15 @@ class LinearModel:
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The log-odds of a block of raw feature rows, with a column per row of coefficients."""
-        # Unlike a BLAS product, this rounds a row the same wherever it lies, so copies score equally.
+        # Unlike a BLAS product, this gives a row the same last digit wherever it lies, so copies score equally.
         return np.einsum("ij,kj->ik", self.scaler.standardize(features), self.coefficients) + self.intercepts
 
 
 def probabilities(models: Sequence[LinearModel], column: str) -> Column:
     """An array with each binary model's probability of label 1."""
-    return map_features(column, lambda block: np.exp(-np.logaddexp(0, -np.hstack([model.margins(block) for model in models]))))
+    return map_features(
+        column, lambda block: np.exp(-np.logaddexp(0, -np.hstack([model.margins(block) for model in models])))
+    )
 
 
 def probability(model: LinearModel, column: str = "pixels") -> Column:
@@ -95,7 +97,9 @@ def model_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     rows = []
     if model:
         features = zip(model.scaler.mean, model.scaler.scale, model.coefficients[0], strict=True)
-        rows = [(_INTERCEPT_INDEX, None, None, model.intercepts[0]), *((index, *row) for index, row in enumerate(features))]
+        rows = [
+            (_INTERCEPT_INDEX, None, None, model.intercepts[0]), *((index, *row) for index, row in enumerate(features))
+        ]
     return literal_table(spark, rows, _MODEL_SCHEMA)
 
 
@@ -110,51 +114,53 @@ def model_from_table(table: DataFrame) -> LinearModel | None:
 
 def _fit(train: DataFrame, column: str, c_values: Sequence[float], family: str) -> list[LinearModel]:
     spark = train.sparkSession
-    with cached(train.select("label", column)) as rows:
-        sizes = dict(rows.groupBy("label").count().take(_MAX_CLASSES + 1))
-        if len(sizes) > _MAX_CLASSES:
-            raise ValueError(f"Cannot fit a model of more than {_MAX_CLASSES} classes")
-        if len(sizes) < 2:
-            return []
-        n_rows = sum(sizes.values())
-        n_tasks = math.ceil(n_rows / _MIN_TASK_ROWS)
-        weight = F.lit(1.0)
-        if family == "binomial":
-            weight = n_rows / 2 / F.when(F.col("label") == 1, sizes[1]).otherwise(sizes[0])
-        weighted = rows.coalesce(n_tasks).withColumn("weight", weight)
-        scaler, correlation = fit_scaler_and_correlation(weighted, column)
-        variances, axes = np.linalg.eigh(correlation)
-
-        def fit_one(c: float) -> LinearModel:
-            # MLlib averages the loss, and the weights add up to the number of rows.
-            penalty = 1 / (c * n_rows)
-            rotation = _conditioning_rotation(variances, axes, penalty)
-            rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
-            fitted = LogisticRegression(
-                family=family,
-                weightCol="weight",
-                regParam=penalty,
-                standardization=False,
-                maxIter=_MAX_ITERATIONS,
-                tol=_TOLERANCE,
-            ).fit(weighted.select("label", "weight", array_to_vector(rotated).alias("features")))
-            return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
-
-        # Each fit caches its own copy of the features, so fits overlap only while cores would stand idle.
-        at_once = max(1, 2 * spark.sparkContext.defaultParallelism // n_tasks)
-        return concurrently(spark, *(functools.partial(fit_one, c) for c in c_values), at_once=at_once)
-
-
-def _conditioning_rotation(variances: np.ndarray, axes: np.ndarray, penalty: float) -> np.ndarray:
+    # The compact rows are stored once, so a lost executor costs a fit only the rereading of its share.
+    rows = materialize(train.select("label", column))
+    sizes = dict(rows.groupBy("label").count().take(_MAX_CLASSES + 1))
+    if len(sizes) > _MAX_CLASSES:
+        raise ValueError(f"Cannot fit a model of more than {_MAX_CLASSES} classes")
+    if len(sizes) < 2:
+        return []
+    n_rows = sum(sizes.values())
+    n_tasks = math.ceil(n_rows / _MIN_TASK_ROWS)
+    weight = f"{n_rows}D / 2 / if(label = 1, {sizes[1]}, {sizes[0]})" if family == "binomial" else "1D"
+    weighted = rows.coalesce(n_tasks).withColumn("weight", F.expr(weight))
+    scaler, correlation = fit_scaler_and_correlation(weighted, column, any_features(rows, column))
+    variances, axes = np.linalg.eigh(correlation)
+    # How the loss curves while all classes are equally likely.
+    curvature = (len(sizes) - 1) / len(sizes) ** 2
+
+    def fit_one(c: float) -> LinearModel:
+        # MLlib averages the loss, and the weights add up to the number of rows.
+        penalty = 1 / (c * n_rows)
+        rotation = _conditioning_rotation(variances, axes, penalty / curvature)
+        rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
+        fitted = LogisticRegression(
+            family=family,
+            weightCol="weight",
+            regParam=penalty,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+            aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
+        ).fit(weighted.select("label", "weight", array_to_vector(rotated).alias("features")))
+        return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
+
+    # Each fit caches its own copy of the features, so fits overlap only while cores would stand idle.
+    at_once = max(1, 2 * spark.sparkContext.defaultParallelism // n_tasks)
+    return concurrently(spark, *(functools.partial(fit_one, c) for c in c_values), at_once=at_once)
+
+
+def _conditioning_rotation(variances: np.ndarray, axes: np.ndarray, min_variance: float) -> np.ndarray:
     """An orthogonal change of features under which MLlib needs tens of passes instead of many hundreds.
 
     Neighbouring pixels are nearly collinear, which stalls L-BFGS. Rotating changes neither the penalty nor
     the optimum, and MLlib scales every feature to unit variance while it solves, so on principal axes it
     sees uncorrelated data. That scaling would however blow up the penalty on axes with hardly any variance.
-    Those are therefore blended with each other, by a Hartley matrix, until they have enough on average.
+    The weakest are therefore blended, by a Hartley matrix, until they have `min_variance` on average.
     """
     mean_so_far = np.cumsum(variances) / np.arange(1, len(variances) + 1)
-    n_weak = min(np.count_nonzero(mean_so_far * _LOSS_CURVATURE < penalty) + 1, len(variances))
+    n_weak = min(np.count_nonzero(mean_so_far < min_variance) + 1, len(variances))
     angles = 2 * np.pi * np.outer(np.arange(n_weak), np.arange(n_weak)) / n_weak
     blend = (np.cos(angles) + np.sin(angles)) / math.sqrt(n_weak)
     return np.hstack([axes[:, :n_weak] @ blend, axes[:, n_weak:]])

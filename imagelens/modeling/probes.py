@@ -25,7 +25,7 @@ from imagelens.operators.profile import distinct_images
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.plans.ordering import with_rank
-from imagelens.plans.threads import concurrently
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
 from imagelens.spec import STANDARD_PIXELS, STANDARD_SIDE
 
@@ -38,7 +38,9 @@ _SHORTCUT_C = 1.0
 
 ABLATION_SCHEMA = "features string, C double, n_val bigint, n_test bigint, val_auc double, test_auc double"
 _SALIENCY_SCHEMA = "pixel_row int, pixel_column int, n_test bigint, saliency double, share double"
-_SOURCE_SCHEMA = "target string, n_train bigint, n_test bigint, n_classes bigint, majority_accuracy double, accuracy double"
+_SOURCE_SCHEMA = (
+    "target string, n_train bigint, n_test bigint, n_classes bigint, majority_accuracy double, accuracy double"
+)
 _SITE_SCHEMA = "site string, n_train bigint, n_images bigint, n_positive bigint, roc_auc double"
 _INTERNAL_SITE = "internal"
 
@@ -57,7 +59,9 @@ def shortcut_ablation(examples: DataFrame, selection: Selection | None, pixel_sc
         chosen = F.array(*(F.col("features")[STAT_FEATURES.index(feature)] for feature in _SHORTCUT_MODELS[name]))
         rows = statistics.withColumn("features", chosen)
         (model,) = fit_balanced(rows.where("split = 'train'"), "features", [_SHORTCUT_C])
-        return named(rows.where("split != 'train'").withColumn("score", probability(model, "features")), name, _SHORTCUT_C)
+        return named(
+            rows.where("split != 'train'").withColumn("score", probability(model, "features")), name, _SHORTCUT_C
+        )
 
     shortcuts = concurrently(spark, *(functools.partial(shortcut_scores, name) for name in _SHORTCUT_MODELS))
     scores = functools.reduce(DataFrame.unionByName, shortcuts, named(pixel_scores, PIXEL_MODEL, selection.c))
@@ -66,7 +70,10 @@ def shortcut_ablation(examples: DataFrame, selection: Selection | None, pixel_sc
         roc.roc_auc(roc.roc_steps(scores, key), key)
         .groupBy("features", "C")
         .agg(
-            *(F.expr(f"sum(if(split = '{split}', n_negative + n_positive, 0)) AS n_{split}") for split in ("val", "test")),
+            *(
+                F.expr(f"sum(if(split = '{split}', n_negative + n_positive, 0)) AS n_{split}")
+                for split in ("val", "test")
+            ),
             *(F.expr(f"max(roc_auc) FILTER (WHERE split = '{split}') AS {split}_auc") for split in ("val", "test")),
         )
     )
@@ -99,7 +106,9 @@ def source_predictability(images: DataFrame, devices: DataFrame) -> DataFrame:
         "hospital": standard.withColumn("source", F.col("hospital_id")),
         "scanner": lookup(standard, scanners, ["device_id"]),
     }
-    trials = (functools.partial(_predict_source, target, rows.dropna(subset="source")) for target, rows in sources.items())
+    trials = (
+        functools.partial(_predict_source, target, rows.dropna(subset="source")) for target, rows in sources.items()
+    )
     return literal_table(images.sparkSession, concurrently(images.sparkSession, *trials), _SOURCE_SCHEMA)
 
 
@@ -137,7 +146,9 @@ def _predict_source(target: str, images: DataFrame) -> tuple:
     ranked = with_rank(train.groupBy("source").count(), [], [-F.col("count"), "source"], "place")
     classes = materialize(ranked.selectExpr("source", "count", "place - 1 AS class"))
     n_classes, n_train = classes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    model = fit_multinomial(lookup(train, classes, ["source"]).withColumn("label", F.col("class")), "pixels", BASELINE_C)
+    model = fit_multinomial(
+        lookup(train, classes, ["source"]).withColumn("label", F.col("class")), "pixels", BASELINE_C
+    )
 
     guessed = images.where("split = 'test'").withColumn("guess", predicted_class(model) if model else F.lit(0))
     guessed = materialize(distinct_images(guessed).select("source", "guess", "pixel_sha1"))

@@ -44,11 +44,17 @@ def sum_blocks(rows: DataFrame, column: str, kernel: Callable[[np.ndarray], np.n
     return np.stack(lines.to_numpy()) if len(lines) else None
 
 
-def fit_scaler(rows: DataFrame, column: str) -> Scaler | None:
-    """The scaler of these rows, or None if there are none."""
-    origin = _first_features(rows, column)
-    if origin is None:
-        return None
+def any_features(rows: DataFrame, column: str) -> np.ndarray | None:
+    """The features of any one row, or None if there is none."""
+    first = rows.select(column).first()
+    return None if first is None else next(feature_blocks(pa.array([first[0]])))[0]
+
+
+def fit_scaler(rows: DataFrame, column: str, origin: np.ndarray) -> Scaler:
+    """The scaler of these rows.
+
+    `origin` is one of them. Sums taken about it do not cancel, and are exactly 0 for a constant feature.
+    """
 
     def powers(block: np.ndarray) -> np.ndarray:
         shifted = block - origin
@@ -58,9 +64,8 @@ def fit_scaler(rows: DataFrame, column: str) -> Scaler | None:
     return _scaler(origin + total / count, squares / count - (total / count) ** 2)
 
 
-def fit_scaler_and_correlation(rows: DataFrame, column: str) -> tuple[Scaler, np.ndarray]:
-    """The scaler of at least one row, and the covariance matrix of the standardised features."""
-    origin = _first_features(rows, column)
+def fit_scaler_and_correlation(rows: DataFrame, column: str, origin: np.ndarray) -> tuple[Scaler, np.ndarray]:
+    """As `fit_scaler`, and from the same pass the covariance matrix of the standardised features."""
 
     def products(block: np.ndarray) -> np.ndarray:
         extended = np.column_stack([np.ones(len(block)), block - origin])
@@ -73,11 +78,5 @@ def fit_scaler_and_correlation(rows: DataFrame, column: str) -> tuple[Scaler, np
     return scaler, covariance / np.outer(scaler.scale, scaler.scale)
 
 
-def _first_features(rows: DataFrame, column: str) -> np.ndarray | None:
-    """Any one row. Sums taken about it do not cancel, and are exactly 0 for a constant feature."""
-    first = rows.select(column).first()
-    return None if first is None else next(feature_blocks(pa.array([first[0]])))[0]
-
-
 def _scaler(mean: np.ndarray, variance: np.ndarray) -> Scaler:
     return Scaler(mean, np.sqrt(np.where(variance > 0, variance, 1.0)))

@@ -63,7 +63,9 @@ def select_model(examples: DataFrame, c_grid: Sequence[float] = C_GRID) -> Selec
 
     candidates = kept.select("label", F.posexplode("scores").alias("candidate", "score"))
     steps = materialize(roc.roc_steps(candidates, ["candidate"]))
-    results = sorted(roc.roc_auc(steps, ["candidate"]).join(roc.youden_threshold(steps, ["candidate"]), "candidate").collect())
+    results = sorted(
+        roc.roc_auc(steps, ["candidate"]).join(roc.youden_threshold(steps, ["candidate"]), "candidate").collect()
+    )
     if not results:
         return None
     best = max(results, key=lambda result: result.roc_auc)
@@ -87,7 +89,9 @@ def search_table(spark: SparkSession, selection: Selection | None) -> DataFrame:
     for c, auc in selection.val_aucs.items() if selection else ():
         point = (selection.threshold, selection.val_sensitivity, selection.val_specificity)
         chosen = c == selection.c
-        rows.append((c, auc, chosen, *(point if chosen else [None] * len(point)), selection.n_val_used, selection.n_val_dropped))
+        rows.append(
+            (c, auc, chosen, *(point if chosen else [None] * len(point)), selection.n_val_used, selection.n_val_dropped)
+        )
     return literal_table(spark, rows, _SEARCH_SCHEMA)
 
 

@@ -144,7 +144,9 @@ def validation_results(
         "image_dimensions": (
             check_dimensions(formats, by),
             "sum(if(status = 'FAIL', n_images, 0))",
-            _notes("format_string('%s shape %dx%dx%d', if(status = 'FAIL', 'odd', 'standard'), height, width, channels)"),
+            _notes(
+                "format_string('%s shape %dx%dx%d', if(status = 'FAIL', 'odd', 'standard'), height, width, channels)"
+            ),
         ),
         "missing_or_invalid": (
             check_missing_invalid(metadata, formats, by).where("status = 'FAIL'"),

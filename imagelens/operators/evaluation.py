@@ -1,7 +1,6 @@
 """How classifiers do at the threshold chosen on validation. A score at or above it predicts pneumonia.
 
-`scores` are `roc.usable_scores` and `steps` are their `roc.roc_steps`. `model` names the columns that
-tell classifiers apart.
+`scores` are `roc.usable_scores` and `steps` are their `roc.roc_steps`.
 """
 
 from collections.abc import Sequence
@@ -32,20 +31,20 @@ CONSTANT_SCENARIO = "test (always pneumonia)"
 _Z_95 = 1.96
 
 
-def validation_thresholds(steps: DataFrame, model: Sequence[str] = MODEL) -> DataFrame:
+def validation_thresholds(steps: DataFrame) -> DataFrame:
     """Each model's Youden threshold on val, if it has both classes there."""
-    return roc.youden_threshold(steps.where("split = 'val'"), model).select(*model, "threshold")
+    return roc.youden_threshold(steps.where("split = 'val'"), MODEL).select(*MODEL, "threshold")
 
 
-def with_threshold(rows: DataFrame, thresholds: DataFrame, model: Sequence[str] = MODEL) -> DataFrame:
+def with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the model's `threshold` to each row, or else the default."""
-    return lookup(rows, thresholds, model, "left").fillna({"threshold": DEFAULT_THRESHOLD})
+    return lookup(rows, thresholds, MODEL, "left").fillna({"threshold": DEFAULT_THRESHOLD})
 
 
-def decided_steps(scores: DataFrame, model: Sequence[str] = MODEL) -> DataFrame:
+def decided_steps(scores: DataFrame, with_corners: bool = False) -> DataFrame:
     """The steps of each model and split, with the threshold that the model's val steps choose."""
-    steps = materialize(roc.roc_steps(scores, [*model, "split"]))
-    return with_threshold(steps, validation_thresholds(steps, model), model)
+    steps = materialize(roc.roc_steps(scores, CURVE, with_corners))
+    return with_threshold(steps, validation_thresholds(steps))
 
 
 def classification_metrics(decided: DataFrame, by: Sequence[str] = CURVE) -> DataFrame:
@@ -64,7 +63,11 @@ def constant_baseline(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `classification_metrics` of calling every row pneumonia, which show what accuracy alone rewards."""
     counts = labels.groupBy(*by).agg(F.expr("count_if(label = 0) AS fp"), F.expr("count_if(label = 1) AS tp"))
     outcome = counts.selectExpr(
-        "*", f"{DEFAULT_THRESHOLD}D AS threshold", "if(fp > 0 AND tp > 0, 0.5D, NULL) AS roc_auc", "0L AS tn", "0L AS fn"
+        "*",
+        f"{DEFAULT_THRESHOLD}D AS threshold",
+        "if(fp > 0 AND tp > 0, 0.5D, NULL) AS roc_auc",
+        "0L AS tn",
+        "0L AS fn",
     )
     return _with_rates(outcome, by)
 
@@ -153,7 +156,9 @@ def leakage_inflation(scores: DataFrame, images: DataFrame) -> DataFrame:
 
 def metrics_by_source(scores: DataFrame, images: DataFrame, devices: DataFrame) -> DataFrame:
     """Each model's test metrics by hospital, scanner and month, and pooled."""
-    origins = distinct_images(images.where("split = 'test'")).select(*IMAGE_KEY, "hospital_id", "device_id", "study_date")
+    origins = distinct_images(images.where("split = 'test'")).select(
+        *IMAGE_KEY, "hospital_id", "device_id", "study_date"
+    )
     origins = lookup(origins, devices.select("device_id", "scanner_model"), ["device_id"], "left")
     dimensions = f"""stack(4,
         'hospital', string(hospital_id),

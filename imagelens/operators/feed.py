@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.identity import is_labelled
 from imagelens.functions.pixels import content_hash, has_standard_format, pixel_defects
+from imagelens.plans.parallelism import file_tasks
 
 PROVENANCE_COLUMNS = ("source_uri", "hospital_id", "device_id", "patient_id", "study_date", "ingest_date")
 
@@ -17,6 +18,11 @@ def distinct_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.dropDuplicates(["arrival_id"])
 
 
+def grouped_by_folder(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare rows for writing by PARTITION_COLUMNS: few files per folder, but a large one is split by `key`."""
+    return rows.repartitionByRange(file_tasks(rows.sparkSession), *PARTITION_COLUMNS, key)
+
+
 def with_dates(arrivals: DataFrame) -> DataFrame:
     """Add `study_date` and `ingest_date`."""
     return arrivals.selectExpr("*", "date(study_time) AS study_date", "date(arrived_at) AS ingest_date")
@@ -30,7 +36,7 @@ def with_errors(arrivals: DataFrame) -> DataFrame:
 
 
 def batch_validation(arrivals: DataFrame) -> DataFrame:
-    """Judge each hospital's upload alone: FAIL for unreadable images or bad labels, WARN for odd formats or copies."""
+    """Check each hospital's upload alone: FAIL for unreadable images or bad labels, WARN for odd formats or copies."""
     upload = ["batch_id", "hospital_id"]
     deliveries = arrivals.groupBy(
         *upload,

@@ -1,6 +1,7 @@
 """The rules of the processing ledger, which lets each distinct image be profiled only once.
 
 An entry's key is the content hash of a readable image, or else the URI of the file that could not be read.
+The ledger is always first narrowed to the arriving keys, so a day's arrivals scan it but do not shuffle it.
 """
 
 from pyspark.sql import DataFrame
@@ -98,7 +99,9 @@ def arrival_triage(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     delivered = materialize(deliveries(arrivals))
     entries = ledger.select("ledger_key", "status", "attempts")
     keys = delivered.groupBy("ledger_key").agg(F.expr(f"min({_MOMENT}) FILTER (WHERE readable) AS first_read"))
-    judged = lookup(delivered, keys.join(entries, "ledger_key", "left"), ["ledger_key"])
+    keys = materialize(keys)
+    known = lookup(entries, keys, ["ledger_key"], "left_semi")
+    entered = lookup(delivered, keys.join(known, "ledger_key", "left"), ["ledger_key"])
 
     failed_now = delivered.where("NOT readable").selectExpr("source_uri", "false AS listed", f"{_MOMENT} AS moment")
     failed_before = entries.where("status = 'failed'").selectExpr("ledger_key AS source_uri", "true AS listed")
@@ -112,7 +115,7 @@ def arrival_triage(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
         WHEN status = 'ok' OR (readable AND first_read < {_MOMENT}) THEN 'duplicate'
         WHEN status = 'failed' OR uri_failed OR first_failure < {_MOMENT} THEN 'retry'
         ELSE 'new' END"""
-    return lookup(judged, failures, ["source_uri"], "left").selectExpr(
+    return lookup(entered, failures, ["source_uri"], "left").selectExpr(
         "arrival_id", "source_uri", "readable", "ledger_key", f"{action} AS action"
     )
 
@@ -150,12 +153,13 @@ def new_content_metadata(arrivals: DataFrame, known_hashes: DataFrame) -> DataFr
 
     The contents are chosen by hash alone. Only their earliest arrivals are then read again and profiled.
     """
-    contents = (
+    contents = materialize(
         deliveries(arrivals.where(is_readable()))
         .groupBy(F.col("ledger_key").alias("content_hash"))
         .agg(F.expr("count(*) AS n_arrivals"), F.expr(f"min({_MOMENT}).arrival_id AS arrival_id"))
     )
-    earliest = lookup(with_dates(arrivals), contents.join(known_hashes, "content_hash", "left_anti"), ["arrival_id"])
+    known = lookup(known_hashes, contents, ["content_hash"], "left_semi")
+    earliest = lookup(with_dates(arrivals), contents.join(known, "content_hash", "left_anti"), ["arrival_id"])
     profiled = distinct_arrivals(with_statistics(earliest))
     return profiled.withColumn("code_version", F.lit(CODE_VERSION)).select(*CONTENT_COLUMNS)
 

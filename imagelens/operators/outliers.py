@@ -52,11 +52,11 @@ def robust_scale(metadata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     `metadata` is read several times, so it should be stored or materialized.
     """
-    medians = materialize(_medians(metadata, by, "median"))
+    medians = _medians(metadata, by, "median")
     deviations = lookup(metadata, medians, by).selectExpr(
-        *by, *(f"abs({statistic} - {statistic}_median) AS {statistic}" for statistic in BRIGHTNESS_AND_CONTRAST)
+        *medians.columns, *(f"abs({name} - {name}_median) AS {name}" for name in BRIGHTNESS_AND_CONTRAST)
     )
-    return lookup(_medians(deviations, by, "mad"), medians, by)
+    return _medians(deviations, medians.columns, "mad")
 
 
 def with_robust_z(rows: DataFrame, scale: DataFrame, by: Sequence[str] = ()) -> DataFrame:

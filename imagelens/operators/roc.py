@@ -14,6 +14,7 @@ from imagelens.plans.ordering import running_totals, with_rank
 from imagelens.spec import IMAGE_KEY
 
 _INFINITY = "double('inf')"
+_IS_FIRST = "fp + tp = negatives + positives"
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
@@ -23,25 +24,28 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return finite.withColumn("score", F.col("score") + 0.0).dropDuplicates(["model_name", *IMAGE_KEY])
 
 
-def roc_steps(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_steps(scores: DataFrame, by: Sequence[str], with_corners: bool = False) -> DataFrame:
     """One row per group and distinct `score`, from rows of `label` and `score`.
 
     `negatives` and `positives` count the rows with that score, `fp` and `tp` those with at least that
-    score, and `n_negative` and `n_positive` all of the group. `is_corner` is false for an inner point
-    that is reached and left by equal steps, and so adds nothing to a drawing of the curve.
+    score, and `n_negative` and `n_positive` all of the group. Drawing the curve needs `with_corners`:
+    `is_corner` is then false for an inner point that is reached and left by equal steps.
     """
     counts = scores.groupBy(*by, "score").agg(
         F.expr("count_if(label = 0) AS negatives"), F.expr("count_if(label = 1) AS positives")
     )
-    return running_totals(counts, by, [-F.col("score")], ["negatives", "positives"]).selectExpr(
-        *counts.columns,
-        "negatives_running AS fp",
-        "positives_running AS tp",
-        "negatives_total AS n_negative",
-        "positives_total AS n_positive",
-        """negatives_running + positives_running = negatives + positives
-            OR NOT (negatives_next <=> negatives AND positives_next <=> positives) AS is_corner""",
+    totals = running_totals(counts, by, [-F.col("score")], ["negatives", "positives"], with_corners)
+    steps = totals.withColumnsRenamed(
+        {
+            "negatives_running": "fp",
+            "positives_running": "tp",
+            "negatives_total": "n_negative",
+            "positives_total": "n_positive",
+        }
     )
+    if not with_corners:
+        return steps
+    return steps.selectExpr("* EXCEPT (next)", f"{_IS_FIRST} OR NOT next <=> struct(negatives, positives) AS is_corner")
 
 
 def area() -> Column:
@@ -62,14 +66,14 @@ def roc_auc(steps: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def curve_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The corners of each curve, and its starting point at an infinite threshold."""
+    """From steps `with_corners`: the corners of each curve, and its starting point at an infinite threshold."""
     corner = "named_struct('threshold', score, 'fp', fp, 'tp', tp)"
     start = f"named_struct('threshold', {_INFINITY}, 'fp', 0L, 'tp', 0L)"
     points = steps.where("is_corner").selectExpr(
         *by,
         "n_negative",
         "n_positive",
-        f"inline(if(fp + tp = negatives + positives, array({start}, {corner}), array({corner})))",
+        f"inline(if({_IS_FIRST}, array({start}, {corner}), array({corner})))",
     )
     return points.selectExpr(
         *by, "threshold", "fp", "tp", "try_divide(fp, n_negative) AS fpr", "try_divide(tp, n_positive) AS tpr"

@@ -31,6 +31,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not keys:
         return _with_constants(rows, table, how)
     table = materialize(table)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys)
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     if _size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)

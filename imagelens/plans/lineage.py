@@ -6,8 +6,6 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,13 +48,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()
     _materialized.add(stored)
     return stored
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. Lost parts are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

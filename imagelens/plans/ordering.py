@@ -4,9 +4,10 @@ A window sends a whole group to one task. Here the sort order is first cut into
 Each slice is sorted by a task of its own, and a small table tells it what the other slices add up to.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +17,8 @@ from imagelens.plans.lineage import materialize
 SLICE_KEYS_SETTING = "spark.imagelens.sliceKeys"
 _DEFAULT_SLICE_KEYS = 50_000
 _MAX_CUTS = (1 << 15) - 1
+# Cutting only at every so many sampled keys evens out the sizes of the slices.
+_SAMPLES_PER_CUT = 8
 
 SLICE = "_slice"
 
@@ -27,48 +30,38 @@ def with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     each holds about `spark.imagelens.sliceKeys` of them until the number of cuts reaches its limit and
     slices grow instead. A row's slice depends on its key alone, and so is the same in a retried task.
     """
-    key = _sort_key([*by, *order])
-    spacing = int(rows.sparkSession.conf.get(SLICE_KEYS_SETTING, str(_DEFAULT_SLICE_KEYS)))
-    keys = rows.select(key.alias("key"))
-    sample = keys.where(f"xxhash64(key) % {spacing} = 0").distinct().orderBy(F.xxhash64("key")).limit(_MAX_CUTS)
-    n_cuts, encoded = sample.selectExpr("count(*)", "to_json(sort_array(collect_list(key)))").first()
-    cuts = F.from_json(F.lit(encoded), ArrayType(keys.schema["key"].dataType))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride) <= key, passed + stride).otherwise(passed)
-
-    # Halving strides make this a binary search for the number of cuts at or below the key.
-    strides = F.lit([1 << bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))])
-    index = F.aggregate(strides, F.lit(0), advance)
-    return rows.withColumn(SLICE, F.struct(*by, index.alias("_index"))), n_cuts + 1
+    # Groups may lie in any order, and their hash is much cheaper to compare than their names.
+    keyed = rows.withColumn("_key", _sort_key([F.xxhash64(*by), *order] if by else order))
+    cuts = _sample_cuts(keyed.select("_key"))
+    key_type = keyed.schema["_key"].dataType.toNullable()
+    keyed = keyed.withColumns({"_key": F.col("_key").cast(key_type), "_index": F.lit(0)})
+    # A binary search for the number of cuts at or below the key, one bit per step. Written as plain
+    # projections it is compiled with the rest of the stage, which a loop over an array would not be.
+    for bit in reversed(range(max(len(cuts).bit_length(), 1))):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[(1 << bit) - 1 :: 2 << bit])}]"), ArrayType(key_type))
+        passed = F.when(F.get(pivots, "_index") <= F.col("_key"), 1).otherwise(0)
+        keyed = keyed.withColumn("_index", F.expr("2 * _index") + passed)
+    return keyed.select(*rows.columns, F.struct(*by, "_index").alias(SLICE)), len(cuts) + 1
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str], look_ahead: bool = False
 ) -> DataFrame:
     """Accumulate whole-number columns along the ascending `order`, which must be unique in a group.
 
-    Each amount `x` gains `x_running` (the sum up to and including the row), `x_total` (the group's sum)
-    and `x_next` (its value in the following row, null in the last).
+    Each amount `x` gains `x_running`, the sum up to and including the row, and `x_total`, the group's sum.
+    With `look_ahead` the struct `next` holds the following row's amounts, and is null in a group's last row.
     """
     sliced, n_slices = with_slices(materialize(rows), by, order)
-    # What the other slices of its group mean to a row, when there are none.
-    alone = {"before": "0L", "outside": "0L", "following": "bigint(NULL)"}
-    context = {f"_{amount}_{part}": value for amount in amounts for part, value in alone.items()}
-    if n_slices == 1:
-        sliced = sliced.selectExpr("*", *(f"{value} AS {name}" for name, value in context.items()))
-    else:
-        sliced = lookup(sliced, _slice_context(sliced, by, order, amounts), [SLICE])
-
     ordered = Window.partitionBy(SLICE).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for amount in amounts:
-        totals[f"{amount}_running"] = F.sum(amount).over(so_far) + F.col(f"_{amount}_before")
-        totals[f"{amount}_total"] = F.sum(amount).over(whole) + F.col(f"_{amount}_outside")
-        totals[f"{amount}_next"] = F.coalesce(F.lead(amount).over(ordered), f"_{amount}_following")
-    return sliced.withColumns(totals).drop(SLICE, *context)
+    totals = _window_sums(amounts, ordered)
+    following = F.lead(F.struct(*amounts)).over(ordered)
+    if n_slices > 1:
+        sliced = lookup(sliced, _other_slices(sliced, by, order, amounts, look_ahead), [SLICE])
+        totals = {name: within_slice + F.col(f"_{name}") for name, within_slice in totals.items()}
+        following = F.coalesce(following, "_next")
+    added = {**totals, "next": following} if look_ahead else totals
+    return sliced.select(*rows.columns, *(column.alias(name) for name, column in added.items()))
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -105,21 +98,38 @@ def _sort_key(order: Sequence[Column | str]) -> Column:
     return F.struct(*(part.alias(f"part{place}") for place, part in enumerate(parts)))
 
 
-def _slice_context(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+def _sample_cuts(keys: DataFrame) -> list[str]:
+    """A bounded number of roughly evenly spaced distinct keys, in ascending order and as JSON."""
+    slice_keys = int(keys.sparkSession.conf.get(SLICE_KEYS_SETTING, str(_DEFAULT_SLICE_KEYS)))
+    drawn = keys.where(f"xxhash64(_key) % {math.ceil(slice_keys / _SAMPLES_PER_CUT)} = 0").distinct()
+    sample = drawn.orderBy(F.xxhash64("_key")).limit(_MAX_CUTS * _SAMPLES_PER_CUT)
+    cuts = f"filter(sort_array(collect_list(_key)), (key, place) -> (place + 1) % {_SAMPLES_PER_CUT} = 0)"
+    return sample.selectExpr(f"transform({cuts}, cut -> to_json(cut))").first()[0]
+
+
+def _window_sums(amounts: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:
+    frames = {
+        "running": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {f"{amount}_{kind}": F.sum(amount).over(frame) for amount in amounts for kind, frame in frames.items()}
+
+
+def _other_slices(
+    sliced: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str], look_ahead: bool
 ) -> DataFrame:
-    """For each slice and amount: the group's sum before it, the sum outside it and the value after it."""
+    """For each slice, what the rest of its group adds to its `_window_sums`, and the row that follows it."""
     summaries = sliced.groupBy(*by, SLICE).agg(
         *(F.sum(amount).alias(amount) for amount in amounts),
         F.min_by(F.struct(*amounts), _sort_key(order)).alias("_first"),
     )
     # These windows see one row per slice, so no more than the limit on cuts.
     ordered = Window.partitionBy(*by).orderBy(SLICE)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = []
-    for amount in amounts:
-        context.append((F.sum(amount).over(so_far) - F.col(amount)).alias(f"_{amount}_before"))
-        context.append((F.sum(amount).over(whole) - F.col(amount)).alias(f"_{amount}_outside"))
-        context.append(F.lead(f"_first.{amount}").over(ordered).cast("bigint").alias(f"_{amount}_following"))
-    return summaries.select(SLICE, *context)
+    columns = [
+        (summed - F.col(amount)).alias(f"_{name}")
+        for amount in amounts
+        for name, summed in _window_sums([amount], ordered).items()
+    ]
+    if look_ahead:
+        columns.append(F.lead("_first").over(ordered).alias("_next"))
+    return summaries.select(SLICE, *columns)

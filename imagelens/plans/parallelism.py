@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side."""
+"""Keeping a cluster busy where Spark cannot tell how much work there is."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +8,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def file_tasks(spark: SparkSession) -> int:
+    """The number of tasks for a stage that opens or makes many files, and so costs more than its bytes suggest."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Run the actions in threads, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -37,7 +37,9 @@ def cross_split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the images that share a hash across splits are the same in every byte and in format."""
-    return duplicates.verify_duplicates(inputs.images(spark, data_dir), duplicates.spanning_splits(_groups(spark, data_dir)))
+    return duplicates.verify_duplicates(
+        inputs.images(spark, data_dir), duplicates.spanning_splits(_groups(spark, data_dir))
+    )
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

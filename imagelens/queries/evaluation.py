@@ -10,7 +10,7 @@ from imagelens.queries import inputs
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's ROC curve on each split, without redundant points."""
-    return roc.roc_curve(_steps(spark, data_dir), CURVE)
+    return roc.roc_curve(roc.roc_steps(inputs.scores(spark, data_dir), CURVE, with_corners=True), CURVE)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def rate_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the threshold chosen on val lands on each split's ROC curve."""
-    return evaluation.operating_point(evaluation.decided_steps(inputs.scores(spark, data_dir)))
+    return evaluation.operating_point(evaluation.decided_steps(inputs.scores(spark, data_dir), with_corners=True))
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,9 @@ def leakage_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's test metrics by hospital, scanner and month."""
-    return evaluation.metrics_by_source(inputs.scores(spark, data_dir), *inputs.tables(spark, data_dir, "images", "devices"))
+    return evaluation.metrics_by_source(
+        inputs.scores(spark, data_dir), *inputs.tables(spark, data_dir, "images", "devices")
+    )
 
 
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:

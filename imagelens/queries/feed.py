@@ -72,12 +72,16 @@ def stream_hospital_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on arriving images that repeat known pixels under another split or label."""
-    return monitors.alert_on_duplicates(_feed(spark, data_dir), inputs.images(spark, data_dir), inputs.fresh_warehouse(spark))
+    return monitors.alert_on_duplicates(
+        _feed(spark, data_dir), inputs.images(spark, data_dir), inputs.fresh_warehouse(spark)
+    )
 
 
 def stream_unusual_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags on arriving images whose brightness or contrast is extreme for the collection."""
-    return monitors.flag_unusual_arrivals(_feed(spark, data_dir), inputs.images(spark, data_dir), inputs.fresh_warehouse(spark))
+    return monitors.flag_unusual_arrivals(
+        _feed(spark, data_dir), inputs.images(spark, data_dir), inputs.fresh_warehouse(spark)
+    )
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_missing_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of violations of each rule on missing and invalid values."""
-    return checks.check_missing_invalid(inputs.profiles(spark, data_dir), checks.image_formats(inputs.images(spark, data_dir)))
+    return checks.check_missing_invalid(
+        inputs.profiles(spark, data_dir), checks.image_formats(inputs.images(spark, data_dir))
+    )
 
 
 def low_variance_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,4 +11,5 @@ SELECT later.*, later.positive_rate - earlier.positive_rate AS positive_rate_cha
     later.avg_brightness - earlier.avg_brightness AS brightness_change,
     later.avg_contrast - earlier.avg_contrast AS contrast_change
 FROM months later
-    LEFT JOIN months earlier ON later.hospital_id = earlier.hospital_id AND later.month = earlier.month + INTERVAL 1 MONTH
+    LEFT JOIN months earlier
+        ON later.hospital_id = earlier.hospital_id AND later.month = earlier.month + INTERVAL 1 MONTH

@@ -11,5 +11,6 @@ routed AS (
     WHERE standard
 )
 SELECT image_id, r.hospital_id, fallback, source_mean, source_sd,
-    list_transform(pixel_values, lambda x: ((x - source_mean) / coalesce(nullif(source_sd, 0), 1))::FLOAT) AS standardized
+    list_transform(pixel_values, lambda x: ((x - source_mean) / coalesce(nullif(source_sd, 0), 1))::FLOAT)
+        AS standardized
 FROM routed r JOIN sources s ON s.hospital_id IS NOT DISTINCT FROM source_id AND fallback = (source_id IS NULL)

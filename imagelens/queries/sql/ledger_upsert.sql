@@ -11,7 +11,8 @@ met AS (
 ),
 merged AS (
     SELECT ledger_key,
-        CASE WHEN n IS NULL THEN source_uris ELSE list_sort(list_distinct(list_concat(source_uris, uris))) END AS source_uris,
+        CASE WHEN n IS NULL THEN source_uris ELSE list_sort(list_distinct(list_concat(source_uris, uris))) END
+            AS source_uris,
         CASE WHEN succeeds THEN 'ok' ELSE coalesce(status, 'failed') END AS status,
         CASE WHEN NOT succeeds THEN 'unreadable' ELSE last_error END AS last_error,
         CASE WHEN succeeds THEN before + 1 WHEN NOT succeeds THEN least(before + n, 3) ELSE before END::INT AS attempts,
@@ -21,4 +22,6 @@ merged AS (
 )
 SELECT *
 FROM merged
-WHERE ledger_key NOT IN (SELECT uri FROM (SELECT ledger_key, unnest(source_uris) AS uri FROM merged) WHERE uri <> ledger_key)
+WHERE ledger_key NOT IN (
+    SELECT uri FROM (SELECT ledger_key, unnest(source_uris) AS uri FROM merged) WHERE uri <> ledger_key
+)

@@ -6,15 +6,18 @@ WITH pictures AS (
 after_dark AS (SELECT * FROM pictures WHERE reason = 'very dark' ORDER BY rank_in_reason LIMIT 4),
 after_bright AS (
     FROM after_dark UNION ALL
-    (FROM pictures ANTI JOIN after_dark USING (pixel_sha1) WHERE reason = 'very bright' ORDER BY rank_in_reason LIMIT 4)
+    (FROM pictures ANTI JOIN after_dark USING (pixel_sha1)
+        WHERE reason = 'very bright' ORDER BY rank_in_reason LIMIT 4)
 ),
 after_flat AS (
     FROM after_bright UNION ALL
-    (FROM pictures ANTI JOIN after_bright USING (pixel_sha1) WHERE reason = 'very low contrast' ORDER BY rank_in_reason LIMIT 4)
+    (FROM pictures ANTI JOIN after_bright USING (pixel_sha1)
+        WHERE reason = 'very low contrast' ORDER BY rank_in_reason LIMIT 4)
 ),
 after_harsh AS (
     FROM after_flat UNION ALL
-    (FROM pictures ANTI JOIN after_flat USING (pixel_sha1) WHERE reason = 'very high contrast' ORDER BY rank_in_reason LIMIT 4)
+    (FROM pictures ANTI JOIN after_flat USING (pixel_sha1)
+        WHERE reason = 'very high contrast' ORDER BY rank_in_reason LIMIT 4)
 )
 SELECT reason, (row_number() OVER (PARTITION BY reason ORDER BY rank_in_reason))::INT AS pick, n_flagged, image_id,
     p.label_name, p.mean_intensity, p.std_intensity, robust_z, rank_in_reason, p.pixel_sha1, pixels

@@ -6,7 +6,8 @@ WITH raw AS (
 ),
 sized AS (
     SELECT *,
-        CASE dtype WHEN 'uint8' THEN 1 WHEN 'uint16' THEN 2 WHEN 'int16' THEN 2 WHEN 'float32' THEN 4 END AS value_bytes,
+        CASE dtype WHEN 'uint8' THEN 1 WHEN 'uint16' THEN 2 WHEN 'int16' THEN 2 WHEN 'float32' THEN 4 END
+            AS value_bytes,
         coalesce(height > 0 AND width > 0 AND channels > 0, false) AS valid_shape,
         valid_shape AND coalesce(height::HUGEINT * width * channels * value_bytes = octet_length(pixels), false) AS fits
     FROM raw

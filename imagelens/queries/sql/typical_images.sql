@@ -1,6 +1,7 @@
 WITH measured AS (
     SELECT *,
-        abs(mean_intensity - median(mean_intensity) OVER ()) + abs(std_intensity - median(std_intensity) OVER ()) AS distance
+        abs(mean_intensity - median(mean_intensity) OVER ())
+            + abs(std_intensity - median(std_intensity) OVER ()) AS distance
     FROM collection
     WHERE standard
 )

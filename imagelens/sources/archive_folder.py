@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from imagelens.plans.lineage import materialize
+from imagelens.plans.parallelism import file_tasks
 from imagelens.sources import files
 
 _LISTING = pa.schema([("dataset", pa.string()), ("source_file", pa.string()), ("path", pa.string())])
@@ -42,19 +43,13 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
             columns = [[_decode_name(dataset)] * len(paths), list(map(_decode_name, paths)), list(paths.values())]
             yield from pa.table(columns, schema=_LISTING).to_batches(max_chunksize=10_000)
 
-    top = files.list_folder(folder)
-    names = pa.array(list(top), pa.string())
-    kinds = pa.array([entry.is_file for entry in top.values()], pa.bool_())
-    entries = spark.createDataFrame(pa.table({"name": names, "is_file": kinds}))
+    top = [(name, entry.is_file) for name, entry in files.list_folder(folder).items()]
+    # Spark has no size estimate for a Python list, so it will not mistake the listing for small and broadcast it.
+    entries = spark.createDataFrame(top, "name string, is_file boolean")
     listing = entries.mapInArrow(list_entries, "dataset string, source_file string, path string")
     return materialize(listing.repartition(file_tasks(spark), "path"))
 
 
-def file_tasks(spark: SparkSession) -> int:
-    """The number of tasks for rows that each stand for a file, and so weigh more than Spark can see."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def location(archives: DataFrame) -> Column:
     """What stands for an archive in its row: the file's `path`, or else its `content`."""
     return F.col("path" if "path" in archives.columns else "content").alias("location")
@@ -68,7 +63,9 @@ def fetch(where: str | bytes) -> bytes:
 def archive_sums(archives: DataFrame) -> DataFrame:
     """Add each archive's `actual_md5` and `n_bytes`, and drop its content."""
     if "path" not in archives.columns:
-        return archives.selectExpr("* EXCEPT (content)", "md5(content) AS actual_md5", "bigint(length(content)) AS n_bytes")
+        return archives.selectExpr(
+            "* EXCEPT (content)", "md5(content) AS actual_md5", "bigint(length(content)) AS n_bytes"
+        )
 
     def file_sums(paths: pa.Array) -> pa.Array:
         contents = map(files.read_file, paths.to_pylist())

@@ -6,6 +6,7 @@ Nothing is ever unpickled.
 """
 
 import io
+import itertools
 import math
 import zipfile
 from collections.abc import Iterator
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from imagelens.plans.joins import lookup
 from imagelens.plans.ordering import running_totals
+from imagelens.plans.parallelism import file_tasks
 from imagelens.sources import files
-from imagelens.sources.archive_folder import fetch, file_tasks, location
+from imagelens.sources.archive_folder import fetch, location
 from imagelens.spec import FORMAT_COLUMNS, STANDARD_DTYPE
 
 _ARRAYS = "array<struct<key: string, shape: array<bigint>, dtype: string, all_finite: boolean>>"
@@ -129,7 +131,7 @@ def read_images(archives: DataFrame, inspected: DataFrame, part_values: int = PA
     locations = archives.select("dataset", "source_file", location(archives))
     located = lookup(locations, parts, ["dataset", "source_file"])
     if "path" in archives.columns:
-        located = located.repartition(file_tasks(archives.sparkSession), "location", "split", "start")
+        located = located.repartition(file_tasks(archives.sparkSession), "location", "start")
     return located.mapInArrow(_decode_parts, _IMAGES)
 
 
@@ -186,24 +188,34 @@ def _read_rows(archive: zipfile.ZipFile, key: str, start: int, count: int) -> np
 
 
 def _decode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode parts into image rows. Small parts are gathered, as Arrow batches have a cost of their own."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            yield _decode_part(batch.slice(row, 1))
-
-
-def _decode_part(row: pa.RecordBatch) -> pa.RecordBatch:
-    part = row.to_pylist()[0]
-    where, count = part["location"], part["count"]
-    source = files.open_file(where) if isinstance(where, str) else io.BytesIO(where)
-    with source, zipfile.ZipFile(source) as archive:
-        images = _read_rows(archive, f"{part['split']}_images", part["start"], count)
-        labels = _read_rows(archive, f"{part['split']}_labels", part["start"], count).ravel().astype(np.float64)
-    # A label that no int can hold, such as NaN, becomes null and fails the label check like any invalid one.
-    representable = (labels >= np.iinfo(np.int32).min) & (labels <= np.iinfo(np.int32).max)
-    pixels = pa.Array.from_buffers(pa.binary(images[0].nbytes), count, [None, pa.py_buffer(images.tobytes())])
-    shared = row.select(["dataset", "source_file", "split", *FORMAT_COLUMNS]).take(np.zeros(count, np.int32))
+        values = math.prod(batch[axis].to_numpy() for axis in ("count", "height", "width", "channels"))
+        _, starts, sizes = np.unique((values.cumsum() - values) // _READ_VALUES, return_index=True, return_counts=True)
+        for start, size in zip(starts, sizes, strict=True):
+            yield _image_rows(batch.slice(start, size))
+
+
+def _image_rows(parts: pa.RecordBatch) -> pa.RecordBatch:
+    indices, labels, pixels = [], [], []
+    for where, of_archive in itertools.groupby(parts.to_pylist(), lambda part: part["location"]):
+        source = files.open_file(where) if isinstance(where, str) else io.BytesIO(where)
+        with source, zipfile.ZipFile(source) as archive:
+            for part in of_archive:
+                stretch = part["start"], part["count"]
+                indices.extend(range(part["first_index"], part["first_index"] + part["count"]))
+                labels.extend(map(_as_label, _read_rows(archive, f"{part['split']}_labels", *stretch).ravel().tolist()))
+                pixels.extend(image.tobytes() for image in _read_rows(archive, f"{part['split']}_images", *stretch))
+    part_of_image = np.repeat(np.arange(parts.num_rows), parts["count"])
     return (
-        shared.add_column(3, "split_index", pa.array(part["first_index"] + np.arange(count)))
-        .add_column(4, "label", pa.array(np.where(representable, labels, 0).astype(np.int32), mask=~representable))
-        .append_column("pixels", pixels.cast(pa.binary()))
+        parts.select(["dataset", "source_file", "split", *FORMAT_COLUMNS])
+        .take(part_of_image)
+        .add_column(3, "split_index", pa.array(indices, pa.int64()))
+        .add_column(4, "label", pa.array(labels, pa.int32()))
+        .append_column("pixels", pa.array(pixels, pa.binary()))
     )
+
+
+def _as_label(value: float) -> int | None:
+    """A label that no int can hold, such as NaN, becomes null and fails the label check like any invalid one."""
+    return int(value) if -(1 << 31) <= value < 1 << 31 else None

@@ -97,7 +97,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all appends and upserts into one version, which makes reading cheaper."""
-        self.replace(self.read(), self._live_commits()[0].partition_by)
+        partition_by = self._live_commits()[0].partition_by
+        self.replace(self.read().hint("rebalance", *partition_by), partition_by)
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in the order in which they were written."""
@@ -126,9 +127,6 @@ class StoredTable:
         reached = self.position if position is None else position
         commit = Commit(version, mode, rows.schema.jsonValue(), list(key), list(partition_by), reached)
         folder = self._version_folder(version)
-        if partition_by:
-            # Rebalancing gives each folder few files, yet splits a folder that is too much for one task.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **_FORMAT_OPTIONS[self._format])
         written = self._scan([commit]).drop("version")
         if check:

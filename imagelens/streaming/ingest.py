@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.pixels import content_hash
 from imagelens.jobs.ledger import StoredLedger
-from imagelens.operators.feed import PARTITION_COLUMNS, PROVENANCE_COLUMNS, distinct_arrivals, with_dates, with_errors
+from imagelens.operators.feed import (
+    PARTITION_COLUMNS,
+    PROVENANCE_COLUMNS,
+    distinct_arrivals,
+    grouped_by_folder,
+    with_dates,
+    with_errors,
+)
 from imagelens.operators.profile import with_statistics
 from imagelens.plans.lineage import materialize
 from imagelens.sources.warehouse import Warehouse
@@ -54,7 +61,8 @@ def ingest_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
         if batch_id > quarantine.position:
             quarantine.append(batch.where(~sound).drop("content_hash", *STATISTIC_COLUMNS), position=batch_id)
         if batch_id > store.position:
-            store.append(batch.where(sound).select(*_RECORD_COLUMNS), PARTITION_COLUMNS, position=batch_id)
+            metadata = grouped_by_folder(batch.where(sound).select(*_RECORD_COLUMNS), "arrival_id")
+            store.append(metadata, PARTITION_COLUMNS, position=batch_id)
 
     for_each_batch(records, warehouse, "ingest", route)
     stored = (table.read() for table in (store, quarantine) if table.exists)

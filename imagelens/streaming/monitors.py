@@ -85,10 +85,14 @@ def flag_unusual_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: War
         return outliers.robust_scale(materialize(profile_standard_images(images).select(*BRIGHTNESS_AND_CONTRAST)))
 
     scale = frozen(warehouse.table("intensity_scale"), collection_scale)
-    profiles = with_statistics(arrivals.where(is_standard())).select("arrival_id", "hospital_id", *BRIGHTNESS_AND_CONTRAST)
+    profiles = with_statistics(arrivals.where(is_standard())).select(
+        "arrival_id", "hospital_id", *BRIGHTNESS_AND_CONTRAST
+    )
     flags = outliers.flag_reasons(outliers.with_robust_z(profiles, scale))
     # Redeliveries are dropped after flagging, so the state holds only the few flagged arrivals.
     once = flags.dropDuplicates(["arrival_id", "reason"])
     return append_to_files(
-        once.select("arrival_id", "reason", "hospital_id", *BRIGHTNESS_AND_CONTRAST, "robust_z"), warehouse, "unusual_arrivals"
+        once.select(
+            "arrival_id", "reason", "hospital_id", *BRIGHTNESS_AND_CONTRAST, "robust_z"
+        ), warehouse, "unusual_arrivals"
     )

@@ -22,4 +22,6 @@ def score_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: Warehouse)
     pixels = F.when(is_standard(), F.col("pixels")).otherwise(F.lit(bytes(STANDARD_PIXELS)))
     inputs = arrivals.select("arrival_id", "hospital_id", is_standard().alias("scorable"), pixels.alias("pixels"))
     score = F.when(F.col("scorable"), probability(model)) if model else F.lit(None).cast("double")
-    return append_to_files(distinct_arrivals(inputs.withColumn("score", score).drop("pixels")), warehouse, "arrival_scores")
+    return append_to_files(
+        distinct_arrivals(inputs.withColumn("score", score).drop("pixels")), warehouse, "arrival_scores"
+    )

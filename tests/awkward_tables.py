@@ -25,9 +25,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "image_ledger": _ledger(draw, images, arrivals),
         "scores": _with_repeats(draw, _scores(draw, images)),
         "review_requests": _requests(draw, images),
-        "patients": [{"patient_id": n, "birth_year": draw.choice([None, 2031, 2025, 2016, 2015, 1950])} for n in range(90)],
-        "hospitals": [{"hospital_id": n, "hospital_name": f"Site, {n}", "held_out": n in (3, 10)} for n in (1, 2, 3, 9, 10)],
-        "devices": [{"device_id": n, "hospital_id": 1, "scanner_model": model} for n, model in enumerate(["A", "a", "A", None, "", "unknown"])],
+        "patients": [
+            {"patient_id": n, "birth_year": draw.choice([None, 2031, 2025, 2016, 2015, 1950])} for n in range(90)
+        ],
+        "hospitals": [
+            {"hospital_id": n, "hospital_name": f"Site, {n}", "held_out": n in (3, 10)} for n in (1, 2, 3, 9, 10)
+        ],
+        "devices": [
+            {"device_id": n, "hospital_id": 1, "scanner_model": model}
+            for n, model in enumerate(["A", "a", "A", None, "", "unknown"])
+        ],
         **_delivery(),
     }
 
@@ -80,7 +87,9 @@ def _images(draw: random.Random) -> list[dict]:
             "hospital_id": draw.choice([1, 1, 1, 2, 2, 3, 4, None]),
             "device_id": draw.choice([0, 0, 1, 2, 3, 4, 5, 77, None]),
             "patient_id": draw.choice([0, None, draw.randrange(400), draw.randrange(400), draw.randrange(400)]),
-            "study_date": draw.choice([None, *(datetime.date(2025, month, 28) for month in (1, 2, 4)), datetime.date(2024, 12, 31)]),
+            "study_date": draw.choice(
+                [None, *(datetime.date(2025, month, 28) for month in (1, 2, 4)), datetime.date(2024, 12, 31)]
+            ),
             "view_position": draw.choice(["AP", " ap ", "PA", "pa\t", "", " ", "é", "É", None]),
             **(odd[number] if number < len(odd) else {}),
         }
@@ -98,7 +107,9 @@ def _arrivals(draw: random.Random, images: list[dict]) -> list[dict]:
         known = {column: value for column, value in draw.choice(images).items() if column in pixel_columns(_BLACK)}
         columns = {
             "batch_id": draw.randrange(30),
-            "source_uri": draw.choice([f"pacs://site.invalid/{draw.randrange(12)}", f'pacs://site.invalid/é, "{number}"']),
+            "source_uri": draw.choice(
+                [f"pacs://site.invalid/{draw.randrange(12)}", f'pacs://site.invalid/é, "{number}"']
+            ),
             "hospital_id": draw.choice([1, 1, 2, 8]),
             "device_id": draw.choice([0, None]),
             "patient_id": draw.choice([0, None, draw.randrange(50)]),
@@ -145,25 +156,39 @@ def _scores(draw: random.Random, images: list[dict]) -> list[dict]:
     }
     scored = [*images, *({"split": split, "split_index": 777, "label": 0} for split in ("val", "test"))]
     return [
-        {"model_name": name, "split": row["split"], "split_index": row["split_index"], "label": row["label"], "score": score(row["label"])}
+        {
+            "model_name": name,
+            "split": row["split"],
+            "split_index": row["split_index"],
+            "label": row["label"],
+            "score": score(row["label"]),
+        }
         for name, score in classifiers.items()
         for row in scored
     ]
 
 
 def _requests(draw: random.Random, images: list[dict]) -> list[dict]:
-    texts = ["", "_", "_5", "5", "train_", "train_1\n", " train_1", "train_+1", "train_١", "train_" + "1" * 19, "a\nb_3"]
+    texts = [
+        "", "_", "_5", "5", "train_", "train_1\n", " train_1", "train_+1", "train_١", "train_" + "1" * 19, "a\nb_3"
+    ]
     requests = [{"image_id": text, "split": "train", "split_index": 1} for text in texts]
     requests += [{}, {"split": "train"}, {"split_index": 3}, {"split": "train", "split_index": -1}]
     for row in draw.sample(images, 80) + [images[0]] * 20:
         split, index = row["split"], row["split_index"]
-        forms = [{"image_id": f"{split}_{index}"}, {"image_id": f"{split}_{index:018d}"}, {"split": split, "split_index": index}]
+        forms = [
+            {"image_id": f"{split}_{index}"},
+            {"image_id": f"{split}_{index:018d}"},
+            {"split": split, "split_index": index},
+        ]
         requests.append(draw.choice(forms))
     return [{"request_id": number, **request} for number, request in enumerate(requests)]
 
 
 def _delivery() -> dict[str, list[dict]]:
-    contents = {"sound.npz": npz(**split_arrays(train=4)), "empty.npz": b"", "page.npz": b"<html>", "unlisted.npz": b"?"}
+    contents = {
+        "sound.npz": npz(**split_arrays(train=4)), "empty.npz": b"", "page.npz": b"<html>", "unlisted.npz": b"?"
+    }
     sums = [
         ("sound.npz", hashlib.md5(contents["sound.npz"]).hexdigest().upper()),
         ("sound.npz", "0" * 32),
@@ -174,11 +199,20 @@ def _delivery() -> dict[str, list[dict]]:
         ("SOUND.npz", "2" * 32),
         ("void.npz", None),
     ]
-    sizes = [("a.npz", "core", "train", 60), ("b, c.npz", "core", "train", 60), ("a.npz", "core", "spare", 0), ("sound.npz", "oak", "train", 4)]
+    sizes = [
+        ("a.npz", "core", "train", 60),
+        ("b, c.npz", "core", "train", 60),
+        ("a.npz", "core", "spare", 0),
+        ("sound.npz", "oak", "train", 4),
+    ]
     return {
-        "archive_files": [{"source_file": name, "dataset": "oak", "content": content} for name, content in contents.items()],
+        "archive_files": [
+            {"source_file": name, "dataset": "oak", "content": content} for name, content in contents.items()
+        ],
         "checksums": [{"source_file": name, "expected_md5": digest} for name, digest in sums],
-        "split_sizes": [dict(zip(("source_file", "dataset", "split", "expected_images"), row, strict=True)) for row in sizes],
+        "split_sizes": [
+            dict(zip(("source_file", "dataset", "split", "expected_images"), row, strict=True)) for row in sizes
+        ],
     }
 
 

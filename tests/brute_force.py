@@ -14,7 +14,9 @@ def distinct(rows: Iterable[dict], *key: str) -> list[dict]:
 
 
 def is_standard(row: dict) -> bool:
-    return (row["height"], row["width"], row["channels"], row["dtype"], len(row["pixels"] or b"")) == (28, 28, 1, "uint8", 784)
+    return (
+        row["height"], row["width"], row["channels"], row["dtype"], len(row["pixels"] or b"")
+    ) == (28, 28, 1, "uint8", 784)
 
 
 def standard_images(rows: Iterable[dict]) -> list[dict]:

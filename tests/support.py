@@ -77,11 +77,15 @@ def picture(seed: int, label: int | None = 0) -> np.ndarray:
 
 def pixel_columns(values: np.ndarray) -> dict:
     height, width, channels = (*values.shape, 1)[:3]
-    return {"height": height, "width": width, "channels": channels, "dtype": values.dtype.name, "pixels": values.tobytes()}
+    return {
+        "height": height, "width": width, "channels": channels, "dtype": values.dtype.name, "pixels": values.tobytes()
+    }
 
 
 def image(split: str, index: int, label: int | None, values: np.ndarray, **columns) -> dict:
-    return {"source_file": "a.npz", "split": split, "split_index": index, "label": label, **pixel_columns(values), **columns}
+    return {
+        "source_file": "a.npz", "split": split, "split_index": index, "label": label, **pixel_columns(values), **columns
+    }
 
 
 def arrival(arrival_id: int, values: np.ndarray, **columns) -> dict:
@@ -126,7 +130,11 @@ def assert_same_rows(actual: Sequence[Mapping], expected: Sequence[Mapping], tol
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part), strict=True):
         assert found.keys() == wanted.keys()
-        differing = {column: (found[column], wanted[column]) for column in found if not _close(found[column], wanted[column], tolerance)}
+        differing = {
+            column: (found[column], wanted[column])
+            for column in found
+            if not _close(found[column], wanted[column], tolerance)
+        }
         assert not differing, f"{differing} in {exact_part(wanted)[:300]}"
 
 

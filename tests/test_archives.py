@@ -41,11 +41,19 @@ def flipped(content: bytes, at: int) -> bytes:
 
 
 def delivery(spark, contents: dict[str, bytes], dataset: str = "oak"):
-    return frame(spark, "archive_files", [{"source_file": name, "dataset": dataset, "content": data} for name, data in contents.items()])
+    return frame(
+        spark,
+        "archive_files",
+        [{"source_file": name, "dataset": dataset, "content": data} for name, data in contents.items()],
+    )
 
 
 def published(spark, contents: dict[str, bytes]):
-    return frame(spark, "checksums", [{"source_file": name, "expected_md5": hashlib.md5(data).hexdigest()} for name, data in contents.items()])
+    return frame(
+        spark,
+        "checksums",
+        [{"source_file": name, "expected_md5": hashlib.md5(data).hexdigest()} for name, data in contents.items()],
+    )
 
 
 def files_in(folder: str) -> dict[str, bytes]:
@@ -75,8 +83,13 @@ def test_every_fault_gets_its_first_problem(spark):
         ],
         "missing_labels": [npz(train_images=IMAGES), npz(train_images=IMAGES[0], Train_labels=LABELS)],
         "stray_array": [npz(**SOUND, spacing=np.array("text")), npz(**SOUND, val_labels=LABELS), npz(images=IMAGES)],
-        "not_numeric": [npz(train_images=IMAGES[0], train_labels=LABELS.astype(kind)) for kind in (object, bool, str, complex)],
-        "bad_rank": [npz(train_images=images, train_labels=LABELS[:1]) for images in (IMAGES[0], IMAGES[:0], IMAGES[:, :0], np.uint8(1))],
+        "not_numeric": [
+            npz(train_images=IMAGES[0], train_labels=LABELS.astype(kind)) for kind in (object, bool, str, complex)
+        ],
+        "bad_rank": [
+            npz(train_images=images, train_labels=LABELS[:1])
+            for images in (IMAGES[0], IMAGES[:0], IMAGES[:, :0], np.uint8(1))
+        ],
         "label_mismatch": [
             npz(train_images=IMAGES, train_labels=labels)
             for labels in (LABELS[:3], LABELS.T, np.hstack([LABELS] * 2), LABELS[:, :0], np.uint8(1))
@@ -98,7 +111,9 @@ def test_manifest_describes_arrays_without_unpickling(spark, tmp_path):
             return Path.touch, (tmp_path / "unpickled",)
 
     header = npy(np.array([None]))[:128]
-    members = {"trap": header + pickle.dumps(Trap()), "hole": npy(np.array([[1, np.inf]], ">f4")), "one": npy(np.float16(1))}
+    members = {
+        "trap": header + pickle.dumps(Trap()), "hole": npy(np.array([[1, np.inf]], ">f4")), "one": npy(np.float16(1))
+    }
     content = zipped(*((f"{key}.npy", data) for key, data in members.items()))
     manifest = archives.archive_manifest(archives.inspect_archives(delivery(spark, {"a": content, "b": b""})))
     assert sorted(manifest.collect()) == [

@@ -17,9 +17,16 @@ def run(spark, tmp_path, monkeypatch):
     arrays["test_images"][0] = arrays["train_images"][0]
     Path("inbox").mkdir()
     Path("inbox/oak.npz").write_bytes(npz(**arrays))
-    Path("sums.csv").write_text(f"source_file,expected_md5\noak.npz,{hashlib.md5(Path('inbox/oak.npz').read_bytes()).hexdigest()}\n")
+    Path("sums.csv").write_text(
+        f"source_file,expected_md5\noak.npz,{hashlib.md5(Path('inbox/oak.npz').read_bytes()).hexdigest()}\n"
+    )
     for name, n_train in (("sizes.csv", 8), ("wrong_sizes.csv", 9)):
-        lines = ["source_file,dataset,split,expected_images", f"oak.npz,oak,train,{n_train}", "oak.npz,oak,val,4", "oak.npz,oak,test,4"]
+        lines = [
+            "source_file,dataset,split,expected_images",
+            f"oak.npz,oak,train,{n_train}",
+            "oak.npz,oak,val,4",
+            "oak.npz,oak,test,4",
+        ]
         Path(name).write_text("\n".join(lines))
     return lambda command, *more: main([*command.split(), *more])
 

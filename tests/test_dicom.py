@@ -21,11 +21,15 @@ def element(group: int, number: int, kind: bytes | None, value: bytes, undefined
     return struct.pack("<HH2sxxI" if kind in (b"OW", b"SQ") else "<HH2sH", group, number, kind, length) + value
 
 
-def dicom(values=GREY, stored=12, high_bit=None, syntax=EXPLICIT, photometric="MONOCHROME2", patient="P-1", day="20250707"):
+def dicom(
+    values=GREY, stored=12, high_bit=None, syntax=EXPLICIT, photometric="MONOCHROME2", patient="P-1", day="20250707"
+):
     def attribute(group: int, number: int, kind: bytes, value: bytes, undefined_length: bool = False) -> bytes:
         return element(group, number, None if syntax == IMPLICIT else kind, value, undefined_length)
 
-    item = element(0xFFFE, 0xE000, None, attribute(0x0010, 0x0020, b"LO", b"NESTED") + element(0xFFFE, 0xE00D, None, b""), True)
+    item = element(
+        0xFFFE, 0xE000, None, attribute(0x0010, 0x0020, b"LO", b"NESTED") + element(0xFFFE, 0xE00D, None, b""), True
+    )
     layout = {
         0x0010: values.shape[0],
         0x0011: values.shape[1],
@@ -52,7 +56,9 @@ def dicom(values=GREY, stored=12, high_bit=None, syntax=EXPLICIT, photometric="M
 
 
 def decoded(spark, *contents: bytes | None, key: bytes = b"made-up key") -> list[dict]:
-    return rows_of(read_dicom(literal_table(spark, list(enumerate(contents)), "place int, content binary"), key).orderBy("place"))
+    return rows_of(
+        read_dicom(literal_table(spark, list(enumerate(contents)), "place int, content binary"), key).orderBy("place")
+    )
 
 
 def test_pixels_come_out_at_their_own_size_and_depth(spark):
@@ -76,7 +82,9 @@ def test_pixels_come_out_at_their_own_size_and_depth(spark):
 
 
 def test_patients_leave_only_as_keyed_pseudonyms(spark):
-    first, again, other, nobody = decoded(spark, dicom(), dicom(syntax=IMPLICIT), dicom(patient="P-2"), dicom(patient="", day="20251399"))
+    first, again, other, nobody = decoded(
+        spark, dicom(), dicom(syntax=IMPLICIT), dicom(patient="P-2"), dicom(patient="", day="20251399")
+    )
     assert first["patient_id"] == again["patient_id"] != other["patient_id"]
     assert first["patient_id"] != decoded(spark, dicom(), key=b"another made-up key")[0]["patient_id"]
     assert (nobody["patient_id"], nobody["study_time"], nobody["error"]) == (None, None, None)

@@ -17,7 +17,9 @@ from tests import brute_force
 @pytest.fixture(scope="module")
 def profiles() -> pd.DataFrame:
     draw, size = np.random.default_rng(0), 150_000
-    statistics = {name: draw.standard_t(3, size).round(place * 2) for place, name in enumerate(reversed(COMPARED_STATISTICS))}
+    statistics = {
+        name: draw.standard_t(3, size).round(place * 2) for place, name in enumerate(reversed(COMPARED_STATISTICS))
+    }
     sites = pd.array([2, 3, 3, None, *[1] * (size - 4)], "Int64")
     return pd.DataFrame({"hospital_id": sites, "label_name": draw.choice(["normal", "pneumonia"], size), **statistics})
 
@@ -31,7 +33,9 @@ def scored(sizes: dict[str, tuple[int, int, float, int]]) -> pd.DataFrame:
     draw, parts = np.random.default_rng(1), []
     for name, (negatives, positives, separation, decimals) in sizes.items():
         label = np.repeat([0, 1], [negatives, positives])
-        parts.append(pd.DataFrame({"name": name, "label": label, "score": draw.normal(label * separation).round(decimals)}))
+        parts.append(
+            pd.DataFrame({"name": name, "label": label, "score": draw.normal(label * separation).round(decimals)})
+        )
     return pd.concat(parts)
 
 
@@ -49,7 +53,9 @@ def test_quartiles_are_within_their_rank_error(spark, profiles):
         assert n == len(values)
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             slack = 0.0002 * n + 1
-            assert values[max(math.floor(share * n - slack), 1) - 1] <= estimate <= values[min(math.ceil(share * n + slack), n) - 1]
+            assert values[max(math.floor(share * n - slack), 1) - 1] <= estimate <= values[
+                min(math.ceil(share * n + slack), n) - 1
+            ]
 
 
 def test_fences_are_near_the_median_and_counted_exactly(spark, profiles):
@@ -83,17 +89,23 @@ def test_distinct_counts_are_within_five_percent(spark):
         FROM (SELECT *, left(string(arrived_at), 7) AS month FROM {arrivals}) GROUP BY CUBE (hospital_id, month)""",
         arrivals=arrivals,
     )
-    for found, wanted in zip(sorted(sketches.approx_distinct_counts(arrivals).collect()), sorted(exact.collect()), strict=True):
+    for found, wanted in zip(
+        sorted(sketches.approx_distinct_counts(arrivals).collect()), sorted(exact.collect()), strict=True
+    ):
         assert found[:3] == wanted[:3]
         assert found[3:] == pytest.approx(wanted[3:], rel=0.05)
 
 
 def test_small_roc_curve_follows_the_exact_one(spark):
-    scores = scored({"large": (60_000, 90_000, 2, 9), "tied": (5000, 300, 1, 0), "tiny": (3, 2, 1, 9), "one class": (0, 9, 1, 9)})
+    scores = scored(
+        {"large": (60_000, 90_000, 2, 9), "tied": (5000, 300, 1, 0), "tiny": (3, 2, 1, 9), "one class": (0, 9, 1, 9)}
+    )
     found = sketches.approx_roc_curve(from_pandas(spark, scores), ["name"]).toPandas().sort_values("fpr_percent")
     assert set(found.name) == {"large", "tied", "tiny"}
     for name, curve in found.groupby("name"):
-        negatives, positives = (np.sort(scores.score[(scores.name == name) & (scores.label == label)]) for label in (0, 1))
+        negatives, positives = (
+            np.sort(scores.score[(scores.name == name) & (scores.label == label)]) for label in (0, 1)
+        )
         thresholds = np.concatenate([negatives, positives, [np.inf]])
         fpr, tpr = (1 - np.searchsorted(values, thresholds) / len(values) for values in (negatives, positives))
         assert list(curve.fpr_percent) == list(range(101))
@@ -106,10 +118,20 @@ def test_small_roc_curve_follows_the_exact_one(spark):
 
 
 def test_bootstrap_interval_matches_resampling_the_rows(spark, crowded_spark):
-    sizes = {"large": (900, 2500, 1.5, 9), "few negatives": (12, 2000, 1, 9), "near perfect": (800, 800, 4.5, 9), "tied": (90, 60, 1, 0), "tiny": (3, 3, 1, 9)}
+    sizes = {
+        "large": (900, 2500, 1.5, 9),
+        "few negatives": (12, 2000, 1, 9),
+        "near perfect": (800, 800, 4.5, 9),
+        "tied": (90, 60, 1, 0),
+        "tiny": (3, 3, 1, 9),
+    }
     scores = scored({**sizes, "constant": (5, 5, 0, -3), "one class": (0, 9, 1, 9)})
     found, again = (
-        sorted(bootstrap.auc_confidence_intervals(roc.roc_steps(from_pandas(session, scores), ["name"]), ["name"]).collect())
+        sorted(
+            bootstrap.auc_confidence_intervals(
+                roc.roc_steps(from_pandas(session, scores), ["name"]), ["name"]
+            ).collect()
+        )
         for session in (spark, crowded_spark)
     )
     assert found == again
@@ -122,7 +144,9 @@ def test_bootstrap_interval_matches_resampling_the_rows(spark, crowded_spark):
         else:
             resamples = ([draw.choice(values, len(values)) for values in classes] for _ in range(3000))
         low, high = np.quantile([sorted_auc(*resample) for resample in resamples], [0.025, 0.975])
-        assert row.roc_auc == pytest.approx(brute_force.auc(np.repeat([0, 1], list(map(len, classes))), np.concatenate(classes)))
+        assert row.roc_auc == pytest.approx(
+            brute_force.auc(np.repeat([0, 1], list(map(len, classes))), np.concatenate(classes))
+        )
         assert (row.ci_low, row.ci_high) == pytest.approx((low, high), abs=(high - low) / 10 + 2e-4)
 
 

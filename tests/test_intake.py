@@ -14,7 +14,15 @@ from tests.support import MONDAY, arrival, assert_same_rows, frame, image, pictu
 
 
 def entry(key: str, **columns) -> dict:
-    return {"ledger_key": key, "source_uris": [], "status": "ok", "attempts": 1, "first_seen": MONDAY, "last_seen": MONDAY, **columns}
+    return {
+        "ledger_key": key,
+        "source_uris": [],
+        "status": "ok",
+        "attempts": 1,
+        "first_seen": MONDAY,
+        "last_seen": MONDAY,
+        **columns,
+    }
 
 
 def test_each_arrival_lands_whole_in_exactly_one_table(spark, awkward_dir, warehouse):
@@ -55,10 +63,15 @@ def test_appending_again_adds_only_new_contents_and_rewrites_nothing(spark, ware
     ledger = frame(spark, "image_ledger", [entry(content_hash(arrivals[0]))])
 
     def appended(rows: list[dict]) -> set[str]:
-        return {row.content_hash for row in intake.append_new_metadata(frame(spark, "arrivals", rows), ledger, warehouse).collect()}
+        return {
+            row.content_hash
+            for row in intake.append_new_metadata(frame(spark, "arrivals", rows), ledger, warehouse).collect()
+        }
 
     def stored_files() -> set[tuple]:
-        return {(path, path.stat().st_mtime_ns) for path in Path(warehouse.folder.removeprefix("file:")).rglob("*.parquet")}
+        return {
+            (path, path.stat().st_mtime_ns) for path in Path(warehouse.folder.removeprefix("file:")).rglob("*.parquet")
+        }
 
     assert appended(arrivals[:3]) == set(map(content_hash, arrivals[1:3]))
     before = stored_files()
@@ -72,10 +85,14 @@ def test_recomputing_touches_only_stale_entries_with_pixels(spark, warehouse):
     arrivals = [arrival(number, picture(number)) for number in range(4)]
     stale, current, unstored, lost = map(content_hash, arrivals)
     store = warehouse.table(intake.CONTENT_TABLE)
-    fresh = intake.append_new_metadata(frame(spark, "arrivals", arrivals[:2]), frame(spark, "image_ledger", []), warehouse)
+    fresh = intake.append_new_metadata(
+        frame(spark, "arrivals", arrivals[:2]), frame(spark, "image_ledger", []), warehouse
+    )
     store.replace(fresh.withColumn("mean_intensity", fresh.mean_intensity * 0), ["hospital_id", "ingest_date"])
     versions = {stale: 1, current: 3, unstored: None, lost: 2}
-    ledger = StoredLedger(warehouse, frame(spark, "image_ledger", [entry(key, code_version=n) for key, n in versions.items()]))
+    ledger = StoredLedger(
+        warehouse, frame(spark, "image_ledger", [entry(key, code_version=n) for key, n in versions.items()])
+    )
     images = frame(spark, "images", [image("train", number, 0, picture(number)) for number in range(3)])
 
     assert intake.recompute_stale_metadata(ledger, images, warehouse).count() == 3
@@ -84,5 +101,7 @@ def test_recomputing_touches_only_stale_entries_with_pixels(spark, warehouse):
         (current, arrivals[1]["source_uri"], 0),
         (unstored, None, picture(2).mean()),
     }
-    assert dict(ledger.read().select("ledger_key", "code_version").collect()) == {stale: 3, current: 3, unstored: 3, lost: 2}
+    assert dict(ledger.read().select("ledger_key", "code_version").collect()) == {
+        stale: 3, current: 3, unstored: 3, lost: 2
+    }
     assert [row.ledger_key for row in intake.recompute_stale_metadata(ledger, images, warehouse).collect()] == [lost]

@@ -47,7 +47,13 @@ def test_new_splits_keep_groups_whole_and_do_not_depend_on_the_plan(spark, crowd
 
 def test_new_splits_reach_their_shares(spark):
     n_groups = 50_000
-    columns = ["concat('train_', id) AS image_id", "'train' AS split", "id AS hospital_id", "id AS patient_id", "string(id) AS pixel_sha1"]
+    columns = [
+        "concat('train_', id) AS image_id",
+        "'train' AS split",
+        "id AS hospital_id",
+        "id AS patient_id",
+        "string(id) AS pixel_sha1",
+    ]
     placed = leakage.patient_grouped_splits(spark.range(n_groups).selectExpr(*columns), frame(spark, "hospitals", []))
     sizes = Counter(dict(placed.groupBy("new_split").count().collect()))
     for split, share in leakage.SPLIT_SHARES.items():

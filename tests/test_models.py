@@ -57,17 +57,24 @@ def test_fit_reaches_the_optimum(spark, model, optima):
     assert table[0][1:3] == (None, None)
     assert [row.train_mean for row in table[1:]] == pytest.approx(best.mean, abs=1e-12)
     assert [row.train_scale for row in table[1:]] == pytest.approx(best.scale, abs=1e-12)
-    assert best.objective(np.array([row.coefficient for row in table])) == pytest.approx(best.objective(best.solution), rel=1e-6)
+    assert best.objective(np.array([row.coefficient for row in table])) == pytest.approx(
+        best.objective(best.solution), rel=1e-6
+    )
 
 
 def test_scores_match_the_optimum_and_copies_score_equally(spark, sample_dir, images, model, optima):
     restored = logistic.model_from_table(logistic.model_table(spark, model))
-    scores = {row.image_id: row.score for row in logistic.score_images(read_table(spark, sample_dir, "images"), restored).collect()}
+    scores = {
+        row.image_id: row.score
+        for row in logistic.score_images(read_table(spark, sample_dir, "images"), restored).collect()
+    }
     standard = brute_force.standard_images(images)
     found = [scores.pop(f"{row['split']}_{row['split_index']:05d}") for row in standard]
     assert not scores
     assert found == pytest.approx(optima[logistic.BASELINE_C].score(pixels(standard)), abs=1e-3)
-    assert len({(row["pixels"], score) for row, score in zip(standard, found, strict=True)}) == len({row["pixels"] for row in standard})
+    assert len({(row["pixels"], score) for row, score in zip(standard, found, strict=True)}) == len(
+        {row["pixels"] for row in standard}
+    )
 
 
 def test_saliency_matches_the_optimum(sample_examples, images, model, optima):
@@ -82,7 +89,9 @@ def test_saliency_matches_the_optimum(sample_examples, images, model, optima):
 def test_selection_takes_the_best_auc_on_leak_free_val(spark, images, selected, optima):
     val = unseen(examples(images, "val"), examples(images, "train"))
     search = sorted(selection.search_table(spark, selected).collect())
-    assert [row.val_auc for row in search] == pytest.approx([auc(labels(val), best.score(pixels(val))) for best in optima.values()], abs=1e-3)
+    assert [row.val_auc for row in search] == pytest.approx(
+        [auc(labels(val), best.score(pixels(val))) for best in optima.values()], abs=1e-3
+    )
     assert {row[-2:] for row in search} == {(len(val), len(examples(images, "val")) - len(val))}
     (chosen,) = (row for row in search if row.selected)
     assert chosen == max(search, key=lambda row: row.val_auc)
@@ -99,7 +108,9 @@ def test_ablation_matches_the_optima(sample_examples, images, selected):
         "5 global statistics": (1.0, brute_force.statistics),
         "784 pixels (baseline)": (selected.c, pixels),
     }
-    found = probes.shortcut_ablation(sample_examples, selected, selection.held_out_scores(sample_examples, selected)).collect()
+    found = probes.shortcut_ablation(
+        sample_examples, selected, selection.held_out_scores(sample_examples, selected)
+    ).collect()
     assert {row.features for row in found} == set(views)
     for name, *figures in found:
         c, view = views[name]
@@ -119,14 +130,18 @@ def test_test_rows_influence_nothing_but_the_metrics(spark, warehouse):
     assert constant == ("test (always pneumonia)", None, 0.5, 15, 10 / 15, 1, 0, 0.5, 0.5, 0, 5, 0, 10)
     assert warehouse.table(baseline.MODEL_TABLE).read().where("train_scale = 1").count() == 28
 
-    untested, _ = baseline.train_baseline(frame(spark, "images", small_collection(train=45, val=15)), warehouse).collect()
+    untested, _ = baseline.train_baseline(
+        frame(spark, "images", small_collection(train=45, val=15)), warehouse
+    ).collect()
     assert (untested.C, untested.threshold) == pytest.approx((real.C, real.threshold), abs=1e-5)
     assert (untested.n, untested.accuracy, untested.roc_auc) == (0, None, None)
 
 
 def test_site_holdout_matches_the_optimum(spark, sample_dir, images):
     reserved = {row["hospital_id"]: row["held_out"] for row in read_rows(sample_dir, "hospitals")}
-    known = [row for row in brute_force.standard_images(images) if row["label"] in (0, 1) and row["hospital_id"] in reserved]
+    known = [
+        row for row in brute_force.standard_images(images) if row["label"] in (0, 1) and row["hospital_id"] in reserved
+    ]
     inside = [row for row in known if not reserved[row["hospital_id"]]]
     train = examples(inside, "train")
     best = Logistic(pixels(train), labels(train), logistic.BASELINE_C)
@@ -136,7 +151,9 @@ def test_site_holdout_matches_the_optimum(spark, sample_dir, images):
     assert sorted(row.site for row in found) == sorted(sites)
     for site, *figures in found:
         rows = unseen(unseen(sites[site], train), train, "patient_id")
-        assert figures == pytest.approx([len(train), len(rows), labels(rows).sum(), auc(labels(rows), best.score(pixels(rows)))], abs=5e-3)
+        assert figures == pytest.approx(
+            [len(train), len(rows), labels(rows).sum(), auc(labels(rows), best.score(pixels(rows)))], abs=5e-3
+        )
 
 
 def test_sources_are_predicted_as_well_as_by_the_exact_model(spark, tmp_path):
@@ -148,7 +165,10 @@ def test_sources_are_predicted_as_well_as_by_the_exact_model(spark, tmp_path):
         row.update(hospital_id=site, device_id=number % 3, pixels=marked.tobytes(), label=None)
     rows += [{**rows[0], "split": "test", "split_index": 99}, {**rows[-2], "split_index": 100, "hospital_id": 77}]
     devices = [{"device_id": 0, "scanner_model": "only one"}, {"device_id": 1}]
-    found = dict((row.target, row) for row in models.source_predictability(spark, write_tables(tmp_path, images=rows, devices=devices)).collect())
+    found = dict(
+        (row.target, row)
+        for row in models.source_predictability(spark, write_tables(tmp_path, images=rows, devices=devices)).collect()
+    )
 
     train, test = ([row for row in rows if row["split"] == split and row["hospital_id"]] for split in ("train", "test"))
     test = unseen(test, train)

@@ -54,8 +54,10 @@ def test_running_totals_carry_across_slices(any_spark):
     draw = random.Random(0)
     rows = [(draw.choice(["a", "a", "a", "b", None]), float(place), draw.randrange(9)) for place in range(300)]
     rows.append(("single", float("inf"), 4))
-    totals = running_totals(literal_table(any_spark, rows, "g string, x double, n int"), ["g"], [-F.col("x")], ["n"])
-    found = {(row.g, row.x): (row.n_running, row.n_total, row.n_next) for row in totals.collect()}
+    totals = running_totals(
+        literal_table(any_spark, rows, "g string, x double, n int"), ["g"], [-F.col("x")], ["n"], True
+    )
+    found = {(row.g, row.x): (row.n_running, row.n_total, row.next and row.next.n) for row in totals.collect()}
     expected = {}
     for group in {row[0] for row in rows}:
         places, amounts = zip(*sorted((row[1:] for row in rows if row[0] == group), reverse=True), strict=True)

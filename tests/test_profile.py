@@ -39,7 +39,9 @@ def test_statistics_agree_with_numpy(spark, pictures):
         for column, extreme in (("min_intensity", wide.min()), ("max_intensity", wide.max())):
             assert profile[column] == max(-(2**63), min(math.trunc(extreme), 2**63 - 1))
         assert profile["frac_black"] == (values == 0).mean()
-        assert profile["frac_white"] == (None if values.dtype.kind == "f" else (values == np.iinfo(values.dtype).max).mean())
+        assert profile["frac_white"] == (
+            None if values.dtype.kind == "f" else (values == np.iinfo(values.dtype).max).mean()
+        )
 
 
 def test_known_answer(spark):
@@ -56,7 +58,9 @@ def test_large_images_neither_overflow_nor_hide_a_last_nan(spark):
     spoilt = finite.copy()
     spoilt[-1, -1] = np.nan
     profiles = profiles_of(spark, [stripes, finite, spoilt])
-    assert [(profile["readable"], profile["std_intensity"]) for profile in profiles] == [(True, 32767.5), (True, 0), (False, None)]
+    assert [(profile["readable"], profile["std_intensity"]) for profile in profiles] == [
+        (True, 32767.5), (True, 0), (False, None)
+    ]
 
 
 def test_images_of_equal_spread_tie_exactly(spark):

@@ -17,7 +17,9 @@ def spark_rows(session, data_dir: str, name: str) -> tuple[list[str], list[dict]
 
 @pytest.fixture(
     scope="module",
-    params=[("spark", "sample_dir"), ("spark", "awkward_dir"), ("crowded_spark", "awkward_dir"), ("spark", "empty_dir")],
+    params=[
+        ("spark", "sample_dir"), ("spark", "awkward_dir"), ("crowded_spark", "awkward_dir"), ("spark", "empty_dir")
+    ],
     ids="-".join,
 )
 def run(request):

@@ -30,7 +30,9 @@ def run_in_pieces(spark, data_dir: str, warehouse, feed: Path, job, *tables: str
     commits.rename(commits.with_name("lost_commits"))
     pq.write_table(arrow_table("arrivals", arrivals[1::3]), feed / "second.parquet")
     pq.write_table(arrow_table("arrivals", arrivals[2::3] + arrivals[:90]), feed / "third.parquet")
-    return rows_of(job(read_arrivals(spark, str(feed), files_per_batch=1), *(side.limit(0) for side in sides), warehouse))
+    return rows_of(
+        job(read_arrivals(spark, str(feed), files_per_batch=1), *(side.limit(0) for side in sides), warehouse)
+    )
 
 
 @pytest.mark.parametrize(
@@ -73,9 +75,15 @@ def test_scores_are_null_without_a_model(spark, awkward_dir, warehouse):
 def test_ingest_files_metadata_by_hospital_and_day_and_keeps_failures_whole(spark, awkward_dir, warehouse):
     records = rows_of(ingest.ingest_arrivals(read_arrivals(spark, f"{awkward_dir}/arrivals.parquet"), warehouse))
     store = Path(warehouse.table(ingest.STORE_TABLE).path.removeprefix("file:"))
-    folders = {f"hospital_id={row['hospital_id']}/ingest_date={row['ingest_date']}" for row in records if row["status"] == "ok"}
+    folders = {
+        f"hospital_id={row['hospital_id']}/ingest_date={row['ingest_date']}" for row in records if row["status"] == "ok"
+    }
     assert {str(file.parent.relative_to(store)) for file in store.rglob("*.parquet")} == folders
 
     failing = {row["arrival_id"] for row in records if row["errors"]}
-    delivered = [row for row in brute_force.distinct(read_rows(awkward_dir, "arrivals"), "arrival_id") if row["arrival_id"] in failing]
+    delivered = [
+        row
+        for row in brute_force.distinct(read_rows(awkward_dir, "arrivals"), "arrival_id")
+        if row["arrival_id"] in failing
+    ]
     assert_same_rows(rows_of(warehouse.table(ingest.QUARANTINE_TABLE).read().select(*delivered[0])), delivered)

@@ -27,16 +27,26 @@ DATASETS = {
     "bad label": split_arrays(3, train=4) | {"train_labels": np.arange(4, dtype=np.uint8)},
     "tampered": split_arrays(4, train=4),
 }
-ARCHIVES = [{"source_file": f"{name}.npz", "dataset": name, "content": npz(**arrays)} for name, arrays in DATASETS.items()]
+ARCHIVES = [
+    {"source_file": f"{name}.npz", "dataset": name, "content": npz(**arrays)} for name, arrays in DATASETS.items()
+]
 
 
 def run(spark, warehouse, archives) -> dict:
     checksums = [
-        {"source_file": row["source_file"], "expected_md5": hashlib.md5(row["content"] * (row["dataset"] != "tampered")).hexdigest()}
+        {
+            "source_file": row["source_file"],
+            "expected_md5": hashlib.md5(row["content"] * (row["dataset"] != "tampered")).hexdigest(),
+        }
         for row in archives
     ]
     sizes = [
-        {"source_file": f"{name}.npz", "dataset": name, "split": key.removesuffix("_labels"), "expected_images": len(array)}
+        {
+            "source_file": f"{name}.npz",
+            "dataset": name,
+            "split": key.removesuffix("_labels"),
+            "expected_images": len(array),
+        }
         for name, arrays in DATASETS.items()
         for key, array in arrays.items()
         if key.endswith("_labels")
@@ -69,17 +79,29 @@ def test_key_figures_match_brute_force(studied):
     deviations = np.abs(measures - np.median(measures, axis=0))
     assert summary["oak"].n_unusual == (deviations > 3.5 * 1.4826 * np.median(deviations, axis=0)).any(axis=1).sum() > 0
     normal, ill = (measures[labels(images) == label, 1] for label in (0, 1))
-    assert summary["oak"].contrast_d == round((ill.mean() - normal.mean()) / np.sqrt((normal.var(ddof=1) + ill.var(ddof=1)) / 2), 2)
+    assert summary["oak"].contrast_d == round(
+        (ill.mean() - normal.mean()) / np.sqrt((normal.var(ddof=1) + ill.var(ddof=1)) / 2), 2
+    )
 
     train, test = examples(images, "train"), examples(images, "test")
     chosen = warehouse.table(baseline.SEARCH_TABLE).read().where("selected").first()
-    for found, view, c in ((summary["oak"].pixel_test_auc, brute_force.pixels, chosen.C), (summary["oak"].stats_test_auc, brute_force.statistics, 1)):
+    for found, view, c in (
+        (summary["oak"].pixel_test_auc, brute_force.pixels, chosen.C),
+        (summary["oak"].stats_test_auc, brute_force.statistics, 1),
+    ):
         assert found == pytest.approx(auc(labels(test), Logistic(view(train), labels(train), c).score(view(test))))
 
 
 def test_figures_data_and_metrics_are_stored(studied):
     warehouse, _ = studied
-    sizes = {"intensity_histogram": 2 * 2 * 39, "typical_images": 4, "outlier_exemplars": 1, "confusion_matrix": 4, "operating_point": 2, "shortcut_ablation": 3}
+    sizes = {
+        "intensity_histogram": 2 * 2 * 39,
+        "typical_images": 4,
+        "outlier_exemplars": 1,
+        "confusion_matrix": 4,
+        "operating_point": 2,
+        "shortcut_ablation": 3,
+    }
     assert {name: warehouse.table(name).read().where("dataset = 'oak'").count() for name in sizes} == sizes
     ends = warehouse.table("roc_curve").read().where("fpr = 1 AND tpr = 1")
     assert sorted(ends.selectExpr("split", "fp + tp").collect()) == [("test", 12), ("val", 11)]

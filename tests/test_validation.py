@@ -35,13 +35,18 @@ FAULTS = {
     "reshaped": ({"val_images": SOUND["val_images"].reshape(4, 14, 56)}, {"image_dimensions": "FAIL"}),
     "deep pixels": ({"val_images": SOUND["val_images"].astype(np.uint16)}, {"missing_or_invalid": "FAIL"}),
     "wide labels": ({"val_labels": SOUND["val_labels"].astype(np.int64)}, {"missing_or_invalid": "FAIL"}),
-    "nan": ({"val_images": SOUND["val_images"] * np.float32("nan")}, {"missing_or_invalid": "FAIL"}),
+    "nan": (
+        {"val_images": np.where(np.eye(28), np.float32("nan"), SOUND["val_images"])}, {"missing_or_invalid": "FAIL"}
+    ),
     "one file cut": ({}, {}),
 }
 PASSING = {"sound", "one channel", "flat image", "copy"}
 
 ARCHIVES = [
-    *({"source_file": f"{name}.npz", "dataset": name, "content": npz(**SOUND | change)} for name, (change, _) in FAULTS.items()),
+    *(
+        {"source_file": f"{name}.npz", "dataset": name, "content": npz(**SOUND | change)}
+        for name, (change, _) in FAULTS.items()
+    ),
     *({"source_file": f"{name} (2).npz", "dataset": name, "content": b"PK"} for name in ("one file cut", "all cut")),
 ]
 SPLIT_SIZES = [
@@ -60,14 +65,20 @@ def built(spark, tmp_path_factory) -> Warehouse:
 
 def test_gate_judges_each_dataset_on_its_own(built):
     gate = {row["dataset"]: row for row in rows_of(built.table(build.GATE_TABLE).read())}
-    assert gate.pop("all cut") == {"dataset": "all cut", "n_rejected": 1, "n_images": 0, **dict.fromkeys(checks.CHECKS), "passed": False}
-    findings = {name: {check: row[check] for check in checks.CHECKS if row[check] != "PASS"} for name, row in gate.items()}
+    assert gate.pop("all cut") == {
+        "dataset": "all cut", "n_rejected": 1, "n_images": 0, **dict.fromkeys(checks.CHECKS), "passed": False
+    }
+    findings = {
+        name: {check: row[check] for check in checks.CHECKS if row[check] != "PASS"} for name, row in gate.items()
+    }
     assert findings == {name: statuses for name, (_, statuses) in FAULTS.items()}
     assert {name for name, row in gate.items() if row["passed"]} == PASSING
 
 
 def test_gate_is_the_same_without_storage_and_on_large_plans(crowded_spark, built):
-    gate = build.gate_archives(frame(crowded_spark, "archive_files", ARCHIVES), frame(crowded_spark, "split_sizes", SPLIT_SIZES))
+    gate = build.gate_archives(
+        frame(crowded_spark, "archive_files", ARCHIVES), frame(crowded_spark, "split_sizes", SPLIT_SIZES)
+    )
     assert_same_rows(rows_of(gate), rows_of(built.table(build.GATE_TABLE).read()))
 
 
@@ -75,7 +86,9 @@ def test_failing_datasets_keep_their_evidence_but_get_no_reports(built):
     def datasets(table) -> set[str]:
         return {row.dataset for row in table.read().collect()}
 
-    assert datasets(built.table(validation.METADATA_TABLE)) == datasets(built.table(validation.RESULTS_TABLE)) == set(FAULTS)
+    assert datasets(built.table(validation.METADATA_TABLE)) == datasets(
+        built.table(validation.RESULTS_TABLE)
+    ) == set(FAULTS)
     assert datasets(built.table(validation.LOW_VARIANCE_TABLE)) == {"flat image"}
     assert datasets(built.report("duplicate_images")) == {"copy"}
     for name in ("validation_results", "split_summary", "intensity_by_class", "intensity_effect_size"):

@@ -85,7 +85,10 @@ def test_metrics_are_exported_with_four_decimals_and_an_empty_c(spark, warehouse
 
 def test_sql_runs_from_text_or_file_and_cannot_write(spark, warehouse, tmp_path):
     warehouse.table("notes").replace(pairs(spark, (1, "a"), (2, "; --")))
-    query = "-- newest first\nWITH all_notes AS (SELECT * FROM notes)\nSELECT key FROM all_notes ORDER BY key DESC; -- done\n"
+    query = """-- newest first
+        WITH all_notes AS (SELECT * FROM notes)
+        SELECT key FROM all_notes ORDER BY key DESC; -- done
+    """
     (tmp_path / "notes.sql").write_text(query)
     assert reports.run_sql(warehouse, query).collect() == [(2,), (1,)]
     assert reports.run_sql(warehouse, str(tmp_path / "notes.sql")).collect() == [(2,), (1,)]
