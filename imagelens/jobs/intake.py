@@ -11,6 +11,7 @@ from imagelens.operators.feed import (
     with_errors,
 )
 from imagelens.operators.ledger import CONTENT_COLUMNS, new_content_metadata, recomputed_metadata, settled_hashes
+from imagelens.plans.joins import drop_copies
 from imagelens.plans.lineage import materialize
 from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
@@ -28,13 +29,12 @@ _ORIGIN_SCHEMA = (
 
 def quarantine_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Sort every arrival, whole, into the accepted or the quarantine table, and return the quarantine."""
-    checked = with_errors(arrivals)
+    sound = with_errors(drop_copies(arrivals, ["arrival_id"])).where("errors IS NULL").drop("errors")
+    failing = distinct_arrivals(with_errors(arrivals).where("errors IS NOT NULL"))
     _, quarantined = concurrently(
         warehouse.spark,
-        lambda: warehouse.table(ACCEPTED_TABLE).replace(
-            distinct_arrivals(checked.where("errors IS NULL").drop("errors"))
-        ),
-        lambda: warehouse.table(QUARANTINE_TABLE).replace(distinct_arrivals(checked.where("errors IS NOT NULL"))),
+        lambda: warehouse.table(ACCEPTED_TABLE).replace(sound),
+        lambda: warehouse.table(QUARANTINE_TABLE).replace(failing),
     )
     return quarantined
 

@@ -7,7 +7,7 @@ from imagelens.operators.leakage import flag_shared
 from imagelens.operators.ledger import LEDGER_COLUMNS, claimed_keys, deliveries, updated_entries
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
-from imagelens.sources.warehouse import Warehouse
+from imagelens.sources.warehouse import MAX_LIVE_VERSIONS, Warehouse
 from imagelens.spec import CODE_VERSION
 
 _KEY = ["ledger_key"]
@@ -51,6 +51,8 @@ class StoredLedger:
         if self._journal.position > self._entries.position:
             pending = self._journal.read().where(F.col("lot") > self._entries.position)
             self._entries.upsert(self._changes(pending), _KEY, position=self._journal.position)
+            self._entries.compact(MAX_LIVE_VERSIONS)
+            self._journal.compact(MAX_LIVE_VERSIONS)
 
     def mark_current(self, keys: DataFrame) -> None:
         """Record that the metadata under these ledger keys now comes from the current code."""

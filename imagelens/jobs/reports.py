@@ -35,9 +35,7 @@ def export_reports(warehouse: Warehouse, datasets: DataFrame | None = None) -> d
     metadata = stored(METADATA_TABLE)
     standard = metadata.where(is_standard_profile())
     reports: dict[str, Callable[[], DataFrame]] = {
-        "validation_results": lambda: stored(RESULTS_TABLE).orderBy(*by, "position").select(
-            *by, "check", "status", "detail"
-        ),
+        "validation_results": lambda: stored(RESULTS_TABLE).orderBy(*by, "position").drop("position", "n_problems"),
         "duplicate_images": lambda: largest_first(stored(DUPLICATES_TABLE), by),
         "split_summary": lambda: classes.split_summary(metadata, by),
         "intensity_by_class": lambda: classes.intensity_by_class(standard, by),

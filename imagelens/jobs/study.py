@@ -89,10 +89,9 @@ def _report(images: DataFrame, complete: DataFrame, warehouse: Warehouse) -> Dat
     warehouse.table("outlier_exemplars").replace(outliers.outlier_exemplars(unusual, images, BY_DATASET))
     balance = reports["split_summary"].where(f"split = '{TOTAL}'").select("dataset", "pct_pneumonia")
     contrast = reports["intensity_effect_size"].where(f"split = '{TOTAL}' AND statistic = 'std_intensity'")
+    contrast_d = contrast.selectExpr("dataset", "cohens_d AS contrast_d")
     n_unusual = unusual.groupBy("dataset").agg(F.expr("count(DISTINCT image_id) AS n_unusual"))
-    return balance.join(contrast.selectExpr("dataset", "cohens_d AS contrast_d"), "dataset", "left").join(
-        n_unusual, "dataset", "left"
-    )
+    return balance.join(contrast_d, "dataset", "left").join(n_unusual, "dataset", "left")
 
 
 def _describe_intensities(metadata: DataFrame, images: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from imagelens.functions.matrices import byte_matrix, list_column, map_features
 from imagelens.functions.pixels import is_standard
 from imagelens.modeling.scaling import any_features, fit_scaler
 from imagelens.operators.leakage import without_shared
-from imagelens.operators.profile import distinct_images, profile_images
+from imagelens.operators.profile import distinct_images, distinct_pixel_rows, profile_images
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.spec import CLASS_NAMES, MODEL_SPLITS
@@ -30,8 +30,8 @@ def labelled_examples(images: DataFrame) -> DataFrame:
 
 
 def split_examples(examples: DataFrame, *splits: str) -> DataFrame:
-    """The examples of these splits, each once."""
-    return distinct_images(examples.where(F.col("split").isin(*splits)))
+    """The examples of these splits with their pixels, each once."""
+    return distinct_pixel_rows(examples.where(F.col("split").isin(*splits)))
 
 
 def pixel_features(examples: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def standardize_features(examples: DataFrame) -> DataFrame:
     origin = any_features(examples.where("split = 'train'"), "pixels")
     if origin is None:
         return rows.limit(0).selectExpr("image_id", "split", "label", "cast(NULL AS array<double>) AS features")
-    scaler = fit_scaler(split_examples(examples, "train"), "pixels", origin)
+    scaler = fit_scaler(rows.where("split = 'train'"), "pixels", origin)
     return rows.select("image_id", "split", "label", map_features("pixels", scaler.standardize).alias("features"))
 
 
@@ -60,14 +60,15 @@ def stat_features(examples: DataFrame) -> DataFrame:
     return rows.where("split != 'val'").unionByName(val).drop("pixel_sha1")
 
 
-def class_weights(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The weight for each label that makes a group's classes count equally and leaves its total unchanged.
+def class_weights(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The weight for each label that makes a group's classes count equally in train and keeps its total.
 
     `balanced` says whether the group has every class; with one missing, no weight can even it out.
     """
     sizes = ", ".join(f"{label}, count_if(label = {label})" for label in CLASS_NAMES)
+    train = distinct_images(examples.where("split = 'train'"))
     groups = train.groupBy(*by).agg(
-        F.expr(f"map_filter(map({sizes}), (code, n) -> n > 0) AS sizes"), F.count_if(is_labelled()).alias("total")
+        F.expr(f"map_filter(map({sizes}), (code, n) -> n > 0) AS sizes"), F.expr("count(*) AS total")
     )
     return groups.selectExpr("*", "explode(sizes) AS (label, n_images)").selectExpr(
         *by,
@@ -96,7 +97,7 @@ def hospital_standardized_intensity(images: DataFrame) -> DataFrame:
             F.expr(f"sqrt(avg(std_intensity * std_intensity) + {between}) AS sd"),
         )
     )
-    rows = distinct_images(standard).select("image_id", "hospital_id", "pixels")
+    rows = distinct_pixel_rows(standard).select("image_id", "hospital_id", "pixels")
     rows = lookup(rows, pooled.where("overall").selectExpr("mean AS overall_mean", "sd AS overall_sd"), [])
     sourced = lookup(rows, pooled, ["hospital_id"], "left").selectExpr(
         "image_id",

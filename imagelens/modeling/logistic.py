@@ -27,11 +27,14 @@ from imagelens.sources.tables import literal_table
 BASELINE_C = 0.01
 
 _MAX_ITERATIONS = 2000
-_TOLERANCE = 1e-7
+# A multinomial model is only asked for the likeliest class, which settles long before the probabilities do.
+_TOLERANCES = {"binomial": 1e-7, "multinomial": 1e-5}
 # Every task holds a copy of all classes' coefficients and gradients, so their number has to be bounded.
 _MAX_CLASSES = 10_000
 # With fewer rows than this, a task takes longer to schedule than to run, in every iteration.
 _MIN_TASK_ROWS = 2000
+# The logistic loss never curves more than this.
+_LOSS_CURVATURE = 0.25
 # Gradients are summed in a tree that is deep enough for no node to receive many more than this.
 _GRADIENT_FAN_IN = 200
 
@@ -127,13 +130,11 @@ def _fit(train: DataFrame, column: str, c_values: Sequence[float], family: str)
     weighted = rows.coalesce(n_tasks).withColumn("weight", F.expr(weight))
     scaler, correlation = fit_scaler_and_correlation(weighted, column, any_features(rows, column))
     variances, axes = np.linalg.eigh(correlation)
-    # How the loss curves while all classes are equally likely.
-    curvature = (len(sizes) - 1) / len(sizes) ** 2
 
     def fit_one(c: float) -> LinearModel:
         # MLlib averages the loss, and the weights add up to the number of rows.
         penalty = 1 / (c * n_rows)
-        rotation = _conditioning_rotation(variances, axes, penalty / curvature)
+        rotation = _conditioning_rotation(variances, axes, penalty / _LOSS_CURVATURE)
         rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
         fitted = LogisticRegression(
             family=family,
@@ -141,7 +142,7 @@ def _fit(train: DataFrame, column: str, c_values: Sequence[float], family: str)
             regParam=penalty,
             standardization=False,
             maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
+            tol=_TOLERANCES[family],
             aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
         ).fit(weighted.select("label", "weight", array_to_vector(rotated).alias("features")))
         return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())

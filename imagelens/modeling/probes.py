@@ -36,7 +36,7 @@ STATISTICS_MODEL = f"{len(STAT_FEATURES)} global statistics"
 _SHORTCUT_MODELS = {"std_intensity only": ("std_intensity",), STATISTICS_MODEL: STAT_FEATURES}
 _SHORTCUT_C = 1.0
 
-ABLATION_SCHEMA = "features string, C double, n_val bigint, n_test bigint, val_auc double, test_auc double"
+_ABLATION_SCHEMA = "features string, C double, n_val bigint, n_test bigint, val_auc double, test_auc double"
 _SALIENCY_SCHEMA = "pixel_row int, pixel_column int, n_test bigint, saliency double, share double"
 _SOURCE_SCHEMA = (
     "target string, n_train bigint, n_test bigint, n_classes bigint, majority_accuracy double, accuracy double"
@@ -49,7 +49,7 @@ def shortcut_ablation(examples: DataFrame, selection: Selection | None, pixel_sc
     """The val and test AUCs of models on global statistics, beside those of the selected pixel model."""
     spark = examples.sparkSession
     if selection is None:
-        return literal_table(spark, [], ABLATION_SCHEMA)
+        return literal_table(spark, [], _ABLATION_SCHEMA)
     statistics = materialize(stat_features(examples))
 
     def named(scores: DataFrame, name: str, c: float) -> DataFrame:
@@ -59,9 +59,8 @@ def shortcut_ablation(examples: DataFrame, selection: Selection | None, pixel_sc
         chosen = F.array(*(F.col("features")[STAT_FEATURES.index(feature)] for feature in _SHORTCUT_MODELS[name]))
         rows = statistics.withColumn("features", chosen)
         (model,) = fit_balanced(rows.where("split = 'train'"), "features", [_SHORTCUT_C])
-        return named(
-            rows.where("split != 'train'").withColumn("score", probability(model, "features")), name, _SHORTCUT_C
-        )
+        scored = rows.where("split != 'train'").withColumn("score", probability(model, "features"))
+        return named(scored, name, _SHORTCUT_C)
 
     shortcuts = concurrently(spark, *(functools.partial(shortcut_scores, name) for name in _SHORTCUT_MODELS))
     scores = functools.reduce(DataFrame.unionByName, shortcuts, named(pixel_scores, PIXEL_MODEL, selection.c))
@@ -70,11 +69,10 @@ def shortcut_ablation(examples: DataFrame, selection: Selection | None, pixel_sc
         roc.roc_auc(roc.roc_steps(scores, key), key)
         .groupBy("features", "C")
         .agg(
-            *(
-                F.expr(f"sum(if(split = '{split}', n_negative + n_positive, 0)) AS n_{split}")
-                for split in ("val", "test")
-            ),
-            *(F.expr(f"max(roc_auc) FILTER (WHERE split = '{split}') AS {split}_auc") for split in ("val", "test")),
+            F.expr("sum(if(split = 'val', n_negative + n_positive, 0)) AS n_val"),
+            F.expr("sum(if(split = 'test', n_negative + n_positive, 0)) AS n_test"),
+            F.expr("max(roc_auc) FILTER (WHERE split = 'val') AS val_auc"),
+            F.expr("max(roc_auc) FILTER (WHERE split = 'test') AS test_auc"),
         )
     )
 
@@ -125,7 +123,8 @@ def site_holdout_evaluation(examples: DataFrame, hospitals: DataFrame) -> DataFr
     if model is None:
         return literal_table(spark, [], _SITE_SCHEMA)
 
-    train = materialize(split_examples(sited.where("NOT held_out"), "train").select("pixel_sha1", "patient_id"))
+    train = distinct_images(sited.where("NOT held_out AND split = 'train'"))
+    train = materialize(train.select("pixel_sha1", "patient_id"))
     scored = sited.where("held_out OR split = 'test'").withColumn("score", probability(model))
     scored = materialize(distinct_images(scored).select("site", "label", "score", *train.columns))
     unseen = without_shared(without_shared(scored, train, "pixel_sha1"), train, "patient_id")
@@ -141,18 +140,17 @@ def site_holdout_evaluation(examples: DataFrame, hospitals: DataFrame) -> DataFr
 
 def _predict_source(target: str, images: DataFrame) -> tuple:
     """One row of `source_predictability`, from images with a `source` and a `pixel_sha1`."""
-    train = split_examples(images, "train")
+    train = images.where("split = 'train'")
     # Classes are numbered from the commonest down, so class 0 is the majority guess.
-    ranked = with_rank(train.groupBy("source").count(), [], [-F.col("count"), "source"], "place")
+    ranked = with_rank(distinct_images(train).groupBy("source").count(), [], [-F.col("count"), "source"], "place")
     classes = materialize(ranked.selectExpr("source", "count", "place - 1 AS class"))
     n_classes, n_train = classes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    model = fit_multinomial(
-        lookup(train, classes, ["source"]).withColumn("label", F.col("class")), "pixels", BASELINE_C
-    )
+    labelled = lookup(split_examples(images, "train"), classes, ["source"]).withColumn("label", F.col("class"))
+    model = fit_multinomial(labelled, "pixels", BASELINE_C)
 
     guessed = images.where("split = 'test'").withColumn("guess", predicted_class(model) if model else F.lit(0))
     guessed = materialize(distinct_images(guessed).select("source", "guess", "pixel_sha1"))
-    unseen = without_shared(guessed, images.where("split = 'train'"), "pixel_sha1")
+    unseen = without_shared(guessed, train, "pixel_sha1")
     outcomes = lookup(unseen, classes, ["source"], "left")
     n_test, *hits = outcomes.selectExpr("count(*)", "count_if(class = 0)", "count_if(class = guess)").first()
     return target, n_train, n_test, n_classes, *(n_hits / n_test if model and n_test else None for n_hits in hits)

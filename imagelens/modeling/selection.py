@@ -25,7 +25,7 @@ from imagelens.sources.tables import literal_table
 # The regularisation strengths that are tried. A smaller C regularises more.
 C_GRID = (0.001, 0.01, 0.1, 1.0)
 
-SCORES_SCHEMA = "split string, label int, score double"
+_SCORES_SCHEMA = "split string, label int, score double"
 _SEARCH_SCHEMA = (
     "C double, val_auc double, selected boolean, threshold double, val_sensitivity double, "
     "val_specificity double, n_val_used bigint, n_val_dropped_dup bigint"
@@ -98,7 +98,7 @@ def search_table(spark: SparkSession, selection: Selection | None) -> DataFrame:
 def held_out_scores(examples: DataFrame, selection: Selection | None) -> DataFrame:
     """(split, label, score) under the selected model, for leak-free val and for test."""
     if selection is None:
-        return literal_table(examples.sparkSession, [], SCORES_SCHEMA)
+        return literal_table(examples.sparkSession, [], _SCORES_SCHEMA)
     test = distinct_images(examples.where("split = 'test'").withColumn("score", probability(selection.model)))
     return materialize(selection.val_scores.unionByName(test.select("split", "label", "score")))
 

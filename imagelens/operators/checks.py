@@ -46,7 +46,11 @@ def image_formats(images: DataFrame) -> DataFrame:
     Shapes and dtypes are judged here, so that a faulty metadata table cannot hide a malformed image.
     """
     place = ["source_file", "split", *FORMAT_COLUMNS]
-    loads = images.groupBy(*place, "split_index", has_non_finite_pixels().alias("non_finite")).count()
+    # Only floats can be non-finite, so the pixels of all other images are not even read.
+    is_float = F.col("dtype").eqNullSafe("float32")
+    floats = images.where(is_float).withColumn("non_finite", has_non_finite_pixels())
+    others = images.where(~is_float).withColumn("non_finite", F.lit(False))
+    loads = floats.unionByName(others).groupBy(*place, "split_index", "non_finite").count()
     return loads.groupBy(*place).agg(
         F.expr("count(*) AS n_images"),
         F.expr("sum(count - 1) AS n_repeats"),

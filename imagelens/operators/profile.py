@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from imagelens.functions.identity import image_id, label_name
 from imagelens.functions.intensity import intensity_levels, intensity_moments
 from imagelens.functions.pixels import has_standard_format, is_standard, pixel_sha1
+from imagelens.plans.joins import drop_copies
 from imagelens.plans.ordering import with_rank
 from imagelens.spec import IMAGE_KEY, STATISTIC_COLUMNS
 
@@ -60,6 +61,11 @@ def distinct_images(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(IMAGE_KEY)).withColumn("image_id", image_id())
 
 
+def distinct_pixel_rows(images: DataFrame) -> DataFrame:
+    """As `distinct_images`, for rows that keep their pixels and so should not all be shuffled."""
+    return drop_copies(images, IMAGE_KEY).withColumn("image_id", image_id())
+
+
 def profile_images(images: DataFrame, may_repeat: bool = True) -> DataFrame:
     """One row per image with the metadata columns and all its other columns except the pixels.
 

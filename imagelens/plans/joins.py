@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what has been measured, and stay balanced when one key dominates."""
 
 from collections.abc import Sequence
 
@@ -33,12 +33,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table = materialize(table)
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(table) <= limit:
+    if _size_in_bytes(table) <= _broadcast_limit(rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return _salted_join(rows, table, keys, how)
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `dropDuplicates` on a key that is never null, for rows that are costly to shuffle but cheap to reread.
+
+    The keys alone show which rows repeat. If those keys are few enough to broadcast, only their rows move.
+    """
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+    size = _size_in_bytes(repeated)
+    if size == 0:
+        return rows
+    if size > _broadcast_limit(rows):
+        return rows.dropDuplicates(list(key))
+    singles, copies = (rows.join(F.broadcast(repeated), list(key), how) for how in ("left_anti", "left_semi"))
+    return singles.unionByName(copies.dropDuplicates(list(key))).select(*rows.columns)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     terms = [f"{_ROW_BYTES + _FIELD_BYTES * len(table.columns)}L"]
     for field in table.schema:

@@ -5,12 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def file_tasks(spark: SparkSession) -> int:
-    """The number of tasks for a stage that opens or makes many files, and so costs more than its bytes suggest."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def file_tasks(rows: DataFrame, rows_per_task: int) -> int:
+    """The number of tasks for a stage that opens or makes many files, and so costs more than its bytes suggest.
+
+    It lies between the number of cores and that of shuffle partitions. `rows` should be cheap to count.
+    """
+    spark = rows.sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if most <= cores else min(max(rows.count() // rows_per_task, cores), most)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:

@@ -25,8 +25,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make both classes count equally in training."""
-    train = features.split_examples(inputs.examples(spark, data_dir), "train")
-    return features.class_weights(train).select("label", "n_images", "weight")
+    return features.class_weights(inputs.examples(spark, data_dir)).select("label", "n_images", "weight")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

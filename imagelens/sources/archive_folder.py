@@ -7,10 +7,10 @@ have to be reported, and would drag the content through every join that a path c
 import hashlib
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelens.plans.lineage import materialize
@@ -18,6 +18,7 @@ from imagelens.plans.parallelism import file_tasks
 from imagelens.sources import files
 
 _LISTING = pa.schema([("dataset", pa.string()), ("source_file", pa.string()), ("path", pa.string())])
+_FILES_PER_TASK = 50
 
 # Names come from data, so whatever could lead out of the folder is percent-encoded.
 _UNSAFE = re.compile(r"[%/\\\x00]|\A\.")
@@ -46,8 +47,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     top = [(name, entry.is_file) for name, entry in files.list_folder(folder).items()]
     # Spark has no size estimate for a Python list, so it will not mistake the listing for small and broadcast it.
     entries = spark.createDataFrame(top, "name string, is_file boolean")
-    listing = entries.mapInArrow(list_entries, "dataset string, source_file string, path string")
-    return materialize(listing.repartition(file_tasks(spark), "path"))
+    listing = materialize(entries.mapInArrow(list_entries, "dataset string, source_file string, path string"))
+    return listing.repartition(file_tasks(listing, _FILES_PER_TASK), "path")
 
 
 def location(archives: DataFrame) -> Column:
@@ -80,23 +81,34 @@ def write_archives(archives: DataFrame, folder: str, staging_folder: str) -> Non
     """Write or copy the archives into `folder`. No file shows there before it is complete."""
     folder, staging_folder = files.as_uri(folder), files.as_uri(staging_folder)
 
-    def write(archive: Row) -> None:
-        path = f"{folder}/{_encode_name(archive.dataset)}/{_encode_name(archive.source_file)}"
-        files.write_file(path, fetch(archive.location), staging_folder)
+    def write(dataset: str, source_file: str, where: str | bytes) -> None:
+        files.write_file(f"{folder}/{_encode_name(dataset)}/{_encode_name(source_file)}", fetch(where), staging_folder)
 
-    archives.select("dataset", "source_file", location(archives)).foreach(write)
+    _for_each(archives.select("dataset", "source_file", location(archives)), write)
 
 
 def move_archives(listing: DataFrame, folder: str, target_folder: str) -> None:
     """Move listed files from `folder` to the same place in `target_folder`."""
     folder, target_folder = files.as_uri(folder), files.as_uri(target_folder)
 
-    def move(file: Row) -> None:
+    def move(path: str) -> None:
         # An earlier attempt of this task may have moved the file already.
-        if files.is_file(file.path):
-            files.move_file(file.path, target_folder + file.path.removeprefix(folder))
+        if files.is_file(path):
+            files.move_file(path, target_folder + path.removeprefix(folder))
 
-    listing.select("path").foreach(move)
+    _for_each(listing.select("path"), move)
+
+
+def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Like `DataFrame.foreach`, but content reaches Python through Arrow instead of being pickled."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                action(*(value.as_py() for value in row))
+            yield pa.record_batch({"done": [batch.num_rows]})
+
+    rows.mapInArrow(apply, "done bigint").write.save(format="noop", mode="append")
 
 
 def _encode_name(name: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.plans.joins import lookup
+from imagelens.plans.lineage import materialize
 from imagelens.plans.ordering import running_totals
 from imagelens.plans.parallelism import file_tasks
 from imagelens.sources import files
@@ -44,6 +45,7 @@ _PROBLEMS = {
 
 # A large array is decoded in parts of about this many values, by as many tasks as there are to spare.
 PART_VALUES = 1 << 25
+_PARTS_PER_TASK = 50
 _READ_VALUES = 1 << 20
 
 
@@ -115,7 +117,7 @@ def read_images(archives: DataFrame, inspected: DataFrame, part_values: int = PA
     """
     arrays = archive_formats(inspected).select("dataset", "source_file", "split", *FORMAT_COLUMNS, "n_images")
     numbered = running_totals(arrays, ["dataset", "split"], ["source_file"], ["n_images"])
-    parts = (
+    parts = materialize(
         numbered.withColumn("step", F.expr(f"greatest({part_values} DIV (bigint(height) * width * channels), 1)"))
         .withColumn("start", F.expr("explode(sequence(0, n_images - 1, step))"))
         .selectExpr(
@@ -131,7 +133,7 @@ def read_images(archives: DataFrame, inspected: DataFrame, part_values: int = PA
     locations = archives.select("dataset", "source_file", location(archives))
     located = lookup(locations, parts, ["dataset", "source_file"])
     if "path" in archives.columns:
-        located = located.repartition(file_tasks(archives.sparkSession), "location", "start")
+        located = located.repartition(file_tasks(parts, _PARTS_PER_TASK), "location", "start")
     return located.mapInArrow(_decode_parts, _IMAGES)
 
 

@@ -129,19 +129,17 @@ def _image(values: dict[str, bytes]) -> dict:
         raise _Undecodable("no_image")
     height, width, allocated, stored, high_bit, signed = (int.from_bytes(values[name][:2], "little") for name in layout)
     photometric = _text(values["photometric"])
-    if photometric not in (
-        "MONOCHROME1", "MONOCHROME2"
-    ) or allocated not in (8, 16) or not 0 < stored <= high_bit + 1 <= allocated:
+    is_grey = photometric in ("MONOCHROME1", "MONOCHROME2")
+    if not (is_grey and allocated in (8, 16) and 0 < stored <= high_bit + 1 <= allocated):
         raise _Undecodable("unsupported_pixel_format")
     n_bytes = height * width * allocated // 8
     if n_bytes == 0 or len(values["pixel_data"]) != n_bytes + n_bytes % 2:
         raise _Undecodable("bad_length")
 
     dtype = np.dtype(f"<{'i' if signed else 'u'}{allocated // 8}")
+    cells = np.frombuffer(values["pixel_data"], dtype, height * width)
     # Shifting up drops the bits above the value; shifting down drops those below and extends the sign.
-    pixels = np.frombuffer(
-        values["pixel_data"], dtype, height * width
-    ) << (allocated - 1 - high_bit) >> (allocated - stored)
+    pixels = cells << (allocated - 1 - high_bit) >> (allocated - stored)
     if photometric == "MONOCHROME1":
         pixels = ~pixels if signed else (1 << stored) - 1 - pixels
     return {

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from imagelens.sources import files
 
+# Tables that change with every batch are compacted when they are spread over more versions than this.
+MAX_LIVE_VERSIONS = 100
+
 _COMMIT_FILE = "_commit.json"
 
 # RFC 4180 quoting, with white space and line breaks kept as they are.
@@ -95,10 +98,11 @@ class StoredTable:
         """Let `rows` take the place of stored rows with the same key. Only `rows` are written."""
         return self._write(rows, "upsert", key, partition_by, position)
 
-    def compact(self) -> None:
-        """Fold all appends and upserts into one version, which makes reading cheaper."""
-        partition_by = self._live_commits()[0].partition_by
-        self.replace(self.read().hint("rebalance", *partition_by), partition_by)
+    def compact(self, max_versions: int = 1) -> None:
+        """Fold the appends and upserts into one version if reading takes more than `max_versions` of them."""
+        commits = self._live_commits()
+        if len(commits) > max_versions:
+            self.replace(self.read().hint("rebalance", *commits[0].partition_by), commits[0].partition_by)
 
     def read(self) -> DataFrame:
         """The current rows, with the columns in the order in which they were written."""

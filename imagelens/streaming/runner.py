@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from imagelens.plans.lineage import materialize
 from imagelens.sources import files
 from imagelens.sources.tables import SCHEMAS
-from imagelens.sources.warehouse import StoredTable, Warehouse
+from imagelens.sources.warehouse import MAX_LIVE_VERSIONS, StoredTable, Warehouse
 
 # State that never expires belongs on the executors' disks rather than in their heaps.
 _STATE_SETTINGS = {
@@ -66,6 +66,7 @@ def upsert_updates(
         updates = materialize(batch)
         if batch_id > table.position:
             table.upsert(finish(updates), key, position=batch_id)
+            table.compact(MAX_LIVE_VERSIONS)
 
     for_each_batch(aggregate, warehouse, name, store, "update")
     return table.read()

@@ -14,9 +14,8 @@ def distinct(rows: Iterable[dict], *key: str) -> list[dict]:
 
 
 def is_standard(row: dict) -> bool:
-    return (
-        row["height"], row["width"], row["channels"], row["dtype"], len(row["pixels"] or b"")
-    ) == (28, 28, 1, "uint8", 784)
+    declared = (row["height"], row["width"], row["channels"], row["dtype"])
+    return declared == (28, 28, 1, "uint8") and len(row["pixels"] or b"") == 784
 
 
 def standard_images(rows: Iterable[dict]) -> list[dict]:

@@ -108,9 +108,8 @@ def test_ablation_matches_the_optima(sample_examples, images, selected):
         "5 global statistics": (1.0, brute_force.statistics),
         "784 pixels (baseline)": (selected.c, pixels),
     }
-    found = probes.shortcut_ablation(
-        sample_examples, selected, selection.held_out_scores(sample_examples, selected)
-    ).collect()
+    pixel_scores = selection.held_out_scores(sample_examples, selected)
+    found = probes.shortcut_ablation(sample_examples, selected, pixel_scores).collect()
     assert {row.features for row in found} == set(views)
     for name, *figures in found:
         c, view = views[name]
@@ -130,9 +129,8 @@ def test_test_rows_influence_nothing_but_the_metrics(spark, warehouse):
     assert constant == ("test (always pneumonia)", None, 0.5, 15, 10 / 15, 1, 0, 0.5, 0.5, 0, 5, 0, 10)
     assert warehouse.table(baseline.MODEL_TABLE).read().where("train_scale = 1").count() == 28
 
-    untested, _ = baseline.train_baseline(
-        frame(spark, "images", small_collection(train=45, val=15)), warehouse
-    ).collect()
+    without_test = frame(spark, "images", small_collection(train=45, val=15))
+    untested, _ = baseline.train_baseline(without_test, warehouse).collect()
     assert (untested.C, untested.threshold) == pytest.approx((real.C, real.threshold), abs=1e-5)
     assert (untested.n, untested.accuracy, untested.roc_auc) == (0, None, None)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from imagelens.plans.components import connected_components
-from imagelens.plans.joins import lookup
+from imagelens.plans.joins import drop_copies, lookup
 from imagelens.plans.lineage import materialize, scratch_folder, shared_folder
 from imagelens.plans.ordering import SLICE, first_ranked, running_totals, sorted_lists, with_rank, with_slices
 from imagelens.plans.quantiles import QUARTILES, exact_quantiles
@@ -50,6 +50,12 @@ def test_lookup_without_keys_attaches_at_most_one_row(spark):
         lookup(rows, table, [])
 
 
+@pytest.mark.parametrize("key", ["id", "greatest(id, 50)"])
+def test_copies_are_dropped_whether_few_many_or_none(any_spark, key):
+    rows = any_spark.range(0, 100, 1, 4).selectExpr(f"string({key}) AS payload", f"{key} AS key")
+    assert sorted(drop_copies(rows, ["key"]).collect()) == sorted(set(rows.collect()))
+
+
 def test_running_totals_carry_across_slices(any_spark):
     draw = random.Random(0)
     rows = [(draw.choice(["a", "a", "a", "b", None]), float(place), draw.randrange(9)) for place in range(300)]

@@ -86,9 +86,8 @@ def test_failing_datasets_keep_their_evidence_but_get_no_reports(built):
     def datasets(table) -> set[str]:
         return {row.dataset for row in table.read().collect()}
 
-    assert datasets(built.table(validation.METADATA_TABLE)) == datasets(
-        built.table(validation.RESULTS_TABLE)
-    ) == set(FAULTS)
+    assert datasets(built.table(validation.METADATA_TABLE)) == set(FAULTS)
+    assert datasets(built.table(validation.RESULTS_TABLE)) == set(FAULTS)
     assert datasets(built.table(validation.LOW_VARIANCE_TABLE)) == {"flat image"}
     assert datasets(built.report("duplicate_images")) == {"copy"}
     for name in ("validation_results", "split_summary", "intensity_by_class", "intensity_effect_size"):
