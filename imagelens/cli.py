@@ -1,9 +1,14 @@
-"""Audit, analyse and model labelled chest X-ray collections. A command exits with 1 if the data fail it."""
+"""Audit, analyse and model labelled chest X-ray collections.
+
+A command exits with 1 if the data fail it, and with 2 if it cannot run as it was given.
+"""
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from imagelens.jobs import baseline, build, intake, landing, reports, study, validation
@@ -63,7 +68,7 @@ class _Run:
     @property
     def data_dir(self) -> str:
         if not self.arguments.data:
-            raise SystemExit("This command needs --data for the inputs that are not given by name")
+            raise FileNotFoundError("This command needs --data for the inputs that are not given by name")
         return files.as_uri(self.arguments.data)
 
     def path(self, name: str) -> str:
@@ -80,7 +85,7 @@ class _Run:
     def archives(self) -> DataFrame:
         folder = self.arguments.archives
         if folder and not files.list_folder(folder):
-            raise SystemExit(f"There are no archives in {folder}")
+            raise FileNotFoundError(f"There are no archives in {folder}")
         return list_archives(self.spark, folder) if folder else self.table("archive_files")
 
 
@@ -124,7 +129,7 @@ def _decode(run: _Run) -> int:
     archives = archives.where(archives.dataset == run.arguments.dataset)
     inspected = build.admit_archives(archives, run.warehouse)
     if inspected.isEmpty():
-        raise SystemExit(f"There is no dataset named {run.arguments.dataset}")
+        raise FileNotFoundError(f"There is no dataset named {run.arguments.dataset}")
     read_images(archives, inspected).write.parquet(run.path("images"))
     return _verdict(run.warehouse.table(build.REJECTED_TABLE).read(), "true")
 
@@ -229,4 +234,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             command.add_argument(argument, **_ARGUMENTS[argument])
     parsed = parser.parse_args(argv)
     action, _ = _COMMANDS[parsed.command]
-    return action(_Run(build_session(), parsed)) or 0
+    try:
+        return action(_Run(build_session(), parsed)) or 0
+    except (FileNotFoundError, AnalysisException) as error:
+        print(f"{parser.prog} {parsed.command}: {error}", file=sys.stderr)
+        return 2

@@ -6,6 +6,7 @@ The intercept is not penalised.
 
 import functools
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -145,6 +146,8 @@ def _fit(train: DataFrame, column: str, c_values: Sequence[float], family: str)
             tol=_TOLERANCES[family],
             aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
         ).fit(weighted.select("label", "weight", array_to_vector(rotated).alias("features")))
+        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+            warnings.warn(f"The fit with C={c} has not converged in {_MAX_ITERATIONS} iterations", stacklevel=1)
         return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
 
     # Each fit caches its own copy of the features, so fits overlap only while cores would stand idle.
@@ -164,4 +167,5 @@ def _conditioning_rotation(variances: np.ndarray, axes: np.ndarray, min_variance
     n_weak = min(np.count_nonzero(mean_so_far < min_variance) + 1, len(variances))
     angles = 2 * np.pi * np.outer(np.arange(n_weak), np.arange(n_weak)) / n_weak
     blend = (np.cos(angles) + np.sin(angles)) / math.sqrt(n_weak)
-    return np.hstack([axes[:, :n_weak] @ blend, axes[:, n_weak:]])
+    # The strongest of them takes the matrix's constant row, so that no blend is left without variance.
+    return np.hstack([axes[:, :n_weak] @ blend[::-1], axes[:, n_weak:]])

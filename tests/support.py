@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparison of results."""
 
+import contextlib
 import datetime
 import io
 import math
@@ -56,6 +57,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_rows(data_dir: str, name: str) -> tuple[list[str], list[dict]]:
     """The columns and rows that DuckDB computes from a query's statement."""
     with duckdb.connect() as connection:

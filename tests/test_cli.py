@@ -71,10 +71,12 @@ def test_feed_commands_share_one_ledger(run, awkward_dir, capsys):
     ("command", "message"),
     [
         ("train --out out", "--data"),
+        ("train --data mistyped --out out", "mistyped/images.parquet"),
+        ("export --out out", "image_metadata"),
         ("land --archives mistyped --checksums sums.csv --out out", "no archives"),
         ("decode --archives inbox --dataset elm --data data --out out", "no dataset"),
     ],
 )
-def test_missing_inputs_are_named(run, command, message):
-    with pytest.raises(SystemExit, match=message):
-        run(command)
+def test_missing_inputs_are_named(run, capsys, command, message):
+    assert run(command) == 2
+    assert message in capsys.readouterr().err

@@ -62,6 +62,16 @@ def test_fit_reaches_the_optimum(spark, model, optima):
     )
 
 
+@pytest.mark.parametrize("seeds", [(0, 1), (0, 0), (0, 1, 1, 0, 1)])
+def test_fit_reaches_the_optimum_when_train_spans_at_most_one_direction(spark, seeds):
+    rows = [image("train", index, index % 2, picture(seed)) for index, seed in enumerate(seeds)]
+    fitted = logistic.fit_balanced(frame(spark, "images", rows), "pixels", selection.C_GRID)
+    for c, found in zip(selection.C_GRID, fitted, strict=True):
+        best = Logistic(pixels(rows), labels(rows), c)
+        reached = best.objective(np.append(found.intercepts, found.coefficients))
+        assert reached == pytest.approx(best.objective(best.solution), rel=1e-4)
+
+
 def test_scores_match_the_optimum_and_copies_score_equally(spark, sample_dir, images, model, optima):
     restored = logistic.model_from_table(logistic.model_table(spark, model))
     scores = {

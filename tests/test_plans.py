@@ -15,10 +15,7 @@ from imagelens.plans.ordering import SLICE, first_ranked, running_totals, sorted
 from imagelens.plans.quantiles import QUARTILES, exact_quantiles
 from imagelens.sources.tables import literal_table
 from tests import brute_force
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
