@@ -176,7 +176,7 @@ def _quarantine(run: _Run) -> None:
 def _append(run: _Run) -> None:
     """Append metadata for the arriving images that the ledger has not processed, then update the ledger."""
     ledger = StoredLedger(run.warehouse, run.table("image_ledger"))
-    appended = intake.append_new_metadata(run.table("arrivals"), ledger.read(), run.warehouse)
+    appended = intake.append_new_metadata(run.table("arrivals"), ledger.states(), run.warehouse)
     ledger.merge(run.table("arrivals"))
     print(f"Appended {appended.count()} rows")
 

@@ -55,7 +55,7 @@ def recompute_stale_metadata(ledger: StoredLedger, images: DataFrame, warehouse:
     stale and the next run does them again.
     """
     store = warehouse.table(CONTENT_TABLE)
-    outcomes = materialize(recomputed_metadata(ledger.read(with_superseded=True), images))
+    outcomes = materialize(recomputed_metadata(ledger.states(), images))
     recomputed = outcomes.where("recomputed")
     origins = store.read() if store.exists else literal_table(warehouse.spark, [], _ORIGIN_SCHEMA)
     origins = origins.select("content_hash", "n_arrivals", *PROVENANCE_COLUMNS)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from imagelens.operators import ledger as rules
 from imagelens.operators.leakage import flag_shared
-from imagelens.operators.ledger import LEDGER_COLUMNS, claimed_keys, deliveries, updated_entries
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.sources.warehouse import MAX_LIVE_VERSIONS, Warehouse
@@ -19,54 +19,63 @@ class StoredLedger:
     A merge first appends the unseen deliveries to the journal. It then writes only the entries that change,
     in one commit that also records how far the journal has been applied. Whenever a run stops, the entries
     are thus either old or new, and the next run finishes the work without counting a delivery twice.
+    Delivered URIs stay in the journal, one per row, so a picture that keeps arriving never slows a merge.
 
-    An entry whose key another entry lists among its URIs has since been decoded. It leaves the ledger by
-    being marked `superseded`, so that a late broken copy of the file cannot bring it back.
+    An entry whose key is among another entry's URIs has since been decoded. It leaves the ledger by being
+    marked `superseded`, so that a late broken copy of the file cannot bring it back.
     """
 
     def __init__(self, warehouse: Warehouse, initial: DataFrame) -> None:
         """Open the ledger in `warehouse`, starting it as a copy of `initial` if there is none yet."""
-        self._entries = warehouse.table("image_ledger")
+        self._entries = warehouse.table("ledger_entries")
         self._journal = warehouse.table("ledger_deliveries")
         if not self._entries.exists:
-            marked = flag_shared(initial, claimed_keys(initial), "ledger_key", "superseded")
-            self._entries.replace(marked.select(*LEDGER_COLUMNS, "superseded"))
+            marked = flag_shared(initial, rules.claimed_keys(rules.listed_uris(initial)), "ledger_key", "superseded")
+            self._entries.replace(marked.select(*rules.LEDGER_COLUMNS, "superseded"))
 
-    def read(self, with_superseded: bool = False) -> DataFrame:
-        """The current entries."""
-        stored = self._entries.read()
-        return (stored if with_superseded else stored.where("NOT superseded")).select(*LEDGER_COLUMNS)
+    def states(self) -> DataFrame:
+        """Where every key stands, `superseded` ones included, without the URIs."""
+        return self._entries.read().drop("source_uris")
+
+    def read(self) -> DataFrame:
+        """The current entries with all their URIs."""
+        entries = self._entries.read().where("NOT superseded").drop("superseded")
+        applied = self._entries.position
+        if applied < 0:
+            return entries
+        return rules.with_delivered_uris(entries, self._journal.read().where(f"lot <= {applied}"))
 
     def merge(self, arrivals: DataFrame) -> None:
         """Enter the arrivals that have not been merged before."""
-        unseen = materialize(deliveries(arrivals))
-        if self._journal.exists:
-            # Looking the batch up in the journal scans the journal, but does not shuffle it.
-            journalled = self._journal.read().select("arrival_id")
-            seen = lookup(journalled, unseen, ["arrival_id"], "left_semi")
-            unseen = lookup(unseen, seen, ["arrival_id"], "left_anti")
-        if not unseen.isEmpty():
-            lot = self._journal.position + 1
-            self._journal.append(unseen.withColumn("lot", F.lit(lot)), position=lot)
-        if self._journal.position > self._entries.position:
-            pending = self._journal.read().where(F.col("lot") > self._entries.position)
-            self._entries.upsert(self._changes(pending), _KEY, position=self._journal.position)
-            self._entries.compact(MAX_LIVE_VERSIONS)
-            self._journal.compact(MAX_LIVE_VERSIONS)
+        lot = self._journal.position + 1
+        self._journal.append(self._unseen(rules.deliveries(arrivals)).withColumn("lot", F.lit(lot)), position=lot)
+        self._entries.upsert(self._pending_changes(), _KEY, position=lot)
+        self._entries.compact(MAX_LIVE_VERSIONS)
+        self._journal.compact(MAX_LIVE_VERSIONS)
 
     def mark_current(self, keys: DataFrame) -> None:
         """Record that the metadata under these ledger keys now comes from the current code."""
         chosen = lookup(self._entries.read(), keys, _KEY, "left_semi")
         self._entries.upsert(chosen.withColumn("code_version", F.lit(CODE_VERSION)), _KEY)
 
-    def _changes(self, delivered: DataFrame) -> DataFrame:
-        """The entries under the delivered keys, and the other entries that those now supersede."""
-        stored = self._entries.read()
-        updated = materialize(updated_entries(stored, delivered))
-        # Only the updated entries can be newly claimed or make new claims. Just keys are joined to find them.
-        new_claims = claimed_keys(updated)
-        claimed = lookup(claimed_keys(stored).union(new_claims), updated, _KEY, "left_semi")
-        reached = lookup(stored.where("NOT superseded").select(*_KEY), new_claims.distinct(), _KEY, "left_semi")
+    def _unseen(self, delivered: DataFrame) -> DataFrame:
+        if not self._journal.exists:
+            return delivered
+        delivered = materialize(delivered)
+        # Looking the batch up in the journal scans the journal, but does not shuffle it.
+        seen = lookup(self._journal.read().select("arrival_id"), delivered, ["arrival_id"], "left_semi")
+        return lookup(delivered, seen, ["arrival_id"], "left_anti")
+
+    def _pending_changes(self) -> DataFrame:
+        """The entries under the keys of the lots not yet applied, and the other entries that those supersede."""
+        stored, journal = self._entries.read(), self._journal.read()
+        pending = journal.where(f"lot > {self._entries.position}")
+        updated = materialize(rules.updated_entries(stored, pending))
+        # Only updated entries can run into an old claim, and only pending deliveries make new ones.
+        every_claim = rules.claimed_keys(rules.listed_uris(stored)).union(rules.claimed_keys(journal))
+        claimed = lookup(every_claim, updated, _KEY, "left_semi")
+        live_keys = stored.where("NOT superseded").select(*_KEY)
+        reached = lookup(live_keys, rules.claimed_keys(pending).distinct(), _KEY, "left_semi")
         claims = materialize(claimed.union(reached).distinct().withColumn("superseded", F.lit(True)))
         retired = lookup(stored.drop("superseded"), claims, _KEY).join(updated, _KEY, "left_anti")
         return lookup(updated, claims, _KEY, "left").fillna({"superseded": False}).unionByName(retired)

@@ -16,7 +16,7 @@ _ROWS_PER_WRITER = 100_000
 
 
 def distinct_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Keep one row of each delivery. On a stream, the ids are remembered for good."""
+    """Keep one row of each delivery."""
     return arrivals.dropDuplicates(["arrival_id"])
 
 

@@ -58,6 +58,7 @@ def updated_entries(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
     """The entries under the delivered keys, new ones included, as they stand after these `deliveries`.
 
     Applying deliveries in several lots, in any order, ends in the same entries as applying them at once.
+    The URIs are left as they were, for `with_delivered_uris` to complete when someone wants the lists.
     """
     news = materialize(
         delivered.groupBy("ledger_key").agg(
@@ -67,18 +68,12 @@ def updated_entries(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
             F.expr("max(arrived_at) AS latest"),
         )
     )
-    known = materialize(lookup(ledger.select(*LEDGER_COLUMNS), news, ["ledger_key"], "left_semi"))
-    old_uris = known.select("ledger_key", F.explode("source_uris").alias("source_uri"))
-    uris = old_uris.unionByName(delivered.select("ledger_key", "source_uri"))
-    entries = (
-        news.join(known.drop("source_uris"), "ledger_key", "left")
-        .fillna({"status": "failed", "attempts": 0})
-        .join(sorted_lists(uris, ["ledger_key"], "source_uri", "source_uris"), "ledger_key")
-    )
+    known = lookup(ledger.select(*LEDGER_COLUMNS), news, ["ledger_key"], "left_semi")
+    entries = news.join(known, "ledger_key", "left").fillna({"status": "failed", "attempts": 0})
     decoded, failed = f"{_RETRYABLE} AND readable", f"{_RETRYABLE} AND NOT readable"
     return entries.selectExpr(
         "ledger_key",
-        "source_uris",
+        "coalesce(source_uris, array()) AS source_uris",
         f"if({decoded}, 'ok', status) AS status",
         f"if({failed}, {_UNREADABLE}, last_error) AS last_error",
         f"{_attempts_after(decoded, failed)} AS attempts",
@@ -88,18 +83,29 @@ def updated_entries(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def claimed_keys(entries: DataFrame) -> DataFrame:
-    """The keys that these entries supersede: the URIs they list besides their own key, with repeats."""
-    listed = entries.select("ledger_key", F.explode("source_uris").alias("uri"))
-    return listed.where("uri != ledger_key").selectExpr("uri AS ledger_key")
+def with_delivered_uris(entries: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Give each entry with deliveries the sorted union of its own URIs and theirs."""
+    lists = sorted_lists(delivered.select("ledger_key", "source_uri"), ["ledger_key"], "source_uri", "delivered")
+    uris = F.expr("coalesce(sort_array(array_union(delivered, source_uris)), source_uris)")
+    return entries.join(lists, "ledger_key", "left").withColumn("source_uris", uris).drop("delivered")
+
+
+def listed_uris(entries: DataFrame) -> DataFrame:
+    """One row of (ledger_key, source_uri) for each URI of each entry."""
+    return entries.select("ledger_key", F.explode("source_uris").alias("source_uri"))
+
+
+def claimed_keys(uris: DataFrame) -> DataFrame:
+    """The keys that rows of (ledger_key, source_uri) supersede: the URIs other than their own key, with repeats."""
+    return uris.where("source_uri != ledger_key").selectExpr("source_uri AS ledger_key")
 
 
 def arrival_triage(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Tell for each arrival whether it is new, a duplicate, a retry, or has exhausted its attempts."""
     delivered = materialize(deliveries(arrivals))
     entries = ledger.select("ledger_key", "status", "attempts")
-    keys = delivered.groupBy("ledger_key").agg(F.expr(f"min({_MOMENT}) FILTER (WHERE readable) AS first_read"))
-    keys = materialize(keys)
+    first_read = F.expr(f"min({_MOMENT}) FILTER (WHERE readable) AS first_read")
+    keys = materialize(delivered.groupBy("ledger_key").agg(first_read))
     known = lookup(entries, keys, ["ledger_key"], "left_semi")
     entered = lookup(delivered, keys.join(known, "ledger_key", "left"), ["ledger_key"])
 

@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.pixels import content_hash
 from imagelens.jobs.ledger import StoredLedger
-from imagelens.operators.feed import (
-    PARTITION_COLUMNS,
-    PROVENANCE_COLUMNS,
-    distinct_arrivals,
-    grouped_by_folder,
-    with_dates,
-    with_errors,
-)
+from imagelens.operators.feed import PARTITION_COLUMNS, PROVENANCE_COLUMNS, grouped_by_folder, with_dates, with_errors
 from imagelens.operators.profile import with_statistics
 from imagelens.plans.lineage import materialize
 from imagelens.sources.warehouse import Warehouse
 from imagelens.spec import CODE_VERSION, FORMAT_COLUMNS, STATISTIC_COLUMNS
-from imagelens.streaming.runner import for_each_batch, no_rows
+from imagelens.streaming.runner import first_deliveries, for_each_batch, no_rows
 
 STORE_TABLE = "arrival_metadata"
 QUARANTINE_TABLE = "arrival_quarantine"
@@ -53,7 +46,7 @@ def ingest_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
             "code_version": F.lit(CODE_VERSION),
         }
     )
-    records = distinct_arrivals(profiled.drop("pixels").withColumnRenamed("kept", "pixels"))
+    records = first_deliveries(profiled.drop("pixels").withColumnRenamed("kept", "pixels"))
     store, quarantine = warehouse.table(STORE_TABLE), warehouse.table(QUARANTINE_TABLE)
 
     def route(batch: DataFrame, batch_id: int) -> None:

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from imagelens.functions.pixels import content_hash, is_readable, is_standard
 from imagelens.operators import outliers
 from imagelens.operators.drift import drift_aggregates
-from imagelens.operators.feed import distinct_arrivals
 from imagelens.operators.profile import distinct_images, profile_standard_images, with_statistics
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.sources.warehouse import Warehouse
 from imagelens.spec import BRIGHTNESS_AND_CONTRAST
-from imagelens.streaming.runner import append_to_files, frozen, upsert_updates
+from imagelens.streaming.runner import append_to_files, first_deliveries, frozen, upsert_updates
 
 
 def track_weekly_drift(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -34,7 +33,7 @@ def track_weekly_drift(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
         *BRIGHTNESS_AND_CONTRAST,
     )
     weeks = (
-        distinct_arrivals(dated)
+        first_deliveries(dated)
         .groupBy("hospital_id", "week_start")
         .agg(
             F.expr("count(*) AS n_arrivals"),
@@ -74,7 +73,7 @@ def alert_on_duplicates(arrivals: DataFrame, images: DataFrame, warehouse: Wareh
         )
         return combined.where("split_leak OR label_conflict").withColumn("splits", F.array_join("splits", ","))
 
-    contents = summary(distinct_arrivals(hashed(arrivals, "arrival_id")))
+    contents = summary(first_deliveries(hashed(arrivals, "arrival_id")))
     return upsert_updates(contents, warehouse, "duplicate_alerts", ["content_hash"], alerts)
 
 
@@ -85,14 +84,9 @@ def flag_unusual_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: War
         return outliers.robust_scale(materialize(profile_standard_images(images).select(*BRIGHTNESS_AND_CONTRAST)))
 
     scale = frozen(warehouse.table("intensity_scale"), collection_scale)
-    profiles = with_statistics(arrivals.where(is_standard())).select(
-        "arrival_id", "hospital_id", *BRIGHTNESS_AND_CONTRAST
-    )
-    flags = outliers.flag_reasons(outliers.with_robust_z(profiles, scale))
-    # Redeliveries are dropped after flagging, so the state holds only the few flagged arrivals.
-    once = flags.dropDuplicates(["arrival_id", "reason"])
-    return append_to_files(
-        once.select(
-            "arrival_id", "reason", "hospital_id", *BRIGHTNESS_AND_CONTRAST, "robust_z"
-        ), warehouse, "unusual_arrivals"
-    )
+    measured = ("hospital_id", *BRIGHTNESS_AND_CONTRAST)
+    profiles = with_statistics(arrivals.where(is_standard())).select("arrival_id", *measured)
+    # Redeliveries are dropped after the filter, so the state holds only the few unusual arrivals.
+    unusual = first_deliveries(outliers.with_robust_z(profiles, scale).where(outliers.is_unusual()))
+    flags = outliers.flag_reasons(unusual).select("arrival_id", "reason", *measured, "robust_z")
+    return append_to_files(flags, warehouse, "unusual_arrivals")

@@ -7,10 +7,13 @@ where it left off. No job sets a watermark, because a redelivery or a late study
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from imagelens.operators.feed import distinct_arrivals
 from imagelens.plans.lineage import materialize
 from imagelens.sources import files
 from imagelens.sources.tables import SCHEMAS
@@ -35,6 +38,20 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 10_000)
     return spark.readStream.schema(SCHEMAS["arrivals"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def first_deliveries(arrivals: DataFrame) -> DataFrame:
+    """Drop each row whose `arrival_id` the stream has ever seen.
+
+    Streaming deduplication has no partial step, so each task first thins out its own repeats. A flood of
+    redeliveries would otherwise all go to the one task that holds their id.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["arrival_id"], return_index=True)[1])
+
+    return distinct_arrivals(arrivals.mapInArrow(thin_out, arrivals.schema.toNullable()))
+
+
 def append_to_files(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append a stream to Spark's exactly-once Parquet sink, and return all that the sink then holds."""
     folder = f"{warehouse.stream_folder(name)}/rows"

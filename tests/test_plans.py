@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from imagelens.plans import ordering
 from imagelens.plans.components import connected_components
 from imagelens.plans.joins import drop_copies, lookup
 from imagelens.plans.lineage import materialize, scratch_folder, shared_folder
@@ -88,6 +89,18 @@ def test_first_ranked_and_sorted_lists(any_spark):
     assert dict(sorted_lists(rows, ["g"], "x", "xs").collect()) == {0: list(range(25)), 1: list(range(25))}
 
 
+def test_a_list_too_long_for_one_value_comes_whole_in_consecutive_parts(spark):
+    session = spark.newSession()
+    session.conf.set(ordering.SLICE_KEYS_SETTING, 8)
+    session.conf.set(ordering.LIST_LENGTH_SETTING, 30)
+    lists = sorted(
+        sorted_lists(session.range(130).selectExpr("id < 100 AS long", "id"), ["long"], "id", "ids").collect()
+    )
+    assert lists[0] == (False, list(range(100, 130)))
+    assert [value for part in lists[1:] for value in part.ids] == list(range(100))
+    assert max(len(part.ids) for part in lists[1:]) <= 30
+
+
 def test_quantiles_interpolate_like_numpy(any_spark):
     draw = np.random.default_rng(0)
     samples = {
