@@ -52,9 +52,9 @@ def _levels(values: np.ndarray) -> np.ndarray:
     else:
         # NumPy's stable sort of small integers is a radix sort.
         ordered = np.sort(values, axis=1, kind="stable")
-        white = np.count_nonzero(values == np.iinfo(values.dtype).max, axis=1) / size
+        white = (values == np.iinfo(values.dtype).max).sum(axis=1, dtype=np.int32) / size
     median = (ordered[:, (size - 1) // 2].astype(np.float64) + ordered[:, size // 2]) / 2
-    black = np.count_nonzero(values == 0, axis=1) / size
+    black = (values == 0).sum(axis=1, dtype=np.int32) / size
     return np.column_stack([ordered[:, 0], ordered[:, -1], median, black, white])
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from imagelens.spec import STANDARD_WHITE
 
-# Kernels widen pixels to eight bytes. Working on this many values at a time keeps that copy in the CPU cache.
-_BLOCK_VALUES = 1 << 17
+# Kernels widen pixels to eight bytes. Working on this many values at a time keeps those copies small.
+_BLOCK_VALUES = 1 << 19
 
 
 def byte_matrix(pixels: pa.Array, dtype: str = "uint8") -> np.ndarray:

@@ -59,9 +59,12 @@ class LinearModel:
 
 def probabilities(models: Sequence[LinearModel], column: str) -> Column:
     """An array with each binary model's probability of label 1."""
-    return map_features(
-        column, lambda block: np.exp(-np.logaddexp(0, -np.hstack([model.margins(block) for model in models])))
-    )
+
+    def sigmoids(block: np.ndarray) -> np.ndarray:
+        margins = np.hstack([model.margins(block) for model in models])
+        return np.exp(-np.logaddexp(0, -margins))
+
+    return map_features(column, sigmoids)
 
 
 def probability(model: LinearModel, column: str = "pixels") -> Column:
@@ -101,9 +104,8 @@ def model_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     rows = []
     if model:
         features = zip(model.scaler.mean, model.scaler.scale, model.coefficients[0], strict=True)
-        rows = [
-            (_INTERCEPT_INDEX, None, None, model.intercepts[0]), *((index, *row) for index, row in enumerate(features))
-        ]
+        rows.append((_INTERCEPT_INDEX, None, None, model.intercepts[0]))
+        rows.extend((index, *row) for index, row in enumerate(features))
     return literal_table(spark, rows, _MODEL_SCHEMA)
 
 

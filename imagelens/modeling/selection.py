@@ -85,13 +85,14 @@ def select_model(examples: DataFrame, c_grid: Sequence[float] = C_GRID) -> Selec
 
 def search_table(spark: SparkSession, selection: Selection | None) -> DataFrame:
     """One row per C with its val AUC; the selected row also has the threshold and the rates there."""
-    rows = []
-    for c, auc in selection.val_aucs.items() if selection else ():
-        point = (selection.threshold, selection.val_sensitivity, selection.val_specificity)
-        chosen = c == selection.c
-        rows.append(
-            (c, auc, chosen, *(point if chosen else [None] * len(point)), selection.n_val_used, selection.n_val_dropped)
-        )
+    if selection is None:
+        return literal_table(spark, [], _SEARCH_SCHEMA)
+    chosen = (True, selection.threshold, selection.val_sensitivity, selection.val_specificity)
+    passed_over = (False, None, None, None)
+    rows = [
+        (c, auc, *(chosen if c == selection.c else passed_over), selection.n_val_used, selection.n_val_dropped)
+        for c, auc in selection.val_aucs.items()
+    ]
     return literal_table(spark, rows, _SEARCH_SCHEMA)
 
 

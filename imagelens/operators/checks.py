@@ -35,7 +35,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise unless `key` is unique and never null."""
-    examples = key_violations(rows, key).take(3)
+    examples = key_violations(rows, key).orderBy(*key).take(3)
     if examples:
         raise KeyViolation(f"({', '.join(key)}) must be unique and not null, but there is {examples}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.plans.joins import lookup
-from imagelens.plans.lineage import materialize
+from imagelens.plans.lineage import write_out
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -44,7 +44,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _collapsed(links: DataFrame) -> DataFrame:
-    return materialize(links.distinct().mapInArrow(_collapse_batches, "node bigint, root bigint"))
+    return write_out(links.distinct().mapInArrow(_collapse_batches, "node bigint, root bigint"))
 
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,3 +48,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = frame.checkpoint()
     _materialized.add(stored)
     return stored
+
+
+def write_out(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet, for the state of a loop.
+
+    A checkpoint inherits the optimizer's size estimate. Every self-join squares that number, so that after
+    some twenty of them planning takes longer than the work. A written table starts from its true size.
+    """
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -57,9 +57,9 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -48,7 +48,8 @@ def test_a_stopped_merge_leaves_the_old_ledger_and_reruns_count_once(spark, samp
         assert_same_rows(rows_of(ledger.read()), sql_rows(sample_dir, "ledger_upsert")[1])
 
 
-def test_a_late_broken_copy_does_not_revive_a_decoded_file(spark, warehouse):
+def test_a_late_broken_copy_does_not_revive_a_decoded_file_even_after_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("imagelens.jobs.ledger.MAX_LIVE_VERSIONS", 1)
     ledger = StoredLedger(warehouse, frame(spark, "image_ledger", []))
     mended = arrival(2, picture(0), source_uri="u")
     states = []

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -123,9 +124,12 @@ def test_components_of_chains_stars_and_loops(any_spark):
     nodes = random.Random(0).sample(range(-500, 500), 260)
     links = [*itertools.pairwise(nodes[:120]), *((nodes[120], node) for node in nodes[121:200])]
     links += [*zip(nodes[200:230], nodes[230:], strict=True), (nodes[0], nodes[0]), links[3], links[3][::-1]]
-    roots = connected_components(literal_table(any_spark, links, "a bigint, b bigint"), "a", "b").collect()
+    roots = connected_components(literal_table(any_spark, links, "a bigint, b bigint"), "a", "b")
     groups = brute_force.components(links)
-    assert sorted(roots) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    assert sorted(roots.collect()) == sorted(expected)
+    # An estimate that grew from step to step would stall the planning of long chains.
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(roots, "cost"))
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder_once(spark):

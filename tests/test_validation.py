@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from imagelens.jobs import build, reports, validation
 from imagelens.operators import checks
 from imagelens.operators.profile import profile_images
+from imagelens.queries import archives, quality
 from imagelens.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, frame, image, npz, picture, rows_of, split_arrays
+from tests.support import assert_same_rows, frame, image, npz, picture, rows_of, split_arrays, sql_rows, write_tables
 
 SIZES = {"train": 12, "val": 4, "test": 4}
 SOUND = split_arrays(**SIZES)
@@ -127,3 +128,30 @@ def test_corrupted_metadata_breaks_its_rules(spark, column, value, broken):
     rules = checks.check_missing_invalid(metadata, checks.image_formats(images)).collect()
     assert len(rules) == 26
     assert {row.rule for row in rules if row.status == "FAIL"} == broken
+
+
+def test_the_report_counts_what_the_single_checks_find(spark, awkward_dir):
+    def failures(name: str) -> list[dict]:
+        return [row for row in sql_rows(awkward_dir, name)[1] if row.get("status") != "PASS"]
+
+    report = quality.validation_report(spark, awkward_dir).collect()
+    assert [row[:4] for row in report] == [
+        (1, "split_counts", "FAIL", len(failures("check_split_counts"))),
+        (2, "label_values", "FAIL", len(failures("check_labels"))),
+        (3, "image_dimensions", "FAIL", sum(row["n_images"] for row in failures("check_dimensions"))),
+        (4, "missing_or_invalid", "FAIL", len(failures("check_missing_invalid"))),
+        (5, "low_variance", "WARN", len(failures("low_variance_images"))),
+        (6, "exact_duplicates", "WARN", len(failures("duplicate_images"))),
+    ]
+    assert all(row.detail for row in report)
+
+
+def test_metadata_built_from_files_equals_that_of_their_images(spark, tmp_path):
+    delivered = [row for row in ARCHIVES if row["dataset"] in ("copy", "nan", "all cut")]
+    data_dir = write_tables(tmp_path / "delivery", archive_files=delivered, split_sizes=SPLIT_SIZES)
+    expected = []
+    for archive in delivered:
+        decoded = write_tables(tmp_path / archive["dataset"], images=brute_force.archive_images([archive]))
+        verdict = {"dataset": archive["dataset"], "exported": archive["dataset"] in PASSING}
+        expected += [row | verdict for row in sql_rows(decoded, "image_metadata")[1]]
+    assert_same_rows(rows_of(archives.metadata_build(spark, data_dir)), expected)
