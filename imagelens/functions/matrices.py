@@ -5,8 +5,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from imagelens.functions.transfer import bulky_udf
 from imagelens.spec import STANDARD_WHITE
 
 # Kernels widen pixels to eight bytes. Working on this many values at a time keeps those copies small.
@@ -47,4 +47,4 @@ def map_features(column: str, kernel: Callable[[np.ndarray], np.ndarray], elemen
     def feature_rows(features: pa.Array) -> pa.Array:
         return list_column(np.concatenate([kernel(block) for block in feature_blocks(features)]))
 
-    return F.arrow_udf(feature_rows, f"array<{element_type}>")(column)
+    return bulky_udf(feature_rows, f"array<{element_type}>")(column)

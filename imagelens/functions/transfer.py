@@ -1,0 +1,41 @@
+"""Python functions that send back about as much data as they receive, or more.
+
+Spark keeps feeding a Python worker while the worker writes its results. With both directions of that local
+TCP connection full at once, some kernels lose a window update, and the task waits forever. Taking in the
+task's input first means that only one direction is busy at a time.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Several times a usual partition. The input of a still larger task is streamed through a buffer of this size.
+_READ_AHEAD_BYTES = 512 << 20
+
+_Batch = TypeVar("_Batch", pa.Array, pa.RecordBatch)
+
+
+def read_ahead(batches: Iterator[_Batch], max_bytes: int = _READ_AHEAD_BYTES) -> Iterator[_Batch]:
+    """The same batches in the same order, held back until the input ends or exceeds `max_bytes`."""
+    held, n_bytes = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        while n_bytes > max_bytes:
+            n_bytes -= held[0].nbytes
+            yield held.popleft()
+    while held:
+        yield held.popleft()
+
+
+def bulky_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow function of one column that reads ahead."""
+
+    def bulky_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(function, read_ahead(batches))
+
+    return F.arrow_udf(bulky_results, return_type)

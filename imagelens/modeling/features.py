@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from imagelens.functions.identity import is_labelled
 from imagelens.functions.matrices import byte_matrix, list_column, map_features
 from imagelens.functions.pixels import is_standard
+from imagelens.functions.transfer import bulky_udf
 from imagelens.modeling.scaling import any_features, fit_scaler
 from imagelens.operators.leakage import without_shared
 from imagelens.operators.profile import distinct_images, distinct_pixel_rows, profile_images
@@ -108,9 +109,10 @@ def hospital_standardized_intensity(images: DataFrame) -> DataFrame:
         "pixels",
     )
 
-    def standardized_pixels(pixels: pa.Array, means: pa.Array, sds: pa.Array) -> pa.Array:
+    def standardized_pixels(batch: pa.Array) -> pa.Array:
+        pixels, means, sds = batch.flatten()
         mean, sd = means.to_numpy()[:, None], sds.to_numpy()[:, None]
         return list_column(((byte_matrix(pixels) - mean) / np.where(sd > 0, sd, 1)).astype(np.float32))
 
-    standardized = F.arrow_udf(standardized_pixels, "array<float>")("pixels", "source_mean", "source_sd")
+    standardized = bulky_udf(standardized_pixels, "array<float>")(F.struct("pixels", "source_mean", "source_sd"))
     return sourced.withColumn("standardized", standardized).drop("pixels")

@@ -18,6 +18,7 @@ from numpy.lib import format as npy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from imagelens.functions.transfer import read_ahead
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.plans.ordering import running_totals
@@ -191,7 +192,7 @@ def _read_rows(archive: zipfile.ZipFile, key: str, start: int, count: int) -> np
 
 def _decode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode parts into image rows. Small parts are gathered, as Arrow batches have a cost of their own."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         values = math.prod(batch[axis].to_numpy() for axis in ("count", "height", "width", "channels"))
         _, starts, sizes = np.unique((values.cumsum() - values) // _READ_VALUES, return_index=True, return_counts=True)
         for start, size in zip(starts, sizes, strict=True):

@@ -9,7 +9,8 @@ import struct
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from imagelens.functions.transfer import bulky_udf
 
 # The attributes that are read, by their tag in the DICOM standard.
 _TAGS = {
@@ -63,7 +64,7 @@ def read_dicom(dicom_files: DataFrame, pseudonym_key: bytes) -> DataFrame:
         return pa.array([_decode(content.as_py() or b"", pseudonym_key) for content in contents], fields)
 
     schema = ", ".join(f"{name} {spark_type}" for name, (spark_type, _) in _DECODED.items())
-    return dicom_files.withColumn("file", F.arrow_udf(dicom_images, schema)("content")).selectExpr(
+    return dicom_files.withColumn("file", bulky_udf(dicom_images, schema)("content")).selectExpr(
         "* EXCEPT (content, file)",
         "file.patient_id",
         "file.device_serial",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from imagelens.functions.transfer import read_ahead
 from imagelens.operators.feed import distinct_arrivals
 from imagelens.plans.lineage import materialize
 from imagelens.sources import files
@@ -46,7 +47,7 @@ def first_deliveries(arrivals: DataFrame) -> DataFrame:
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             yield batch.take(np.unique(batch["arrival_id"], return_index=True)[1])
 
     return distinct_arrivals(arrivals.mapInArrow(thin_out, arrivals.schema.toNullable()))

@@ -1,0 +1,15 @@
+"""Reading ahead keeps the batches' order and its memory bound."""
+
+import pyarrow as pa
+import pytest
+
+from imagelens.functions.transfer import read_ahead
+
+
+@pytest.mark.parametrize(("max_bytes", "n_unread"), [(1000, 0), (24, 6), (0, 9)])
+def test_input_is_taken_in_up_to_the_bound_before_any_result(max_bytes, n_unread):
+    batches = [pa.array([number]) for number in range(10)]
+    assert list(read_ahead(iter(batches), max_bytes)) == batches
+    source = iter(batches)
+    next(read_ahead(source, max_bytes))
+    assert len(list(source)) == n_unread
