@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import write_out
 
+_LINKS_AT_ONCE = 1 << 20
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node that is connected to a smaller one; root is its component's smallest."""
@@ -25,6 +27,20 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     return links
 
 
+def spanning_stars(left: np.ndarray | pa.Array, right: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Links (node, root) that connect the same nodes as the given ones, with each node tied to its smallest."""
+    ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    linked = ids != ids[root]
+    return pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
@@ -48,15 +64,11 @@ def _collapsed(links: DataFrame) -> DataFrame:
 
 
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by stars that connect the same nodes."""
+    held = []
     for batch in batches:
-        ids, ends = np.unique(np.concatenate([batch["node"], batch["root"]]), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(ids))
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root != root[root]).any():
-                root = root[root]
-            left, right = root[left], root[right]
-        linked = ids != ids[root]
-        yield pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
+        held.append(batch)
+        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+            yield spanning_stars(*pa.concat_batches(held).columns)
+            held = []
+    if held:
+        yield spanning_stars(*pa.concat_batches(held).columns)

@@ -1,10 +1,12 @@
 """Access to single files by URI, usable both while planning and inside tasks."""
 
+import contextlib
 import io
 import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyarrow import NativeFile, fs
 
@@ -13,6 +15,8 @@ _URI = re.compile(r"(?s)([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?")
 # Hadoop's names for schemes that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_WRITE_BUFFER_BYTES = 1 << 16
+
 _filesystems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -52,16 +56,23 @@ def first_line(uri: str) -> str:
         return io.TextIOWrapper(file, "utf-8").readline().rstrip("\n")
 
 
-def write_file(uri: str, content: bytes, staging_folder: str) -> None:
-    """Write a file under a temporary name and then move it, so it appears whole or not at all."""
+@contextlib.contextmanager
+def create_file(uri: str, staging_folder: str) -> Iterator[NativeFile]:
+    """Open a file for writing under a temporary name and move it at the end, so it appears whole or not at all."""
     staged = f"{staging_folder}/_{uuid.uuid4().hex}.part"
     filesystem, path = _resolve(staged)
     filesystem.create_dir(posixpath.dirname(path))
-    with filesystem.open_output_stream(path, compression=None) as file:
-        file.write(content)
+    with filesystem.open_output_stream(path, compression=None, buffer_size=_WRITE_BUFFER_BYTES) as file:
+        yield file
     move_file(staged, uri)
 
 
+def write_file(uri: str, content: bytes, staging_folder: str) -> None:
+    """Write a whole file as `create_file` does."""
+    with create_file(uri, staging_folder) as file:
+        file.write(content)
+
+
 def move_file(source: str, target: str) -> None:
     """Move a file within one file system, making the target's folder if need be."""
     filesystem, target_path = _resolve(target)
