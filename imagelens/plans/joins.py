@@ -1,41 +1,52 @@
 """Joins that broadcast only what has been measured, and stay balanced when one key dominates."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from imagelens.plans.lineage import materialize
+from imagelens.sources.tables import literal_table
 
 BROADCAST_BYTES_SETTING = "spark.imagelens.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Keys with at least this share of the rows are salted, which bounds their number by its inverse.
-_HOT_SHARE = 0.001
-_MAX_SALTS = 1024
-_SALT = "_salt"
-
 # What a row and each of its fields take in a broadcast hash table, apart from variable-length data.
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
+# The bitmap of a table's keys is made of Spark's blocks of 4 KB, and takes 256 MB at most.
+_BLOCK_BITS = 1 << 15
+_MAX_BLOCKS = 1 << 16
+_BITS_PER_KEY = 128
+
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", wide: bool = False) -> DataFrame:
     """Join `rows`, however skewed, to a `table` that has only a few rows per key.
 
     The table is computed and measured first. It is broadcast if it is small; otherwise the hot keys of
     `rows` are spread over many tasks. Without keys the table must have at most one row, whose values
-    become constant columns. `how` is inner, left, left_semi or left_anti.
+    become constant columns. `how` is inner, left, left_semi or left_anti; the last two keep the columns' order.
+
+    `wide` is for rows that are costly to shuffle, such as pixels. A bitmap of the table's keys then sorts out
+    the rows that cannot match before any row moves. A left or anti join reads the rows twice for that.
     """
     if not keys:
         return _with_constants(rows, table, how)
     table = materialize(table)
-    if how in ("left_semi", "left_anti"):
+    filters_only = how in ("left_semi", "left_anti")
+    if filters_only:
         table = table.select(*keys)
-    if _size_in_bytes(table) <= _broadcast_limit(rows):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how)
+    n_keys, size = _measure(table)
+    if size <= _broadcast_limit(rows):
+        joined = rows.join(F.broadcast(table), list(keys), how)
+    elif wide:
+        joined = _prefiltered_join(rows, table, keys, how, n_keys)
+    else:
+        joined = _salted_join(rows, table, keys, how)
+    return joined.select(*_columns(rows)) if filters_only else joined
 
 
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,28 +54,29 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The keys alone show which rows repeat. If those keys are few enough to broadcast, only their rows move.
     """
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
-    size = _size_in_bytes(repeated)
+    repeated = materialize(rows.select(*key).groupBy(*key).count().where("count > 1").select(*key))
+    _, size = _measure(repeated)
     if size == 0:
         return rows
     if size > _broadcast_limit(rows):
         return rows.dropDuplicates(list(key))
     singles, copies = (rows.join(F.broadcast(repeated), list(key), how) for how in ("left_anti", "left_semi"))
-    return singles.unionByName(copies.dropDuplicates(list(key))).select(*rows.columns)
+    return singles.unionByName(copies.dropDuplicates(list(key))).select(*_columns(rows))
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """A table's rows, and the bytes that they would take in a broadcast."""
     terms = [f"{_ROW_BYTES + _FIELD_BYTES * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return table.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    return tuple(table.selectExpr("count(*)", f"coalesce(sum({' + '.join(terms)}), 0)").first())
 
 
 def _with_constants(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -79,14 +91,60 @@ def _with_constants(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return joined if found or how == "left" else joined.limit(0)
 
 
+def _prefiltered_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_keys: int) -> DataFrame:
+    n_blocks = min(max(math.ceil(n_keys * _BITS_PER_KEY / _BLOCK_BITS), 1), _MAX_BLOCKS)
+    place = F.pmod(_key_hash(rows, keys), F.lit(n_blocks * _BLOCK_BITS))
+    block, bit = F.floor(place / _BLOCK_BITS), place % _BLOCK_BITS
+    block_name, bits_name = _unused_names([rows, table], "_block", "_key_bitmap")
+    bitmap = materialize(table.groupBy(block.alias(block_name)).agg(F.bitmap_construct_agg(bit).alias(bits_name)))
+
+    marked = rows.join(F.broadcast(bitmap), block == F.col(block_name), "left")
+    byte = F.conv(F.hex(F.substring(bits_name, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    may_match = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
+    joined = _salted_join(materialize(marked.where(may_match).select(*_columns(rows))), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(marked.where(~may_match).select(*_columns(rows)), allowMissingColumns=True)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Keys are recognised by their hash, which covers null and composite keys but depends on their types.
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    is_hot = fingerprint.isin(hot_keys)
-    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    """A key is split into as many parts as it has half shares of a shuffle partition.
+
+    So the hot keys, and the copies of their table rows, number a few per partition at any size.
+    """
+    spark, key_hash = rows.sparkSession, _key_hash(rows, keys)
+    n_shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The rollup's total has a null hash, and sorts first.
+    counts = rows.select(key_hash.alias("hash")).rollup("hash").count().orderBy(F.desc("count"), "hash")
+    total, *largest = counts.limit(n_shares + 1).collect() or [(None, 0)]
+    hot = [(value, math.ceil(count * n_shares / total[1])) for value, count in largest if count * n_shares > total[1]]
+    if not hot:
+        return rows.join(table.hint("merge"), list(keys), how)
+
+    hash_name, parts_name, salt_name = _unused_names([rows, table], "_hash", "_parts", "_salt")
+    hot_keys = F.broadcast(literal_table(spark, hot, f"{hash_name} bigint, {parts_name} int"))
+    n_parts = F.coalesce(parts_name, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.join(hot_keys, key_hash == F.col(hash_name), "left")
+        return side.withColumn(salt_name, salt).drop(hash_name, parts_name)
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_parts - 1))).hint("merge")
     # Unlike a random number, the input partition gives a row the same salt when its task is run again.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(every_salt)).hint("merge")
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    return salted(rows, F.spark_partition_id() % n_parts).join(copies, [*keys, salt_name], how).drop(salt_name)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Covers null and composite keys. A hash depends on its input's type, so both sides take the types of `rows`."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
+def _columns(frame: DataFrame) -> list[Column]:
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in frame.columns]
+
+
+def _unused_names(frames: Sequence[DataFrame], *names: str) -> list[str]:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while taken.intersection(names):
+        names = [f"_{name}" for name in names]
+    return list(names)
