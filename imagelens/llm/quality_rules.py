@@ -1,8 +1,9 @@
 """Quality rules that need no Python on the executors: repetition measures and a likelihood ratio.
 
-The ratio compares two multinomials over hashed words and word pairs, one counted in trusted documents and one in
-the raw corpus, as in Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Instead of
-resampling by it, every document is held against one threshold.
+The ratio compares two multinomials over hashed n-grams, one counted in trusted documents and one in the raw corpus,
+as in Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Instead of resampling by it,
+every document is held against one threshold. The n-grams are words, word pairs and each word's last two characters,
+which give away stuck-on symbols and shouting even in words too rare to have been counted.
 """
 
 import json
@@ -19,32 +20,34 @@ MAX_REPEAT_PERCENT = 20
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 5
+_PSEUDO_COUNTS = 4
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 << 14, prior_share: float = 0.02) -> list[float]:
+def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 8192, prior_share: float = 0.02) -> list[float]:
     """log(trusted probability / raw probability) of each n-gram bucket, counted over every `text` of both tables.
 
-    The trusted multinomial is mixed with `prior_share` of the raw one, and with one pseudo-count per bucket spread
+    The trusted multinomial is mixed with `prior_share` of the raw one, and with a few pseudo-counts per bucket spread
     like the raw one. So no ratio is below log(prior_share), and without trusted words all ratios are 0.
     """
     trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-    trusted_total, raw_total = sum(trusted_counts) + buckets, sum(raw_counts) + buckets
+    imagined = _PSEUDO_COUNTS * buckets
+    trusted_total, raw_total = sum(trusted_counts) + imagined, sum(raw_counts) + buckets
     ratios = []
     for trusted_count, raw_count in zip(trusted_counts, raw_counts, strict=True):
         in_raw = (raw_count + 1) / raw_total
-        in_trusted = (trusted_count + buckets * in_raw) / trusted_total
+        in_trusted = (trusted_count + imagined * in_raw) / trusted_total
         ratios.append(round(math.log(prior_share + (1 - prior_share) * in_trusted / in_raw), 4))
     return ratios
 
 
-def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = -0.1) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = -0.3) -> DataFrame:
     """Measure and judge the whole `text` of every row of `docs`. Other columns than `doc_id` are not passed on.
 
     - `n_words`, `word_chars` and `n_symbols` count words, their code points, and the characters #*$%&|<>.
     - `n_dup_lines` counts lines with a word that equal an earlier line.
     - `n_repeat_words` counts words in five-word windows that occur more than once, the first time included.
     - `base_failed` is true below ten words, or above a fifth of them in repeated windows.
-    - `log_ratio` is the mean of `log_ratios` over the text's words and word pairs, and null without words.
+    - `log_ratio` is the mean of `log_ratios` over the text's n-grams, and null without words.
     - `kept` is true unless `base_failed` or `log_ratio` is below `min_log_ratio`; a tie is kept.
 
     A null text is empty: its counts are 0 and it fails. Repeated rows are each judged, and alike.
@@ -63,21 +66,20 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ra
         F.length(F.concat_ws("", "words")).alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        _hashes(F.col("words")).alias("singles"),
+        *_word_hashes(),
     )
     singles, pairs, fours = F.col("singles"), F.col("pairs"), F.col("fours")
     grams = hashed.withColumn("pairs", _followed_by(singles, singles, 1))
     grams = grams.withColumn("fours", _followed_by(pairs, pairs, 2))
     grams = grams.withColumn("windows", _followed_by(fours, singles, _WINDOW - 1))
     table = F.from_json(F.lit(json.dumps(list(log_ratios), separators=(",", ":"))), "array<double>")
-    total = F.aggregate(
-        F.concat(singles, pairs), F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, len(log_ratios))]
-    )
+    scored = F.concat(singles, pairs, "endings")
+    total = F.aggregate(scored, F.lit(0.0), lambda so_far, gram: so_far + table[_bucket(gram, len(log_ratios))])
     measured = grams.select(
         "doc_id",
         *(F.col(name).cast("long") for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines")),
         _words_in_repeats(F.col("windows")).cast("long").alias("n_repeat_words"),
-        F.try_divide(total, F.size(singles) + F.size(pairs)).alias("log_ratio"),
+        F.try_divide(total, 2 * F.size(singles) + F.size(pairs)).alias("log_ratio"),
     )
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
@@ -86,14 +88,18 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ra
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     singles = F.col("singles")
-    hashed = docs.select(_hashes(words("text")).alias("singles"))
-    grams = hashed.select(F.explode(F.concat(singles, _followed_by(singles, singles, 1))).alias("gram"))
+    hashed = docs.select(words("text").alias("words")).select(*_word_hashes())
+    grams = hashed.select(F.explode(F.concat(singles, _followed_by(singles, singles, 1), "endings")).alias("gram"))
     counts = dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _hashes(word_list: Column) -> Column:
-    return F.transform(word_list, lambda word: F.xxhash64(word))
+def _word_hashes() -> list[Column]:
+    """The hashes of the `words` and of their endings; an ending hashes unlike the same letters as a whole word."""
+    return [
+        F.transform("words", lambda word: F.xxhash64(word)).alias("singles"),
+        F.transform("words", lambda word: F.bitwise_not(F.xxhash64(F.substring(word, -2, 2)))).alias("endings"),
+    ]
 
 
 def _bucket(gram: Column, buckets: int) -> Column:
