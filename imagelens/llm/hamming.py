@@ -14,12 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from imagelens.llm.text import ranges, run_starts
 from imagelens.llm.totals import summed
 from imagelens.plans.components import spanning_stars
-from imagelens.plans.joins import lookup
+from imagelens.plans.tiles import in_tiles, map_tiles
 
 BITS = 64
 
@@ -76,13 +75,8 @@ def hamming_links(
         for batch in batches:
             yield from _entries(_unsigned(batch), partitions, count)
 
-    def verified_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            yield from _verify(tiles, max_distance)
-
-    tiled = _in_tiles(fingerprints.mapInArrow(entries_and_probes, _ENTRY_SCHEMA), tile_rows)
-    tiled = tiled.repartition("tile").sortWithinPartitions("tile", "is_probe")
-    return tiled.mapInArrow(verified_links, "node bigint, root bigint")
+    tiled = in_tiles(fingerprints.mapInArrow(entries_and_probes, _ENTRY_SCHEMA), "fingerprint", tile_rows)
+    return map_tiles(tiled, lambda tiles: _verify(tiles, max_distance), "node bigint, root bigint")
 
 
 def group_bits(correlations: np.ndarray, n_partitions: int) -> list[list[int]]:
@@ -186,35 +180,6 @@ def _entries(fingerprints: np.ndarray, partitions: Sequence[Partition], count: i
                 yield _entry_rows((partition.buckets(part)[:, None] ^ flips).ravel(), part.repeat(len(flips)), True)
 
 
-def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Give each row its tiles, so that every probe meets every entry of its bucket in exactly one."""
-    sizes = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~F.col("is_probe")) / tile_rows).alias("entry_parts"),
-        F.ceil(F.count_if("is_probe") / tile_rows).alias("probe_parts"),
-    )
-    cut = lookup(entries, sizes.where("entry_parts > 1 OR probe_parts > 1"), ["bucket"], "left")
-    cut = cut.fillna(1, ["entry_parts", "probe_parts"]).where("entry_parts > 0 AND probe_parts > 0")
-    copies = cut.selectExpr(
-        "*",
-        "pmod(xxhash64(fingerprint), if(is_probe, probe_parts, entry_parts)) AS own",
-        "explode(sequence(0L, if(is_probe, entry_parts, probe_parts) - 1)) AS other",
-    )
-    tile = "xxhash64(bucket, if(is_probe, other, own), if(is_probe, own, other)) AS tile"
-    return copies.selectExpr(tile, "fingerprint", "is_probe")
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew so that no tile is divided."""
-    pending = []
-    for batch in batches:
-        rows = pa.concat_batches([*pending, batch])
-        last = run_starts(rows["tile"].to_numpy())[-1]
-        pending = [rows.slice(last)]
-        if last:
-            yield rows.slice(0, last)
-    yield from pending
-
-
 def _verify(tiles: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
     """Compare each probe with the entries of its tile, which come first in it."""
     fingerprints, is_probe = _unsigned(tiles), tiles["is_probe"].to_numpy(zero_copy_only=False)

@@ -22,6 +22,44 @@ URL_RULES = (
     url_filter.UrlRule("allow", "org", "/fr/"),
 )
 
+# What two of the queries return, stated independently in DuckDB's SQL so that tests can compare the two.
+URL_VERDICTS_SQL = rf"""
+WITH located AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_replace(string_split(host, '@')[-1], '\.?(:[0-9]*)?$', '') AS domain
+    FROM pages
+), blocklist AS (
+    SELECT DISTINCT domain AS entry FROM located
+    WHERE list_has_any(regexp_split_to_array(domain, '[^a-z]+'), {list(url_filter.UNWANTED_HOST_WORDS)})
+), rules (verdict, site, prefix) AS (
+    VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}
+), matched AS (
+    SELECT *,
+        (SELECT max_by([site || prefix, verdict], length(site || prefix)) FROM rules
+            WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix)) AS ruling,
+        (SELECT max_by(entry, length(entry)) FROM blocklist WHERE ends_with('.' || domain, '.' || entry)) AS listed_as
+    FROM located
+)
+SELECT page_id, host, path, ruling[1] AS rule,
+    coalesce(ruling[2], if(listed_as IS NULL, 'allow', 'block')) AS verdict, listed_as
+FROM matched
+"""
+
+WARC_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), compared AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS original FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(payload_bytes >= 100 AND page_id > original, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', original, NULL) AS refers_to
+FROM compared
+"""
+
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels (doc_id, label) outside the held-out fold."""
@@ -82,7 +120,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages in the shared folder, with repeated payloads as revisits, and list the records read back."""
     now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = warc.page_chunks(read_text_table(spark, data_dir, "pages"), now)
-    return warc.page_records(warc.read_warc(warc.write_warc(chunks, scratch_folder(spark, "warc"))))
+    records = warc.page_records(warc.read_warc(warc.write_warc(chunks, scratch_folder(spark, "warc"))))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def read_warc(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in [uri for batch in batches for uri in batch["warc_file"].to_pylist()]:
             rows, size = [], 0
-            for row in _file_chunks(uri, chunk_bytes):
+            for row in file_chunks(uri, chunk_bytes):
                 rows.append({**row, "warc_file": uri})
                 size += len(row.get("data", b""))
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -169,6 +169,22 @@ def page_records(chunks: DataFrame) -> DataFrame:
     )
 
 
+def file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
+    """The rows that `read_warc` gives for one file, one at a time."""
+    try:
+        with open_file(uri) as file:
+            stream = io.BufferedReader(file, _BATCH_BYTES)
+            if stream.peek(2).startswith(_GZIP_MAGIC):
+                stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            while line := stream.readline(_MAX_HEADER_BYTES):
+                if line.startswith(b"WARC/"):
+                    yield from _record_chunks(stream, chunk_bytes)
+                elif line.strip():
+                    raise ValueError("expected the start of a record")
+    except (OSError, EOFError, ValueError, zlib.error) as error:
+        yield {"error": f"{type(error).__name__}: {error}"}
+
+
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of a page's id and digest, so that a revisit can name its response without a lookup."""
     name = F.md5(F.concat_ws(":", page_id, "digest"))
@@ -213,21 +229,6 @@ def _spelt(name: str) -> str:
     return name.title().replace("Warc-", "WARC-").replace("-Uri", "-URI").replace("Record-Id", "Record-ID")
 
 
-def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    try:
-        with open_file(uri) as file:
-            stream = io.BufferedReader(file, _BATCH_BYTES)
-            if stream.peek(2).startswith(_GZIP_MAGIC):
-                stream = gzip.GzipFile(fileobj=stream, mode="rb")
-            while line := stream.readline(_MAX_HEADER_BYTES):
-                if line.startswith(b"WARC/"):
-                    yield from _record_chunks(stream, chunk_bytes)
-                elif line.strip():
-                    raise ValueError("expected the start of a record")
-    except (OSError, EOFError, ValueError, zlib.error) as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
-
-
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     headers = _header_fields(_read_head(stream, _MAX_HEADER_BYTES))
     if not headers.get("content-length", "").isdecimal():
