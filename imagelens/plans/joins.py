@@ -49,6 +49,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.select(*_columns(rows)) if filters_only else joined
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `table` and some others, chosen without a shuffle however large the table is."""
+    table = materialize(table.select(*keys))
+    return _split_by_bitmap(rows, table, keys, table.count())[0]
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `dropDuplicates` on a key that is never null, for rows that are costly to shuffle but cheap to reread.
 
@@ -64,6 +70,14 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return singles.unionByName(copies.dropDuplicates(list(key))).select(*_columns(rows))
 
 
+def unused_names(frames: Sequence[DataFrame], *names: str) -> list[str]:
+    """These lower-case names for helper columns, changed if need be so that none of the frames has them."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while taken.intersection(names):
+        names = [f"_{name}" for name in names]
+    return list(names)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
@@ -92,19 +106,26 @@ def _with_constants(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
 
 
 def _prefiltered_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_keys: int) -> DataFrame:
+    likely, unmatched = _split_by_bitmap(rows, table, keys, n_keys)
+    joined = _salted_join(materialize(likely), table, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _split_by_bitmap(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_keys: int) -> list[DataFrame]:
+    """The rows whose key hashes to the same bit as some key of the table, and the others."""
     n_blocks = min(max(math.ceil(n_keys * _BITS_PER_KEY / _BLOCK_BITS), 1), _MAX_BLOCKS)
+    place_name, block_name, bits_name = unused_names([rows, table], "_place", "_block", "_key_bitmap")
     place = F.pmod(_key_hash(rows, keys), F.lit(n_blocks * _BLOCK_BITS))
-    block, bit = F.floor(place / _BLOCK_BITS), place % _BLOCK_BITS
-    block_name, bits_name = _unused_names([rows, table], "_block", "_key_bitmap")
-    bitmap = materialize(table.groupBy(block.alias(block_name)).agg(F.bitmap_construct_agg(bit).alias(bits_name)))
+    block, bit = F.floor(F.col(place_name) / _BLOCK_BITS), F.col(place_name) % _BLOCK_BITS
+    blocks = table.select(place.alias(place_name)).groupBy(block.alias(block_name))
+    bitmap = materialize(blocks.agg(F.bitmap_construct_agg(bit).alias(bits_name)))
 
-    marked = rows.join(F.broadcast(bitmap), block == F.col(block_name), "left")
-    byte = F.conv(F.hex(F.substring(bits_name, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    may_match = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
-    joined = _salted_join(materialize(marked.where(may_match).select(*_columns(rows))), table, keys, how)
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(marked.where(~may_match).select(*_columns(rows)), allowMissingColumns=True)
+    marked = rows.withColumn(place_name, place).join(F.broadcast(bitmap), block == F.col(block_name), "left")
+    # With zeros in place of a missing block the join stays an outer one, and no null test computes the key again.
+    bits = F.coalesce(bits_name, F.lit(bytes(1)))
+    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).try_cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
+    return [marked.where(side).select(*_columns(rows)) for side in (is_set, ~is_set)]
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -121,7 +142,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     if not hot:
         return rows.join(table.hint("merge"), list(keys), how)
 
-    hash_name, parts_name, salt_name = _unused_names([rows, table], "_hash", "_parts", "_salt")
+    hash_name, parts_name, salt_name = unused_names([rows, table], "_hash", "_parts", "_salt")
     hot_keys = F.broadcast(literal_table(spark, hot, f"{hash_name} bigint, {parts_name} int"))
     n_parts = F.coalesce(parts_name, F.lit(1))
 
@@ -141,10 +162,3 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _columns(frame: DataFrame) -> list[Column]:
     return [F.col("`{}`".format(name.replace("`", "``"))) for name in frame.columns]
-
-
-def _unused_names(frames: Sequence[DataFrame], *names: str) -> list[str]:
-    taken = {column.lower() for frame in frames for column in frame.columns}
-    while taken.intersection(names):
-        names = [f"_{name}" for name in names]
-    return list(names)
