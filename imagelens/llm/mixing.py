@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from imagelens.llm.apportionment import capped_shares, sainte_lague
 from imagelens.llm.documents import identified
 from imagelens.llm.text import SPACE, WORD, words
-from imagelens.plans.joins import lookup
+from imagelens.plans.joins import lookup, unused_names
 from imagelens.plans.lineage import write_out
 from imagelens.sources.tables import literal_table
 
@@ -63,25 +63,32 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     words or without an id go, and an id counts once.
     """
     docs = identified(docs)
-    plan = plan_mix(docs, weights, **options).where("taken > 0").select("doc_id", "size", "pieces")
-    rows = docs.select("doc_id", F.struct(docs["*"]).alias("row")).join(plan, "doc_id")
-    text = F.col("row.text")
+    (name,) = unused_names([docs], "_mix")
+    plan = plan_mix(docs, weights, **options).where("taken > 0")
+    plan, mix = plan.select("doc_id", F.struct("size", "pieces").alias(name)), F.col(name)
+    rows = docs.join(plan, "doc_id").select(docs["*"], F.explode(_copies(mix["pieces"], mix["size"])).alias(name))
+    cut = {"text": mix["text"], "n_chars": F.length(mix["text"]).cast("long")}
+    return rows.withColumns({**cut, "first_word": mix["first"], "copy": mix["copy"], "taken": mix["length"]}).drop(name)
+
+
+def _copies(pieces: Column, size: Column) -> Column:
+    """Each piece as often as it is taken, with its part of `text` and the number of the copy."""
+    text = F.col("text")
 
     def cut(spaced_words: Column) -> Column:
         def with_text(piece: Column) -> Column:
             chosen = F.slice(spaced_words, piece["first"].cast("int") + 1, piece["length"].cast("int"))
-            return piece.withField("text", F.coalesce(F.array_join(chosen, ""), text))
-
-        return F.transform("pieces", with_text)
-
-    is_cut = F.get("pieces", 0)["length"] < F.col("size")
-    # As a lambda's argument the words are found once for all pieces.
-    spaced = F.array(F.when(is_cut, F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)))
-    pieces = rows.select("row", F.inline(F.flatten(F.transform(spaced, cut))))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    row = row.withField("first_word", F.col("first")).withField("copy", F.col("copy"))
-    copies = pieces.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return copies.select(row.withField("taken", F.col("length")).alias("row")).select("row.*")
+            return piece.withField("text", F.when(piece["length"] < size, F.array_join(chosen, "")).otherwise(text))
+
+        return F.transform(pieces, with_text)
+
+    def repeated(piece: Column) -> Column:
+        numbers = F.sequence(F.lit(1), piece["copies"].cast("int"))
+        return F.transform(numbers, lambda number: piece.withField("copy", number))
+
+    # As a lambda's argument the words are found once for all pieces, and only if some piece is not the whole text.
+    spaced = F.when(F.get(pieces, 0)["length"] < size, F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0))
+    return F.flatten(F.transform(F.flatten(F.transform(F.array(spaced), cut)), repeated))
 
 
 def _source_quotas(

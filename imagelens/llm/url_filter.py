@@ -127,7 +127,9 @@ def _match_by_cascade(keyed: DataFrame, cascade: Cascade) -> DataFrame:
         offsets = pc.subtract(hashes.offsets, hashes.offsets[0])
         return pa.ListArray.from_arrays(offsets, pa.array(shared.value.contains(hashes.flatten())))
 
-    place = F.array_position(F.arrow_udf(are_listed, "array<boolean>")(F.transform("keys", _hashed)), True)
+    # Spark fails on a copy of a Python call whose argument has a lambda. Marked like this, the call is never copied.
+    probe = F.arrow_udf(are_listed, "array<boolean>").asNondeterministic()
+    place = F.array_position(probe(F.transform("keys", _hashed)), True)
     return keyed.withColumn("listed_as", F.get("keys", place.cast("int") - 1))
 
 
