@@ -6,7 +6,7 @@ and joined back with `lookup`. Only the two listings gather a group's ids, becau
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.functions.identity import is_labelled
@@ -45,9 +45,9 @@ def duplicate_summary(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def duplicates_by_splits(groups: DataFrame) -> DataFrame:
+def duplicates_by_splits(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count groups and their members for each combination of splits."""
-    combinations = groups.groupBy(F.array_join("splits", ",").alias("splits"))
+    combinations = groups.groupBy(*by, F.array_join("splits", ",").alias("splits"))
     return combinations.agg(F.expr("count(*) AS n_groups"), F.expr("sum(n_images) AS n_images"))
 
 
@@ -61,7 +61,7 @@ def duplicate_members(metadata: DataFrame) -> DataFrame:
 def duplicate_images(metadata: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The given groups with their members' ids as sorted, comma-joined text.
 
-    A group of many millions, whose ids would not fit one value, continues over several rows.
+    Each group is one row. For groups whose ids exceed 2 GB, `duplicate_members` lists a member per row instead.
     """
     key = [*by, "pixel_sha1"]
     groups = materialize(groups)
@@ -77,13 +77,13 @@ def duplicate_images(metadata: DataFrame, groups: DataFrame, by: Sequence[str] =
 
 def largest_first(listed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put the rows of `duplicate_images` in report order."""
-    return listed.orderBy(*by, F.desc("n_images"), _first_member())
+    return listed.orderBy(*by, F.desc("n_images"), "image_ids")
 
 
 def cross_split_duplicates(metadata: DataFrame, groups: DataFrame) -> DataFrame:
     """List the groups that span splits, and say whether their labels conflict."""
     listed = duplicate_images(metadata, spanning_splits(groups)).drop("n_images")
-    return listed.withColumn("label_conflict", F.expr("n_labels > 1")).orderBy(_first_member())
+    return listed.withColumn("label_conflict", F.expr("n_labels > 1")).orderBy("image_ids")
 
 
 def verify_duplicates(images: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +93,7 @@ def verify_duplicates(images: DataFrame, groups: DataFrame, by: Sequence[str] =
     """
     key = [*by, "pixel_sha1"]
     hashed = images.select(*by, pixel_sha1().alias("pixel_sha1"), *FORMAT_COLUMNS, "pixels")
-    variants = lookup(hashed, groups.select(*key, "n_images"), key).distinct()
+    variants = lookup(hashed, groups.select(*key, "n_images"), key, wide=True).distinct()
     counted = variants.groupBy(*key, "n_images").agg(F.expr("count(*) AS n_variants"))
     return counted.withColumn("identical", F.expr("n_variants = 1"))
 
@@ -119,8 +119,3 @@ def label_conflicts(images: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
     majority = F.expr("CASE WHEN n_normal > n_pneumonia THEN 0 WHEN n_pneumonia > n_normal THEN 1 END")
     return votes.where("n_normal > 0 AND n_pneumonia > 0").withColumn("majority_label", majority)
-
-
-def _first_member() -> Column:
-    """Sorts like `image_ids`, since no id is in two rows, without making a long list the sort key."""
-    return F.expr("substring_index(image_ids, ',', 1) || ','")

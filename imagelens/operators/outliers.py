@@ -110,11 +110,11 @@ def unusual_share(metadata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("share", F.try_divide("n_unusual", "n_images"))
 
 
-def unusual_by_class(metadata: DataFrame) -> DataFrame:
+def unusual_by_class(metadata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of flagged images with a row per reason and a column per class."""
-    flagged = flag_reasons(robust_z_scores(metadata, ["label_name"]))
+    flagged = flag_reasons(robust_z_scores(metadata, ["label_name"], by))
     cells = (F.expr(f"count_if(label_name = '{name}')").alias(name) for name in (*CLASS_NAMES.values(), UNKNOWN))
-    return flagged.groupBy("reason").agg(*cells)
+    return flagged.groupBy(*by, "reason").agg(*cells)
 
 
 def typical_images(

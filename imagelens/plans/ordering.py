@@ -20,9 +20,6 @@ _MAX_CUTS = (1 << 15) - 1
 # Cutting only at every so many sampled keys evens out the sizes of the slices.
 _SAMPLES_PER_CUT = 8
 
-LIST_LENGTH_SETTING = "spark.imagelens.listLength"
-_DEFAULT_LIST_LENGTH = 10_000_000
-
 SLICE = "_slice"
 
 
@@ -87,18 +84,11 @@ def sorted_lists(rows: DataFrame, by: Sequence[str], column: str, name: str) ->
     """Each group's distinct values of `column` as a sorted array, for outputs that are such a list.
 
     Slices of a large group are deduplicated and sorted by separate tasks, and only then put end to end.
-    A group of more than `spark.imagelens.listLength` rows would not fit one value. It keeps all its values,
-    but comes out as one row for each of its slices.
+    A group is always one row, so a list beyond the 2 GB that Spark allows one value fails the job.
     """
-    sliced, n_slices = with_slices(rows, by, [column])
-    run = F.sort_array(F.collect_set(column)).alias(name)
-    if n_slices == 1:
-        return rows.groupBy(*by).agg(run)
-    longest = int(rows.sparkSession.conf.get(LIST_LENGTH_SETTING, str(_DEFAULT_LIST_LENGTH)))
-    too_long = rows.groupBy(*by).agg(F.expr(f"count(*) > {longest} AS _too_long")).where("_too_long")
-    runs = lookup(sliced.groupBy(*by, SLICE).agg(run), too_long, by, "left")
-    parts = runs.groupBy(*by, F.expr(f"if(_too_long, {SLICE}._index, 0) AS _part"))
-    return parts.agg(F.flatten(F.sort_array(F.collect_list(name))).alias(name)).drop("_part")
+    sliced, _ = with_slices(rows, by, [column])
+    runs = sliced.groupBy(*by, SLICE).agg(F.sort_array(F.collect_set(column)).alias(name))
+    return runs.groupBy(*by).agg(F.flatten(F.sort_array(F.collect_list(name))).alias(name))
 
 
 def _sort_key(order: Sequence[Column | str]) -> Column:

@@ -9,9 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from imagelens.plans import ordering
 from imagelens.plans.components import connected_components
-from imagelens.plans.joins import drop_copies, lookup
+from imagelens.plans.joins import drop_copies, likely_matches, lookup
 from imagelens.plans.lineage import materialize, scratch_folder, shared_folder
 from imagelens.plans.ordering import SLICE, first_ranked, running_totals, sorted_lists, with_rank, with_slices
 from imagelens.plans.quantiles import QUARTILES, exact_quantiles
@@ -21,10 +20,17 @@ from tests.support import plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(any_spark, how):
+@pytest.mark.parametrize("wide", [False, True])
+def test_lookup_equals_a_plain_join(any_spark, how, wide):
     rows = any_spark.range(0, 600, 1, 6).selectExpr("int(CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN id END) AS key", "id")
     table = any_spark.range(0, 300).selectExpr("nullif(id DIV 2, 9) AS key", "id AS extra")
-    assert Counter(lookup(rows, table, ["key"], how).collect()) == Counter(rows.join(table, "key", how).collect())
+    assert Counter(lookup(rows, table, ["key"], how, wide).collect()) == Counter(rows.join(table, "key", how).collect())
+
+
+def test_the_key_bitmap_keeps_every_match_and_few_others(crowded_spark):
+    kept = likely_matches(crowded_spark.range(50_000), crowded_spark.range(0, 50_000, 50), ["id"])
+    n_kept, n_matching = kept.selectExpr("count(*)", "count_if(id % 50 = 0)").first()
+    assert n_matching == 1000 <= n_kept < 2000
 
 
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, crowded_spark):
@@ -90,16 +96,10 @@ def test_first_ranked_and_sorted_lists(any_spark):
     assert dict(sorted_lists(rows, ["g"], "x", "xs").collect()) == {0: list(range(25)), 1: list(range(25))}
 
 
-def test_a_list_too_long_for_one_value_comes_whole_in_consecutive_parts(spark):
-    session = spark.newSession()
-    session.conf.set(ordering.SLICE_KEYS_SETTING, 8)
-    session.conf.set(ordering.LIST_LENGTH_SETTING, 30)
-    lists = sorted(
-        sorted_lists(session.range(130).selectExpr("id < 100 AS long", "id"), ["long"], "id", "ids").collect()
-    )
-    assert lists[0] == (False, list(range(100, 130)))
-    assert [value for part in lists[1:] for value in part.ids] == list(range(100))
-    assert max(len(part.ids) for part in lists[1:]) <= 30
+def test_a_list_over_many_slices_is_one_sorted_row(crowded_spark):
+    rows = crowded_spark.range(0, 1300, 1, 4).selectExpr("id < 1000 AS long", "id DIV 2 AS x")
+    lists = sorted(sorted_lists(rows, ["long"], "x", "xs").collect())
+    assert lists == [(False, list(range(500, 650))), (True, list(range(500)))]
 
 
 def test_quantiles_interpolate_like_numpy(any_spark):
