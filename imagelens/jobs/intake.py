@@ -45,7 +45,16 @@ def append_new_metadata(arrivals: DataFrame, ledger: DataFrame, warehouse: Wareh
     known = settled_hashes(ledger)
     if store.exists:
         known = known.unionByName(store.read().select("content_hash"))
-    return store.append(grouped_by_folder(new_content_metadata(arrivals, known), "content_hash"), PARTITION_COLUMNS)
+    rows = materialize(new_content_metadata(arrivals, known))
+    store.append(grouped_by_folder(rows, "content_hash"), PARTITION_COLUMNS)
+    return rows
+
+
+def take_in(arrivals: DataFrame, ledger: StoredLedger, warehouse: Warehouse) -> DataFrame:
+    """Append and return the new contents' metadata, and only then let the ledger mark them as processed."""
+    appended = append_new_metadata(arrivals, ledger.read(), warehouse)
+    ledger.merge(arrivals)
+    return appended
 
 
 def recompute_stale_metadata(ledger: StoredLedger, images: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -55,11 +64,12 @@ def recompute_stale_metadata(ledger: StoredLedger, images: DataFrame, warehouse:
     stale and the next run does them again.
     """
     store = warehouse.table(CONTENT_TABLE)
-    outcomes = materialize(recomputed_metadata(ledger.states(), images))
+    outcomes = materialize(recomputed_metadata(ledger.read(), images))
     recomputed = outcomes.where("recomputed")
     origins = store.read() if store.exists else literal_table(warehouse.spark, [], _ORIGIN_SCHEMA)
     origins = origins.select("content_hash", "n_arrivals", *PROVENANCE_COLUMNS)
     rows = recomputed.withColumnRenamed("ledger_key", "content_hash").join(origins, "content_hash", "left")
-    store.upsert(grouped_by_folder(rows.select(*CONTENT_COLUMNS), "content_hash"), ["content_hash"], PARTITION_COLUMNS)
+    rows = grouped_by_folder(materialize(rows.select(*CONTENT_COLUMNS)), "content_hash")
+    store.upsert(rows, ["content_hash"], PARTITION_COLUMNS)
     ledger.mark_current(recomputed.select("ledger_key"))
     return outcomes

@@ -4,78 +4,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.operators import ledger as rules
-from imagelens.operators.leakage import flag_shared
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
-from imagelens.sources.warehouse import MAX_LIVE_VERSIONS, Warehouse
+from imagelens.plans.parallelism import concurrently
+from imagelens.sources.warehouse import Progress, Warehouse
 from imagelens.spec import CODE_VERSION
 
+ENTRIES_TABLE = "ledger_entries"
+
 _KEY = ["ledger_key"]
 
 
 class StoredLedger:
-    """The ledger's entries, and a journal of the deliveries that have gone into them.
+    """The ledger as a plain table, beside a journal of its deliveries and a list of the keys that it has dropped.
 
-    A merge first appends the unseen deliveries to the journal. It then writes only the entries that change,
-    in one commit that also records how far the journal has been applied. Whenever a run stops, the entries
-    are thus either old or new, and the next run finishes the work without counting a delivery twice.
-    Delivered URIs stay in the journal, one per row, so a picture that keeps arriving never slows a merge.
+    A merge first appends the unseen deliveries to the journal. It then replaces the entries, in one commit that
+    also records how far the journal has been applied. Whenever a run stops, the ledger is thus either old or new,
+    and the next run finishes the work without counting a delivery twice.
 
-    An entry whose key is among another entry's URIs has since been decoded. It leaves the ledger by being
-    marked `superseded`, so that a late broken copy of the file cannot bring it back.
+    An entry whose key is among another entry's URIs has since been decoded, and leaves the ledger. Those claimed
+    URIs are kept, so that a late broken copy of the file cannot bring the entry back.
     """
 
     def __init__(self, warehouse: Warehouse, initial: DataFrame) -> None:
         """Open the ledger in `warehouse`, starting it as a copy of `initial` if there is none yet."""
-        self._entries = warehouse.table("ledger_entries")
+        self._entries = warehouse.table(ENTRIES_TABLE)
         self._journal = warehouse.table("ledger_deliveries")
+        self._claims = warehouse.table("ledger_claims")
         if not self._entries.exists:
-            marked = flag_shared(initial, rules.claimed_keys(rules.listed_uris(initial)), "ledger_key", "superseded")
-            self._entries.replace(marked.select(*rules.LEDGER_COLUMNS, "superseded"))
-
-    def states(self) -> DataFrame:
-        """Where every key stands, `superseded` ones included, without the URIs."""
-        return self._entries.read().drop("source_uris")
+            self._entries.replace(initial.select(*rules.LEDGER_COLUMNS))
 
     def read(self) -> DataFrame:
-        """The current entries with all their URIs."""
-        entries = self._entries.read().where("NOT superseded").drop("superseded")
-        applied = self._entries.position
-        if applied < 0:
-            return entries
-        return rules.with_delivered_uris(entries, self._journal.read().where(f"lot <= {applied}"))
+        """The current entries."""
+        return self._entries.read()
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Enter the arrivals that have not been merged before."""
-        lot = self._journal.position + 1
-        self._journal.append(self._unseen(rules.deliveries(arrivals)).withColumn("lot", F.lit(lot)), position=lot)
-        self._entries.upsert(self._pending_changes(), _KEY, position=lot)
-        self._entries.compact(MAX_LIVE_VERSIONS)
-        self._journal.compact(MAX_LIVE_VERSIONS)
+        """Enter the arrivals that have not been merged before. Stored rows that they do not touch are not shuffled."""
+        entries, applied, journaled = self.read(), self._entries.progress.batch, self._journal.progress.batch
+        lot = Progress(journaled + 1)
+        unseen = materialize(self._unseen(rules.deliveries(arrivals)).withColumn("lot", F.lit(lot.batch)))
+        pending = unseen if journaled == applied else unseen.unionByName(self._journal.read().where(f"lot > {applied}"))
+        claims = rules.claimed_keys(pending)
+        if applied < 0:
+            claims = claims.union(rules.claimed_keys(rules.listed_uris(entries)))
+        dropped = claims = materialize(claims.distinct())
+        if self._claims.exists:
+            # Only a delivered key can run into an old claim; the entries under all others have gone already.
+            delivered_keys = pending.select(*_KEY).distinct()
+            dropped = claims.union(lookup(self._claims.read(), delivered_keys, _KEY, "left_semi", wide=True))
+        merged, *_ = concurrently(
+            arrivals.sparkSession,
+            lambda: rules.merged_entries(entries, pending, dropped),
+            lambda: self._journal.append(unseen, progress=lot),
+        )
+        self._claims.append(claims)
+        self._entries.replace(merged, progress=lot)
 
     def mark_current(self, keys: DataFrame) -> None:
         """Record that the metadata under these ledger keys now comes from the current code."""
-        chosen = lookup(self._entries.read(), keys, _KEY, "left_semi")
-        self._entries.upsert(chosen.withColumn("code_version", F.lit(CODE_VERSION)), _KEY)
+        marked = lookup(self.read(), keys.withColumn("current", F.lit(CODE_VERSION)), _KEY, "left", wide=True)
+        self._entries.replace(marked.withColumn("code_version", F.coalesce("current", "code_version")).drop("current"))
 
     def _unseen(self, delivered: DataFrame) -> DataFrame:
         if not self._journal.exists:
             return delivered
-        delivered = materialize(delivered)
-        # Looking the batch up in the journal scans the journal, but does not shuffle it.
-        seen = lookup(self._journal.read().select("arrival_id"), delivered, ["arrival_id"], "left_semi")
-        return lookup(delivered, seen, ["arrival_id"], "left_anti")
-
-    def _pending_changes(self) -> DataFrame:
-        """The entries under the keys of the lots not yet applied, and the other entries that those supersede."""
-        stored, journal = self._entries.read(), self._journal.read()
-        pending = journal.where(f"lot > {self._entries.position}")
-        updated = materialize(rules.updated_entries(stored, pending))
-        # Only updated entries can run into an old claim, and only pending deliveries make new ones.
-        every_claim = rules.claimed_keys(rules.listed_uris(stored)).union(rules.claimed_keys(journal))
-        claimed = lookup(every_claim, updated, _KEY, "left_semi")
-        live_keys = stored.where("NOT superseded").select(*_KEY)
-        reached = lookup(live_keys, rules.claimed_keys(pending).distinct(), _KEY, "left_semi")
-        claims = materialize(claimed.union(reached).distinct().withColumn("superseded", F.lit(True)))
-        retired = lookup(stored.drop("superseded"), claims, _KEY).join(updated, _KEY, "left_anti")
-        return lookup(updated, claims, _KEY, "left").fillna({"superseded": False}).unionByName(retired)
+        delivered, key = materialize(delivered), ["arrival_id"]
+        # Looking the batch up in the journal scans one column of the journal, but does not shuffle it.
+        seen = lookup(self._journal.read().select(*key), delivered, key, "left_semi", wide=True)
+        return lookup(delivered, seen, key, "left_anti")

@@ -22,7 +22,7 @@ _TERMINATOR = re.compile(r";(?:\s|--[^\n']*$)*\Z", re.MULTILINE)
 
 
 def export_reports(warehouse: Warehouse, datasets: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Replace the six CSV reports and return them, by name, as read back.
+    """Replace the six CSV reports and return their rows by name.
 
     For tables built from archives, `datasets` names the ones to cover, and each is reported on by itself.
     """
@@ -44,7 +44,9 @@ def export_reports(warehouse: Warehouse, datasets: DataFrame | None = None) -> d
     }
 
     def export(name: str) -> DataFrame:
-        return warehouse.report(name).replace(reports[name]())
+        rows = reports[name]()
+        warehouse.report(name).replace(rows)
+        return rows
 
     written = concurrently(warehouse.spark, *(functools.partial(export, name) for name in reports))
     return dict(zip(reports, written, strict=True))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.identity import is_labelled
 from imagelens.functions.pixels import content_hash, has_standard_format, pixel_defects
-from imagelens.plans.lineage import materialize
 from imagelens.plans.parallelism import file_tasks
 
 PROVENANCE_COLUMNS = ("source_uri", "hospital_id", "device_id", "patient_id", "study_date", "ingest_date")
@@ -21,8 +20,7 @@ def distinct_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def grouped_by_folder(rows: DataFrame, key: str) -> DataFrame:
-    """Prepare rows for writing by PARTITION_COLUMNS: few files per folder, but a large one is split by `key`."""
-    rows = materialize(rows)
+    """Prepare stored rows for writing by PARTITION_COLUMNS: few files per folder, but a large one is split by `key`."""
     return rows.repartitionByRange(file_tasks(rows, _ROWS_PER_WRITER), *PARTITION_COLUMNS, key)
 
 

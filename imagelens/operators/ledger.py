@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from imagelens.functions.pixels import content_hash, is_readable
 from imagelens.operators.feed import PROVENANCE_COLUMNS, distinct_arrivals, with_dates
 from imagelens.operators.profile import with_statistics
-from imagelens.plans.joins import lookup
+from imagelens.plans.joins import likely_matches, lookup
 from imagelens.plans.lineage import materialize
 from imagelens.plans.ordering import sorted_lists
 from imagelens.spec import CODE_VERSION, FORMAT_COLUMNS, MAX_ATTEMPTS, STATISTIC_COLUMNS
@@ -54,26 +54,29 @@ def deliveries(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def updated_entries(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The entries under the delivered keys, new ones included, as they stand after these `deliveries`.
+def merged_entries(ledger: DataFrame, delivered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The whole ledger after these `deliveries`, new entries included, without the `dropped` keys.
 
     Applying deliveries in several lots, in any order, ends in the same entries as applying them at once.
-    The URIs are left as they were, for `with_delivered_uris` to complete when someone wants the lists.
     """
-    news = materialize(
-        delivered.groupBy("ledger_key").agg(
-            F.expr("bool_or(readable) AS readable"),
-            F.expr("count(*) AS n_deliveries"),
-            F.expr("min(arrived_at) AS earliest"),
-            F.expr("max(arrived_at) AS latest"),
-        )
+    key = ["ledger_key"]
+    events = delivered.unionByName(dropped.withColumn("dropped", F.lit(True)), allowMissingColumns=True)
+    news = events.groupBy(*key).agg(
+        F.expr("bool_or(dropped) AS dropped"),
+        F.expr("bool_or(readable) AS readable"),
+        F.expr("count(arrival_id) AS n_deliveries"),
+        F.expr("min(arrived_at) AS earliest"),
+        F.expr("max(arrived_at) AS latest"),
     )
-    known = lookup(ledger.select(*LEDGER_COLUMNS), news, ["ledger_key"], "left_semi")
-    entries = news.join(known, "ledger_key", "left").fillna({"status": "failed", "attempts": 0})
+    uris = sorted_lists(delivered.select(*key, "source_uri"), key, "source_uri", "delivered_uris")
+    news = materialize(news.join(uris, key, "left"))
+    fresh = news.join(lookup(ledger.select(*key), news, key, "left_semi", wide=True), key, "left_anti")
+    fresh = fresh.selectExpr("*", "delivered_uris AS source_uris", "'failed' AS status", "0 AS attempts")
+    entries = lookup(ledger, news, key, "left", wide=True).unionByName(fresh, allowMissingColumns=True)
     decoded, failed = f"{_RETRYABLE} AND readable", f"{_RETRYABLE} AND NOT readable"
-    return entries.selectExpr(
+    return entries.where("dropped IS NULL").selectExpr(
         "ledger_key",
-        "coalesce(source_uris, array()) AS source_uris",
+        "coalesce(sort_array(array_union(delivered_uris, source_uris)), source_uris) AS source_uris",
         f"if({decoded}, 'ok', status) AS status",
         f"if({failed}, {_UNREADABLE}, last_error) AS last_error",
         f"{_attempts_after(decoded, failed)} AS attempts",
@@ -83,13 +86,6 @@ def updated_entries(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def with_delivered_uris(entries: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Give each entry with deliveries the sorted union of its own URIs and theirs."""
-    lists = sorted_lists(delivered.select("ledger_key", "source_uri"), ["ledger_key"], "source_uri", "delivered")
-    uris = F.expr("coalesce(sort_array(array_union(delivered, source_uris)), source_uris)")
-    return entries.join(lists, "ledger_key", "left").withColumn("source_uris", uris).drop("delivered")
-
-
 def listed_uris(entries: DataFrame) -> DataFrame:
     """One row of (ledger_key, source_uri) for each URI of each entry."""
     return entries.select("ledger_key", F.explode("source_uris").alias("source_uri"))
@@ -164,8 +160,9 @@ def new_content_metadata(arrivals: DataFrame, known_hashes: DataFrame) -> DataFr
         .groupBy(F.col("ledger_key").alias("content_hash"))
         .agg(F.expr("count(*) AS n_arrivals"), F.expr(f"min({_MOMENT}).arrival_id AS arrival_id"))
     )
-    known = lookup(known_hashes, contents, ["content_hash"], "left_semi")
-    earliest = lookup(with_dates(arrivals), contents.join(known, "content_hash", "left_anti"), ["arrival_id"])
+    known = lookup(known_hashes, contents, ["content_hash"], "left_semi", wide=True)
+    unknown = contents.join(known, "content_hash", "left_anti")
+    earliest = lookup(with_dates(arrivals), unknown, ["arrival_id"], wide=True)
     profiled = distinct_arrivals(with_statistics(earliest))
     return profiled.withColumn("code_version", F.lit(CODE_VERSION)).select(*CONTENT_COLUMNS)
 
@@ -174,7 +171,8 @@ def recomputed_metadata(ledger: DataFrame, images: DataFrame) -> DataFrame:
     """Profile the entries made by older code again, where their pixels are still among `images`."""
     stale = ledger.where(f"status = 'ok' AND (code_version IS NULL OR code_version < {CODE_VERSION})")
     hashed = images.where(is_readable()).select(content_hash().alias("ledger_key"), *FORMAT_COLUMNS, "pixels")
-    found = lookup(hashed, stale.select("ledger_key"), ["ledger_key"], "left_semi")
+    # The join below is exact, so a rough choice will do here, and no pixel is shuffled.
+    found = likely_matches(hashed, stale, ["ledger_key"])
     profiles = with_statistics(found).drop("pixels").dropDuplicates(["ledger_key"])
     return stale.join(profiles, "ledger_key", "left").selectExpr(
         "ledger_key",

@@ -32,6 +32,22 @@ def list_folder(uri: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     return {posixpath.relpath(entry.path, path): entry for entry in entries}
 
 
+def scan_folder(uri: str) -> Iterator[tuple[str, bool]]:
+    """The URI of each entry of a folder, and whether it is a folder. A mounted folder is read entry by entry."""
+    filesystem, path = _resolve(uri)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from ((f"{uri}/{name}", not entry.is_file) for name, entry in list_folder(uri).items())
+    elif os.path.isdir(path):
+        with os.scandir(path) as entries:
+            yield from ((f"{uri}/{one.name}", one.is_dir()) for one in entries if one.is_dir() or one.is_file())
+
+
+def is_folder(uri: str) -> bool:
+    """Whether a folder lies at `uri`."""
+    filesystem, path = _resolve(uri)
+    return filesystem.get_file_info(path).type == fs.FileType.Directory
+
+
 def is_file(uri: str) -> bool:
     """Whether a file lies at `uri`."""
     filesystem, path = _resolve(uri)
@@ -74,7 +90,7 @@ def write_file(uri: str, content: bytes, staging_folder: str) -> None:
 
 
 def move_file(source: str, target: str) -> None:
-    """Move a file within one file system, making the target's folder if need be."""
+    """Move a file or folder within one file system, making the target's parent if need be."""
     filesystem, target_path = _resolve(target)
     filesystem.create_dir(posixpath.dirname(target_path))
     filesystem.move(_resolve(source)[1], target_path)

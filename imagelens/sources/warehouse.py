@@ -1,25 +1,24 @@
-"""The output folder of a job: Parquet tables and CSV reports.
+"""The output folder of a job: Parquet tables and CSV reports, each at a path that any reader can use.
 
-Every write goes into a new folder `version=N` and counts only once its small commit file exists. A job
-that stops halfway therefore leaves the previous state intact, which overwriting in place would not.
-Nothing is ever deleted; superseded versions are left to the storage's retention rules. Each table expects
-one writer at a time.
+Rows are written to a staging folder first and then renamed into place, so a job that stops halfway leaves the
+previous state, which overwriting in place would not. Nothing is deleted: what a write supersedes goes to
+`history`, and is left to the storage's retention rules. Each table expects one writer at a time.
 """
 
 import json
-import re
-from collections.abc import Callable, Iterator, Sequence
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from imagelens.plans.joins import lookup
+from imagelens.plans.lineage import materialize
 from imagelens.sources import files
 
-# Tables that change with every batch are compacted when they are spread over more versions than this.
-MAX_LIVE_VERSIONS = 100
-
 _COMMIT_FILE = "_commit.json"
 
 # RFC 4180 quoting, with white space and line breaks kept as they are.
@@ -35,138 +34,131 @@ _FORMAT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One finished write. `position` is how far the table has consumed its input, such as a batch id."""
+class Progress(NamedTuple):
+    """How far a table has consumed its input: the last batch in it, and the stream whose batches those are."""
+
+    batch: int = -1
+    stream_id: str | None = None
+
 
-    version: int
-    mode: str
+@dataclass(frozen=True)
+class _Commit:
     schema: dict
-    key: list[str]
     partition_by: list[str]
-    position: int
+    progress: Sequence
 
 
 class StoredTable:
-    """A table whose rows are those of its last replacement, plus later appends and upserts."""
+    """The files in `path`, with a note beside them of their columns and progress."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, warehouse_folder: str, place: str, file_format: str = "parquet") -> None:
+        self.path = f"{warehouse_folder}/{place}"
         self._spark = spark
-        self._folder = folder
         self._format = file_format
-
-    @property
-    def last_commit(self) -> Commit | None:
-        """The newest finished write."""
-        return next(self._commits(), None)
+        self._staging = f"{warehouse_folder}/staging/{place}"
+        self._history = f"{warehouse_folder}/history/{place}"
+        self._replacement = f"{self._staging}/replacement"
+        self._addition = f"{self._staging}/addition"
 
     @property
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self.last_commit is not None
+        return self._current() is not None
 
     @property
-    def position(self) -> int:
-        """The input position that the table has reached, -1 before the first."""
-        commit = self.last_commit
-        return commit.position if commit else -1
+    def progress(self) -> Progress:
+        """What the last write that gave one has recorded."""
+        folder = self._current()
+        return Progress(*_commit_in(folder).progress) if folder else Progress()
 
-    @property
-    def path(self) -> str:
-        """The folder of the newest finished write."""
-        return self._version_folder(self._live_commits()[0].version)
+    def read(self) -> DataFrame:
+        """The current rows, with the columns in the order in which they were written."""
+        return self._scan(self._required())
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        progress: Progress | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table and return them as stored.
+        """Make `rows`, which may come from this table, the whole table and return them as stored.
 
         `check` sees the written rows before they count, and can refuse them by raising.
         """
-        return self._write(rows, "replace", (), partition_by, None, check)
-
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), position: int | None = None) -> DataFrame:
-        """Add `rows` without touching stored ones, and return them as stored."""
-        return self._write(rows, "append", (), partition_by, position)
+        staged = self._stage(rows, partition_by, progress)
+        if check:
+            check(self._scan(staged))
+        self._settle_replacement()
+        files.move_file(staged, self._replacement)
+        self._retire(self.path)
+        files.move_file(self._replacement, self.path)
+        return self.read()
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), progress: Progress | None = None) -> None:
+        """Add `rows` to the table's folders without touching stored ones."""
+        if not self.exists:
+            self.replace(rows, partition_by, progress)
+            return
+        staged = self._stage(rows, partition_by, progress)
+        self._settle_replacement()
+        files.move_file(staged, self._addition)
+        self._finish_addition()
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = (), position: int | None = None
-    ) -> DataFrame:
-        """Let `rows` take the place of stored rows with the same key. Only `rows` are written."""
-        return self._write(rows, "upsert", key, partition_by, position)
-
-    def compact(self, max_versions: int = 1) -> None:
-        """Fold the appends and upserts into one version if reading takes more than `max_versions` of them."""
-        commits = self._live_commits()
-        if len(commits) > max_versions:
-            self.replace(self.read().hint("rebalance", *commits[0].partition_by), commits[0].partition_by)
-
-    def read(self) -> DataFrame:
-        """The current rows, with the columns in the order in which they were written."""
-        commits = self._live_commits()
-        upserts = [commit for commit in commits if commit.mode == "upsert"]
-        others = [commit for commit in commits if commit.mode != "upsert"]
-        if not upserts:
-            return self._scan(others).drop("version")
-        key, columns = upserts[0].key, StructType.fromJson(upserts[0].schema).names
-        changes = self._scan(upserts)
-        newest = changes.groupBy(*key).agg(F.max_by(F.struct(*columns), "version").alias("row")).select("row.*")
-        if not others:
-            return newest
-        return newest.unionByName(self._scan(others).drop("version").join(changes, key, "left_anti"))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        key: Sequence[str],
-        partition_by: Sequence[str],
-        position: int | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        version = max(self._versions(), default=-1) + 1
-        reached = self.position if position is None else position
-        commit = Commit(version, mode, rows.schema.jsonValue(), list(key), list(partition_by), reached)
-        folder = self._version_folder(version)
+        self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = (), progress: Progress | None = None
+    ) -> None:
+        """Let `rows` take the place of stored rows with the same key. The others are copied without a shuffle."""
+        if self.exists:
+            rows = materialize(rows)
+            rows = lookup(self.read(), rows, key, "left_anti", wide=True).unionByName(rows)
+        self.replace(rows, partition_by, progress)
+
+    def compact(self) -> None:
+        """Rewrite the table, so that the small files of many appends become few."""
+        partition_by = _commit_in(self._required()).partition_by
+        self.replace(self.read().hint("rebalance", *partition_by), partition_by)
+
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str], progress: Progress | None) -> str:
+        commit = _Commit(rows.schema.jsonValue(), list(partition_by), progress or self.progress)
+        folder = f"{self._staging}/{uuid.uuid4().hex}"
         rows.write.save(folder, self._format, partitionBy=list(partition_by), **_FORMAT_OPTIONS[self._format])
-        written = self._scan([commit]).drop("version")
-        if check:
-            check(written)
         files.write_file(f"{folder}/{_COMMIT_FILE}", json.dumps(asdict(commit)).encode(), folder)
-        return written
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType.fromJson(commits[0].schema).add("version", "long")
-        folders = [self._version_folder(commit.version) for commit in commits]
-        options = {"basePath": self._folder, **_FORMAT_OPTIONS[self._format]}
-        return self._spark.read.load(folders, self._format, schema, **options).select(*schema.names)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self._folder}/version={version}"
-
-    def _versions(self) -> list[int]:
-        matches = (re.fullmatch(r"version=(\d+)", name) for name in files.list_folder(self._folder))
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
-
-    def _commits(self) -> Iterator[Commit]:
-        """Finished writes, newest first."""
-        for version in self._versions():
-            commit_file = f"{self._version_folder(version)}/{_COMMIT_FILE}"
-            if files.is_file(commit_file):
-                yield Commit(**json.loads(files.read_file(commit_file)))
-
-    def _live_commits(self) -> list[Commit]:
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if commit.mode == "replace":
-                break
-        if not live:
-            raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
-        return live
+        return folder
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = StructType.fromJson(_commit_in(folder).schema)
+        return self._spark.read.load(folder, self._format, schema, **_FORMAT_OPTIONS[self._format]).select(schema.names)
+
+    def _current(self) -> str | None:
+        """The folder of the current rows. It is not `path` after a stop between the last two renames of `replace`."""
+        self._finish_addition()
+        return next((folder for folder in (self.path, self._replacement) if _is_committed(folder)), None)
+
+    def _required(self) -> str:
+        if folder := self._current():
+            return folder
+        raise FileNotFoundError(f"Nothing has been stored in {self.path}")
+
+    def _settle_replacement(self) -> None:
+        """Complete a stopped `replace` that had already taken the old rows away, and give up any other."""
+        if self._current() == self._replacement:
+            self._retire(self.path)
+            files.move_file(self._replacement, self.path)
+        self._retire(self._replacement)
+        self._retire(self._addition)
+
+    def _finish_addition(self) -> None:
+        """Move an append's files in, its note last. After a stop, whoever opens the table next goes on with it."""
+        if _is_committed(self._addition):
+            entries = files.list_folder(self._addition, recursive=True)
+            parts = [name for name, entry in entries.items() if entry.is_file and name != _COMMIT_FILE]
+            for name in (*parts, _COMMIT_FILE):
+                files.move_file(f"{self._addition}/{name}", f"{self.path}/{name}")
+
+    def _retire(self, folder: str) -> None:
+        if files.is_folder(folder):
+            files.move_file(folder, f"{self._history}/{time.time_ns()}-{uuid.uuid4().hex[:8]}")
 
 
 class Warehouse:
@@ -178,11 +170,11 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """A Parquet table, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}")
+        return StoredTable(self.spark, self.folder, f"tables/{name}")
 
     def report(self, name: str) -> StoredTable:
         """A CSV report. Its part files each have a header, and are in report order by file name."""
-        return StoredTable(self.spark, f"{self.folder}/reports/{name}", "csv")
+        return StoredTable(self.spark, self.folder, f"reports/{name}", "csv")
 
     def archive_folder(self, name: str) -> str:
         """A folder of archive files."""
@@ -194,4 +186,13 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that exist."""
-        return sorted(name for name in files.list_folder(f"{self.folder}/tables") if self.table(name).exists)
+        names = {name for area in ("tables", "staging/tables") for name in files.list_folder(f"{self.folder}/{area}")}
+        return sorted(name for name in names if self.table(name).exists)
+
+
+def _is_committed(folder: str) -> bool:
+    return files.is_file(f"{folder}/{_COMMIT_FILE}")
+
+
+def _commit_in(folder: str) -> _Commit:
+    return _Commit(**json.loads(files.read_file(f"{folder}/{_COMMIT_FILE}")))

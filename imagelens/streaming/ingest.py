@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.functions.pixels import content_hash
+from imagelens.jobs.intake import take_in
 from imagelens.jobs.ledger import StoredLedger
-from imagelens.operators.feed import PARTITION_COLUMNS, PROVENANCE_COLUMNS, grouped_by_folder, with_dates, with_errors
+from imagelens.operators.feed import (
+    PARTITION_COLUMNS,
+    PROVENANCE_COLUMNS,
+    distinct_arrivals,
+    grouped_by_folder,
+    with_dates,
+    with_errors,
+)
 from imagelens.operators.profile import with_statistics
 from imagelens.plans.lineage import materialize
-from imagelens.sources.warehouse import Warehouse
+from imagelens.sources.warehouse import Progress, Warehouse
 from imagelens.spec import CODE_VERSION, FORMAT_COLUMNS, STATISTIC_COLUMNS
-from imagelens.streaming.runner import first_deliveries, for_each_batch, no_rows
+from imagelens.streaming.runner import for_each_batch, no_rows
 
 STORE_TABLE = "arrival_metadata"
 QUARANTINE_TABLE = "arrival_quarantine"
@@ -46,18 +54,18 @@ def ingest_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
             "code_version": F.lit(CODE_VERSION),
         }
     )
-    records = first_deliveries(profiled.drop("pixels").withColumnRenamed("kept", "pixels"))
+    records = distinct_arrivals(profiled.drop("pixels").withColumnRenamed("kept", "pixels"))
     store, quarantine = warehouse.table(STORE_TABLE), warehouse.table(QUARANTINE_TABLE)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
+    def route(batch: DataFrame, progress: Progress) -> None:
         batch = materialize(batch)
-        if batch_id > quarantine.position:
-            quarantine.append(batch.where(~sound).drop("content_hash", *STATISTIC_COLUMNS), position=batch_id)
-        if batch_id > store.position:
+        if progress.batch > quarantine.progress.batch:
+            quarantine.append(batch.where(~sound).drop("content_hash", *STATISTIC_COLUMNS), progress=progress)
+        if progress.batch > store.progress.batch:
             metadata = grouped_by_folder(batch.where(sound).select(*_RECORD_COLUMNS), "arrival_id")
-            store.append(metadata, PARTITION_COLUMNS, position=batch_id)
+            store.append(metadata, PARTITION_COLUMNS, progress)
 
-    for_each_batch(records, warehouse, "ingest", route)
+    for_each_batch(records, warehouse, "ingest", route, [store, quarantine])
     stored = (table.read() for table in (store, quarantine) if table.exists)
     combine = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
     return functools.reduce(combine, stored, no_rows(records)).select(*_RECORD_COLUMNS)
@@ -66,8 +74,9 @@ def ingest_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
 def maintain_ledger(arrivals: DataFrame, initial: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge each batch into the stored ledger, which starts from `initial`, and return the ledger.
 
-    The ledger's own journal recognises redeliveries and replayed batches, so the stream keeps no state.
+    New contents are profiled before they are marked as processed. The ledger's own journal recognises
+    redeliveries and replayed batches, so the stream keeps no state, and may start over with a new checkpoint.
     """
     ledger = StoredLedger(warehouse, initial)
-    for_each_batch(arrivals, warehouse, "ledger", lambda batch, _: ledger.merge(batch))
+    for_each_batch(arrivals, warehouse, "ledger", lambda batch, _: take_in(batch, ledger, warehouse))
     return ledger.read()

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from imagelens.functions.pixels import content_hash, is_readable, is_standard
 from imagelens.operators import outliers
 from imagelens.operators.drift import drift_aggregates
+from imagelens.operators.feed import distinct_arrivals
 from imagelens.operators.profile import distinct_images, profile_standard_images, with_statistics
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.sources.warehouse import Warehouse
 from imagelens.spec import BRIGHTNESS_AND_CONTRAST
-from imagelens.streaming.runner import append_to_files, first_deliveries, frozen, upsert_updates
+from imagelens.streaming.runner import append_to_files, frozen, upsert_updates
 
 
 def track_weekly_drift(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -33,7 +34,7 @@ def track_weekly_drift(arrivals: DataFrame, warehouse: Warehouse) -> DataFrame:
         *BRIGHTNESS_AND_CONTRAST,
     )
     weeks = (
-        first_deliveries(dated)
+        distinct_arrivals(dated)
         .groupBy("hospital_id", "week_start")
         .agg(
             F.expr("count(*) AS n_arrivals"),
@@ -62,7 +63,7 @@ def alert_on_duplicates(arrivals: DataFrame, images: DataFrame, warehouse: Wareh
     known = frozen(warehouse.table("known_contents"), lambda: summary(distinct_images(hashed(images, "split_index"))))
 
     def alerts(updates: DataFrame) -> DataFrame:
-        held = lookup(known, updates.select("content_hash"), ["content_hash"], "left_semi")
+        held = lookup(known, updates.select("content_hash"), ["content_hash"], "left_semi", wide=True)
         combined = updates.join(held.withColumnRenamed("seen", "held"), "content_hash", "left").selectExpr(
             "content_hash",
             "seen.n AS n_arrivals",
@@ -73,7 +74,7 @@ def alert_on_duplicates(arrivals: DataFrame, images: DataFrame, warehouse: Wareh
         )
         return combined.where("split_leak OR label_conflict").withColumn("splits", F.array_join("splits", ","))
 
-    contents = summary(first_deliveries(hashed(arrivals, "arrival_id")))
+    contents = summary(distinct_arrivals(hashed(arrivals, "arrival_id")))
     return upsert_updates(contents, warehouse, "duplicate_alerts", ["content_hash"], alerts)
 
 
@@ -87,6 +88,6 @@ def flag_unusual_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: War
     measured = ("hospital_id", *BRIGHTNESS_AND_CONTRAST)
     profiles = with_statistics(arrivals.where(is_standard())).select("arrival_id", *measured)
     # Redeliveries are dropped after the filter, so the state holds only the few unusual arrivals.
-    unusual = first_deliveries(outliers.with_robust_z(profiles, scale).where(outliers.is_unusual()))
+    unusual = distinct_arrivals(outliers.with_robust_z(profiles, scale).where(outliers.is_unusual()))
     flags = outliers.flag_reasons(unusual).select("arrival_id", "reason", *measured, "robust_z")
     return append_to_files(flags, warehouse, "unusual_arrivals")

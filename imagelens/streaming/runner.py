@@ -4,21 +4,18 @@ Every job processes what has arrived and then stops. Started again on the same w
 where it left off. No job sets a watermark, because a redelivery or a late study counts however late it is.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from imagelens.functions.transfer import read_ahead
-from imagelens.operators.feed import distinct_arrivals
 from imagelens.plans.lineage import materialize
 from imagelens.sources import files
 from imagelens.sources.tables import SCHEMAS
-from imagelens.sources.warehouse import MAX_LIVE_VERSIONS, StoredTable, Warehouse
+from imagelens.sources.warehouse import Progress, StoredTable, Warehouse
 
 # State that never expires belongs on the executors' disks rather than in their heaps.
 _STATE_SETTINGS = {
@@ -29,6 +26,16 @@ _STATE_SETTINGS = {
 }
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's output was written under a checkpoint that is lost. Going on would skip rows unnoticed."""
+
+    def __init__(self, stream: str, output: str) -> None:
+        super().__init__(
+            f"{output} was written under another checkpoint of the stream {stream}. "
+            "Restore that checkpoint, or run the stream into a new warehouse."
+        )
+
+
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream arrivals from a folder into which Parquet files are dropped, or from one such file."""
     path = files.as_uri(path)
@@ -39,32 +46,36 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = 10_000)
     return spark.readStream.schema(SCHEMAS["arrivals"]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def first_deliveries(arrivals: DataFrame) -> DataFrame:
-    """Drop each row whose `arrival_id` the stream has ever seen.
-
-    Streaming deduplication has no partial step, so each task first thins out its own repeats. A flood of
-    redeliveries would otherwise all go to the one task that holds their id.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in read_ahead(batches):
-            yield batch.take(np.unique(batch["arrival_id"], return_index=True)[1])
-
-    return distinct_arrivals(arrivals.mapInArrow(thin_out, arrivals.schema.toNullable()))
-
-
 def append_to_files(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append a stream to Spark's exactly-once Parquet sink, and return all that the sink then holds."""
     folder = f"{warehouse.stream_folder(name)}/rows"
+    if _stream_id(warehouse, name) is None and files.list_folder(f"{folder}/_spark_metadata"):
+        raise CheckpointMismatch(name, folder)
     _catch_up(rows.writeStream.format("parquet").option("path", folder), warehouse, name)
     return warehouse.spark.read.schema(rows.schema).parquet(folder)
 
 
 def for_each_batch(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame, Progress], object],
+    tables: Sequence[StoredTable] = (),
+    mode: str = "append",
 ) -> None:
-    """Pass each batch and its id to `handle`. After a stop the last batch may come a second time."""
-    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(handle), warehouse, name)
+    """Pass each batch and its place in the stream to `handle`. After a stop the last batch may come a second time.
+
+    `tables` are those that recognise such a batch by its number. Numbers start again with every checkpoint, so the
+    stream refuses to run on tables that were written under another.
+    """
+    for table in tables:
+        if table.progress.stream_id not in (None, _stream_id(warehouse, name)):
+            raise CheckpointMismatch(name, table.path)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, Progress(batch_id, _stream_id(warehouse, name)))
+
+    _catch_up(rows.writeStream.outputMode(mode).foreachBatch(handle_batch), warehouse, name)
 
 
 def upsert_updates(
@@ -74,19 +85,18 @@ def upsert_updates(
     key: list[str],
     finish: Callable[[DataFrame], DataFrame] = lambda updates: updates,
 ) -> DataFrame:
-    """Keep the table `name` current with a streaming aggregate, writing only the groups that change."""
+    """Keep the table `name` current with a streaming aggregate, merging in the groups that change."""
     table = warehouse.table(name)
     if not table.exists:
         table.replace(finish(no_rows(aggregate)))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, progress: Progress) -> None:
         # Even a batch that is already stored has to be computed, since that is what advances the state.
         updates = materialize(batch)
-        if batch_id > table.position:
-            table.upsert(finish(updates), key, position=batch_id)
-            table.compact(MAX_LIVE_VERSIONS)
+        if progress.batch > table.progress.batch:
+            table.upsert(finish(updates), key, progress=progress)
 
-    for_each_batch(aggregate, warehouse, name, store, "update")
+    for_each_batch(aggregate, warehouse, name, store, [table], "update")
     return table.read()
 
 
@@ -101,8 +111,18 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).select(*columns)
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.stream_folder(name)}/checkpoint"
+
+
+def _stream_id(warehouse: Warehouse, name: str) -> str | None:
+    """The id that Spark gave the stream when it made the checkpoint, or None if there is no checkpoint."""
+    note = f"{_checkpoint(warehouse, name)}/metadata"
+    return json.loads(files.read_file(note))["id"] if files.is_file(note) else None
+
+
 def _catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    writer = writer.option("checkpointLocation", f"{warehouse.stream_folder(name)}/checkpoint")
+    writer = writer.option("checkpointLocation", _checkpoint(warehouse, name))
     with _state_on_disk(warehouse.spark):
         query = writer.trigger(availableNow=True).start()
     try:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.pixels import is_standard
 from imagelens.modeling.logistic import fit_baseline, model_from_table, model_table, probability
+from imagelens.operators.feed import distinct_arrivals
 from imagelens.sources.warehouse import Warehouse
 from imagelens.spec import STANDARD_PIXELS
-from imagelens.streaming.runner import append_to_files, first_deliveries, frozen
+from imagelens.streaming.runner import append_to_files, frozen
 
 
 def score_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -21,5 +22,5 @@ def score_arrivals(arrivals: DataFrame, images: DataFrame, warehouse: Warehouse)
     pixels = F.when(is_standard(), F.col("pixels")).otherwise(F.lit(bytes(STANDARD_PIXELS)))
     inputs = arrivals.select("arrival_id", "hospital_id", is_standard().alias("scorable"), pixels.alias("pixels"))
     score = F.when(F.col("scorable"), probability(model)) if model else F.lit(None).cast("double")
-    scored = first_deliveries(inputs.withColumn("score", score).drop("pixels"))
+    scored = distinct_arrivals(inputs.withColumn("score", score).drop("pixels"))
     return append_to_files(scored, warehouse, "arrival_scores")

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from imagelens.jobs import intake
-from imagelens.jobs.ledger import StoredLedger
+from imagelens.jobs.ledger import ENTRIES_TABLE, StoredLedger
 from imagelens.sources.tables import read_table
 from imagelens.sources.warehouse import StoredTable
 from tests import brute_force
@@ -40,16 +40,16 @@ def test_a_stopped_merge_leaves_the_old_ledger_and_reruns_count_once(spark, samp
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(StoredTable, "upsert", stop)
+        patched.setattr(StoredTable, "replace", stop)
         ledger.merge(arrivals)
     assert_same_rows(rows_of(ledger.read()), old)
     for _ in range(2):
         ledger.merge(arrivals)
-        assert_same_rows(rows_of(ledger.read()), sql_rows(sample_dir, "ledger_upsert")[1])
+        stored = spark.read.parquet(warehouse.table(ENTRIES_TABLE).path)
+        assert_same_rows(rows_of(stored), sql_rows(sample_dir, "ledger_upsert")[1])
 
 
-def test_a_late_broken_copy_does_not_revive_a_decoded_file_even_after_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("imagelens.jobs.ledger.MAX_LIVE_VERSIONS", 1)
+def test_a_late_broken_copy_does_not_revive_a_decoded_file(spark, warehouse):
     ledger = StoredLedger(warehouse, frame(spark, "image_ledger", []))
     mended = arrival(2, picture(0), source_uri="u")
     states = []

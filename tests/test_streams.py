@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from imagelens.jobs.intake import CONTENT_TABLE
 from imagelens.modeling.logistic import BASELINE_C
 from imagelens.sources.tables import read_table
 from imagelens.streaming import ingest, monitors, scoring
-from imagelens.streaming.runner import read_arrivals
+from imagelens.streaming.runner import CheckpointMismatch, read_arrivals
 from tests import brute_force
 from tests.support import arrow_table, assert_same_rows, read_rows, rows_of, sql_rows
 
@@ -50,6 +51,32 @@ def test_cuts_and_restarts_do_not_change_the_result(spark, awkward_dir, warehous
     assert_same_rows(found, sql_rows(awkward_dir, name)[1])
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.ingest_arrivals, []),
+        (monitors.track_weekly_drift, []),
+        (monitors.alert_on_duplicates, ["images"]),
+        (monitors.flag_unusual_arrivals, ["images"]),
+    ],
+)
+def test_a_new_checkpoint_over_old_output_is_refused(spark, awkward_dir, warehouse, job, tables):
+    inputs = [read_arrivals(spark, f"{awkward_dir}/arrivals.parquet")]
+    inputs += [read_table(spark, awkward_dir, name) for name in tables]
+    job(*inputs, warehouse)
+    (checkpoint,) = Path(warehouse.folder.removeprefix("file:")).glob("streams/*/checkpoint")
+    checkpoint.rename(checkpoint.with_name("lost_checkpoint"))
+    with pytest.raises(CheckpointMismatch):
+        job(*inputs, warehouse)
+
+
+def test_the_ledger_stream_profiles_what_it_marks_as_processed(spark, awkward_dir, warehouse):
+    feed = read_arrivals(spark, f"{awkward_dir}/arrivals.parquet")
+    ingest.maintain_ledger(feed, read_table(spark, awkward_dir, "image_ledger"), warehouse)
+    stored = rows_of(warehouse.table(CONTENT_TABLE).read())
+    assert_same_rows(stored, sql_rows(awkward_dir, "incremental_metadata_append")[1])
+
+
 def test_scoring_resumes_with_the_same_model(spark, awkward_dir, warehouse, tmp_path):
     found = run_in_pieces(spark, awkward_dir, warehouse, tmp_path / "feed", scoring.score_arrivals, "images")
     train = brute_force.examples(read_rows(awkward_dir, "images"), "train")

@@ -1,6 +1,7 @@
 """Stored tables, CSV reports and SQL over them."""
 
 import csv
+import itertools
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.errors import ParseException
 from imagelens.jobs import baseline, reports, validation
 from imagelens.operators.checks import KeyViolation
 from imagelens.operators.profile import METADATA_COLUMNS, profile_images
+from imagelens.sources import files
 from imagelens.sources.tables import literal_table
+from imagelens.sources.warehouse import Progress
 from tests.support import frame, image, picture
 
 
@@ -23,22 +26,50 @@ def csv_records(report) -> list[list[str]]:
         return list(csv.reader(lines))
 
 
-def test_replace_append_upsert_and_compact(spark, warehouse):
+def stop_at_move(monkeypatch, number: int) -> None:
+    moves, move = itertools.count(1), files.move_file
+
+    def stopping(source: str, target: str) -> None:
+        if next(moves) == number:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    monkeypatch.setattr(files, "move_file", stopping)
+
+
+def test_any_reader_sees_just_the_current_rows_after_every_kind_of_write(spark, warehouse):
     table = warehouse.table("notes")
     assert not table.exists
     table.replace(pairs(spark, (9, "gone")), ["key"])
     table.replace(pairs(spark, (1, "a"), (2, "b")), ["key"])
-    table.append(pairs(spark, (3, "c")), ["key"], position=4)
+    table.append(pairs(spark, (3, "c")), ["key"], Progress(4, "feed"))
     table.append(pairs(spark), ["key"])
     table.upsert(pairs(spark, (2, "old"), (4, "d")), ["key"], ["key"])
     table.upsert(pairs(spark, (2, None)), ["key"], ["key"])
+    table.append(pairs(spark, (4, "e")), ["key"])
     for _ in range(2):
-        assert sorted(table.read().collect()) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
+        assert sorted(table.read().collect()) == [(1, "a"), (2, None), (3, "c"), (4, "d"), (4, "e")]
+        plain = spark.read.parquet(f"{warehouse.folder}/tables/notes").select("key", "text")
+        assert sorted(plain.collect()) == sorted(table.read().collect())
         assert table.read().dtypes == [("key", "bigint"), ("text", "string")]
-        assert table.position == 4
+        assert table.progress == (4, "feed")
         table.compact()
 
 
+@pytest.mark.parametrize("mode", ["replace", "append"])
+@pytest.mark.parametrize("move", [2, 3, 4])
+def test_a_stop_between_renames_leaves_the_old_or_the_new_table(spark, warehouse, monkeypatch, mode, move):
+    table = warehouse.table("notes")
+    table.replace(pairs(spark, (1, "a")), ["key"], Progress(0))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_at_move(patched, move)
+        getattr(table, mode)(pairs(spark, (2, "b"), (3, "c")), ["key"], Progress(1))
+    keys = [1] if table.progress.batch == 0 else {"replace": [2, 3], "append": [1, 2, 3]}[mode]
+    assert warehouse.table_names() == ["notes"]
+    table.append(table.read().selectExpr("key + 10 AS key", "text"), ["key"])
+    assert sorted(row.key for row in spark.read.parquet(table.path).collect()) == keys + [key + 10 for key in keys]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     table = warehouse.table("notes")
     table.replace(pairs(spark, (1, "a")))
