@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
-from imagelens.sources.archive_folder import archive_sums, list_archives, move_archives, write_archives
+from imagelens.sources.archive_folder import archive_sums, list_archives, move_archives, path_in, write_archives
 from imagelens.sources.warehouse import Warehouse
 
+LANDING_TABLE = "archive_landing"
+
 
 def verify_checksums(archives: DataFrame, checksums: DataFrame) -> DataFrame:
     """One row per delivered or listed file: ok, mismatch, missing or unexpected. Any listed sum may match."""
@@ -34,8 +36,14 @@ def data_folder(warehouse: Warehouse) -> str:
     return warehouse.archive_folder("data")
 
 
+def landed_archives(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """(dataset, source_file, actual_md5, path) of the archives that these verdicts admit to the `data_folder`."""
+    admitted = verdicts.where("status = 'ok'").select("dataset", "source_file", "actual_md5")
+    return materialize(admitted.withColumn("path", path_in(data_folder(warehouse))))
+
+
 def land_archives(archives: DataFrame, checksums: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make the `data_folder` hold exactly the verified archives, and return `verify_checksums`.
+    """Make the `data_folder` hold exactly the verified archives, then store and return `verify_checksums`.
 
     Files that are already there with the right sum are left alone. Any other file found there is kept
     under `set_aside` for inspection. New files are written under `staging` and moved in when complete,
@@ -43,12 +51,13 @@ def land_archives(archives: DataFrame, checksums: DataFrame, warehouse: Warehous
     """
     folder = data_folder(warehouse)
     verdicts = materialize(verify_checksums(archives, checksums))
-    identity = ["dataset", "source_file", "actual_md5"]
-    admitted = verdicts.where("status = 'ok'").select(*identity)
-    present = materialize(archive_sums(list_archives(archives.sparkSession, folder)))
+    admitted = landed_archives(verdicts, warehouse)
+    identity = ["path", "actual_md5"]
+    present = materialize(archive_sums(list_archives(archives.sparkSession, folder))).select(*identity)
     move_archives(
         present.join(admitted, identity, "left_anti"), folder, warehouse.archive_folder(f"set_aside/{uuid.uuid4().hex}")
     )
-    absent = admitted.join(present, identity, "left_anti").drop("actual_md5")
-    write_archives(lookup(archives, absent, absent.columns, "left_semi"), folder, warehouse.archive_folder("staging"))
-    return verdicts
+    absent = admitted.join(present, identity, "left_anti").select("dataset", "source_file")
+    missing = lookup(archives, absent, absent.columns, "left_semi", wide="path" not in archives.columns)
+    write_archives(missing, folder, warehouse.archive_folder("staging"))
+    return warehouse.table(LANDING_TABLE).replace(verdicts)

@@ -21,7 +21,7 @@ def fetch_images(images: DataFrame, wanted: DataFrame, columns: Sequence[str], b
     indices = [row.split_index for row in keys.take(_MAX_PUSHED_INDICES + 1)]
     if len(indices) <= _MAX_PUSHED_INDICES:
         images = images.where(F.col("split_index").isin(indices))
-    return lookup(images.select(*key, *columns), keys, key, "left_semi").dropDuplicates(key)
+    return lookup(images.select(*key, *columns), keys, key, "left_semi", wide=True).dropDuplicates(key)
 
 
 def with_pixels(picks: DataFrame, images: DataFrame, by: Sequence[str] = ()) -> DataFrame:

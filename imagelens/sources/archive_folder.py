@@ -5,52 +5,74 @@ have to be reported, and would drag the content through every join that a path c
 """
 
 import hashlib
+import itertools
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imagelens.plans.lineage import materialize
+from imagelens.plans.lineage import materialize, write_out
 from imagelens.plans.parallelism import file_tasks
 from imagelens.sources import files
+from imagelens.sources.tables import literal_table
 
-_LISTING = pa.schema([("dataset", pa.string()), ("source_file", pa.string()), ("path", pa.string())])
+_ENTRY = pa.struct({"dataset": pa.string(), "source_file": pa.string(), "path": pa.string(), "is_folder": pa.bool_()})
+_ENTRY_SCHEMA = "dataset string, source_file string, path string, is_folder boolean"
+_ENTRIES_PER_BATCH = 10_000
 _FILES_PER_TASK = 50
 
 # Names come from data, so whatever could lead out of the folder is percent-encoded.
 _UNSAFE = re.compile(r"[%/\\\x00]|\A\.")
 _ENCODED = re.compile(r"%(25|2F|5C|00|2E)")
 _EMPTY_NAME = "%"
+_MAX_NAME_BYTES = 255
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """(dataset, source_file, path) for every file in the folder.
 
     A file outside any dataset's folder is a dataset of its own, named like the file without its extension.
+    The tree is listed level by level, with each level's folders spread over tasks that pass entries on as they come.
     """
     folder = files.as_uri(folder)
 
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            path = f"{folder}/{entry['name']}"
-            if entry["is_file"]:
-                dataset, paths = posixpath.splitext(entry["name"])[0], {entry["name"]: path}
-            else:
-                inside = files.list_folder(path, recursive=True)
-                dataset, paths = entry["name"], {name: f"{path}/{name}" for name in inside if inside[name].is_file}
-            columns = [[_decode_name(dataset)] * len(paths), list(map(_decode_name, paths)), list(paths.values())]
-            yield from pa.table(columns, schema=_LISTING).to_batches(max_chunksize=10_000)
-
-    top = [(name, entry.is_file) for name, entry in files.list_folder(folder).items()]
-    # Spark has no size estimate for a Python list, so it will not mistake the listing for small and broadcast it.
-    entries = spark.createDataFrame(top, "name string, is_file boolean")
-    listing = materialize(entries.mapInArrow(list_entries, "dataset string, source_file string, path string"))
+    def described(path: str, is_folder: bool) -> tuple:
+        dataset, _, name = path.removeprefix(f"{folder}/").partition("/")
+        dataset, name = (dataset, name) if name else (posixpath.splitext(dataset)[0], dataset)
+        return _decode_name(dataset), _decode_name(name), path, is_folder
+
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = [parent for batch in batches for parent in batch["path"].to_pylist()]
+        entries = (described(*entry) for parent in parents for entry in files.scan_folder(parent))
+        while some := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
+
+    found = level = write_out(literal_table(spark, [[folder]], "path string").mapInArrow(list_level, _ENTRY_SCHEMA))
+    while not (parents := level.where("is_folder").select("path")).isEmpty():
+        level = write_out(parents.repartition(file_tasks(parents, 1), "path").mapInArrow(list_level, _ENTRY_SCHEMA))
+        found = found.union(level)
+    return spread_files(found.where("NOT is_folder").drop("is_folder"))
+
+
+def spread_files(listing: DataFrame) -> DataFrame:
+    """Deal a stored listing out to enough tasks for opening its files."""
     return listing.repartition(file_tasks(listing, _FILES_PER_TASK), "path")
 
 
+def path_in(folder: str) -> Column:
+    """Where the archive of a row's `dataset` and `source_file` belongs in `folder`."""
+    folder = files.as_uri(folder)
+
+    def archive_paths(datasets: pa.Array, names: pa.Array) -> pa.Array:
+        pairs = zip(datasets.to_pylist(), names.to_pylist(), strict=True)
+        return pa.array([_path(folder, *pair) for pair in pairs], pa.string())
+
+    return F.arrow_udf(archive_paths, "string")("dataset", "source_file")
+
+
 def location(archives: DataFrame) -> Column:
     """What stands for an archive in its row: the file's `path`, or else its `content`."""
     return F.col("path" if "path" in archives.columns else "content").alias("location")
@@ -77,42 +99,48 @@ def archive_sums(archives: DataFrame) -> DataFrame:
     return summed.select(*archives.columns, "sums.*")
 
 
-def write_archives(archives: DataFrame, folder: str, staging_folder: str) -> None:
-    """Write or copy the archives into `folder`. No file shows there before it is complete."""
+def write_archives(archives: DataFrame, folder: str, staging_folder: str) -> DataFrame:
+    """Write or copy the archives into `folder`, and return their (dataset, source_file, path).
+
+    No file shows there before it is complete. A name too long for a file is cut and made unique by its hash.
+    """
     folder, staging_folder = files.as_uri(folder), files.as_uri(staging_folder)
 
-    def write(dataset: str, source_file: str, where: str | bytes) -> None:
-        files.write_file(f"{folder}/{_encode_name(dataset)}/{_encode_name(source_file)}", fetch(where), staging_folder)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = []
+            for dataset, name, where in zip(*batch.columns, strict=True):
+                paths.append(_path(folder, dataset.as_py(), name.as_py()))
+                files.write_file(paths[-1], fetch(where.as_py()), staging_folder)
+            yield batch.drop_columns("location").append_column("path", pa.array(paths, pa.string()))
 
-    _for_each(archives.select("dataset", "source_file", location(archives)), write)
+    located = archives.select("dataset", "source_file", location(archives))
+    return materialize(located.mapInArrow(write, "dataset string, source_file string, path string"))
 
 
 def move_archives(listing: DataFrame, folder: str, target_folder: str) -> None:
     """Move listed files from `folder` to the same place in `target_folder`."""
     folder, target_folder = files.as_uri(folder), files.as_uri(target_folder)
 
-    def move(path: str) -> None:
-        # An earlier attempt of this task may have moved the file already.
-        if files.is_file(path):
-            files.move_file(path, target_folder + path.removeprefix(folder))
-
-    _for_each(listing.select("path"), move)
-
-
-def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
-    """Like `DataFrame.foreach`, but content reaches Python through Arrow instead of being pickled."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns, strict=True):
-                action(*(value.as_py() for value in row))
+            # An earlier attempt of this task may have moved a file already.
+            for path in filter(files.is_file, batch["path"].to_pylist()):
+                files.move_file(path, target_folder + path.removeprefix(folder))
             yield pa.record_batch({"done": [batch.num_rows]})
 
-    rows.mapInArrow(apply, "done bigint").write.save(format="noop", mode="append")
+    listing.select("path").mapInArrow(move, "done bigint").write.save(format="noop", mode="append")
+
+
+def _path(folder: str, dataset: str, source_file: str) -> str:
+    return f"{folder}/{_encode_name(dataset)}/{_encode_name(source_file)}"
 
 
 def _encode_name(name: str) -> str:
-    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name) or _EMPTY_NAME
+    encoded = _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name) or _EMPTY_NAME
+    if len(encoded.encode()) <= _MAX_NAME_BYTES:
+        return encoded
+    return f"{encoded[:40]}%-{hashlib.sha256(name.encode()).hexdigest()}"
 
 
 def _decode_name(name: str) -> str:

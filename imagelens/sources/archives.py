@@ -132,7 +132,7 @@ def read_images(archives: DataFrame, inspected: DataFrame, part_values: int = PA
         )
     )
     locations = archives.select("dataset", "source_file", location(archives))
-    located = lookup(locations, parts, ["dataset", "source_file"])
+    located = lookup(locations, parts, ["dataset", "source_file"], wide="path" not in archives.columns)
     if "path" in archives.columns:
         located = located.repartition(file_tasks(parts, _PARTS_PER_TASK), "location", "start")
     return located.mapInArrow(_decode_parts, _IMAGES)

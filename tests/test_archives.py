@@ -134,14 +134,16 @@ def test_images_are_decoded_and_numbered_across_archives(any_spark, tmp_path, fr
         "../up%20and:out": npz(train_images=np.asfortranarray(colour.astype(">i2")), train_labels=-np.ones(7)),
         ".hidden": npz(**{"_images": IMAGES, "_labels": LABELS}),
         "_empty": b"",
+        "é" * 3000: npz(**SOUND),
         "a.npz": npz(train_images=IMAGES),
     }
     delivered = delivery(any_spark, contents).union(delivery(any_spark, {"c.npz": npz(**SOUND)}, ".."))
     expected = brute_force.archive_images(rows_of(delivered))
     if from_folder:
-        write_archives(delivered, str(tmp_path / "files"), str(tmp_path / "staging"))
+        delivered = write_archives(delivered, str(tmp_path / "files"), str(tmp_path / "staging"))
         assert len(files_in(str(tmp_path / "files"))) == len(contents) + 1
-        delivered = list_archives(any_spark, str(tmp_path / "files"))
+        listed = set(list_archives(any_spark, str(tmp_path / "files")).collect())
+        assert [row.source_file for row in set(delivered.collect()) - listed] == ["é" * 3000]
     inspected = materialize(archives.inspect_archives(delivered))
     assert_same_rows(rows_of(archives.read_images(delivered, inspected, part_values=3 * 784)), expected)
 
@@ -169,6 +171,15 @@ def test_unloadable_files_are_recorded_even_when_empty(spark, warehouse, tmp_pat
     assert sorted(rejected) == [("lone", "lone.npz", "missing_labels"), ("oak", "empty.npz", "not_intact")]
 
 
+def test_nested_folders_are_listed_level_by_level(spark, tmp_path):
+    for name in ("lone.npz", "oak/a.npz", "oak/2024/05/b.npz", "elm.v2/c.npz"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    assert sorted(list_archives(spark, str(tmp_path)).drop("path").collect()) == [
+        ("elm.v2", "c.npz"), ("lone", "lone.npz"), ("oak", "2024/05/b.npz"), ("oak", "a.npz")
+    ]
+
+
 def test_landing_leaves_exactly_the_verified_files(spark, warehouse):
     sound = {"kept.npz": b"one", "spoilt.npz": b"two", "lost.npz": b"three", "empty.npz": b""}
     delivered = delivery(spark, {**sound, "wrong.npz": b"four", "unlisted.npz": b"five"})

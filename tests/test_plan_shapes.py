@@ -73,5 +73,23 @@ def test_windows_run_within_a_slice_or_over_one_row_per_slice(crowded_spark, pla
 
 
 @pytest.mark.parametrize("name", ["duplicate_members", "lookup_pixels", "pixel_features"])
-def test_nothing_has_to_be_broadcast(crowded_spark, plans_of, name):
-    assert "Broadcast" not in plans_of(crowded_spark, name)
+def test_only_hot_keys_and_key_bitmaps_have_to_be_broadcast(crowded_spark, plans_of, name):
+    broadcasts = steps(plans_of(crowded_spark, name), "BroadcastExchange")
+    assert all(re.search(r"Input \[2\]: \[(_hash#\w+, _parts|_block#\w+, _key_bitmap)#", step) for step in broadcasts)
+
+
+@pytest.mark.parametrize(
+    ("name", "bulk"),
+    [
+        ("verify_duplicates", "pixels"),
+        ("stale_metadata_recompute", "pixels"),
+        ("incremental_metadata_append", "pixels"),
+        ("lookup_pixels", "pixels"),
+        ("validation_gate", "content"),
+    ],
+)
+def test_bulk_is_sifted_by_the_key_bitmap_in_one_scan_before_any_of_it_moves(crowded_spark, plans_of, name, bulk):
+    plans = plans_of(crowded_spark, name).split("== Physical Plan ==")
+    reading = [plan for plan in plans if any(f"{bulk}#" in scan for scan in steps(plan, "Scan parquet"))]
+    assert sum("_key_bitmap" in plan for plan in reading) == 1
+    assert not any(re.search(rf"\b({bulk}|location)#", step) for plan in reading for step in steps(plan, "Exchange"))
