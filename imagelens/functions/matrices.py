@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from imagelens.functions.transfer import bulky_udf
 from imagelens.spec import STANDARD_WHITE
 
+SCALED_PIXEL_FIELDS = ("pixels", "source_mean", "source_sd")
+
 # Kernels widen pixels to eight bytes. Working on this many values at a time keeps those copies small.
 _BLOCK_VALUES = 1 << 19
 
@@ -35,13 +37,24 @@ def row_blocks(matrix: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def feature_blocks(features: pa.Array) -> Iterator[np.ndarray]:
-    """A non-empty column as blocks of doubles: arrays as they are, standard pixels scaled to 0 to 1."""
+    """A non-empty column as blocks of doubles.
+
+    Arrays stay as they are, standard pixels are scaled to 0 to 1, and in a struct of SCALED_PIXEL_FIELDS they are
+    centred and scaled by the other two fields, where an SD of 0 counts as 1.
+    """
+    if pa.types.is_struct(features.type):
+        pixels, means, sds = features.flatten()
+        matrix, mean, sd = byte_matrix(pixels), means.to_numpy()[:, None], sds.to_numpy()[:, None]
+        parts = (row_blocks(np.broadcast_to(part, matrix.shape)) for part in (matrix, mean, np.where(sd > 0, sd, 1)))
+        return ((values - centre) / scale for values, centre, scale in zip(*parts, strict=True))
     if pa.types.is_list(features.type):
         return row_blocks(features.flatten().to_numpy().reshape(len(features), -1))
     return (block / STANDARD_WHITE for block in row_blocks(byte_matrix(features)))
 
 
-def map_features(column: str, kernel: Callable[[np.ndarray], np.ndarray], element_type: str = "double") -> Column:
+def map_features(
+    column: Column | str, kernel: Callable[[np.ndarray], np.ndarray], element_type: str = "double"
+) -> Column:
     """An array column from a kernel that turns each of the `feature_blocks` into as many rows."""
 
     def feature_rows(features: pa.Array) -> pa.Array:

@@ -6,14 +6,12 @@ Repeated rows are dropped while images are still compact bytes, and only then wi
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.functions.identity import is_labelled
-from imagelens.functions.matrices import byte_matrix, list_column, map_features
+from imagelens.functions.matrices import SCALED_PIXEL_FIELDS, map_features
 from imagelens.functions.pixels import is_standard
-from imagelens.functions.transfer import bulky_udf
 from imagelens.modeling.scaling import any_features, fit_scaler
 from imagelens.operators.leakage import without_shared
 from imagelens.operators.profile import distinct_images, distinct_pixel_rows, profile_images
@@ -62,12 +60,16 @@ def stat_features(examples: DataFrame) -> DataFrame:
 
 
 def class_weights(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The weight for each label that makes a group's classes count equally in train and keeps its total.
+    """The `balancing_weights` of the examples in train."""
+    return balancing_weights(distinct_images(examples.where("split = 'train'")), by)
+
+
+def balancing_weights(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The weight for each label that makes a group's classes count equally and keeps its total.
 
     `balanced` says whether the group has every class; with one missing, no weight can even it out.
     """
     sizes = ", ".join(f"{label}, count_if(label = {label})" for label in CLASS_NAMES)
-    train = distinct_images(examples.where("split = 'train'"))
     groups = train.groupBy(*by).agg(
         F.expr(f"map_filter(map({sizes}), (code, n) -> n > 0) AS sizes"), F.expr("count(*) AS total")
     )
@@ -82,37 +84,32 @@ def class_weights(examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def hospital_standardized_intensity(images: DataFrame) -> DataFrame:
-    """Standardise each standard image by the pooled pixel mean and SD of its hospital's train images.
+    """Standardise each standard image by the pooled pixel mean and SD of its hospital's train images."""
+    standard = images.where(is_standard())
+    rows = distinct_pixel_rows(standard).select("image_id", "hospital_id", "pixels")
+    sourced = with_hospital_scale(rows, profile_images(standard.where("split = 'train'")))
+    standardized = map_features(F.struct(*SCALED_PIXEL_FIELDS), lambda block: block.astype(np.float32), "float")
+    return sourced.withColumn("standardized", standardized).drop("pixels")
+
 
-    An image whose hospital is unknown or has no train images falls back on all of train.
+def with_hospital_scale(rows: DataFrame, train_profiles: DataFrame) -> DataFrame:
+    """Add `source_mean` and `source_sd`, pooled over the pixels of the hospital's train images.
+
+    A row whose hospital is unknown or has no train images is a `fallback` on all of train. No train, no rows.
     """
-    standard = images.where(is_standard())
     # Images are equally large, so the pooled variance is the mean variance plus the variance of the means.
     between = "if(min(mean_intensity) = max(mean_intensity), 0, var_pop(mean_intensity))"
     pooled = materialize(
-        profile_images(standard.where("split = 'train'"))
-        .rollup("hospital_id")
-        .agg(
+        train_profiles.rollup("hospital_id").agg(
             F.expr("grouping(hospital_id) = 1 AS overall"),
             F.expr("avg(mean_intensity) AS mean"),
             F.expr(f"sqrt(avg(std_intensity * std_intensity) + {between}) AS sd"),
         )
     )
-    rows = distinct_pixel_rows(standard).select("image_id", "hospital_id", "pixels")
-    rows = lookup(rows, pooled.where("overall").selectExpr("mean AS overall_mean", "sd AS overall_sd"), [])
-    sourced = lookup(rows, pooled, ["hospital_id"], "left").selectExpr(
-        "image_id",
-        "hospital_id",
+    overall = lookup(rows, pooled.where("overall").selectExpr("mean AS overall_mean", "sd AS overall_sd"), [])
+    return lookup(overall, pooled, ["hospital_id"], "left").selectExpr(
+        *rows.columns,
         "mean IS NULL AS fallback",
         "coalesce(mean, overall_mean) AS source_mean",
         "coalesce(sd, overall_sd) AS source_sd",
-        "pixels",
     )
-
-    def standardized_pixels(batch: pa.Array) -> pa.Array:
-        pixels, means, sds = batch.flatten()
-        mean, sd = means.to_numpy()[:, None], sds.to_numpy()[:, None]
-        return list_column(((byte_matrix(pixels) - mean) / np.where(sd > 0, sd, 1)).astype(np.float32))
-
-    standardized = bulky_udf(standardized_pixels, "array<float>")(F.struct("pixels", "source_mean", "source_sd"))
-    return sourced.withColumn("standardized", standardized).drop("pixels")

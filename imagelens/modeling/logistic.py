@@ -1,10 +1,9 @@
-"""L2-regularised logistic regression on standardised features, fitted by MLlib.
+"""L2-regularised logistic regression on standardised features.
 
 A model minimises half the sum of its squared coefficients plus C times the sum of its weighted losses.
 The intercept is not penalised.
 """
 
-import functools
 import math
 import warnings
 from collections.abc import Sequence
@@ -16,22 +15,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imagelens.functions.matrices import map_features
+from imagelens.functions.matrices import feature_blocks, map_features
 from imagelens.functions.pixels import is_standard
+from imagelens.modeling.descent import Pilot, loss_and_gradient, minimise
 from imagelens.modeling.features import labelled_examples, split_examples
-from imagelens.modeling.scaling import Scaler, any_features, fit_scaler_and_correlation
+from imagelens.modeling.scaling import Scaler, any_features, fit_scaler, fit_scaler_and_correlation, sum_blocks
 from imagelens.operators.profile import distinct_images
 from imagelens.plans.lineage import materialize
-from imagelens.plans.parallelism import concurrently
 from imagelens.sources.tables import literal_table
 
 BASELINE_C = 0.01
 
+# At most so many rows of each class are collected to guide a binary fit; the fit itself uses all rows.
+PILOT_ROWS = 8192
+
 _MAX_ITERATIONS = 2000
 # A multinomial model is only asked for the likeliest class, which settles long before the probabilities do.
-_TOLERANCES = {"binomial": 1e-7, "multinomial": 1e-5}
-# Every task holds a copy of all classes' coefficients and gradients, so their number has to be bounded.
-_MAX_CLASSES = 10_000
+_MULTINOMIAL_TOLERANCE = 1e-5
 # With fewer rows than this, a task takes longer to schedule than to run, in every iteration.
 _MIN_TASK_ROWS = 2000
 # The logistic loss never curves more than this.
@@ -77,14 +77,42 @@ def predicted_class(model: LinearModel, column: str = "pixels") -> Column:
     return map_features(column, lambda block: model.margins(block).argmax(axis=1, keepdims=True), "bigint")[0]
 
 
-def fit_balanced(train: DataFrame, column: str, c_values: Sequence[float]) -> list[LinearModel]:
+def fit_balanced(
+    train: DataFrame, column: str, c_values: Sequence[float], pilot_rows: int = PILOT_ROWS
+) -> list[LinearModel]:
     """One binary model per C, with both classes weighted to count equally; none if a class is missing."""
-    return _fit(train, column, c_values, "binomial")
+    return _fit_binary(train.withColumn("weight", F.lit(1.0)), column, c_values, pilot_rows, balance=True)
+
+
+def fit_weighted(train: DataFrame, column: str, c_values: Sequence[float]) -> list[LinearModel]:
+    """One binary model per C, with each row counting as its `weight` says; none if a class is missing."""
+    return _fit_binary(train, column, c_values, PILOT_ROWS, balance=False)
 
 
 def fit_multinomial(train: DataFrame, column: str, c: float) -> LinearModel | None:
-    """An unweighted model of labels that run from 0 without gaps; None with fewer than two."""
-    return next(iter(_fit(train, column, [c], "multinomial")), None)
+    """An unweighted model, fitted by MLlib, of labels that run from 0 without gaps; None with fewer than two."""
+    rows = materialize(train.select("label", column))
+    n_rows, last_label = rows.selectExpr("count(*)", "max(label)").first()
+    if not last_label:
+        return None
+    n_tasks = math.ceil(n_rows / _MIN_TASK_ROWS)
+    rows = rows.coalesce(n_tasks)
+    scaler, correlation = fit_scaler_and_correlation(rows, column, any_features(rows, column))
+    # MLlib averages the loss.
+    penalty = 1 / (c * n_rows)
+    rotation = _conditioning_rotation(*np.linalg.eigh(correlation), penalty / _LOSS_CURVATURE)
+    rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
+    fitted = LogisticRegression(
+        family="multinomial",
+        regParam=penalty,
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=_MULTINOMIAL_TOLERANCE,
+        aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
+    ).fit(rows.select("label", array_to_vector(rotated).alias("features")))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"The fit with C={c} has not converged in {_MAX_ITERATIONS} iterations", stacklevel=1)
+    return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
 
 
 def fit_baseline(images: DataFrame, c: float = BASELINE_C) -> LinearModel | None:
@@ -118,43 +146,35 @@ def model_from_table(table: DataFrame) -> LinearModel | None:
     return LinearModel(Scaler(mean, scale), coefficients[None, :], np.array([rows[0].coefficient]))
 
 
-def _fit(train: DataFrame, column: str, c_values: Sequence[float], family: str) -> list[LinearModel]:
-    spark = train.sparkSession
+def _fit_binary(
+    train: DataFrame, column: str, c_values: Sequence[float], pilot_rows: int, balance: bool
+) -> list[LinearModel]:
     # The compact rows are stored once, so a lost executor costs a fit only the rereading of its share.
-    rows = materialize(train.select("label", column))
-    sizes = dict(rows.groupBy("label").count().take(_MAX_CLASSES + 1))
-    if len(sizes) > _MAX_CLASSES:
-        raise ValueError(f"Cannot fit a model of more than {_MAX_CLASSES} classes")
+    rows = materialize(train.select("label", "weight", column))
+    sizes = dict(rows.groupBy("label").count().collect())
     if len(sizes) < 2:
         return []
     n_rows = sum(sizes.values())
-    n_tasks = math.ceil(n_rows / _MIN_TASK_ROWS)
-    weight = f"{n_rows}D / 2 / if(label = 1, {sizes[1]}, {sizes[0]})" if family == "binomial" else "1D"
-    weighted = rows.coalesce(n_tasks).withColumn("weight", F.expr(weight))
-    scaler, correlation = fit_scaler_and_correlation(weighted, column, any_features(rows, column))
-    variances, axes = np.linalg.eigh(correlation)
-
-    def fit_one(c: float) -> LinearModel:
-        # MLlib averages the loss, and the weights add up to the number of rows.
-        penalty = 1 / (c * n_rows)
-        rotation = _conditioning_rotation(variances, axes, penalty / _LOSS_CURVATURE)
-        rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
-        fitted = LogisticRegression(
-            family=family,
-            weightCol="weight",
-            regParam=penalty,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCES[family],
-            aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
-        ).fit(weighted.select("label", "weight", array_to_vector(rotated).alias("features")))
-        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-            warnings.warn(f"The fit with C={c} has not converged in {_MAX_ITERATIONS} iterations", stacklevel=1)
-        return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
-
-    # Each fit caches its own copy of the features, so fits overlap only while cores would stand idle.
-    at_once = max(1, 2 * spark.sparkContext.defaultParallelism // n_tasks)
-    return concurrently(spark, *(functools.partial(fit_one, c) for c in c_values), at_once=at_once)
+    rows = rows.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS))
+    if balance:
+        rows = rows.withColumn("weight", F.expr(f"{n_rows}D / 2 / if(label = 1, {sizes[1]}, {sizes[0]})"))
+
+    rates = {label: min(pilot_rows / size, 1.0) for label, size in sizes.items()}
+    drawn = [rows.where(f"label = {label}").sample(rates[label], seed=0).limit(pilot_rows) for label in (0, 1)]
+    sample = DataFrame.union(*drawn).toArrow().combine_chunks()
+    features, labels = np.concatenate(list(feature_blocks(sample[column].chunk(0)))), sample["label"].to_numpy()
+    scaler = fit_scaler(rows, column, features[0])
+    weights = sample["weight"].to_numpy() * (np.array([sizes[0], sizes[1]]) / np.bincount(labels))[labels]
+    pilot = Pilot(scaler.standardize(features), labels, weights, len(labels) / n_rows)
+
+    def measure(points: np.ndarray) -> np.ndarray:
+        def of_block(block: np.ndarray, *labels_and_weights: np.ndarray) -> np.ndarray:
+            return loss_and_gradient(points, scaler.standardize(block), *labels_and_weights)
+
+        return sum_blocks(rows, column, of_block, "label", "weight")
+
+    optima = minimise(measure, pilot, [1 / c for c in c_values])
+    return [LinearModel(scaler, point[None, 1:], point[:1]) for point in optima]
 
 
 def _conditioning_rotation(variances: np.ndarray, axes: np.ndarray, min_variance: float) -> np.ndarray:

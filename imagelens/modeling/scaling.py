@@ -1,6 +1,6 @@
 """Statistics of feature vectors, gathered in one pass.
 
-A feature column holds either standard pixels, which count from 0 to 1, or arrays of doubles.
+A feature column is any that `feature_blocks` reads.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,18 +27,25 @@ class Scaler:
         return (features - self.mean) / self.scale
 
 
-def sum_blocks(rows: DataFrame, column: str, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+def sum_blocks(rows: DataFrame, column: str, kernel: Callable[..., np.ndarray], *numbers: str) -> np.ndarray | None:
     """Add up the fixed-size matrix that `kernel` makes of each block of features; None without rows.
 
-    Each task sends out one matrix, whose rows Spark then sums independently of each other.
+    The kernel also gets the block's values of the columns `numbers`. Each task sends out one matrix, whose rows
+    Spark then sums independently of each other.
     """
 
+    def block_sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        start = 0
+        for block in feature_blocks(batch[column]):
+            yield kernel(block, *(batch[name].slice(start, len(block)).to_numpy() for name in numbers))
+            start += len(block)
+
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(kernel(block) for batch in batches if batch.num_rows for block in feature_blocks(batch[0]))
+        total = sum(part for batch in batches if batch.num_rows for part in block_sums(batch))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"line": np.arange(len(total)), "sums": list_column(total)})
 
-    partials = rows.select(column).mapInArrow(partial_sums, "line bigint, sums array<double>")
+    partials = rows.select(column, *numbers).mapInArrow(partial_sums, "line bigint, sums array<double>")
     sums = partials.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
     lines = sums.toArrow().sort_by("line")["sums"]
     return np.stack(lines.to_numpy()) if len(lines) else None
@@ -47,7 +54,7 @@ def sum_blocks(rows: DataFrame, column: str, kernel: Callable[[np.ndarray], np.n
 def any_features(rows: DataFrame, column: str) -> np.ndarray | None:
     """The features of any one row, or None if there is none."""
     first = rows.select(column).first()
-    return None if first is None else next(feature_blocks(pa.array([first[0]])))[0]
+    return None if first is None else next(feature_blocks(pa.array([first.asDict(recursive=True)[column]])))[0]
 
 
 def fit_scaler(rows: DataFrame, column: str, origin: np.ndarray) -> Scaler:

@@ -16,16 +16,16 @@ from imagelens.operators.evaluation import (
     classification_metrics,
     constant_baseline,
 )
-from imagelens.operators.leakage import flag_shared
+from imagelens.operators.leakage import without_shared
 from imagelens.operators.profile import distinct_images
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.sources.tables import literal_table
+from imagelens.spec import IMAGE_KEY
 
 # The regularisation strengths that are tried. A smaller C regularises more.
 C_GRID = (0.001, 0.01, 0.1, 1.0)
 
-_SCORES_SCHEMA = "split string, label int, score double"
 _SEARCH_SCHEMA = (
     "C double, val_auc double, selected boolean, threshold double, val_sensitivity double, "
     "val_specificity double, n_val_used bigint, n_val_dropped_dup bigint"
@@ -44,7 +44,6 @@ class Selection:
     val_aucs: dict[float, float]
     n_val_used: int
     n_val_dropped: int
-    val_scores: DataFrame
 
 
 def select_model(examples: DataFrame, c_grid: Sequence[float] = C_GRID) -> Selection | None:
@@ -58,8 +57,8 @@ def select_model(examples: DataFrame, c_grid: Sequence[float] = C_GRID) -> Selec
         return None
     hashed = examples.withColumn("pixel_sha1", pixel_sha1())
     scored = hashed.where("split = 'val'").withColumn("scores", probabilities(models, "pixels"))
-    val = materialize(distinct_images(scored).select("split", "label", "scores", "pixel_sha1"))
-    kept = flag_shared(val, hashed.where("split = 'train'"), "pixel_sha1", "leaked").where("NOT leaked")
+    val = materialize(distinct_images(scored).select("label", "scores", "pixel_sha1"))
+    kept = without_shared(val, hashed.where("split = 'train'"), "pixel_sha1")
 
     candidates = kept.select("label", F.posexplode("scores").alias("candidate", "score"))
     steps = materialize(roc.roc_steps(candidates, ["candidate"]))
@@ -79,7 +78,6 @@ def select_model(examples: DataFrame, c_grid: Sequence[float] = C_GRID) -> Selec
         val_aucs={c_grid[result.candidate]: result.roc_auc for result in results},
         n_val_used=n_used,
         n_val_dropped=val.count() - n_used,
-        val_scores=kept.select("split", "label", F.col("scores")[best.candidate].alias("score")),
     )
 
 
@@ -96,12 +94,22 @@ def search_table(spark: SparkSession, selection: Selection | None) -> DataFrame:
     return literal_table(spark, rows, _SEARCH_SCHEMA)
 
 
-def held_out_scores(examples: DataFrame, selection: Selection | None) -> DataFrame:
-    """(split, label, score) under the selected model, for leak-free val and for test."""
-    if selection is None:
-        return literal_table(examples.sparkSession, [], _SCORES_SCHEMA)
-    test = distinct_images(examples.where("split = 'test'").withColumn("score", probability(selection.model)))
-    return materialize(selection.val_scores.unionByName(test.select("split", "label", "score")))
+def split_scores(examples: DataFrame, model: LinearModel | None, split: str, *keep: str) -> DataFrame:
+    """(split, split_index, label, score, `keep`) of each example of a split. No model gives no rows."""
+    rows = examples.where((F.col("split") == split) & F.lit(model is not None))
+    scored = rows.withColumn("score", probability(model) if model else F.lit(None).cast("double"))
+    return distinct_images(scored).select(*IMAGE_KEY, "label", "score", *keep)
+
+
+def held_out_scores(examples: DataFrame, model: LinearModel | None) -> DataFrame:
+    """The `split_scores` of test, and of the val images whose pixels do not occur in train."""
+    test = split_scores(examples, model, "test")
+    if model is None:
+        return test
+    hashed = examples.withColumn("pixel_sha1", pixel_sha1())
+    val = materialize(split_scores(hashed, model, "val", "pixel_sha1"))
+    leak_free = without_shared(val, hashed.where("split = 'train'"), "pixel_sha1")
+    return materialize(test.unionByName(leak_free.drop("pixel_sha1")))
 
 
 def model_metrics(settings: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -61,15 +61,17 @@ def scaling(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Logistic:
-    """The exact optimum of the balanced, standardised model, found by Newton's method."""
+    """The exact optimum of the standardised model, balanced unless weights are given, found by Newton's method."""
 
     features: np.ndarray
     label: np.ndarray
     c: float
+    weight: np.ndarray | None = None
 
     def __post_init__(self) -> None:
         self.mean, self.scale = scaling(self.features)
-        self.weight = len(self.label) / (2 * np.bincount(self.label)[self.label])
+        if self.weight is None:
+            self.weight = len(self.label) / (2 * np.bincount(self.label)[self.label])
         design = self._design(self.features)
         penalised = np.append(0, np.ones(len(self.mean)))
         self.solution = np.zeros(len(penalised))
