@@ -15,6 +15,7 @@ def in_tiles(rows: DataFrame, member: str, tile_rows: int) -> DataFrame:
 
     Every probe meets every entry of its bucket in exactly one tile, and a tile has about `tile_rows` of each at most.
     """
+    rows = rows.select("bucket", member, "is_probe")
     sizes = rows.groupBy("bucket").agg(
         F.ceil(F.count_if(~F.col("is_probe")) / tile_rows).alias("entry_parts"),
         F.ceil(F.count_if("is_probe") / tile_rows).alias("probe_parts"),

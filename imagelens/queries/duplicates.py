@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imagelens.operators import duplicates, leakage
+from imagelens.operators import duplicates, leakage, near_duplicates
 from imagelens.plans.lineage import materialize
 from imagelens.queries import inputs
 from imagelens.sources.tables import read_table
@@ -42,6 +42,12 @@ def verify_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of re-encoded, shifted, cropped or resized copies among the collection and the later exports."""
+    pool = near_duplicates.pooled_images(*inputs.tables(spark, data_dir, "images", "exported_images"))
+    return near_duplicates.near_duplicate_images(pool)
+
+
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical images that carry both labels, in the collection or the feed."""
     return duplicates.label_conflicts(*inputs.tables(spark, data_dir, "images", "arrivals"))

@@ -27,6 +27,7 @@ SCHEMAS = {
     ),
     "scores": "model_name string, split string, split_index bigint, label int, score double",
     "review_requests": "request_id bigint, image_id string, split string, split_index bigint",
+    "exported_images": f"export_id bigint, split string, label int, {_PIXEL_FIELDS}",
     "patients": "patient_id bigint, birth_year int",
     "hospitals": "hospital_id bigint, hospital_name string, held_out boolean",
     "devices": "device_id bigint, hospital_id bigint, scanner_model string",
