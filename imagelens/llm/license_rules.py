@@ -10,7 +10,7 @@ from typing import NamedTuple
 CATEGORIES = ("noncommercial", "no_derivatives", "copyleft", "permissive", "public_domain", "proprietary")
 
 # Every known sentence contains one of these, so other sentences need no pattern tried on them.
-CUES = ("licen", "right", "permission", "redistribution", "warrant", "domain", "commons", "gpl", "cc by", "cc-by", "cc0")
+CUES = ("licen", "right", "permission", "redistribut", "warrant", "domain", "under", "subject", "governed")
 
 
 class LicenseRule(NamedTuple):

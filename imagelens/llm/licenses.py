@@ -53,7 +53,8 @@ def scan_licenses(
         F.array_remove("identifiers", _UNKNOWN).alias("sentence_ids"),
     )
 
-    categories = {rule.license: rule.category for rule in sorted(rules, key=lambda rule: CATEGORIES.index(rule.category))}
+    strict_first = sorted(rules, key=lambda rule: CATEGORIES.index(rule.category))
+    categories = {rule.license: rule.category for rule in strict_first}
     strictest = F.get(F.array_intersect(F.lit(list(categories)), "licenses"), 0)
     category = F.try_element_at(F.map_from_arrays(F.lit(list(categories)), F.lit(list(categories.values()))), "license")
     judged = matched.withColumn("license", strictest).withColumn("category", category)

@@ -171,7 +171,8 @@ def _article_mark(texts: Sequence[Token]) -> int:
     total = sum(token.n_words for token in prose)
     for mark in (ARTICLE_MARK, NAMED_MARK, MAIN_MARK):
         within = [token for token in prose if token.element.marks & mark]
-        if 5 * sum(token.n_words for token in within) > total or mark == ARTICLE_MARK and any(map(_is_headline, within)):
+        has_headline = mark == ARTICLE_MARK and any(map(_is_headline, within))
+        if has_headline or 5 * sum(token.n_words for token in within) > total:
             return mark
     return 0
 

@@ -27,7 +27,7 @@ def languages(spark):
 @pytest.fixture(scope="module")
 def quality(spark):
     docs = documents(spark, [*map(prose, range(100)), *map(junk, range(60)), None, ""])
-    labels = docs.selectExpr("doc_id", "CASE WHEN doc_id = 0 THEN 7 WHEN doc_id > 1 THEN int(doc_id < 100) END AS label")
+    labels = docs.selectExpr("doc_id", "if(doc_id = 0, 7, if(doc_id > 1, int(doc_id < 100), NULL)) AS label")
     return quality_model.fit_quality_model(with_clashes(docs), labels, steps=4000)
 
 
@@ -60,7 +60,8 @@ def test_held_out_quality_is_right_and_its_labels_unused(spark, sample_dir, tamp
     rows = sorted(queries.quality_scores(spark, sample_dir).collect())
     assert all(row.predicted == (row.score >= 0.7) and row.held_out == held_out(row.doc_id) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
     assert sorted(queries.quality_scores(spark, tampered_dir).collect()) == rows
 
 
@@ -78,7 +79,8 @@ def test_languages_of_odd_texts(spark, languages):
 
 
 def test_quality_of_odd_texts(spark, quality):
-    good, bad = [prose(500), f"{junk(0)} {prose(1, 200_000)}"], [*map(junk, range(500, 504)), f"{prose(2)} {junk(2, 9000)}"]
+    good = [prose(500), f"{junk(0)} {prose(1, 200_000)}"]
+    bad = [*map(junk, range(500, 504)), f"{prose(2)} {junk(2, 9000)}"]
     docs = with_clashes(documents(spark, [*good, *bad, *ODD_TEXTS]))
     rows = sorted(quality_model.score_quality(docs, quality).collect())
     assert [row.predicted for row in rows[:7]] == [1] * len(good) + [0] * len(bad)

@@ -92,7 +92,12 @@ def test_a_benchmark_in_several_blocks_removes_the_same_documents(crowded_spark)
 
 
 def test_ties_go_to_the_smaller_item_and_empty_tables_match_nothing(spark):
-    docs, benchmark = table(spark, "documents", [(1, ITEMS[1])] * 2), table(spark, "benchmark", [(7, ITEMS[1]), (3, ITEMS[1])])
-    assert [row[:3] for row in decontamination.contamination_report(docs, benchmark).collect()] == [(1, True, 3)]
-    assert [row[:3] for row in decontamination.contamination_report(docs, benchmark.limit(0)).collect()] == [(1, False, None)]
-    assert decontamination.contamination_report(docs.limit(0), benchmark).collect() == []
+    docs = table(spark, "documents", [(1, ITEMS[1])] * 2)
+    benchmark = table(spark, "benchmark", [(7, ITEMS[1]), (3, ITEMS[1])])
+
+    def report(*tables) -> list[tuple]:
+        return [row[:3] for row in decontamination.contamination_report(*tables).collect()]
+
+    assert report(docs, benchmark) == [(1, True, 3)]
+    assert report(docs, benchmark.limit(0)) == [(1, False, None)]
+    assert report(docs.limit(0), benchmark) == []

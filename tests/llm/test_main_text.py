@@ -81,7 +81,7 @@ def test_known_texts_teach_what_the_markup_does_not_say(spark):
         lines = [prose(seed + number, 3) for number in range(6)]
         return seed, f"<div><p>{prose(seed, 40)}</p></div><ul><li>{'</li><li>'.join(lines)}</li></ul>", "\n".join(lines)
 
-    labelled = literal_table(spark, list(map(page, range(200))), "page_id bigint, html string, known string").coalesce(2)
+    labelled = literal_table(spark, list(map(page, range(200))), "page_id bigint, html string, known string")
     _, unseen, article = page(999)
     assert Page(unseen).article(fit_token_weights(labelled, "known")) == article
     assert Page(unseen).article(fit_token_weights(labelled)) != article
@@ -108,4 +108,5 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         return row["page_id"], row["url"], text, len(text)
 
-    assert sorted(queries.page_texts(spark, sample_dir).collect()) == sorted(map(expected, read_rows(sample_dir, "pages")))
+    pages = read_rows(sample_dir, "pages")
+    assert sorted(queries.page_texts(spark, sample_dir).collect()) == sorted(map(expected, pages))

@@ -82,7 +82,7 @@ def test_correlated_bits_share_a_partition():
 
 
 def test_one_row_of_each_group_stays_unchanged(any_spark):
-    rows = [(5, prose(0), "aa"), (3, prose(0).upper()), (8, prose(1)), (8, prose(1)), (None, prose(2)), (9, None), (7, "")]
+    rows = [(5, prose(0), "aa"), (3, prose(0).upper()), *[(8, prose(1))] * 2, (None, prose(2)), (9, None), (7, "")]
     docs = with_clashes(table(any_spark, "documents", rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

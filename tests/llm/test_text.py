@@ -24,7 +24,8 @@ def assert_hashes_stand_for(occurrences, expected: list[tuple[int, str]]) -> Non
 @settings(deadline=None)
 @given(TEXTS)
 def test_equal_words_and_only_those_hash_equally(texts):
-    assert_hashes_stand_for(Characters(texts).words(), [(row, w) for row, text in enumerate(texts) for w in text.split()])
+    words = [(row, word) for row, text in enumerate(texts) for word in text.split()]
+    assert_hashes_stand_for(Characters(texts).words(), words)
 
 
 @settings(deadline=None)

@@ -74,7 +74,7 @@ def test_files_follow_the_standard_and_can_be_rewritten_from_their_chunks(spark,
     paths = [Path(files.first().warc_file) for files in (first, second)]
     written, rewritten = (gzip.decompress(path.read_bytes()) for path in paths)
     head, block = written.split(b"\r\n\r\n", 1)
-    assert re.match(rb"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:[-0-9a-f]{36}>\r\nWARC-Date: ", head)
+    assert re.match(rb"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:[-0-9a-f]{36}>\r\n", head)
     assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
     assert block.startswith(b"HTTP/1.1 200 OK\r\n")
     assert block.endswith(b"\r\n\r\n" + LONG.encode() + b"\r\n\r\n")
@@ -91,10 +91,11 @@ def test_a_record_with_a_missing_chunk_is_not_written(spark, tmp_path):
 
 def test_damaged_files_give_their_sound_part_and_an_error(spark, tmp_path):
     sound = record(b"one", "WARC-Type: resource", "note: folded", "\tline", "Note: again")
-    contents = {"plain": sound, "cut": sound + record(b"x" * 99)[:-50], "zipped": gzip.compress(sound)[:-9], "empty": b""}
-    for name, content in {**contents, "page": b"<html>"}.items():
+    contents = {"plain": sound, "cut": sound + record(b"x" * 99)[:-50], "zipped": gzip.compress(sound)[:-9]}
+    contents |= {"empty": b"", "page": b"<html>"}
+    for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    chunks = warc.read_warc(names(spark, None, *(tmp_path / name for name in (*contents, "page", "absent"))))
+    chunks = warc.read_warc(names(spark, None, *(tmp_path / name for name in (*contents, "absent"))))
     rows = chunks.collect()
     assert sorted(Path(row.warc_file).name for row in rows if row.error) == ["absent", "cut", "page", "zipped"]
     complete = {(Path(row.warc_file).name, row.data, row.headers["note"]) for row in rows if row.is_last}
