@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from imagelens.jobs import baseline, build, intake, landing, reports, study, validation
+from imagelens.jobs import baseline, build, intake, landing, reports, safe_training, study, validation
 from imagelens.jobs.ledger import StoredLedger
 from imagelens.queries.catalog import all_queries
 from imagelens.session import build_session
@@ -22,7 +22,7 @@ from imagelens.sources.dicom import read_dicom
 from imagelens.sources.tables import COLLECTION_DATASET, SCHEMAS, literal_table, read_table_at, table_path
 from imagelens.sources.warehouse import Warehouse
 from imagelens.streaming import ingest, monitors, scoring
-from imagelens.streaming.runner import read_arrivals
+from imagelens.streaming.runner import CheckpointMismatch, read_arrivals
 
 _SHOWN_ROWS = 40
 _SHOWN_CHARACTERS = 160
@@ -44,6 +44,7 @@ _ARGUMENTS = {
     "--split-sizes": {"help": "a CSV or Parquet file in place of the table split_sizes"},
     "--arrivals": {"help": "a folder of Parquet files in place of the table arrivals"},
     "--dataset": {"default": COLLECTION_DATASET, "help": "the dataset to work on (default: %(default)s)"},
+    "--stored": {"action": "store_true", "help": "judge the stored metadata instead of profiling the images again"},
     "--save": {"help": "a new folder that gets the whole result as Parquet"},
     "--key-file": {"required": True, "help": "a file with the secret from which pseudonyms are derived"},
     "statement": {"help": "a Spark SQL query, or the path of a .sql file"},
@@ -106,7 +107,7 @@ def _show_or_save(run: _Run, rows: DataFrame) -> None:
 
 
 def _land(run: _Run) -> int:
-    """Admit the archives whose MD5 is the published one to <out>/archives/data. Fails on a mismatch."""
+    """Admit archives with the published MD5 to <out>/archives/data and store all verdicts. Fails on a mismatch."""
     verdicts = landing.land_archives(run.archives(), run.table("checksums"), run.warehouse)
     return _verdict(verdicts.orderBy("status", "source_file"), "status = 'mismatch'")
 
@@ -138,7 +139,13 @@ def _validate(run: _Run) -> int:
     """Store the metadata of the table images and run the six checks. Fails on FAIL, but not on WARN."""
     sizes = run.table("split_sizes")
     sizes = sizes.where(sizes.dataset == run.arguments.dataset)
-    return _verdict(validation.validate_collection(run.table("images"), sizes, run.warehouse), "status = 'FAIL'")
+    results = validation.validate_collection(run.table("images"), sizes, run.warehouse, run.arguments.stored)
+    return _verdict(results, "status = 'FAIL'")
+
+
+def _revalidate(run: _Run) -> int:
+    """Recheck each dataset of a built warehouse from its stored metadata. Fails on FAIL, but not on WARN."""
+    return _verdict(build.revalidate(run.archives(), run.table("split_sizes"), run.warehouse), "status = 'FAIL'")
 
 
 def _export(run: _Run) -> None:
@@ -158,6 +165,21 @@ def _train(run: _Run) -> int:
     return int(metrics.isEmpty())
 
 
+def _evaluate(run: _Run) -> int:
+    """Score val and test with the model that train has stored, and store its evaluation. Fails without a model."""
+    comparison = baseline.evaluate_stored_model(run.table("images"), run.warehouse)
+    _show(comparison.orderBy("scenario"))
+    return int(comparison.isEmpty())
+
+
+def _train_safely(run: _Run) -> int:
+    """Retrain with patients and reserved hospitals kept apart. Fails if no external image could be evaluated."""
+    safe_training.train_safely(run.table("images"), run.table("hospitals"), run.warehouse)
+    metrics = run.warehouse.table(safe_training.METRICS_TABLE).read()
+    _show(metrics.orderBy(metrics.n.desc(), "new_split", "hospital"))
+    return int(metrics.where("new_split = 'external'").isEmpty())
+
+
 def _sql(run: _Run) -> None:
     """Run SQL over the stored tables."""
     _show_or_save(run, reports.run_sql(run.warehouse, run.arguments.statement))
@@ -176,8 +198,7 @@ def _quarantine(run: _Run) -> None:
 def _append(run: _Run) -> None:
     """Append metadata for the arriving images that the ledger has not processed, then update the ledger."""
     ledger = StoredLedger(run.warehouse, run.table("image_ledger"))
-    appended = intake.append_new_metadata(run.table("arrivals"), ledger.states(), run.warehouse)
-    ledger.merge(run.table("arrivals"))
+    appended = intake.take_in(run.table("arrivals"), ledger, run.warehouse)
     print(f"Appended {appended.count()} rows")
 
 
@@ -201,7 +222,7 @@ def _dicom(run: _Run) -> None:
 
 
 def _compact(run: _Run) -> None:
-    """Fold a stored table's appends and upserts into one version."""
+    """Rewrite a stored table, so that the small files of many appends become few."""
     run.warehouse.table(run.arguments.table).compact()
 
 
@@ -210,9 +231,12 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], int | None], list[str]]] = {
     "build": (_build, ["--data", "--archives", "--split-sizes", "--out"]),
     "study": (_study, ["--data", "--archives", "--checksums", "--split-sizes", "--out"]),
     "decode": (_decode, ["--data", "--archives", "--dataset", "--out"]),
-    "validate": (_validate, ["--data", "--split-sizes", "--dataset", "--out"]),
+    "validate": (_validate, ["--data", "--split-sizes", "--dataset", "--stored", "--out"]),
+    "revalidate": (_revalidate, ["--data", "--archives", "--split-sizes", "--out"]),
     "export": (_export, ["--out"]),
     "train": (_train, ["--data", "--out"]),
+    "evaluate": (_evaluate, ["--data", "--out"]),
+    "train-safely": (_train_safely, ["--data", "--out"]),
     "sql": (_sql, ["statement", "--out", "--save"]),
     "query": (_query, ["query", "--data", "--save"]),
     "quarantine": (_quarantine, ["--data", "--arrivals", "--out"]),
@@ -236,6 +260,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     action, _ = _COMMANDS[parsed.command]
     try:
         return action(_Run(build_session(), parsed)) or 0
-    except (FileNotFoundError, AnalysisException) as error:
+    except (FileNotFoundError, AnalysisException, CheckpointMismatch) as error:
         print(f"{parser.prog} {parsed.command}: {error}", file=sys.stderr)
         return 2

@@ -1,4 +1,4 @@
-"""Training the baseline and saving what came of it."""
+"""Training the baseline, saving what came of it, and evaluating it again from what was saved."""
 
 from collections.abc import Sequence
 
@@ -6,36 +6,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.modeling.features import labelled_examples
-from imagelens.modeling.logistic import model_table
-from imagelens.modeling.selection import held_out_scores, model_metrics, search_table, select_model
+from imagelens.modeling.logistic import model_from_table, model_table
+from imagelens.modeling.selection import held_out_scores, model_metrics, search_table, select_model, split_scores
+from imagelens.operators import evaluation, roc
+from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
 from imagelens.plans.parallelism import concurrently
-from imagelens.sources.tables import literal_table
 from imagelens.sources.warehouse import Warehouse
 
 SEARCH_TABLE = "model_search"
 MODEL_TABLE = "selected_model"
+SCORES_TABLE = "scores"
+COMPARISON_TABLE = "model_comparison"
 METRICS_REPORT = "model_metrics"
 
+MODEL_NAME = "baseline"
 
-def train_baseline(images: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Select a model, evaluate it once on test, and store the search, the model and the metrics it returns."""
-    spark = warehouse.spark
-    examples = labelled_examples(images)
-    selection = select_model(examples)
-    settings = literal_table(
-        spark, [(selection.c, selection.threshold)] if selection else [], "C double, threshold double"
-    )
-    metrics = materialize(model_metrics(settings, held_out_scores(examples, selection)))
+_MODEL_SCENARIO = "if(split = 'test', 'logistic regression (test)', 'logistic regression (val, for comparison)')"
+_CONSTANT_SCENARIO = "always predict pneumonia (test)"
+
+
+def store_selected_model(images: DataFrame, warehouse: Warehouse) -> None:
+    """Select a model, and store its scaling and coefficients beside the search, which names C and the threshold."""
+    selection = select_model(labelled_examples(images))
     concurrently(
-        spark,
-        lambda: warehouse.table(SEARCH_TABLE).replace(search_table(spark, selection)),
-        lambda: warehouse.table(MODEL_TABLE).replace(model_table(spark, selection and selection.model)),
-        lambda: export_metrics(metrics, warehouse),
+        warehouse.spark,
+        lambda: warehouse.table(SEARCH_TABLE).replace(search_table(warehouse.spark, selection)),
+        lambda: warehouse.table(MODEL_TABLE).replace(model_table(warehouse.spark, selection and selection.model)),
     )
+
+
+def train_baseline(images: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Select and store a model, evaluate it once on test, and export the metrics that it returns."""
+    store_selected_model(images, warehouse)
+    scores = split_scores(labelled_examples(images), model_from_table(warehouse.table(MODEL_TABLE).read()), "test")
+    metrics = materialize(model_metrics(selected_settings(warehouse.table(SEARCH_TABLE).read()), materialize(scores)))
+    export_metrics(metrics, warehouse)
     return metrics.orderBy("split")
 
 
+def evaluate_stored_model(images: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Score test and leak-free val with the stored model, without fitting, and return the stored comparison.
+
+    The scores are stored in the layout of the input table `scores`, so every evaluation query accepts them.
+    """
+    scores = held_out_scores(labelled_examples(images), model_from_table(warehouse.table(MODEL_TABLE).read()))
+    scores = warehouse.table(SCORES_TABLE).replace(scores.select(F.lit(MODEL_NAME).alias("model_name"), "*"))
+    return store_evaluation(selected_settings(warehouse.table(SEARCH_TABLE).read()), scores, warehouse)
+
+
+def selected_settings(search: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The C and the threshold that a search has chosen."""
+    return search.where("selected").select(*by, "C", "threshold")
+
+
+def store_evaluation(settings: DataFrame, scores: DataFrame, warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
+    """Replace the ROC curves, their operating points, the test confusion matrix and the comparison that it returns.
+
+    The comparison sets the model on test beside the model on val and always answering pneumonia on test.
+    """
+    curve, scenario = [*by, "split"], [*by, "scenario", "C"]
+    decided = materialize(lookup(roc.roc_steps(scores, curve, with_corners=True), settings, by))
+    test_metrics = evaluation.classification_metrics(decided.where("split = 'test'"), curve)
+    measured = evaluation.classification_metrics(decided.withColumn("scenario", F.expr(_MODEL_SCENARIO)), scenario)
+    test = scores.where("split = 'test'").selectExpr("*", f"'{_CONSTANT_SCENARIO}' AS scenario", "double(NULL) AS C")
+    comparison = measured.unionByName(evaluation.constant_baseline(test, scenario))
+    stored, *_ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(COMPARISON_TABLE).replace(comparison),
+        lambda: warehouse.table("confusion_matrix").replace(evaluation.confusion_matrix(test_metrics, curve)),
+        lambda: warehouse.table("roc_curve").replace(roc.roc_curve(decided, curve)),
+        lambda: warehouse.table("operating_point").replace(evaluation.operating_point(decided, curve)),
+    )
+    return stored
+
+
 def export_metrics(metrics: DataFrame, warehouse: Warehouse, by: Sequence[str] = ()) -> DataFrame:
     """Replace the CSV of model metrics, with four decimals and empty fields for null. Returns it as read back."""
     fixed = {

@@ -5,10 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from imagelens.jobs.reports import export_reports
-from imagelens.jobs.validation import Audit, audit, store_metadata, validate
+from imagelens.jobs.validation import METADATA_TABLE, Audit, audit, store_metadata, validate
 from imagelens.operators import checks
-from imagelens.operators.profile import profile_images
+from imagelens.operators.duplicates import duplicates_by_splits
+from imagelens.operators.outliers import unusual_by_class
+from imagelens.operators.profile import is_standard_profile, profile_images
+from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize
+from imagelens.plans.parallelism import concurrently
 from imagelens.sources.archives import archive_formats, discover_splits, inspect_archives, read_images
 from imagelens.sources.warehouse import Warehouse
 
@@ -44,14 +48,39 @@ def gate_archives(archives: DataFrame, split_sizes: DataFrame) -> DataFrame:
     return checks.validation_gate(discover_splits(inspected), found.results)
 
 
+def store_archive_metadata(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Profile the images of the loadable archives into the metadata table. Returns the inspected archives."""
+    inspected = admit_archives(archives, warehouse)
+    store_metadata(profile_images(read_images(archives, inspected), may_repeat=False), warehouse, BY_DATASET)
+    return inspected
+
+
 def build_metadata(archives: DataFrame, split_sizes: DataFrame, warehouse: Warehouse) -> Build:
     """Replace the metadata, audit and gate tables. Failing datasets keep their rows and their evidence."""
-    inspected = admit_archives(archives, warehouse)
-    profiles = profile_images(read_images(archives, inspected), may_repeat=False)
-    metadata = store_metadata(profiles, warehouse, BY_DATASET)
-    found = validate(archive_formats(inspected), split_sizes, warehouse, BY_DATASET)
-    gate = warehouse.table(GATE_TABLE).replace(checks.validation_gate(discover_splits(inspected), found.results))
-    return Build(inspected, metadata, found, gate)
+    return _judge_stored(store_archive_metadata(archives, warehouse), split_sizes, warehouse)
+
+
+def revalidate(archives: DataFrame, split_sizes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Judge the stored metadata as it stands, replace the audit, gate and review tables, and return the checks.
+
+    No image is profiled or hashed again. The archives give only their arrays' shapes, dtypes and finiteness.
+    """
+    if "dataset" not in warehouse.table(METADATA_TABLE).read().columns:
+        raise FileNotFoundError(f"The metadata in {warehouse.folder} was not built from archives")
+    build = _judge_stored(admit_archives(archives, warehouse), split_sizes, warehouse)
+    store_review_tables(build, passed_datasets(warehouse), warehouse)
+    return build.audit.results.orderBy(*BY_DATASET, "position")
+
+
+def store_review_tables(build: Build, datasets: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the counts of duplicates by splits and of unusual images by class, within each of `datasets`."""
+    groups = lookup(build.audit.duplicate_groups, datasets, BY_DATASET, "left_semi")
+    standard = lookup(build.metadata.where(is_standard_profile()), datasets, BY_DATASET, "left_semi")
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("duplicates_by_splits").replace(duplicates_by_splits(groups, BY_DATASET)),
+        lambda: warehouse.table("unusual_by_class").replace(unusual_by_class(standard, BY_DATASET)),
+    )
 
 
 def passed_datasets(warehouse: Warehouse) -> DataFrame:
@@ -64,3 +93,9 @@ def build_and_export(archives: DataFrame, split_sizes: DataFrame, warehouse: War
     build = build_metadata(archives, split_sizes, warehouse)
     export_reports(warehouse, passed_datasets(warehouse))
     return build
+
+
+def _judge_stored(inspected: DataFrame, split_sizes: DataFrame, warehouse: Warehouse) -> Build:
+    found = validate(archive_formats(inspected), split_sizes, warehouse, BY_DATASET)
+    gate = warehouse.table(GATE_TABLE).replace(checks.validation_gate(discover_splits(inspected), found.results))
+    return Build(inspected, warehouse.table(METADATA_TABLE).read(), found, gate)

@@ -4,37 +4,28 @@ Everything but the fitting runs once for all datasets together, grouped by datas
 """
 
 import functools
-from dataclasses import dataclass
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imagelens.jobs.baseline import SEARCH_TABLE, export_metrics
-from imagelens.jobs.build import BY_DATASET, Build, build_metadata, passed_datasets
-from imagelens.jobs.landing import data_folder, land_archives
+from imagelens.jobs.baseline import SEARCH_TABLE, export_metrics, selected_settings, store_evaluation
+from imagelens.jobs.build import BY_DATASET, Build, build_metadata, passed_datasets, store_review_tables
+from imagelens.jobs.landing import land_archives, landed_archives
 from imagelens.jobs.reports import export_reports
 from imagelens.modeling.features import labelled_examples
 from imagelens.modeling.probes import PIXEL_MODEL, STATISTICS_MODEL, shortcut_ablation
 from imagelens.modeling.selection import Selection, held_out_scores, model_metrics, search_table, select_model
-from imagelens.operators import classes, duplicates, evaluation, outliers, roc
+from imagelens.operators import classes, duplicates, outliers
 from imagelens.plans.joins import lookup
-from imagelens.plans.lineage import materialize
+from imagelens.plans.lineage import materialize, scratch_folder
 from imagelens.plans.parallelism import concurrently
-from imagelens.sources.archive_folder import list_archives
+from imagelens.sources.archive_folder import spread_files
 from imagelens.sources.archives import read_images
 from imagelens.sources.warehouse import Warehouse
 from imagelens.spec import TOTAL
 
-_CURVE = (*BY_DATASET, "split")
-
-
-@dataclass(frozen=True)
-class _Modelled:
-    """What modelling yields, each frame with a leading `dataset`."""
-
-    search: DataFrame
-    scores: DataFrame
-    ablation: DataFrame
+_DATASETS_AT_ONCE = 8
 
 
 def run_study(archives: DataFrame, checksums: DataFrame, split_sizes: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -43,17 +34,18 @@ def run_study(archives: DataFrame, checksums: DataFrame, split_sizes: DataFrame,
     A dataset halts as bad_checksum before any of it is decoded, or as invalid at the validation gate.
     """
     spark = warehouse.spark
-    landed = warehouse.table("archive_landing").replace(land_archives(archives, checksums, warehouse))
+    landed = land_archives(archives, checksums, warehouse)
     datasets = landed.dropna(subset="dataset").groupBy("dataset").agg(F.expr("bool_and(status = 'ok') AS verified"))
-    verified = _only(list_archives(spark, data_folder(warehouse)), datasets.where("verified"))
+    verified = _only(spread_files(landed_archives(landed, warehouse)), datasets.where("verified"))
 
     build = build_metadata(verified, split_sizes, warehouse)
     complete = passed_datasets(warehouse)
     # Folders are named by a hash, because a dataset's name need not make a good folder name.
     decoded = read_images(verified, _only(build.inspected, complete)).withColumn("dataset_hash", F.xxhash64("dataset"))
     images = warehouse.table("images").replace(decoded, ["dataset_hash"])
-    findings = concurrently(
+    _, *findings = concurrently(
         spark,
+        lambda: store_review_tables(build, complete, warehouse),
         lambda: _model(images, complete, warehouse),
         lambda: _report(images, complete, warehouse),
         lambda: _confirm_duplicates(build, images, complete, warehouse),
@@ -110,24 +102,13 @@ def _confirm_duplicates(build: Build, images: DataFrame, complete: DataFrame, wa
 
 def _model(images: DataFrame, complete: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit each dataset's models, store their evaluation, and return the two test AUCs."""
-    spark = warehouse.spark
-    fits = (functools.partial(_model_dataset, images, row.dataset) for row in complete.collect())
-    # The part without a model has no rows, and gives the tables their columns when no dataset is complete.
-    parts = [_modelled("", images, None), *concurrently(spark, *fits)]
-    search, scores, ablation = (
-        materialize(functools.reduce(DataFrame.unionByName, frames))
-        for frames in zip(*((part.search, part.scores, part.ablation) for part in parts), strict=True)
-    )
-    settings = materialize(search.where("selected").select("dataset", "C", "threshold"))
-    decided = materialize(lookup(roc.roc_steps(scores, _CURVE, with_corners=True), settings, BY_DATASET))
-    test_metrics = evaluation.classification_metrics(decided.where("split = 'test'"), _CURVE)
+    search, scores, ablation = _model_datasets(images, complete)
+    settings = materialize(selected_settings(search, BY_DATASET))
     concurrently(
-        spark,
+        warehouse.spark,
         lambda: warehouse.table(SEARCH_TABLE).replace(search),
         lambda: warehouse.table("shortcut_ablation").replace(ablation),
-        lambda: warehouse.table("confusion_matrix").replace(evaluation.confusion_matrix(test_metrics, _CURVE)),
-        lambda: warehouse.table("roc_curve").replace(roc.roc_curve(decided, _CURVE)),
-        lambda: warehouse.table("operating_point").replace(evaluation.operating_point(decided, _CURVE)),
+        lambda: store_evaluation(settings, scores, warehouse, BY_DATASET),
         lambda: export_metrics(model_metrics(settings, scores, BY_DATASET), warehouse, BY_DATASET),
     )
     return ablation.groupBy("dataset").agg(
@@ -136,13 +117,32 @@ def _model(images: DataFrame, complete: DataFrame, warehouse: Warehouse) -> Data
     )
 
 
-def _model_dataset(images: DataFrame, dataset: str) -> _Modelled:
+def _model_datasets(images: DataFrame, datasets: DataFrame) -> list[DataFrame]:
+    """The three `_modelled` tables of all datasets.
+
+    Datasets are taken a few at a time and their results written out, so no list or plan grows with their number.
+    """
+    spark, folder = images.sparkSession, scratch_folder(images.sparkSession, "models")
+    names = (row.dataset for row in datasets.toLocalIterator())
+    # The part without a model has no rows, and makes the tables exist when no dataset is complete.
+    parts = [_modelled("", images, None)]
+    schemas = [rows.schema for rows in parts[0]]
+    while parts:
+        for number, frames in enumerate(zip(*parts, strict=True)):
+            functools.reduce(DataFrame.unionByName, frames).write.parquet(f"{folder}/{number}", "append")
+        fits = (functools.partial(_model_dataset, images, name) for name in itertools.islice(names, _DATASETS_AT_ONCE))
+        parts = concurrently(spark, *fits)
+    return [spark.read.schema(schema).parquet(f"{folder}/{number}") for number, schema in enumerate(schemas)]
+
+
+def _model_dataset(images: DataFrame, dataset: str) -> list[DataFrame]:
     name = F.lit(dataset)
     examples = labelled_examples(images.where((F.col("dataset_hash") == F.xxhash64(name)) & (F.col("dataset") == name)))
     return _modelled(dataset, examples, select_model(examples))
 
 
-def _modelled(dataset: str, examples: DataFrame, selection: Selection | None) -> _Modelled:
-    scores = held_out_scores(examples, selection)
+def _modelled(dataset: str, examples: DataFrame, selection: Selection | None) -> list[DataFrame]:
+    """A dataset's search, held-out scores and ablation, each with a leading `dataset`."""
+    scores = held_out_scores(examples, selection and selection.model)
     frames = (search_table(examples.sparkSession, selection), scores, shortcut_ablation(examples, selection, scores))
-    return _Modelled(*(frame.select(F.lit(dataset).alias("dataset"), "*") for frame in frames))
+    return [frame.select(F.lit(dataset).alias("dataset"), "*") for frame in frames]

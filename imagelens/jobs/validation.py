@@ -62,7 +62,13 @@ def validate(formats: DataFrame, split_sizes: DataFrame, warehouse: Warehouse, b
     return Audit(results, low_variance, found.duplicate_groups)
 
 
-def validate_collection(images: DataFrame, split_sizes: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and validate the metadata of a table of images. Returns the six results in order."""
-    store_metadata(profile_images(images), warehouse)
+def validate_collection(
+    images: DataFrame, split_sizes: DataFrame, warehouse: Warehouse, from_stored: bool = False
+) -> DataFrame:
+    """Store and validate the metadata of a table of images. Returns the six results in order.
+
+    With `from_stored` the stored metadata is judged as it stands, and no pixel is profiled again.
+    """
+    if not from_stored:
+        store_metadata(profile_images(images), warehouse)
     return validate(checks.image_formats(images), split_sizes, warehouse).results.orderBy("position")

@@ -7,7 +7,7 @@ from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import scratch_folder
 from imagelens.queries import inputs
 from imagelens.sources import archives
-from imagelens.sources.archive_folder import list_archives, write_archives
+from imagelens.sources.archive_folder import spread_files, write_archives
 from imagelens.sources.tables import read_table
 
 
@@ -50,6 +50,14 @@ def metadata_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(built.metadata, built.gate.selectExpr("dataset", "passed AS exported"), build.BY_DATASET)
 
 
+def warehouse_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archives' metadata, then recheck each dataset from the stored table alone; gives the six checks."""
+    delivery, split_sizes = inputs.tables(spark, data_dir, "archive_files", "split_sizes")
+    warehouse = inputs.fresh_warehouse(spark)
+    build.store_archive_metadata(delivery, warehouse)
+    return build.revalidate(delivery, split_sizes, warehouse)
+
+
 def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on each dataset; gives its outcome and key figures."""
     delivery = inputs.tables(spark, data_dir, "archive_files", "checksums", "split_sizes")
@@ -59,5 +67,5 @@ def full_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def _delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivery table into a folder, from which tasks can open any archive by its path."""
     folder = scratch_folder(spark, "delivery")
-    write_archives(read_table(spark, data_dir, "archive_files"), f"{folder}/files", f"{folder}/staging")
-    return list_archives(spark, f"{folder}/files")
+    delivery = read_table(spark, data_dir, "archive_files")
+    return spread_files(write_archives(delivery, f"{folder}/files", f"{folder}/staging"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imagelens.jobs import baseline
+from imagelens.jobs import baseline, safe_training
 from imagelens.modeling import features, logistic, probes, selection
 from imagelens.queries import inputs
 from imagelens.sources.tables import read_table
@@ -49,11 +49,25 @@ def baseline_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.train_baseline(inputs.images(spark, data_dir), inputs.fresh_warehouse(spark))
 
 
+def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the selected model and evaluate it from there: on test, on val, and against a constant answer."""
+    images, warehouse = inputs.images(spark, data_dir), inputs.fresh_warehouse(spark)
+    baseline.store_selected_model(images, warehouse)
+    return baseline.evaluate_stored_model(images, warehouse)
+
+
+def leakage_safe_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on splits that keep patients and hospitals apart; gives each image's split, weight and score."""
+    images, hospitals = inputs.tables(spark, data_dir, "images", "hospitals")
+    return safe_training.train_safely(images, hospitals, inputs.fresh_warehouse(spark))
+
+
 def shortcut_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the pixel model's AUC global brightness and contrast reach on their own."""
     examples = inputs.examples(spark, data_dir)
     selected = selection.select_model(examples)
-    return probes.shortcut_ablation(examples, selected, selection.held_out_scores(examples, selected))
+    scores = selection.held_out_scores(examples, selected and selected.model)
+    return probes.shortcut_ablation(examples, selected, scores)
 
 
 def saliency_map(spark: SparkSession, data_dir: str) -> DataFrame:

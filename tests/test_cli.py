@@ -31,11 +31,12 @@ def run(spark, tmp_path, monkeypatch):
     return lambda command, *more: main([*command.split(), *more])
 
 
-def test_landing_fails_on_a_mismatch(run):
+def test_landing_stores_its_verdicts_and_fails_on_a_mismatch(spark, run):
     assert run("land --archives inbox --checksums sums.csv --out out") == 0
     assert Path("out/archives/data/oak/oak.npz").read_bytes() == Path("inbox/oak.npz").read_bytes()
     Path("inbox/oak.npz").write_bytes(b"<html>")
     assert run("land --archives inbox --checksums sums.csv --out out") == 1
+    assert spark.read.parquet(str(Path("out/tables/archive_landing").absolute())).first().status == "mismatch"
 
 
 def test_build_passes_a_warning_and_fails_a_fail(run, capsys):
@@ -43,13 +44,16 @@ def test_build_passes_a_warning_and_fails_a_fail(run, capsys):
     assert "WARN" in capsys.readouterr().out
     assert run("sql --out out", "SELECT concat(count(*), ' images') FROM image_metadata") == 0
     assert "16 images" in capsys.readouterr().out
+    assert run("revalidate --archives inbox --split-sizes wrong_sizes.csv --out out") == 1
+    assert any("oak" in report.read_text() for report in Path("out/reports").rglob("*.csv"))
     assert run("build --archives inbox --split-sizes wrong_sizes.csv --out out") == 1
+    assert not any("oak" in report.read_text() for report in Path("out/reports").rglob("*.csv"))
 
 
 def test_decode_validate_export_train_and_query(spark, run, capsys):
     assert run("decode --archives inbox --dataset oak --data data --out out") == 0
     assert run("validate --data data --split-sizes sizes.csv --dataset oak --out out") == 0
-    assert run("validate --data data --split-sizes wrong_sizes.csv --dataset oak --out out") == 1
+    assert run("validate --data data --split-sizes wrong_sizes.csv --dataset oak --stored --out out") == 1
     capsys.readouterr()
     assert run("export --out out") == 0
     folders = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
@@ -57,6 +61,8 @@ def test_decode_validate_export_train_and_query(spark, run, capsys):
     assert all(any(folder.glob("*.csv")) for folder in folders)
     assert run("train --data data --out out") == 0
     assert "val_auc" in capsys.readouterr().out
+    assert run("evaluate --data data --out out") == 0
+    assert "val, for comparison" in capsys.readouterr().out
     assert run("query cross_split_duplicates --data data --save leaks") == 0
     assert spark.read.parquet(str(Path("leaks").absolute())).first().image_ids == "test_00000,train_00000"
 
@@ -72,6 +78,7 @@ def test_feed_commands_share_one_ledger(run, awkward_dir, capsys):
     [
         ("train --out out", "--data"),
         ("train --data mistyped --out out", "mistyped/images.parquet"),
+        ("revalidate --archives inbox --split-sizes sizes.csv --out out", "image_metadata"),
         ("export --out out", "image_metadata"),
         ("land --archives mistyped --checksums sums.csv --out out", "no archives"),
         ("decode --archives inbox --dataset elm --data data --out out", "no dataset"),

@@ -7,11 +7,11 @@ import pytest
 
 from imagelens.jobs import baseline
 from imagelens.modeling import features, logistic, probes, selection
-from imagelens.queries import models
+from imagelens.queries import evaluation, models
 from imagelens.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Logistic, auc, examples, labels, pixels, unseen
-from tests.support import frame, image, picture, read_rows, write_tables
+from tests.support import frame, image, picture, read_rows, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +72,14 @@ def test_fit_reaches_the_optimum_when_train_spans_at_most_one_direction(spark, s
         assert reached == pytest.approx(best.objective(best.solution), rel=1e-4)
 
 
+def test_a_small_pilot_sample_leads_to_the_optimum_of_all_rows(sample_examples, images, optima):
+    train, test = features.split_examples(sample_examples, "train"), pixels(examples(images, "test"))
+    for c, found in zip((0.001, 0.01), logistic.fit_balanced(train, "pixels", (0.001, 0.01), 100), strict=True):
+        reached = optima[c].objective(np.append(found.intercepts, found.coefficients))
+        assert reached == pytest.approx(optima[c].objective(optima[c].solution), rel=1e-8)
+        assert 1 / (1 + np.exp(-found.margins(test)[:, 0])) == pytest.approx(optima[c].score(test), abs=1e-4)
+
+
 def test_scores_match_the_optimum_and_copies_score_equally(spark, sample_dir, images, model, optima):
     restored = logistic.model_from_table(logistic.model_table(spark, model))
     scores = {
@@ -118,7 +126,7 @@ def test_ablation_matches_the_optima(sample_examples, images, selected):
         "5 global statistics": (1.0, brute_force.statistics),
         "784 pixels (baseline)": (selected.c, pixels),
     }
-    pixel_scores = selection.held_out_scores(sample_examples, selected)
+    pixel_scores = selection.held_out_scores(sample_examples, selected.model)
     found = probes.shortcut_ablation(sample_examples, selected, pixel_scores).collect()
     assert {row.features for row in found} == set(views)
     for name, *figures in found:
@@ -145,6 +153,25 @@ def test_test_rows_influence_nothing_but_the_metrics(spark, warehouse):
     assert (untested.n, untested.accuracy, untested.roc_auc) == (0, None, None)
 
 
+def test_a_stored_model_is_evaluated_without_fitting(spark, warehouse, tmp_path, monkeypatch):
+    rows = small_collection(train=45, val=15, test=15)
+    rows[45]["pixels"] = rows[0]["pixels"]
+    baseline.store_selected_model(frame(spark, "images", rows), warehouse)
+    monkeypatch.delattr(logistic, "minimise")
+    constant, test, val = sorted(baseline.evaluate_stored_model(frame(spark, "images", rows), warehouse).collect())
+    assert constant == ("always predict pneumonia (test)", None, 0.5, 15, 10 / 15, 1, 0, 0.5, 0.5, 0, 5, 0, 10)
+    assert (test.scenario, val.scenario) == ("logistic regression (test)", "logistic regression (val, for comparison)")
+    assert (test.n, val.n) == (15, 14)
+
+    scores = sorted(rows_of(warehouse.table(baseline.SCORES_TABLE).read()), key=lambda row: list(row.values()))
+    best = Logistic(pixels(rows[:45]), labels(rows[:45]), test.C)
+    assert [row["score"] for row in scores] == pytest.approx(best.score(pixels(rows[60:] + rows[46:60])), abs=1e-6)
+    measured = evaluation.classification_metrics(spark, write_tables(tmp_path / "data", scores=scores))
+    assert [row[2:] for row in sorted(measured.collect())] == [test[2:], val[2:]]
+    sizes = {name: warehouse.table(name).read().count() for name in ("confusion_matrix", "operating_point")}
+    assert sizes == {"confusion_matrix": 4, "operating_point": 2}
+
+
 def test_site_holdout_matches_the_optimum(spark, sample_dir, images):
     reserved = {row["hospital_id"]: row["held_out"] for row in read_rows(sample_dir, "hospitals")}
     known = [
@@ -194,6 +221,7 @@ def test_sources_are_predicted_as_well_as_by_the_exact_model(spark, tmp_path):
         models.score_images,
         models.select_model,
         models.baseline_training,
+        models.stored_model_evaluation,
         models.shortcut_ablation,
         models.saliency_map,
         models.site_holdout_evaluation,

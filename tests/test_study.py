@@ -101,6 +101,9 @@ def test_figures_data_and_metrics_are_stored(studied):
         "confusion_matrix": 4,
         "operating_point": 2,
         "shortcut_ablation": 3,
+        "model_comparison": 3,
+        "duplicates_by_splits": 1,
+        "unusual_by_class": 2,
     }
     assert {name: warehouse.table(name).read().where("dataset = 'oak'").count() for name in sizes} == sizes
     ends = warehouse.table("roc_curve").read().where("fpr = 1 AND tpr = 1")

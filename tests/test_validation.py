@@ -95,6 +95,22 @@ def test_failing_datasets_keep_their_evidence_but_get_no_reports(built):
         assert datasets(built.report(name)) == PASSING
 
 
+def test_revalidation_judges_the_stored_metadata_as_it_stands(spark, built, warehouse):
+    metadata = built.table(validation.METADATA_TABLE).read()
+    edited = metadata.where("NOT (dataset = 'sound' AND image_id = 'val_00003')").replace(7, 0, "label")
+    stored = rows_of(warehouse.table(validation.METADATA_TABLE).replace(edited))
+    delivery = frame(spark, "archive_files", ARCHIVES), frame(spark, "split_sizes", SPLIT_SIZES)
+    before = {row[:5] for row in built.table(validation.RESULTS_TABLE).read().collect()}
+    after = {row[:5] for row in build.revalidate(*delivery, warehouse).collect()}
+    assert len(after) == 6 * len(FAULTS)
+    assert after - before == {("sound", 1, "split_counts", "FAIL", 1), ("bad label", 2, "label_values", "PASS", 0)}
+    assert_same_rows(rows_of(warehouse.table(validation.METADATA_TABLE).read()), stored)
+    assert warehouse.table("duplicates_by_splits").read().collect() == [("copy", "train,val", 1, 2)]
+    unusual = warehouse.table("unusual_by_class").read().collect()
+    assert ("flat image", "very low contrast", 1, 0, 0) in unusual
+    assert {row.dataset for row in unusual} <= PASSING - {"sound"} | {"bad label"}
+
+
 @pytest.mark.parametrize("dataset", ["flat image", "copy"])
 def test_a_datasets_reports_equal_those_of_it_alone(spark, built, warehouse, dataset):
     images = brute_force.archive_images(row for row in ARCHIVES if row["dataset"] == dataset)
