@@ -67,6 +67,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
+def trained_language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
+    """The model learnt from the folder's documents outside the held-out fold."""
+    return language.fit_language_model(read_text_table(spark, data_dir, "documents").where(~is_held_out()))
+
+
+def trained_quality_model(spark: SparkSession, data_dir: str) -> quality_model.QualityModel:
+    """The model learnt from the folder's labelled documents outside the held-out fold."""
+    docs = read_text_table(spark, data_dir, "documents")
+    return quality_model.fit_quality_model(docs, training_labels(spark, data_dir))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_text_table(spark, data_dir, "documents"))
@@ -104,15 +115,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the held-out fold."""
-    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    predicted = language.identify_languages(docs, language.fit_language_model(docs.where(~is_held_out())))
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    predicted = language.identify_languages(docs, trained_language_model(spark, data_dir))
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality, by a model that has not seen the held-out fold."""
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = quality_model.score_quality(docs, quality_model.fit_quality_model(docs, training_labels(spark, data_dir)))
+    scored = quality_model.score_quality(docs, trained_quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
