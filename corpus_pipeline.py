@@ -1,32 +1,31 @@
 """From raw documents to a training mix: language, quality, near duplicates, benchmark leaks and source weights.
 
-Every stage takes a session, the documents that the stage before it kept, and the data folder, which holds the labels
-and the benchmark. All but the last return the rows that they keep unchanged, with whatever columns they came with.
-A null text goes at the first stage, a null id at the third, and rows that repeat an id count once from there on.
-No documents give no documents.
+Every stage takes a session, the documents that the stage before it kept, and the data folder, which holds the
+benchmark and what the classifiers learn from. All but the last return the rows that they keep unchanged, with whatever
+columns they came with. A null or empty text goes at the first stage, a null id at the third, and rows that repeat an
+id count once from there on. No documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from imagelens.llm.decontamination import drop_contaminated
 from imagelens.llm.documents import read_text_table
-from imagelens.llm.language import fit_language_model, keep_languages
+from imagelens.llm.language import keep_languages
 from imagelens.llm.mixing import mix_sources
-from imagelens.llm.quality_model import fit_quality_model, keep_quality
-from imagelens.llm.queries import SOURCE_WEIGHTS, training_labels
+from imagelens.llm.quality_model import keep_quality
+from imagelens.llm.queries import SOURCE_WEIGHTS, trained_language_model, trained_quality_model
 from imagelens.llm.simhash import drop_near_duplicates
-from imagelens.llm.training import is_held_out
 from imagelens.plans.lineage import write_out
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that are not more likely than not in one of the labelled languages."""
-    return keep_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    return keep_languages(docs, trained_language_model(spark, sf_dir))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier, trained on those of them that have a label, scores below 0.7."""
-    return keep_quality(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
+    """Drop documents that the quality classifier scores below 0.7."""
+    return keep_quality(docs, trained_quality_model(spark, sf_dir))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
