@@ -35,22 +35,23 @@ class Criteria:
     """When a document counts as holding an item.
 
     A passage is a candidate from a cosine of `min_cosine` with a piece of an item; less for a piece that is too short
-    to fill it. The words around it must then hold `min_overlap` of the piece's IDF weight, and be one of these:
+    to fill it. If the words around it hold `min_overlap` of the piece's IDF weight, they are
 
-    - a `copy`: their longest common subsequence with the item has `copy_share` of the item's words;
-    - a `paraphrase`: it has `paraphrase_share`, and `answer_share` of the answer's words are there in order;
-    - an `excerpt`: it has `excerpt_share` of the piece alone.
+    - a `copy` if their longest common subsequence with the item has `copy_share` of the item's words, or else
+    - a `paraphrase` if it has `paraphrase_share`, and `answer_share` of the answer's words are there in order.
+
+    Otherwise they are an `excerpt` if they have `excerpt_words` of the item's words in one unbroken run.
 
     An item without an answer of its own has its last `answer_words` words as one. Items of fewer than `min_words`
     words would match by chance, and are ignored.
     """
 
-    min_cosine: float = 0.4
+    min_cosine: float = 0.33
     min_overlap: float = 0.5
     copy_share: float = 0.7
     paraphrase_share: float = 0.4
     answer_share: float = 0.8
-    excerpt_share: float = 0.8
+    excerpt_words: int = 13
     answer_words: int = 5
     min_words: int = 5
 
@@ -108,18 +109,20 @@ class Searcher:
         item, criteria = piece.item, self.criteria
         nearby = words[max(start - PASSAGE_WORDS, 0) : start + 2 * PASSAGE_WORDS].tolist()
         wanted = set(piece.words)
-        if self._weight(wanted.intersection(nearby)) < criteria.min_overlap * self._weight(wanted):
+        overlapping = self._weight(wanted.intersection(nearby)) >= criteria.min_overlap * self._weight(wanted)
+        quoted = shares_run(item.words, nearby, criteria.excerpt_words)
+        if not (overlapping or quoted):
             return None
         # A paraphrase may put the item's parts in another order, so the whole item has room on either side.
         reach = len(item.words) + len(item.answer) + PASSAGE_WORDS // 2
         around = words[max(start - reach, 0) : start + PASSAGE_WORDS + reach].tolist()
         share = lcs_length(item.words, around) / len(item.words)
         answered = lcs_length(item.answer, around) >= criteria.answer_share * len(item.answer)
-        if share >= criteria.copy_share:
+        if overlapping and share >= criteria.copy_share:
             kind = "copy"
-        elif share >= criteria.paraphrase_share and answered:
+        elif overlapping and share >= criteria.paraphrase_share and answered:
             kind = "paraphrase"
-        elif lcs_length(piece.words, nearby) >= criteria.excerpt_share * len(piece.words):
+        elif quoted:
             kind = "excerpt"
         else:
             return None
@@ -186,6 +189,14 @@ def lcs_length(pattern: Sequence[int], words: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+def shares_run(pattern: Sequence[int], words: Sequence[int], length: int) -> bool:
+    """Whether `length` consecutive words of `pattern` are consecutive in `words` too."""
+    if b"\x01" * length not in bytes(map(set(pattern).__contains__, words)):
+        return False
+    ours, theirs = (zip(*(side[step:] for step in range(length))) for side in (pattern, words))
+    return not set(theirs).isdisjoint(ours)
+
+
 def cut_items(texts: Sequence[str], answers: Sequence[str], criteria: Criteria) -> list[Piece]:
     """Cut each item that is long enough into pieces of even length."""
     pieces = []

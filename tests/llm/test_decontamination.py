@@ -56,6 +56,8 @@ def test_copies_excerpts_and_paraphrases_are_told_from_clean_text(spark):
         f"{prose(3, 200_000)} {ITEMS[1]}": (1, "copy"),
         f"{'kakiku ' * 40}{ITEMS[1]}{' tatoni' * 40}": (1, "copy"),
         planted(4, " ".join(ITEMS[5].split()[25:70])): (5, "excerpt"),
+        planted(4, " ".join(ITEMS[4].split()[20:40])): (4, "excerpt"),
+        planted(4, " ".join(ITEMS[4].split()[5:17])): None,
         planted(5, f"{reworded(loose, 5)} {answer}"): (6, "paraphrase"),
         planted(5, f"{reworded(loose, 5)} dingo"): None,
         planted(6, " ".join(random.Random(0).sample(ITEMS[7].split(), 40))): None,
