@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark deletes a checkpoint once no plan refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Over loopback TCP, a task can stall for good when Spark and a Python worker both fill their direction.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
