@@ -2,7 +2,7 @@
 
 Each source's documents are dealt to shards, laid end to end in a seeded order and cut into blocks. The budget's
 blocks are apportioned to the sources, and each source's to its shards. A shard meets its quota by going through
-its blocks in another seeded order, from the start again if need be. Only sizes are shuffled, never text.
+its blocks in another seeded order, from the start again if need be. The plan shuffles only sizes, never text.
 """
 
 import itertools
@@ -24,6 +24,8 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[flo
 
 # Blocks are made short enough that the lightest source's share of the budget holds so many.
 _LEAST_BLOCKS = 512
+# Blocks are drawn in runs of about so many words, so that few documents are cut.
+_RUN_WORDS = 8192
 
 
 def repeating_weights(*pattern: float) -> Weights:
@@ -41,7 +43,7 @@ def plan_mix(
     above `max_passes` times its size; the excess goes to the others. Blocks have at most `block_words` words.
 
     Every row gives one: doc_id, size (its words), source_size, target, taken (words, repeats counted), source, and
-    `pieces`, the runs of words that are taken: (first, length, copies), with `first` counted from 0. A null text has
+    `pieces`, the stretches of words that are taken: (first, length, copies), with `first` counted from 0. A null text has
     size 0, and null is a source like any other. Rows with a null or repeated id are documents of their own.
     """
     # Inside a struct a null source joins like any other.
@@ -51,7 +53,7 @@ def plan_mix(
     dealt = lookup(sizes, sources, ["origin"]).withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     dealt = dealt.withColumn("shard", F.pmod("lot", "n_shards"))
     dealt = lookup(dealt, _shard_quotas(dealt, max_passes, block_words), ["origin", "shard"])
-    chosen = _select_blocks(dealt, block_words, seed)
+    chosen = _select_blocks(dealt, block_words * max(_RUN_WORDS // block_words, 1), seed)
     return chosen.select("doc_id", "size", "source_size", "target", "taken", "origin.source", "pieces")
 
 
@@ -130,7 +132,7 @@ def _shard_quotas(dealt: DataFrame, max_passes: int, block_words: int) -> DataFr
     return shards.groupBy("origin").applyInArrow(apportion, schema)
 
 
-def _select_blocks(dealt: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _select_blocks(dealt: DataFrame, run_words: int, seed: int) -> DataFrame:
     """Add `taken` and `pieces`. Everything happens within a shard, so the rows are shuffled once."""
     shard = Window.partitionBy("origin", "shard")
     so_far = Window.unboundedPreceding, Window.currentRow
@@ -138,11 +140,11 @@ def _select_blocks(dealt: DataFrame, block_words: int, seed: int) -> DataFrame:
     placed = dealt.withColumns(
         {"place": F.row_number().over(laid_out), "stop": F.sum("size").over(laid_out.rowsBetween(*so_far))}
     ).withColumn("start", F.expr("stop - size"))
-    blocks = f"sequence(start div {block_words}, greatest(stop - 1, start) div {block_words})"
-    parts = placed.withColumn("block", F.explode(F.expr(blocks)))
-    parts = parts.withColumn("first", F.expr(f"greatest(block * {block_words} - start, 0)"))
-    parts = parts.withColumn("length", F.expr(f"least((block + 1) * {block_words}, stop) - start - first"))
-    drawn = shard.orderBy(F.xxhash64("origin", "shard", "block", F.lit(seed)), "block", "place").rowsBetween(*so_far)
+    runs = f"sequence(start div {run_words}, greatest(stop - 1, start) div {run_words})"
+    parts = placed.withColumn("run", F.explode(F.expr(runs)))
+    parts = parts.withColumn("first", F.expr(f"greatest(run * {run_words} - start, 0)"))
+    parts = parts.withColumn("length", F.expr(f"least((run + 1) * {run_words}, stop) - start - first"))
+    drawn = shard.orderBy(F.xxhash64("origin", "shard", "run", F.lit(seed)), "run", "place").rowsBetween(*so_far)
     before = F.sum("length").over(drawn) - F.col("length")
     parts = parts.withColumn("extra", F.least("length", F.greatest(F.col("rest") - before, F.lit(0))))
 

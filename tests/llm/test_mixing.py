@@ -97,6 +97,7 @@ def test_the_mix_holds_the_planned_words(spark):
         taken[row.source] += row.taken
         uses.update((row.source, word) for word in words_of(row.text))
     assert dict(taken) == pytest.approx({"a": 20_000, "b": 4000}, abs=8)
+    assert 0 < mixed.where("taken < 400").count() < 10
     assert {(source, count) for (source, _), count in uses.items()} == {("a", 2), ("a", 3), ("b", 1)}
 
 
