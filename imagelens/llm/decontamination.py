@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imagelens.llm.documents import identified
-from imagelens.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, as_bags, fit_latent_space, terms_of
+from imagelens.llm.latent import PASSAGE_WORDS, Bags, LatentSpace, Passages, fit_latent_space, terms_of
 from imagelens.llm.models import broadcast_model
 from imagelens.llm.text import decoded, text_batches
 from imagelens.plans.joins import lookup
@@ -85,10 +85,10 @@ class Searcher:
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Every (passage, piece, cosine) that reaches the piece's floor, from all pairs, a tile at a time."""
-        for top in range(0, len(passages.terms), _TILE):
-            coordinates = self.space.project(passages.terms[top : top + _TILE], self.projector)
+        coordinates = self.space.project(passages.bags, self.projector)
+        for top in range(0, len(coordinates), _TILE):
             for left in range(0, len(self.pieces), _TILE):
-                cosines = coordinates @ self.vectors[left : left + _TILE].T
+                cosines = coordinates[top : top + _TILE] @ self.vectors[left : left + _TILE].T
                 for cell in np.flatnonzero(cosines >= self.floors[left : left + _TILE]).tolist():
                     row, column = divmod(cell, cosines.shape[1])
                     yield top + row, left + column, min(float(cosines[row, column]), 1.0)
@@ -210,12 +210,12 @@ def cut_items(texts: Sequence[str], answers: Sequence[str], criteria: Criteria)
     return pieces
 
 
-def piece_bags(pieces: Sequence[Piece]) -> np.ndarray:
+def piece_bags(pieces: Sequence[Piece]) -> Bags:
     """The pieces as passages."""
     terms = np.zeros((len(pieces), PASSAGE_WORDS), np.int32)
     for row, piece in zip(terms, pieces, strict=True):
         row[: len(piece.words)] = terms_of(np.array(piece.words, np.uint32))
-    return as_bags(terms)
+    return Bags(terms.reshape(-1, PASSAGE_WORDS // 2), 2 * np.arange(len(pieces)))
 
 
 def _search(docs: DataFrame, block: pa.Table, criteria: Criteria, space_options: dict, items: DataFrame) -> DataFrame:

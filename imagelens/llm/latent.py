@@ -25,7 +25,7 @@ _OVERSAMPLING = 16
 _SKETCH_BATCH_CHARACTERS = 1 << 20
 # A task's sketch has the same size however little it reads, so small partitions are merged up to this.
 _PASSAGES_PER_SKETCH = 1 << 21
-_ROWS_AT_ONCE = 256
+_GATHERED_ROWS = 512
 _RUN = 8
 
 # By code point; the last entry stands for all beyond the basic plane. Kana and ideographs are words by themselves.
@@ -33,10 +33,24 @@ _IS_WORD_CHARACTER = np.array([*(chr(code).isalnum() for code in range(0xFFFF)),
 _UNSPACED_FIRST, _UNSPACED_LAST = 0x3040, 0x9FFF
 
 
+class Bags:
+    """Passages as pairs of consecutive strides, which are rows of terms padded with 0.
+
+    Sums are taken once per stride and shared by the two passages that overlap there. A term counts once per stride,
+    so that a stutter cannot drown out the words beside it. `terms` has each passage's terms in ascending order.
+    """
+
+    def __init__(self, strides: np.ndarray, leading: np.ndarray):
+        self.strides, self.leading = np.sort(strides, axis=1), leading
+        self.strides[:, 1:] *= self.strides[:, 1:] != self.strides[:, :-1]
+        self.terms = self.strides.take(leading[:, None] + [0, 1], axis=0).reshape(-1, PASSAGE_WORDS)
+        self.terms.sort(axis=1)
+
+
 class Passages:
     """The words of a batch of texts, without case and punctuation, and half-overlapping windows that cover them all.
 
-    `terms` has a row of hashed words per passage, padded with 0. `rows` and `starts` give its text and first word.
+    `rows` and `starts` give the text and the first word of each of the `bags`.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -54,7 +68,7 @@ class Passages:
         leading = ranges(first_strides, n_passages)
         self.rows = np.repeat(np.arange(len(texts)), n_passages)
         self.starts = (leading - first_strides[self.rows]) * STRIDE
-        self.terms = as_bags(np.hstack([strides[leading], strides[leading + 1]]))
+        self.bags = Bags(strides, leading)
 
     def words(self, row: int) -> np.ndarray:
         """The hashes of one text's words, in order."""
@@ -73,23 +87,31 @@ class LatentSpace:
         """`basis` with each row multiplied by its term's inverse document frequency."""
         return self.basis * self._column_idf()[:, None]
 
-    def project(self, bags: np.ndarray, projector: np.ndarray) -> np.ndarray:
+    def project(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
         """The latent coordinates of the bags' TF-IDF vectors, scaled to length 1 before they are projected."""
-        return _sum_rows(projector, self.columns[bags]) / self._lengths(bags)[:, None]
+        return self._sums(bags, projector) / np.sqrt(self._squared_lengths(bags))
 
-    def sketch(self, bags: np.ndarray, projector: np.ndarray) -> np.ndarray:
+    def sketch(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
         """(A'A) times `basis`, for the matrix A of the bags' unit vectors."""
-        images = self.project(bags, projector) / self._lengths(bags)[:, None]
-        columns = self.columns[bags].ravel()
+        images = self._sums(bags, projector)
+        images /= self._squared_lengths(bags)
+        by_stride = np.zeros((len(bags.strides) + 1, projector.shape[1]), np.float32)
+        by_stride[bags.leading] = images
+        by_stride[bags.leading + 1] += images
+        columns = self.columns.take(bags.strides).ravel()
         cells = np.flatnonzero(columns)
         product = np.zeros_like(projector)
-        _add_by_key(product, columns[cells], images, cells // bags.shape[1])
+        _add_by_key(product, columns[cells], by_stride, cells // STRIDE)
         return product * self._column_idf()[:, None]
 
-    def _lengths(self, bags: np.ndarray) -> np.ndarray:
-        squares = np.square(self.idf[bags])
-        doubled = (squares[:, 1:] * (bags[:, 1:] == bags[:, :-1])).sum(axis=1)
-        return np.sqrt(np.maximum(squares.sum(axis=1) + 2 * doubled, np.float32(1e-12)))
+    def _sums(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
+        by_stride = _sum_rows(projector, self.columns.take(bags.strides))
+        return (by_stride[:-1] + by_stride[1:]).take(bags.leading, axis=0)
+
+    def _squared_lengths(self, bags: Bags) -> np.ndarray:
+        weights = self.idf.take(bags.terms)
+        doubled = weights[:, 1:] * (bags.terms[:, 1:] == bags.terms[:, :-1])
+        return np.maximum(np.vecdot(weights, weights) + 2 * np.vecdot(doubled, doubled), np.float32(1e-12))[:, None]
 
     def _column_idf(self) -> np.ndarray:
         return np.concatenate([np.zeros(1, np.float32), self.idf[self.columns > 0]])
@@ -100,16 +122,9 @@ def terms_of(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes >> (32 - _TERM_BITS)).astype(np.int32) + 1
 
 
-def as_bags(terms: np.ndarray) -> np.ndarray:
-    """Sort each row, and count a term at most twice so that a stutter cannot drown out the words beside it."""
-    bags = np.sort(terms, axis=1)
-    bags[:, 2:] *= bags[:, 2:] != bags[:, :-2]
-    return bags
-
-
 def fit_latent_space(
     docs: DataFrame,
-    queries: np.ndarray,
+    queries: Bags,
     rank: int = 112,
     common_terms: int = 2048,
     power_iterations: int = 0,
@@ -126,7 +141,7 @@ def fit_latent_space(
     n_passages, frequencies[0] = int(frequencies[0]), 0
     idf = np.log((n_passages + 2) / (frequencies + 1)).astype(np.float32)
     chosen = np.zeros(len(idf), bool)
-    chosen[queries] = chosen[np.argsort(-frequencies, kind="stable")[:common_terms]] = True
+    chosen[queries.terms] = chosen[np.argsort(-frequencies, kind="stable")[:common_terms]] = True
     idf[0], chosen[0] = 0, False
 
     context = docs.sparkSession.sparkContext
@@ -135,7 +150,7 @@ def fit_latent_space(
     sketch = np.random.default_rng(seed).standard_normal((chosen.sum() + 1, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
         trial = LatentSpace(idf, (np.cumsum(chosen) * chosen).astype(np.int32), np.linalg.qr(sketch).Q)
-        query_weight = max(n_passages / max(len(queries), 1), 1)
+        query_weight = max(n_passages / max(len(queries.terms), 1), 1)
         sketch = _corpus_sketch(texts, trial) + query_weight * trial.sketch(queries, trial.projector())
     return replace(trial, basis=_singular_vectors(trial.basis, sketch)[:, :rank].astype(np.float32, order="C"))
 
@@ -143,10 +158,10 @@ def fit_latent_space(
 def _count_passages(frequencies: np.ndarray, rows: pa.RecordBatch) -> None:
     """Count the passages that hold each term, and all passages under term 0."""
     for batch in text_batches(decoded(rows["text"])):
-        bags = Passages(batch).terms
-        bags[:, 1:] *= bags[:, 1:] != bags[:, :-1]
-        n_passages = frequencies[0] + len(bags)
-        np.add.at(frequencies, bags.ravel(), 1)
+        terms = Passages(batch).bags.terms
+        terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
+        n_passages = frequencies[0] + len(terms)
+        np.add.at(frequencies, terms.ravel(), 1)
         frequencies[0] = n_passages
 
 
@@ -156,7 +171,7 @@ def _corpus_sketch(texts: DataFrame, trial: LatentSpace) -> np.ndarray:
     def add(sketch: np.ndarray, rows: pa.RecordBatch) -> None:
         projector = shared.value.projector()
         for batch in text_batches(decoded(rows["text"]), _SKETCH_BATCH_CHARACTERS):
-            sketch += shared.value.sketch(Passages(batch).terms, projector)
+            sketch += shared.value.sketch(Passages(batch).bags, projector)
 
     return summed(texts, add, trial.basis.shape, np.float32)
 
@@ -171,17 +186,20 @@ def _singular_vectors(trial: np.ndarray, sketch: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of `picks`, the sum of the rows of `table` that it names."""
-    sums = np.empty((len(picks), table.shape[1]), np.float32)
-    ones = np.ones(picks.shape[1], np.float32)
-    step = max(_ROWS_AT_ONCE * _RUN // picks.shape[1] // 2, 1)
+    """For each row of `picks` the sum of the rows of `table` that it names, and after those a row of zeros."""
+    sums = np.empty((len(picks) + 1, table.shape[1]), np.float32)
+    sums[-1] = 0
+    ones, step = np.ones(picks.shape[1], np.float32), _GATHERED_ROWS // picks.shape[1]
     for start in range(0, len(picks), step):
-        np.matmul(ones, table.take(picks[start : start + step], axis=0), out=sums[start : start + step])
+        np.matmul(ones, table.take(picks[start : start + step], axis=0), out=sums[:-1][start : start + step])
     return sums
 
 
 def _add_by_key(totals: np.ndarray, keys: np.ndarray, table: np.ndarray, picks: np.ndarray) -> None:
-    """totals[key] += table[pick] for each pair. A key's rows are summed in short runs, and those runs again."""
+    """totals[key] += table[pick] for each pair, where `table` ends in a row of zeros.
+
+    A key's rows are summed in short runs, padded with that last row, and those runs again.
+    """
     packed = np.sort(keys.astype(np.int64) << 32 | picks)
     keys, picks = packed >> 32, packed & 0xFFFFFFFF
     starts = run_starts(keys)
@@ -189,9 +207,9 @@ def _add_by_key(totals: np.ndarray, keys: np.ndarray, table: np.ndarray, picks:
     while len(keys):
         n_runs = -(-counts // _RUN)
         first_runs = np.cumsum(n_runs) - n_runs
-        runs = np.full((n_runs.sum(), _RUN), len(table))
+        runs = np.full((n_runs.sum(), _RUN), len(table) - 1)
         runs.ravel()[ranges(first_runs * _RUN, counts)] = picks
-        table = _sum_rows(np.vstack([table, np.zeros_like(table[:1])]), runs)
+        table = _sum_rows(table, runs)
         done = n_runs == 1
         totals[keys[done]] += table[first_runs[done]]
         keys, counts, picks = keys[~done], n_runs[~done], ranges(first_runs[~done], n_runs[~done])

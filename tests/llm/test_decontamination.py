@@ -73,10 +73,10 @@ def test_copies_excerpts_and_paraphrases_are_told_from_clean_text(spark):
 
 def test_the_randomised_decomposition_approaches_the_exact_one(spark):
     texts = [prose(seed, 100, lang) for seed in range(12) for lang in ("aa", "bb", "cc")]
-    bags = latent.Passages(texts).terms
-    space = latent.fit_latent_space(documents(spark, texts), bags[:0], rank=6, common_terms=4000, power_iterations=3)
-    matrix = np.zeros((len(bags), len(space.basis)))
-    np.add.at(matrix, (np.arange(len(bags))[:, None], space.columns[bags]), space.idf[bags])
+    bags, no_queries = latent.Passages(texts).bags, decontamination.piece_bags([])
+    space = latent.fit_latent_space(documents(spark, texts), no_queries, rank=6, common_terms=4000, power_iterations=3)
+    matrix = np.zeros((len(bags.terms), len(space.basis)))
+    np.add.at(matrix, (np.arange(len(matrix))[:, None], space.columns[bags.terms]), space.idf[bags.terms])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     assert np.allclose(space.project(bags, space.projector()), matrix @ space.basis, atol=1e-5)
     exact = np.linalg.svd(matrix, compute_uv=False)[:6]
