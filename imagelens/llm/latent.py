@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from imagelens.llm.models import broadcast_model
-from imagelens.llm.text import Characters, decoded, ranges, run_starts, text_batches
+from imagelens.llm.text import ALONE, JOINING, SEPARATOR, Characters, decoded, ranges, run_starts, text_batches
 from imagelens.llm.totals import summed
 
 STRIDE = 16
@@ -29,8 +29,8 @@ _GATHERED_ROWS = 512
 _RUN = 8
 
 # By code point; the last entry stands for all beyond the basic plane. Kana and ideographs are words by themselves.
-_IS_WORD_CHARACTER = np.array([*(chr(code).isalnum() for code in range(0xFFFF)), True])
-_UNSPACED_FIRST, _UNSPACED_LAST = 0x3040, 0x9FFF
+_ROLES = np.where([*(chr(code).isalnum() for code in range(0xFFFF)), True], JOINING, SEPARATOR)
+_ROLES[0x3040:0xA000] *= ALONE
 
 
 class Bags:
@@ -54,10 +54,7 @@ class Passages:
     """
 
     def __init__(self, texts: Sequence[str]):
-        characters = Characters([text.casefold() for text in texts])
-        codes = characters.codes
-        alone = (codes >= _UNSPACED_FIRST) & (codes <= _UNSPACED_LAST)
-        rows, self._words = characters.words(_IS_WORD_CHARACTER.take(codes, mode="clip"), alone)
+        rows, self._words = Characters([text.casefold() for text in texts]).words(_ROLES)
         self._bounds = np.searchsorted(rows, np.arange(len(texts) + 1, dtype=rows.dtype))
         lengths = np.diff(self._bounds)
         n_strides = np.where(lengths > 0, np.maximum(-(-lengths // STRIDE), 2), 0)

@@ -6,6 +6,7 @@ character n-gram has a learnt vector. A document is the mean of its vectors, and
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,7 @@ def feature_shares(texts: Sequence[str]) -> SparseRows:
     first, second = words.hashes[:-1], words.hashes[1:]
     adjacent = words.rows[:-1] == words.rows[1:]
     pairs = Occurrences(words.rows[1:][adjacent], np.where(first == second, _DITTO, scatter(first) + second)[adjacent])
-    counts = bucket_counts([words, pairs, *characters.ngrams(_NGRAM_LENGTHS)], len(texts), _FEATURE_BITS)
+    counts = bucket_counts(chain([words, pairs], characters.ngrams(_NGRAM_LENGTHS)), len(texts), _FEATURE_BITS)
     return counts._replace(values=counts.values / counts.row_sums(counts.values)[counts.rows])
 
 

@@ -1,5 +1,7 @@
 """Words and character n-grams, as Spark expressions and as NumPy kernels over batches of whole texts."""
 
+import itertools
+import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -12,11 +14,15 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+SEPARATOR, JOINING, ALONE = np.arange(3, dtype=np.uint8)
+
 # A batch's arrays fit the processor's cache, and a row number fits 32 bits together with a bucket of 20.
 _BATCH_CHARACTERS = 1 << 17
 _BATCH_TEXTS = 1 << 12
+_PARTS_AT_ONCE = 8
 
 _BLANK = np.uint32(ord(" "))
+_ANY_BLANK = re.compile(r"[\x00-\x20]")
 # Odd multipliers: the base of the polynomial hashes, and 2^32 over the golden ratio for scattering them.
 _BASE = 0x01000193
 _SCATTER = np.uint32(0x9E3779B1)
@@ -86,42 +92,60 @@ class SparseRows(NamedTuple):
 
 
 class Characters:
-    """The code points of a batch of texts, laid end to end with blanks around each text.
+    """A batch of texts, laid end to end with blanks around each text. Control characters count as blanks.
 
-    Control characters count as blanks.
+    It is worked through in stretches that end at a blank, so a very long text needs no large arrays.
     """
 
-    def __init__(self, texts: Sequence[str]):
-        joined = f" {'  '.join(texts)} "
-        self.codes = np.maximum(np.frombuffer(joined.encode("utf-32-le"), np.uint32), _BLANK)
-        self.rows = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(text) + 2 for text in texts])
-
-    def words(self, in_word: np.ndarray | None = None, alone: np.ndarray | None = None) -> Occurrences:
-        """The runs of characters marked `in_word`, by default all but blanks. One marked `alone` is a whole word."""
-        in_word = self.codes != _BLANK if in_word is None else in_word
-        joining = in_word if alone is None else in_word & ~alone
-        apart = ~(joining[:-1] & joining[1:])
-        before, last = np.flatnonzero(in_word[1:] & apart), np.flatnonzero(in_word[:-1] & apart)
-        prefixes = np.cumsum(self.codes * _powers(_BASE, len(self.codes)), dtype=np.uint32)
-        hashes = (prefixes[last] - prefixes[before]) * _powers(pow(_BASE, -1, 1 << 32), len(self.codes))[before]
-        return Occurrences(self.rows[last], scatter(hashes))
+    def __init__(self, texts: Sequence[str], stretch_characters: int = 2 * _BATCH_CHARACTERS):
+        self._joined = f" {'  '.join(texts)} "
+        self._bounds = np.cumsum([0, *(len(text) + 2 for text in texts)])
+        self._stretch_characters = stretch_characters
+
+    def words(self, roles: np.ndarray | None = None) -> Occurrences:
+        """The runs of characters between blanks.
+
+        `roles` may say for each code point whether it is a SEPARATOR, JOINING or a word ALONE; its last entry also
+        stands for all higher ones.
+        """
+        found = []
+        for codes, rows in self._stretches():
+            role = codes != _BLANK if roles is None else roles.take(codes, mode="clip")
+            in_word, joining = role != SEPARATOR, role == JOINING
+            apart = ~(joining[:-1] & joining[1:])
+            before, last = np.flatnonzero(in_word[1:] & apart), np.flatnonzero(in_word[:-1] & apart)
+            prefixes = np.cumsum(codes * _powers(_BASE, len(codes)), dtype=np.uint32)
+            hashes = (prefixes[last] - prefixes[before]) * _powers(pow(_BASE, -1, 1 << 32), len(codes))[before]
+            found.append((rows[last], scatter(hashes)))
+        return Occurrences(*map(np.concatenate, zip(*found, strict=True)))
 
     def ngrams(self, lengths: range) -> Iterator[Occurrences]:
-        """For each length, the character n-grams that lie within one word and the blanks on either side of it."""
-        in_word = self.codes != _BLANK
-        hashes, within = self.codes, in_word
-        for length in range(1, lengths.stop):
-            if length > 1:
-                hashes = hashes[:-1] * np.uint32(_BASE) + self.codes[length - 1 :]
-            if length == 2:
-                within = in_word[:-1] | in_word[1:]
-            elif length == 3:
-                within = in_word[1:-1]
-            elif length > 3:
-                within = within[:-1] & in_word[length - 2 : -1]
-            if length in lengths:
-                places = np.flatnonzero(within)
-                yield Occurrences(self.rows[places], hashes[places])
+        """By stretch and length, the n-grams that lie within one word and the blanks on either side of it."""
+        for codes, rows in self._stretches():
+            in_word = codes != _BLANK
+            hashes, within = codes, in_word
+            for length in range(1, lengths.stop):
+                if length > 1:
+                    hashes = hashes[:-1] * np.uint32(_BASE) + codes[length - 1 :]
+                if length == 2:
+                    within = in_word[:-1] | in_word[1:]
+                elif length == 3:
+                    within = in_word[1:-1]
+                elif length > 3:
+                    within = within[:-1] & in_word[length - 2 : -1]
+                if length in lengths:
+                    places = np.flatnonzero(within)
+                    yield Occurrences(rows[places], hashes[places])
+
+    def _stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The code points of each stretch, from a blank to a blank, and the number of each one's text."""
+        start, end = 0, len(self._joined) - 1
+        while start < end:
+            stop = _ANY_BLANK.search(self._joined, min(start + self._stretch_characters, end)).end()
+            codes = np.maximum(np.frombuffer(self._joined[start:stop].encode("utf-32-le"), np.uint32), _BLANK)
+            lengths = np.diff(self._bounds.clip(start, stop))
+            yield codes, np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
+            start = stop - 1
 
 
 def scatter(hashes: np.ndarray) -> np.ndarray:
@@ -132,12 +156,17 @@ def scatter(hashes: np.ndarray) -> np.ndarray:
 
 def bucket_counts(parts: Iterable[Occurrences], n_rows: int, bits: int) -> SparseRows:
     """How often each text of a batch has each of 2^`bits` hashed features; `bits` is at most 20."""
-    keys = np.concatenate([(part.rows << bits) | (scatter(part.hashes) >> (32 - bits)) for part in parts])
-    keys.sort()
-    firsts = run_starts(keys)
-    cells = keys[firsts].astype(np.intp)
-    counts = np.diff(firsts, append=len(keys)).astype(np.float32)
-    return SparseRows(cells >> bits, cells & ((1 << bits) - 1), counts, n_rows)
+    keys = ((part.rows << bits) | (scatter(part.hashes) >> (32 - bits)) for part in parts)
+    cells = counts = np.zeros(0, np.intp)
+    for some in itertools.batched(keys, _PARTS_AT_ONCE):
+        ordered = np.sort(np.concatenate(some))
+        firsts = run_starts(ordered)
+        is_merge = len(cells) > 0
+        cells, counts = np.append(cells, ordered[firsts]), np.append(counts, np.diff(firsts, append=len(ordered)))
+        if is_merge:
+            cells, places = np.unique(cells, return_inverse=True)
+            counts = np.bincount(places, counts)
+    return SparseRows(cells >> bits, cells & ((1 << bits) - 1), counts.astype(np.float32), n_rows)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -37,6 +37,16 @@ def test_ngrams_are_those_of_each_word_between_blanks(texts):
         assert_hashes_stand_for(found, [(row, gram) for row, gram in grams if gram != " "])
 
 
+@settings(deadline=None)
+@given(TEXTS)
+def test_working_in_stretches_changes_no_count(texts):
+    def counts(characters: Characters) -> list:
+        found = bucket_counts([characters.words(), *characters.ngrams(range(1, 5))], len(texts), 12)
+        return [part.tolist() for part in found[:3]]
+
+    assert counts(Characters(texts, stretch_characters=3)) == counts(Characters(texts))
+
+
 def test_counts_are_kept_per_text():
     counts = bucket_counts([Characters(["a b a", "", "a"]).words()], 3, 20)
     assert [sorted(values) for _, values in counts.split()] == [[1, 2], [], [1]]
