@@ -1,5 +1,6 @@
 """Finding benchmark items in documents: latent semantic retrieval, then checks of word order and of the answer."""
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -76,22 +77,27 @@ class Searcher:
 
     def __init__(self, pieces: Sequence[Piece], space: LatentSpace, criteria: Criteria):
         self.pieces, self.space, self.criteria = pieces, space, criteria
-        self.projector = space.projector()
-        vectors = space.project(piece_bags(pieces), self.projector)
+        self.projector, self.bags = space.projector(), piece_bags(pieces)
+        vectors = space.project(self.bags, self.projector)
         # Truncation shortens a piece's vector. Dividing by its squared length gives an exact copy cosine 1 again.
         self.vectors = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), np.float32(1e-12))
         filled = np.array([len(piece.words) / PASSAGE_WORDS for piece in pieces], np.float32)
         self.floors = criteria.min_cosine * np.sqrt(filled)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Every (passage, piece, cosine) that reaches the piece's floor, from all pairs, a tile at a time."""
+        """Every (passage, piece) whose latent cosine reaches the piece's floor, with their exact cosine.
+
+        The more pieces share the space, the more pairs reach the floor by chance. Their exact cosine is nowhere near.
+        """
         coordinates = self.space.project(passages.bags, self.projector)
-        for top in range(0, len(coordinates), _TILE):
-            for left in range(0, len(self.pieces), _TILE):
-                cosines = coordinates[top : top + _TILE] @ self.vectors[left : left + _TILE].T
-                for cell in np.flatnonzero(cosines >= self.floors[left : left + _TILE]).tolist():
-                    row, column = divmod(cell, cosines.shape[1])
-                    yield top + row, left + column, min(float(cosines[row, column]), 1.0)
+        for top, left in itertools.product(range(0, len(coordinates), _TILE), range(0, len(self.pieces), _TILE)):
+            near = coordinates[top : top + _TILE] @ self.vectors[left : left + _TILE].T >= self.floors[left:][:_TILE]
+            cells = np.flatnonzero(near)
+            for start in range(0, len(cells), _TILE):
+                rows, columns = np.add(np.divmod(cells[start : start + _TILE], near.shape[1]), [[top], [left]])
+                exact = self.space.cosines(passages.bags.terms[rows], self.bags.terms[columns])
+                kept = exact >= self.floors[columns] / 2
+                yield from zip(rows[kept].tolist(), columns[kept].tolist(), exact[kept].tolist(), strict=True)
 
     def search(self, texts: Sequence[str]) -> dict[tuple[int, int], dict]:
         """The best evidence for each (number of the text, number of the item) that passes the checks."""

@@ -22,6 +22,8 @@ PASSAGE_WORDS = 2 * STRIDE
 
 _TERM_BITS = 18
 _OVERSAMPLING = 16
+_QUERIES_PER_VECTOR = 5
+_RANDOM_DIRECTIONS = 192
 _SKETCH_BATCH_CHARACTERS = 1 << 20
 # A task's sketch has the same size however little it reads, so small partitions are merged up to this.
 _PASSAGES_PER_SKETCH = 1 << 21
@@ -86,12 +88,12 @@ class LatentSpace:
 
     def project(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
         """The latent coordinates of the bags' TF-IDF vectors, scaled to length 1 before they are projected."""
-        return self._sums(bags, projector) / np.sqrt(self._squared_lengths(bags))
+        return self._sums(bags, projector) / np.sqrt(self._squared_lengths(bags.terms))
 
     def sketch(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
         """(A'A) times `basis`, for the matrix A of the bags' unit vectors."""
         images = self._sums(bags, projector)
-        images /= self._squared_lengths(bags)
+        images /= self._squared_lengths(bags.terms)
         by_stride = np.zeros((len(bags.strides) + 1, projector.shape[1]), np.float32)
         by_stride[bags.leading] = images
         by_stride[bags.leading + 1] += images
@@ -101,13 +103,19 @@ class LatentSpace:
         _add_by_key(product, columns[cells], by_stride, cells // STRIDE)
         return product * self._column_idf()[:, None]
 
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The exact cosine between the TF-IDF vectors of each two rows of `Bags.terms`."""
+        matches = (left[:, :, None] == right[:, None, :]).sum(axis=2, dtype=np.uint8)
+        products = np.vecdot(np.square(self.idf.take(left)), matches.astype(np.float32))
+        return products / np.sqrt(self._squared_lengths(left) * self._squared_lengths(right))[:, 0]
+
     def _sums(self, bags: Bags, projector: np.ndarray) -> np.ndarray:
         by_stride = _sum_rows(projector, self.columns.take(bags.strides))
         return (by_stride[:-1] + by_stride[1:]).take(bags.leading, axis=0)
 
-    def _squared_lengths(self, bags: Bags) -> np.ndarray:
-        weights = self.idf.take(bags.terms)
-        doubled = weights[:, 1:] * (bags.terms[:, 1:] == bags.terms[:, :-1])
+    def _squared_lengths(self, terms: np.ndarray) -> np.ndarray:
+        weights = self.idf.take(terms)
+        doubled = weights[:, 1:] * (terms[:, 1:] == terms[:, :-1])
         return np.maximum(np.vecdot(weights, weights) + 2 * np.vecdot(doubled, doubled), np.float32(1e-12))[:, None]
 
     def _column_idf(self) -> np.ndarray:
@@ -132,6 +140,9 @@ def fit_latent_space(
     The queries together weigh as much as the corpus, so that the space keeps what tells them apart. The columns are
     their terms and the corpus's `common_terms` most frequent ones. Any other term counts in a passage's length
     only; it cannot add to the overlap with a query. Each power iteration costs one more pass over the corpus.
+
+    Many more queries than `rank` cannot be told apart by the singular vectors alone. The space then also gets some
+    random directions at right angles to them, which estimate the part of a cosine that the truncation loses.
     """
     texts = docs.select("text")
     frequencies = summed(texts, _count_passages, ((1 << _TERM_BITS) + 1,))
@@ -144,12 +155,16 @@ def fit_latent_space(
     context = docs.sparkSession.sparkContext
     waves = max(math.ceil(n_passages / _PASSAGES_PER_SKETCH / context.defaultParallelism), 2)
     texts = texts.coalesce(waves * context.defaultParallelism)
-    sketch = np.random.default_rng(seed).standard_normal((chosen.sum() + 1, rank + _OVERSAMPLING), np.float32)
+    random = np.random.default_rng(seed)
+    sketch = random.standard_normal((chosen.sum() + 1, rank + _OVERSAMPLING), np.float32)
     for _ in range(power_iterations + 1):
         trial = LatentSpace(idf, (np.cumsum(chosen) * chosen).astype(np.int32), np.linalg.qr(sketch).Q)
         query_weight = max(n_passages / max(len(queries.terms), 1), 1)
         sketch = _corpus_sketch(texts, trial) + query_weight * trial.sketch(queries, trial.projector())
-    return replace(trial, basis=_singular_vectors(trial.basis, sketch)[:, :rank].astype(np.float32, order="C"))
+    vectors = _singular_vectors(trial.basis, sketch)[:, :rank].astype(np.float32)
+    n_random = np.clip(len(queries.terms) - _QUERIES_PER_VECTOR * rank, 0, _RANDOM_DIRECTIONS)
+    rest = random.standard_normal((len(vectors), n_random), np.float32) / math.sqrt(_RANDOM_DIRECTIONS)
+    return replace(trial, basis=np.ascontiguousarray(np.hstack([vectors, rest - vectors @ (vectors.T @ rest)])))
 
 
 def _count_passages(frequencies: np.ndarray, rows: pa.RecordBatch) -> None:

@@ -83,6 +83,13 @@ def test_the_randomised_decomposition_approaches_the_exact_one(spark):
     assert np.allclose(np.linalg.norm(matrix @ space.basis, axis=0), exact, rtol=0.05)
 
 
+def test_far_more_items_than_singular_vectors_are_all_still_found(spark):
+    items = [prose(2000 + number, 20 + number % 30) for number in range(1500)]
+    docs = documents(spark, [planted(number, item, number) for number, item in enumerate(items[:100])])
+    matches = decontamination.benchmark_matches(docs, table(spark, "benchmark", list(enumerate(items))), rank=16)
+    assert sorted(row[:2] for row in matches.collect()) == [(number, number) for number in range(100)]
+
+
 def test_a_benchmark_in_several_blocks_removes_the_same_documents(crowded_spark):
     rows = [(number, planted(number, item)) for number, item in enumerate(ITEMS[:4])]
     rows += [(10, prose(10)), (10, prose(10)), (11, None), (None, prose(12))]
