@@ -204,15 +204,15 @@ def shares_run(pattern: Sequence[int], words: Sequence[int], length: int) -> boo
 
 
 def cut_items(texts: Sequence[str], answers: Sequence[str], criteria: Criteria) -> list[Piece]:
-    """Cut each item that is long enough into pieces of even length."""
+    """Cut each item that is long enough into half-overlapping pieces of even length."""
     pieces = []
     for number, pair in enumerate(zip(texts, answers, strict=True)):
         passages = Passages(pair)
         words, answer = passages.words(0).tolist(), passages.words(1).tolist()
         if len(words) >= max(criteria.min_words, 1):
             item = Item(number, words, answer or words[-criteria.answer_words :])
-            cuts = np.linspace(0, len(words), math.ceil(len(words) / PASSAGE_WORDS) + 1).astype(int).tolist()
-            pieces += [Piece(item, words[start:stop]) for start, stop in zip(cuts, cuts[1:])]
+            cuts = np.linspace(0, len(words), 2 * math.ceil(len(words) / PASSAGE_WORDS) + 1).astype(int).tolist()
+            pieces += [Piece(item, words[start:stop]) for start, stop in zip(cuts, cuts[2:])]
     return pieces
 
 
