@@ -145,7 +145,9 @@ def benchmark_matches(
 
     The benchmark may have a column `answer`. Case and punctuation do not matter, every passage of every text is
     searched, and null or empty texts match nothing on either side. Columns: doc_id, item_id, `kind` as in `Criteria`,
-    lcs_share, answer_found, and the cosine and first word (`near_word`) of the passage that led there.
+    lcs_share, answer_found, and the cosine and first word (`near_word`) of the passage that led there; of equally
+    good passages the first one searched counts. Null ids are passed on, repeated documents give repeated rows and
+    repeated items count once. If either table is empty there are no rows. Other columns are ignored.
 
     The benchmark is measured, and broadcast in blocks of about `block_bytes`, each with a latent space and a
     search of its own. `space_options` go to `fit_latent_space`.

@@ -141,7 +141,10 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row, with the fields of `language_of` added or put in place of columns of the same names."""
+    """Every row, with the fields of `language_of` added or put in place of columns of the same names.
+
+    Only `text` is looked at, so nulls elsewhere do not matter. Repeated rows get equal results; no rows give none.
+    """
     found = language_of(docs.sparkSession, model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 

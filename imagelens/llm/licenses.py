@@ -36,7 +36,8 @@ def scan_licenses(
       rights reserved" counts only if no licence is granted. Both are null if nothing is stated.
     - `sentence_ids`: the known sentences that were found, in order, also where they complete no rule.
 
-    A null or empty text states nothing. Repeated rows give repeated results.
+    A null or empty text states nothing, and a null id is passed on. Repeated rows give repeated results, and no rows
+    give none.
     """
     text = F.coalesce("text", F.lit(""))
     flagged = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lowered"))

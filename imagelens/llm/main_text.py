@@ -156,7 +156,8 @@ def extract_main_text(pages: DataFrame, weights: dict[tuple, float]) -> DataFram
 
     Character references are decoded, white space within a block becomes one blank, and blocks are joined by line
     feeds. Menus, headers, footers, sidebars, notices, adverts, forms and readers' comments are left out. The text is
-    empty if the html is null or has no article. Of equally good regions the first is taken.
+    empty if the html is null or has no article. Of equally good regions the first is taken. Other columns pass
+    through as they are, nulls included. Repeated rows give repeated results, and no rows give none.
     """
 
     def main_text(htmls: pa.Array) -> pa.Array:

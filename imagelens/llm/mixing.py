@@ -45,6 +45,8 @@ def plan_mix(
     Every row gives one: doc_id, size (its words), source_size, target, taken (words, repeats counted), source, and
     `pieces`, the stretches of words that are taken: (first, length, copies), with `first` counted from 0. A null text
     has size 0, and null is a source like any other. Rows with a null or repeated id are documents of their own.
+    A long document spans many blocks, and equal quotients favour the earlier source. No rows give none, and other
+    columns are ignored.
     """
     # Inside a struct a null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source"))

@@ -106,7 +106,11 @@ def quality_of(spark: SparkSession, model: QualityModel, text: Column | str = "t
 
 
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Every row with its `score`, and `predicted` 1 from `min_score` up. Columns of those names are replaced."""
+    """Every row with its `score`, and `predicted` 1 from `min_score` up. Columns of those names are replaced.
+
+    Only `text` is looked at, whole however long; a null or empty one gets the score of the softmax layer's bias
+    alone. Repeated rows get equal results, and no rows give none.
+    """
     score = quality_of(docs.sparkSession, model)
     return docs.withColumns({"score": score, "predicted": (score >= min_score).cast("int")})
 

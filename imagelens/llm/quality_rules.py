@@ -50,7 +50,8 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ra
     - `log_ratio` is the mean of `log_ratios` over the text's n-grams, and null without words.
     - `kept` is true unless `base_failed` or `log_ratio` is below `min_log_ratio`; a tie is kept.
 
-    A null text is empty: its counts are 0 and it fails. Repeated rows are each judged, and alike.
+    A null text is empty: its counts are 0 and it fails. A null id is passed on, repeated rows are each judged
+    alike, and no rows give none.
     """
     # Spark evaluates a lambda's body for every element, so arrays are passed as arguments and never named in one.
     text = F.coalesce("text", F.lit(""))

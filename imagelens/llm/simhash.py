@@ -43,8 +43,10 @@ def near_duplicate_groups(
     """(doc_id, fingerprint, component_id) for every row of `docs` (doc_id, text).
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and `component_id` is the
-    smallest id that links lead to. Texts without words all have fingerprint 0, and so form one group. Repeated rows
-    give repeated results. A row with a null id links like any other, but does not name a group.
+    smallest id that links lead to. A text of any length is hashed whole, and a bit on which its shingles tie is 0.
+    Null texts and those without words all have fingerprint 0, and so form one group. A row with a null id links like
+    any other, but does not name a group. Repeated rows give repeated results, no rows give none, and other columns
+    are ignored.
 
     Equal fingerprints are merged before the search, so a group of exact copies costs no more than one document.
     """

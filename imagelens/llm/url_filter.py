@@ -60,7 +60,8 @@ def judge_urls(
     it is listed. An `entry` of `blocklist` is a domain, which covers its subdomains, or a domain and a path, which
     covers what lies below that path. User names, ports and a final dot do not hide a domain. `listed_as` is the most
     specific entry that covers the page, whatever the rules say. Null and empty entries list nothing. A null or
-    malformed url has an empty host and path, and is allowed. Repeated rows give repeated results.
+    malformed url has an empty host and path, and is allowed; a url of any length is judged whole. A null id is
+    passed on, repeated rows give repeated results, no rows give none, and other columns are ignored.
 
     Membership comes from a Bloom filter cascade over all keys of all pages, so it is exact and the pages are
     neither joined nor shuffled. Only a cascade that would exceed `max_bytes` gives way to a join.

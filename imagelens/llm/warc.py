@@ -51,6 +51,7 @@ def page_chunks(
     `min_revisit_bytes`, that with the smallest id is a response, and the others are revisits of it without a payload.
     Repeated rows give repeated records, and a page with a null id is always a response. White space and control
     characters in a url are percent-encoded, and a null url is about:blank. `capture_time` is in ISO 8601.
+    A payload of any length is stored whole, no pages give no records, and other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sized = pages.select(
