@@ -19,27 +19,46 @@ from imagelens.plans.lineage import write_out
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that are not more likely than not in one of the labelled languages."""
+    """Keep documents that are in one of the labelled languages with a probability of at least 0.5.
+
+    Null and empty texts and those without letters go. Each row is judged by its whole text alone, so repeated rows
+    stay or go together and nulls in other columns do not matter.
+    """
     return keep_languages(docs, trained_language_model(spark, sf_dir))
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below 0.7."""
+    """Drop documents that the quality classifier scores below 0.7; one at exactly 0.7 stays.
+
+    Each row is judged by its whole text alone, so repeated rows stay or go together and nulls in other columns do
+    not matter. A null text scores as an empty one does.
+    """
     return keep_quality(docs, trained_quality_model(spark, sf_dir))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, by their whole texts.
+
+    Null and empty texts form one group. Rows without an id go, and rows that repeat an id count once.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item anywhere in their text.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Rows without an id go, and rows that
+    repeat an id count once.
+    """
     return drop_contaminated(docs, read_text_table(spark, sf_dir, "benchmark"))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row for each time that a document, or a piece of one, is taken."""
+    """The training mix: a row for each time that a document, or a piece of one, is taken.
+
+    A null source is a source of its own, and ties favour the earlier source. Rows without an id or without words
+    go, and rows that repeat an id count once. Columns named `first_word`, `copy` or `taken` are replaced.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
