@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from imagelens.llm.text import use_small_batches
 from imagelens.plans.joins import drop_copies
 from imagelens.sources.tables import table_path
 
@@ -14,7 +15,9 @@ SCHEMAS = {
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that `SCHEMAS` lists for it, and any more that its files have."""
+    """A table with the columns that `SCHEMAS` lists for it and any more. Documents call for `use_small_batches`."""
+    if name == "documents":
+        use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

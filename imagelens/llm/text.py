@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -21,6 +21,9 @@ _BATCH_CHARACTERS = 1 << 17
 _BATCH_TEXTS = 1 << 12
 _PARTS_AT_ONCE = 8
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
+
 _BLANK = np.uint32(ord(" "))
 _ANY_BLANK = re.compile(r"[\x00-\x20]")
 # Odd multipliers: the base of the polynomial hashes, and 2^32 over the golden ratio for scattering them.
@@ -38,6 +41,16 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in batches of a few megabytes, unless the session sets a size of its own.
+
+    Spark's 10,000 rows suit numbers. As documents they are tens of megabytes, of which a task holds several copies
+    outside the heap. Frames are computed later than they are built, so the setting stays with the session.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def utf8_values(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The bytes of each text, one at a time; a null text is empty."""
     return (value.as_py() or b"" for value in texts.cast(pa.large_binary()))
