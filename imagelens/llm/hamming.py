@@ -25,9 +25,11 @@ BITS = 64
 # Candidate counts are estimated from histograms over slices of a partition, of at most so many bits each.
 _SLICE_BITS = 11
 # Shuffling one probe costs about as much as verifying so many candidates.
-_PROBE_COST = 100
+_PROBE_COST = 1000
 _ROWS_AT_ONCE = 1 << 18
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 21
+_SMALL_TILE_SIDE = 64
+_REMEMBERED_NODES = 1 << 19
 _ENTRY_SCHEMA = "bucket bigint, fingerprint bigint, is_probe boolean"
 
 
@@ -58,12 +60,12 @@ class Partition:
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int, n_partitions: int | None = None, tile_rows: int = 1024
+    fingerprints: DataFrame, max_distance: int, n_partitions: int | None = None, tile_rows: int = 4096
 ) -> DataFrame:
     """Links (node, root) that connect exactly what chains of distances up to `max_distance` connect.
 
-    `fingerprints` has distinct bigints in `fingerprint` and is read several times. Every close pair is found and
-    verified, but a task passes on only a spanning forest of its pairs. A bucket with more than `tile_rows` entries
+    `fingerprints` has distinct bigints in `fingerprint` and is read several times. Every link is verified, and
+    a task passes on only spanning forests of the close pairs it finds. A bucket with more than `tile_rows` entries
     or probes is verified in tiles of about that size, by different tasks. `n_partitions` affects only the cost.
     """
     fingerprints = fingerprints.select("fingerprint")
@@ -76,7 +78,7 @@ def hamming_links(
             yield from _entries(_unsigned(batch), partitions, count)
 
     tiled = in_tiles(fingerprints.mapInArrow(entries_and_probes, _ENTRY_SCHEMA), "fingerprint", tile_rows)
-    return map_tiles(tiled, lambda tiles: _verify(tiles, max_distance), "node bigint, root bigint")
+    return map_tiles(tiled, _Verifier(max_distance), "node bigint, root bigint")
 
 
 def group_bits(correlations: np.ndarray, n_partitions: int) -> list[list[int]]:
@@ -180,18 +182,68 @@ def _entries(fingerprints: np.ndarray, partitions: Sequence[Partition], count: i
                 yield _entry_rows((partition.buckets(part)[:, None] ^ flips).ravel(), part.repeat(len(flips)), True)
 
 
-def _verify(tiles: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each probe with the entries of its tile, which come first in it."""
-    fingerprints, is_probe = _unsigned(tiles), tiles["is_probe"].to_numpy(zero_copy_only=False)
-    starts = run_starts(tiles["tile"].to_numpy())
-    probes = np.flatnonzero(is_probe)
-    tile = np.searchsorted(starts, probes, side="right") - 1
-    n_candidates = np.add.reduceat((~is_probe).astype(np.intp), starts)[tile]
-    for part in np.split(np.arange(len(probes)), run_starts(np.cumsum(n_candidates) // _PAIRS_AT_ONCE)[1:]):
-        left = fingerprints[probes[part]].repeat(n_candidates[part])
-        right = fingerprints[ranges(starts[tile[part]], n_candidates[part])]
-        close = (np.bitwise_count(left ^ right) <= max_distance) & (left != right)
-        yield spanning_stars(left[close].view(np.int64), right[close].view(np.int64))
+class _Verifier:
+    """Compares the probes of a task's tiles with their entries, which come first in each tile.
+
+    In a crowd of near copies nearly everything is soon connected. The verifier remembers what it has connected, up
+    to a bound. It passes on only links that join something new, and in a large tile it does not compare two members
+    of the main component.
+    """
+
+    def __init__(self, max_distance: int):
+        self.max_distance = max_distance
+        self.nodes = self.roots = np.zeros(0, np.int64)
+
+    def __call__(self, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        fingerprints, is_probe = tiles["fingerprint"].to_numpy(), tiles["is_probe"].to_numpy(zero_copy_only=False)
+        starts = run_starts(tiles["tile"].to_numpy())
+        n_probes = np.add.reduceat(is_probe.astype(np.intp), starts)
+        n_entries = np.diff(starts, append=len(is_probe)) - n_probes
+        is_large = np.minimum(n_entries, n_probes) > _SMALL_TILE_SIDE
+
+        small = np.flatnonzero(~is_large & (n_entries > 0))
+        tile = small.repeat(n_probes[small])
+        left = ranges(starts[small] + n_entries[small], n_probes[small]).repeat(n_entries[tile])
+        right = ranges(starts[tile], n_entries[tile])
+        close, roots = self._are_close(fingerprints[left], fingerprints[right]), self._roots_of(fingerprints)
+        yield self._connect(roots[left[close]], roots[right[close]])
+        for start, count, size in zip(starts[is_large], n_entries[is_large], n_probes[is_large], strict=True):
+            entries, probes = np.split(fingerprints[start : start + count + size], [count])
+            for some in np.array_split(probes, math.ceil(count * size / _PAIRS_AT_ONCE)):
+                yield self._connect(*self._close_roots(entries, some))
+
+    def _close_roots(self, entries: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        entry_roots, probe_roots = self._roots_of(entries), self._roots_of(probes)
+        main = np.sort(entry_roots)[len(entries) // 2]
+        in_main, ends = probe_roots == main, []
+        for rows, columns in ((~in_main, slice(None)), (in_main, entry_roots != main)):
+            row, column = np.nonzero(self._are_close(probes[rows, None], entries[columns]))
+            ends.append((probe_roots[rows][row], entry_roots[columns][column]))
+        return np.concatenate(ends, axis=1)
+
+    def _connect(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """The links that join these pairs of roots, which are then remembered."""
+        links = spanning_stars(left[left != right], right[left != right])
+        if len(links) and len(self.nodes) < _REMEMBERED_NODES:
+            nodes, roots = links["node"].to_numpy(), links["root"].to_numpy()
+            places = np.searchsorted(self.nodes, nodes)
+            self.roots = np.insert(_mapped(self.roots, nodes, roots), places, roots)
+            self.nodes = np.insert(self.nodes, places, nodes)
+        return links
+
+    def _roots_of(self, fingerprints: np.ndarray) -> np.ndarray:
+        return _mapped(fingerprints, self.nodes, self.roots)
+
+    def _are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right).view(np.uint64)) <= self.max_distance
+
+
+def _mapped(values: np.ndarray, keys: np.ndarray, replacements: np.ndarray) -> np.ndarray:
+    """The values, with those among the sorted `keys` replaced."""
+    if not len(keys):
+        return values
+    places = np.searchsorted(keys, values) % len(keys)
+    return np.where(keys[places] == values, replacements[places], values)
 
 
 def _entry_rows(buckets: np.ndarray, fingerprints: np.ndarray, is_probe: bool) -> pa.RecordBatch:

@@ -46,8 +46,10 @@ def test_odd_and_very_long_texts_under_plans_for_large_data(crowded_spark):
     assert sorted((row[0], row[1] % (1 << 64), row[2]) for row in found) == expected_rows(dict(enumerate(texts)))
 
 
-@pytest.mark.parametrize(("distance", "n_partitions"), [(4, None), (4, 2), (6, 3)])
-def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, distance, n_partitions):
+@pytest.mark.parametrize(
+    ("distance", "n_partitions", "tile_rows"), [(4, None, 8), (1, None, 90), (4, 2, 150), (6, 3, 999)]
+)
+def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, distance, n_partitions, tile_rows):
     draw = random.Random(distance)
 
     def flipped(value: int, count: int, among=range(64)) -> int:
@@ -55,11 +57,12 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark, distance, n_p
 
     strangers = [draw.getrandbits(64) for _ in range(120)]
     crowd = [flipped(strangers[0], draw.randrange(12), range(0, 64, 2)) for _ in range(300)]
+    crowd += [flipped(strangers[2 + number % 2], draw.randrange(7), range(14)) for number in range(900)]
     chain = itertools.accumulate(range(40), lambda value, _: flipped(value, distance), initial=strangers[1])
     borderline = [flipped(value, distance + place % 2) for place, value in enumerate(strangers)]
     prints = {value - (value >> 63 << 64): value for value in (*strangers, *crowd, *chain, *borderline)}
     rows = literal_table(spark, [[signed] for signed in prints], "fingerprint bigint").coalesce(2)
-    links = hamming.hamming_links(rows, distance, n_partitions, tile_rows=8).collect()
+    links = hamming.hamming_links(rows, distance, n_partitions, tile_rows).collect()
     expected = [sorted(group) for group in groups(prints, distance) if len(group) > 1]
     assert sorted(map(sorted, brute_force.components(links))) == sorted(expected)
 
