@@ -16,14 +16,24 @@ from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import write_out
 
 _LINKS_AT_ONCE = 1 << 20
+_NODES_PER_TASK = 1 << 18
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """(node, root) for every node that is connected to a smaller one; root is its component's smallest."""
+def connected_components(edges: DataFrame, left: str, right: str, n_nodes: int | None = None) -> DataFrame:
+    """(node, root) for every node that is connected to a smaller one; root is its component's smallest.
+
+    The fuller a task is, the more it collapses and the fewer steps are needed. Given `n_nodes`, a bound on the
+    number of nodes, the links are not spread over more tasks than they can fill.
+    """
+
+    def collapsed(links: DataFrame) -> DataFrame:
+        links = links.distinct() if n_nodes is None else links.distinct().coalesce(n_nodes // _NODES_PER_TASK + 1)
+        return write_out(links.mapInArrow(_collapse_batches, "node bigint, root bigint"))
+
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = _collapsed(links.where("node != root"))
+    links = collapsed(links.where("node != root"))
     while not _is_star_forest(links):
-        links = _collapsed(_small_star(_collapsed(_large_star(links))))
+        links = collapsed(_small_star(collapsed(_large_star(links))))
     return links
 
 
@@ -59,10 +69,6 @@ def _is_star_forest(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.expr("bool_or(has_root) AND count(*) > 1 AS open")).where("open").isEmpty()
 
 
-def _collapsed(links: DataFrame) -> DataFrame:
-    return write_out(links.distinct().mapInArrow(_collapse_batches, "node bigint, root bigint"))
-
-
 def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
