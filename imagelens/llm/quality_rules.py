@@ -67,7 +67,8 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ra
         F.length(F.concat_ws("", "words")).alias("word_chars"),
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        *_word_hashes(),
+        F.transform("words", lambda word: F.xxhash64(word)).alias("singles"),
+        F.transform("words", _ending_hash).alias("endings"),
     )
     singles, pairs, fours = F.col("singles"), F.col("pairs"), F.col("fours")
     grams = hashed.withColumn("pairs", _followed_by(singles, singles, 1))
@@ -88,19 +89,19 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[float], min_log_ra
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    singles = F.col("singles")
-    hashed = docs.select(words("text").alias("words")).select(*_word_hashes())
-    grams = hashed.select(F.explode(F.concat(singles, _followed_by(singles, singles, 1), "endings")).alias("gram"))
-    counts = dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
+    """Counting needs no grouping by document, so words become rows first and are hashed in compiled code."""
+    listed = docs.select(words("text").alias("word"))
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    single, ending = F.xxhash64("word"), _ending_hash(F.col("word"))
+    pair = F.when(F.col("following").isNotNull(), F.xxhash64(single, F.xxhash64("following")))
+    grams = listed.select(F.inline(F.arrays_zip("word", following))).select(F.explode(F.array(single, pair, ending)))
+    counts = dict(grams.groupBy(_bucket(F.col("col"), buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _word_hashes() -> list[Column]:
-    """The hashes of the `words` and of their endings; an ending hashes unlike the same letters as a whole word."""
-    return [
-        F.transform("words", lambda word: F.xxhash64(word)).alias("singles"),
-        F.transform("words", lambda word: F.bitwise_not(F.xxhash64(F.substring(word, -2, 2)))).alias("endings"),
-    ]
+def _ending_hash(word: Column) -> Column:
+    """An ending hashes unlike the same letters as a whole word."""
+    return F.bitwise_not(F.xxhash64(F.substring(word, -2, 2)))
 
 
 def _bucket(gram: Column, buckets: int) -> Column:

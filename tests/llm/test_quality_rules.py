@@ -44,6 +44,15 @@ def test_the_ratio_rejects_junk_that_the_measures_pass_whatever_its_length(spark
     assert rows[2].log_ratio == pytest.approx(rows[3].log_ratio, abs=0.1)
 
 
+def test_a_text_is_scored_by_the_same_ngrams_that_were_counted_in_it(spark):
+    docs = documents(spark, ["alpha beta gamma", "one two three"])
+    ratios = fit_log_ratios(docs.limit(1), docs, buckets=4096, prior_share=0)
+    *_, usual, seen = sorted(set(ratios))
+    # Three words, two pairs and three endings.
+    assert ratios.count(seen) == 8
+    assert [row.log_ratio for row in apply_quality_rules(docs, ratios).collect()] == pytest.approx([seen, usual])
+
+
 def test_without_a_target_or_rows_nothing_is_held_against_a_document(spark):
     docs = table(spark, "documents", [(None, junk(0))] * 2)
     assert set(fit_log_ratios(docs.limit(0), docs, 64)) == set(fit_log_ratios(docs.limit(0), docs.limit(0), 64)) == {0}
