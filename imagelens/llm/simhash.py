@@ -53,7 +53,7 @@ def near_duplicate_groups(
     prints = write_out(docs.select("doc_id", fingerprint_of("text", shingle_words).alias("fingerprint")))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     distinct = write_out(distinct)
-    roots = connected_components(hamming_links(distinct, max_distance), "node", "root")
+    roots = connected_components(hamming_links(distinct, max_distance), "node", "root", distinct.count())
     members = roots.selectExpr("explode(array(node, root)) AS fingerprint", "root").distinct()
     shared = distinct.join(members, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
     shared = write_out(shared.selectExpr("fingerprint", "coalesce(root, fingerprint) AS root", "first"))
