@@ -170,7 +170,9 @@ def new_content_metadata(arrivals: DataFrame, known_hashes: DataFrame) -> DataFr
 def recomputed_metadata(ledger: DataFrame, images: DataFrame) -> DataFrame:
     """Profile the entries made by older code again, where their pixels are still among `images`."""
     stale = ledger.where(f"status = 'ok' AND (code_version IS NULL OR code_version < {CODE_VERSION})")
-    hashed = images.where(is_readable()).select(content_hash().alias("ledger_key"), *FORMAT_COLUMNS, "pixels")
+    # For a key that might be null, the join would add a filter that hashes every image a second time.
+    key = F.coalesce(content_hash(), F.lit("")).alias("ledger_key")
+    hashed = images.where(is_readable()).select(key, *FORMAT_COLUMNS, "pixels")
     # The join below is exact, so a rough choice will do here, and no pixel is shuffled.
     found = likely_matches(hashed, stale, ["ledger_key"])
     profiles = with_statistics(found).drop("pixels").dropDuplicates(["ledger_key"])

@@ -121,9 +121,8 @@ def _split_by_bitmap(rows: DataFrame, table: DataFrame, keys: Sequence[str], n_k
     bitmap = materialize(blocks.agg(F.bitmap_construct_agg(bit).alias(bits_name)))
 
     marked = rows.withColumn(place_name, place).join(F.broadcast(bitmap), block == F.col(block_name), "left")
-    # With zeros in place of a missing block the join stays an outer one, and no null test computes the key again.
-    bits = F.coalesce(bits_name, F.lit(bytes(1)))
-    byte = F.conv(F.hex(F.substring(bits, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).try_cast("int")
+    byte = F.conv(F.hex(F.substring(bits_name, (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    # A null-safe test leaves the join an outer one, so Spark adds no null filter that would compute the key again.
     is_set = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
     return [marked.where(side).select(*_columns(rows)) for side in (is_set, ~is_set)]
 

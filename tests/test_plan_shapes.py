@@ -93,3 +93,5 @@ def test_bulk_is_sifted_by_the_key_bitmap_in_one_scan_before_any_of_it_moves(cro
     reading = [plan for plan in plans if any(f"{bulk}#" in scan for scan in steps(plan, "Scan parquet"))]
     assert sum("_key_bitmap" in plan for plan in reading) == 1
     assert not any(re.search(rf"\b({bulk}|location)#", step) for plan in reading for step in steps(plan, "Exchange"))
+    (sifting,) = (plan for plan in reading if "_key_bitmap" in plan)
+    assert len(re.findall(r"\bsha[12]\(", sifting)) <= 1
