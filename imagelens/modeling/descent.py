@@ -1,4 +1,4 @@
-"""Minimising the binary logistic objective for several penalties at once, in few passes over compact rows.
+"""Minimising logistic objectives in few passes over compact rows, binary ones for several penalties at once.
 
 Every pass standardises each block of features once and takes the loss and gradient of all models from it, so
 nothing is cached and no row leaves its task. Passes are few because the steps are quasi-Newton ones whose starting
@@ -6,9 +6,10 @@ point and curvature come from a pilot sample of bounded size. The sample only gu
 optimum of all rows.
 """
 
+import functools
 import warnings
 from collections import deque
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,20 @@ import numpy as np
 _MAX_PASSES = 500
 # A search ends when its next step promises less than this share of the objective.
 _TOLERANCE = 1e-11
+# A multinomial model is only asked for the likeliest class, which settles long before the probabilities do.
+_MULTINOMIAL_TOLERANCE = 1e-6
 _SUFFICIENT_DECREASE = 1e-4
 _SHORTEST_STEP = 1e-9
 _REMEMBERED_STEPS = 20
 _PILOT_BLOCK_ROWS = 2048
+# What each row adds to its class's curvature at least, so that steps stay finite where the pilot is fitted perfectly.
+_LEAST_CLASS_CURVATURE = 1e-3
 
 # A point has an intercept first and then the coefficients. Its measure has the loss first and then the gradient.
+# A multinomial point is such a point for each class, end to end.
 _Search = Generator[np.ndarray, np.ndarray, np.ndarray]
+# Takes a point and a gradient, and divides the gradient by an estimate of the objective's Hessian at that point.
+_Divide = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,12 @@ class Pilot:
             hessian += scaled.T @ scaled
         return hessian
 
+    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The features, labels and weights of so few rows at a time that their margins for all classes stay small."""
+        for start in range(0, len(self.labels), _PILOT_BLOCK_ROWS):
+            rows = slice(start, start + _PILOT_BLOCK_ROWS)
+            yield self.features[rows], self.labels[rows], self.weights[rows]
+
 
 def loss_and_gradient(points: np.ndarray, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each point, the summed weighted logistic loss of a block of rows followed by its gradient."""
@@ -55,6 +69,18 @@ def loss_and_gradient(points: np.ndarray, features: np.ndarray, labels: np.ndarr
     return np.column_stack([weights @ np.logaddexp(0, misses), slopes.sum(axis=0), slopes.T @ features])
 
 
+def multinomial_loss_and_gradient(
+    point: np.ndarray, features: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """A row for each class: the summed weighted cross-entropy of its rows in a block, then the class's gradient."""
+    logs, rows = _log_chances(point, features), np.arange(len(labels))
+    slopes = np.exp(logs)
+    slopes[rows, labels] -= 1
+    slopes *= weights[:, None]
+    losses = np.bincount(labels, -weights * logs[rows, labels], logs.shape[1])
+    return np.column_stack([losses, slopes.sum(axis=0), slopes.T @ features])
+
+
 def minimise(measure: Callable[[np.ndarray], np.ndarray], pilot: Pilot, penalties: Sequence[float]) -> list[np.ndarray]:
     """For each penalty, the point with the least loss plus half the penalty times its squared coefficients.
 
@@ -64,13 +90,65 @@ def minimise(measure: Callable[[np.ndarray], np.ndarray], pilot: Pilot, penaltie
     def on_pilot(points: np.ndarray) -> np.ndarray:
         return loss_and_gradient(points, pilot.features, pilot.labels, pilot.weights)
 
+    def search(start: np.ndarray, penalty: float, floor: float, memory: int) -> _Search:
+        ridge = np.r_[0, np.full(len(start) - 1, penalty)]
+
+        def divide(at: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+            return np.linalg.solve(pilot.curvature(at, floor) + np.diag(ridge), gradient)
+
+        return _descend(start, ridge, divide, memory, _TOLERANCE)
+
     # The pilot is penalised as a train set of its own size would be. Each of its optima starts the next.
     starts, point = {}, np.zeros(pilot.features.shape[1] + 1)
     for penalty in sorted(penalties, reverse=True):
-        (point,) = _run_together([_descend(point, penalty / pilot.coverage, pilot, 0, 0)], on_pilot)
+        (point,) = _run_together([search(point, penalty / pilot.coverage, 0, 0)], on_pilot)
         starts[penalty] = point
     floor = 0.1 * (1 - pilot.coverage)
-    return _run_together([_descend(starts[p], p, pilot, floor, _REMEMBERED_STEPS) for p in penalties], measure)
+    return _run_together([search(starts[p], p, floor, _REMEMBERED_STEPS) for p in penalties], measure)
+
+
+def minimise_multinomial(
+    measure: Callable[[np.ndarray], np.ndarray], pilot: Pilot, correlation: np.ndarray, penalty: float
+) -> np.ndarray:
+    """A row for each class, of the intercept and coefficients that minimise the penalised cross-entropy.
+
+    `measure` is one pass: it sums `multinomial_loss_and_gradient` over all rows. The pilot must hold every class.
+    The Hessian is too large to form. A class's part of it is taken to be the features' `correlation` times the
+    class's total curvature, which undoes the near collinearity of neighbouring pixels that would stall the search.
+    """
+    variances, axes = np.linalg.eigh(correlation)
+    variances, sizes = np.maximum(variances, 0), np.bincount(pilot.labels, pilot.weights)
+    penalised = np.tile(np.r_[0, np.ones(len(axes))], len(sizes))
+
+    def on_pilot(point: np.ndarray) -> np.ndarray:
+        return sum(multinomial_loss_and_gradient(point, *block) for block in pilot.blocks())
+
+    def descend(start: np.ndarray, penalty: float, by_class: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def divide(at: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+            bends = _LEAST_CLASS_CURVATURE * sizes
+            for features, _, weights in pilot.blocks():
+                chances = np.exp(_log_chances(at, features))
+                bends += weights @ (chances * (1 - chances))
+            gradient = gradient.reshape(len(sizes), -1)
+            along_axes = gradient[:, 1:] @ axes / (np.outer(bends, variances) + penalty)
+            return np.column_stack([gradient[:, 0] / bends, along_axes @ axes.T]).ravel()
+
+        def flattened(points: np.ndarray) -> np.ndarray:
+            sums = by_class(points[0])
+            return np.r_[sums[:, 0].sum(), sums[:, 1:].ravel()][None]
+
+        search = _descend(start, penalty * penalised, divide, _REMEMBERED_STEPS, _MULTINOMIAL_TOLERANCE)
+        return _run_together([search], flattened)[0]
+
+    priors = np.column_stack([np.log(sizes / sizes.sum()), np.zeros((len(sizes), len(axes)))]).ravel()
+    return descend(descend(priors, penalty / pilot.coverage, on_pilot), penalty, measure).reshape(len(sizes), -1)
+
+
+def _log_chances(point: np.ndarray, features: np.ndarray) -> np.ndarray:
+    by_class = point.reshape(-1, features.shape[1] + 1)
+    margins = features @ by_class[:, 1:].T + by_class[:, 0]
+    margins -= margins.max(axis=1, keepdims=True)
+    return margins - np.log(np.exp(margins).sum(axis=1, keepdims=True))
 
 
 def _run_together(searches: Sequence[_Search], measure: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
@@ -89,9 +167,8 @@ def _run_together(searches: Sequence[_Search], measure: Callable[[np.ndarray], n
     return points
 
 
-def _descend(point: np.ndarray, penalty: float, pilot: Pilot, floor: float, memory: int) -> _Search:
-    """L-BFGS on top of the pilot's Hessian, with backtracking. It yields points and is sent their measures."""
-    ridge = np.r_[0, np.full(len(point) - 1, penalty)]
+def _descend(point: np.ndarray, ridge: np.ndarray, divide: _Divide, memory: int, tolerance: float) -> _Search:
+    """L-BFGS on top of an estimated Hessian, with backtracking. It yields points and is sent their measures."""
 
     def penalised(at: np.ndarray, measured: np.ndarray) -> tuple[float, np.ndarray]:
         return measured[0] + ridge @ (at * at) / 2, measured[1:] + ridge * at
@@ -99,9 +176,9 @@ def _descend(point: np.ndarray, penalty: float, pilot: Pilot, floor: float, memo
     steps = deque(maxlen=memory)
     value, gradient = penalised(point, (yield point))
     while True:
-        direction = -_solve(pilot.curvature(point, floor) + np.diag(ridge), steps, gradient)
+        direction = -_solve(functools.partial(divide, point), steps, gradient)
         promise, length = -gradient @ direction, 1.0
-        if promise <= _TOLERANCE * value:
+        if promise <= tolerance * value:
             return point + direction
         while True:
             trial = point + length * direction
@@ -115,13 +192,13 @@ def _descend(point: np.ndarray, penalty: float, pilot: Pilot, floor: float, memo
         point, value, gradient = trial, new_value, new_gradient
 
 
-def _solve(hessian: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]], gradient: np.ndarray) -> np.ndarray:
+def _solve(divide: Callable, steps: Sequence[tuple[np.ndarray, np.ndarray]], gradient: np.ndarray) -> np.ndarray:
     """The gradient divided by the Hessian, as corrected by how the gradient changed along past steps."""
     shares = []
     for move, change in reversed(steps):
         shares.append(move @ gradient / (move @ change))
         gradient = gradient - shares[-1] * change
-    result = np.linalg.solve(hessian, gradient)
+    result = divide(gradient)
     for (move, change), share in zip(steps, reversed(shares), strict=True):
         result += (share - change @ result / (move @ change)) * move
     return result

@@ -5,19 +5,22 @@ The intercept is not penalised.
 """
 
 import math
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imagelens.functions.matrices import feature_blocks, map_features
 from imagelens.functions.pixels import is_standard
-from imagelens.modeling.descent import Pilot, loss_and_gradient, minimise
+from imagelens.modeling.descent import (
+    Pilot,
+    loss_and_gradient,
+    minimise,
+    minimise_multinomial,
+    multinomial_loss_and_gradient,
+)
 from imagelens.modeling.features import labelled_examples, split_examples
 from imagelens.modeling.scaling import Scaler, any_features, fit_scaler, fit_scaler_and_correlation, sum_blocks
 from imagelens.operators.profile import distinct_images
@@ -26,18 +29,11 @@ from imagelens.sources.tables import literal_table
 
 BASELINE_C = 0.01
 
-# At most so many rows of each class are collected to guide a binary fit; the fit itself uses all rows.
+# At most so many rows are collected to guide a fit, of each class if it is binary; the fit itself uses all rows.
 PILOT_ROWS = 8192
 
-_MAX_ITERATIONS = 2000
-# A multinomial model is only asked for the likeliest class, which settles long before the probabilities do.
-_MULTINOMIAL_TOLERANCE = 1e-5
-# With fewer rows than this, a task takes longer to schedule than to run, in every iteration.
+# With fewer rows than this, a task takes longer to schedule than to run, in every pass.
 _MIN_TASK_ROWS = 2000
-# The logistic loss never curves more than this.
-_LOSS_CURVATURE = 0.25
-# Gradients are summed in a tree that is deep enough for no node to receive many more than this.
-_GRADIENT_FAN_IN = 200
 
 _INTERCEPT_INDEX = -1
 _MODEL_SCHEMA = "feature_index int, train_mean double, train_scale double, coefficient double"
@@ -89,30 +85,32 @@ def fit_weighted(train: DataFrame, column: str, c_values: Sequence[float]) -> li
     return _fit_binary(train, column, c_values, PILOT_ROWS, balance=False)
 
 
-def fit_multinomial(train: DataFrame, column: str, c: float) -> LinearModel | None:
-    """An unweighted model, fitted by MLlib, of labels that run from 0 without gaps; None with fewer than two."""
+def fit_multinomial(train: DataFrame, column: str, c: float, pilot_rows: int = PILOT_ROWS) -> LinearModel | None:
+    """An unweighted model of labels that run from 0 without gaps; None with fewer than two."""
     rows = materialize(train.select("label", column))
-    n_rows, last_label = rows.selectExpr("count(*)", "max(label)").first()
-    if not last_label:
+    sizes = rows.groupBy("label").count().toArrow().sort_by("label")["count"].to_numpy()
+    if len(sizes) < 2:
         return None
-    n_tasks = math.ceil(n_rows / _MIN_TASK_ROWS)
-    rows = rows.coalesce(n_tasks)
+    n_rows = int(sizes.sum())
+    rows = rows.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS))
+    sample = rows.sample(min(pilot_rows / n_rows, 1.0), seed=0).limit(pilot_rows).toArrow()
     scaler, correlation = fit_scaler_and_correlation(rows, column, any_features(rows, column))
-    # MLlib averages the loss.
-    penalty = 1 / (c * n_rows)
-    rotation = _conditioning_rotation(*np.linalg.eigh(correlation), penalty / _LOSS_CURVATURE)
-    rotated = map_features(column, lambda block: scaler.standardize(block) @ rotation)
-    fitted = LogisticRegression(
-        family="multinomial",
-        regParam=penalty,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_MULTINOMIAL_TOLERANCE,
-        aggregationDepth=max(2, math.ceil(math.log(n_tasks, _GRADIENT_FAN_IN))),
-    ).fit(rows.select("label", array_to_vector(rotated).alias("features")))
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        warnings.warn(f"The fit with C={c} has not converged in {_MAX_ITERATIONS} iterations", stacklevel=1)
-    return LinearModel(scaler, fitted.coefficientMatrix.toArray() @ rotation.T, fitted.interceptVector.toArray())
+
+    # The mean of all rows stands in for a class that the sample missed.
+    missed = np.setdiff1d(np.arange(len(sizes)), sample["label"])
+    blocks = [block for chunk in sample[column].chunks if len(chunk) for block in feature_blocks(chunk)]
+    features = scaler.standardize(np.vstack([*blocks, np.tile(scaler.mean, (len(missed), 1))]))
+    labels = np.r_[sample["label"].to_numpy(), missed]
+    pilot = Pilot(features, labels, (sizes / np.bincount(labels))[labels], len(labels) / n_rows)
+
+    def measure(point: np.ndarray) -> np.ndarray:
+        def of_block(block: np.ndarray, classes: np.ndarray) -> np.ndarray:
+            return multinomial_loss_and_gradient(point, scaler.standardize(block), classes, np.ones(len(block)))
+
+        return sum_blocks(rows, column, of_block, "label")
+
+    optimum = minimise_multinomial(measure, pilot, correlation, 1 / c)
+    return LinearModel(scaler, optimum[:, 1:], optimum[:, 0])
 
 
 def fit_baseline(images: DataFrame, c: float = BASELINE_C) -> LinearModel | None:
@@ -175,19 +173,3 @@ def _fit_binary(
 
     optima = minimise(measure, pilot, [1 / c for c in c_values])
     return [LinearModel(scaler, point[None, 1:], point[:1]) for point in optima]
-
-
-def _conditioning_rotation(variances: np.ndarray, axes: np.ndarray, min_variance: float) -> np.ndarray:
-    """An orthogonal change of features under which MLlib needs tens of passes instead of many hundreds.
-
-    Neighbouring pixels are nearly collinear, which stalls L-BFGS. Rotating changes neither the penalty nor
-    the optimum, and MLlib scales every feature to unit variance while it solves, so on principal axes it
-    sees uncorrelated data. That scaling would however blow up the penalty on axes with hardly any variance.
-    The weakest are therefore blended, by a Hartley matrix, until they have `min_variance` on average.
-    """
-    mean_so_far = np.cumsum(variances) / np.arange(1, len(variances) + 1)
-    n_weak = min(np.count_nonzero(mean_so_far < min_variance) + 1, len(variances))
-    angles = 2 * np.pi * np.outer(np.arange(n_weak), np.arange(n_weak)) / n_weak
-    blend = (np.cos(angles) + np.sin(angles)) / math.sqrt(n_weak)
-    # The strongest of them takes the matrix's constant row, so that no blend is left without variance.
-    return np.hstack([axes[:, :n_weak] @ blend[::-1], axes[:, n_weak:]])

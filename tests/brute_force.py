@@ -96,7 +96,12 @@ class Logistic:
 
 
 def softmax_guesses(train: np.ndarray, target: np.ndarray, test: np.ndarray, c: float) -> np.ndarray:
-    """The predictions of multinomial logistic regression, fitted by steps under a bound on its curvature."""
+    """The classes that `softmax_margins` finds likeliest."""
+    return np.unique(target)[softmax_margins(train, target, test, c).argmax(axis=1)]
+
+
+def softmax_margins(train: np.ndarray, target: np.ndarray, test: np.ndarray, c: float) -> np.ndarray:
+    """The margins of multinomial logistic regression, fitted by steps under a bound on its curvature."""
     mean, scale = scaling(train)
     design, test_design = (np.column_stack([np.ones(len(rows)), (rows - mean) / scale]) for rows in (train, test))
     classes = np.unique(target)
@@ -107,7 +112,7 @@ def softmax_guesses(train: np.ndarray, target: np.ndarray, test: np.ndarray, c:
         odds = np.exp(design @ solution)
         residual = odds / odds.sum(axis=1, keepdims=True) - (target[:, None] == classes)
         solution -= step @ (c * design.T @ residual + penalised[:, None] * solution)
-    return classes[(test_design @ solution).argmax(axis=1)]
+    return test_design @ solution
 
 
 def components(links: Iterable[Sequence]) -> list[set]:

@@ -191,6 +191,17 @@ def test_site_holdout_matches_the_optimum(spark, sample_dir, images):
         )
 
 
+@pytest.mark.parametrize("pilot_rows", [1, 40, logistic.PILOT_ROWS])
+def test_a_multinomial_fit_reaches_the_optimum_though_its_pilot_misses_classes(spark, images, pilot_rows):
+    train = examples(images, "train")[:200]
+    rows = [{**row, "label": 2 + number if number < 3 else row["label"]} for number, row in enumerate(train)]
+    test = pixels(examples(images, "test"))
+    found = logistic.fit_multinomial(frame(spark, "images", rows), "pixels", logistic.BASELINE_C, pilot_rows)
+    best = brute_force.softmax_margins(pixels(rows), labels(rows), test, logistic.BASELINE_C)
+    reached, expected = (odds / odds.sum(axis=1, keepdims=True) for odds in np.exp([found.margins(test), best]))
+    assert reached == pytest.approx(expected, abs=5e-3)
+
+
 def test_sources_are_predicted_as_well_as_by_the_exact_model(spark, tmp_path):
     rows = small_collection(train=90, test=45)
     for number, row in enumerate(rows):
