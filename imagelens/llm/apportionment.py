@@ -1,8 +1,17 @@
-"""Sharing a total by weight when every party has an upper limit."""
+"""Sharing a total by weight when every party has an upper limit.
+
+Each method comes in two forms: on arrays, for the few parties of one task, and on a table of parties of any length.
+"""
 
 import heapq
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from imagelens.plans.ordering import with_rank
+
+_CLAIMS_AT_ONCE = 1 << 16
 
 
 def capped_shares(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -43,3 +52,52 @@ def sainte_lague(seats: int, votes: np.ndarray, caps: np.ndarray) -> np.ndarray:
         if held[party] < caps[party]:
             heapq.heappush(claims, claim(party))
     return held
+
+
+def capped_share_of(parties: DataFrame, total: float) -> Column:
+    """The `capped_shares` of a stored table of parties (weight, cap), as an expression over those two columns."""
+    (level,) = _levels(parties, total)
+    return F.least(F.col("cap").cast("double"), level * F.col("weight"))
+
+
+def with_seats(parties: DataFrame, seats: int) -> DataFrame:
+    """Add the `seats` that `sainte_lague` gives to a stored table of parties (party, weight, cap).
+
+    `party` is unique, and the lower one wins a tie. One divisor surely gives out too few seats and another enough.
+    Only the quotients between the two are ranked, which are at most three times as many as the parties.
+    """
+    n_parties = parties.count()
+    levels = _levels(parties, seats - n_parties, seats + n_parties)
+    held, most = (F.least("cap", F.floor(level * F.col("weight") + 0.5)) for level in levels)
+    open_seats = seats - (parties.select(F.sum(held)).first()[0] or 0)
+
+    first = F.col("first")
+    claims = parties.where(held < most)
+    claims = claims.withColumn("first", F.explode(F.sequence(held, most - 1, F.lit(_CLAIMS_AT_ONCE))))
+    claims = claims.withColumn("seat", F.explode(F.sequence(first, F.least(first + _CLAIMS_AT_ONCE, most) - 1)))
+    claims = claims.selectExpr("party", "seat", "weight / (2 * seat + 1) AS quotient")
+    ranked = with_rank(claims, [], [-F.col("quotient"), "party", "seat"], "rank")
+    won = ranked.where(F.col("rank") <= open_seats).groupBy("party").agg(F.count("*").alias("seats"))
+    return parties.join(won, "party", "left").withColumn("seats", held + F.coalesce("seats", F.lit(0)))
+
+
+def _levels(parties: DataFrame, *totals: float) -> list[float]:
+    """For each total, the share per unit of weight at which it is used up, or at which every party has its cap.
+
+    A pass shares out what the parties at their caps leave. That is a Newton step, so there are few of them.
+    """
+
+    def sums_at(level: float) -> Column:
+        is_full = F.col("cap") <= level * F.col("weight")
+        # Unlike doubles, decimals add up to the same in any order.
+        weight = F.col("weight").cast("decimal(38, 18)")
+        return F.struct(F.sum(F.when(is_full, F.col("cap"))), F.sum(F.when(~is_full, weight)))
+
+    levels, previous = [0.0] * len(totals), None
+    while levels != previous:
+        previous, sums = levels, parties.select(*map(sums_at, levels)).first()
+        levels = [
+            max(level, (total - (given or 0)) / float(weight)) if weight else level
+            for level, total, (given, weight) in zip(previous, totals, sums, strict=True)
+        ]
+    return levels

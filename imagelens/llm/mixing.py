@@ -2,25 +2,26 @@
 
 Each source's documents are dealt to shards, laid end to end in a seeded order and cut into blocks. The budget's
 blocks are apportioned to the sources, and each source's to its shards. A shard meets its quota by going through
-its blocks in another seeded order, from the start again if need be. The plan shuffles only sizes, never text.
+its blocks in another seeded order, from the start again if need be. The plan shuffles only sizes, never text,
+and the sources stay in a table, so every host of a crawl can be one.
 """
 
-import itertools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from imagelens.llm.apportionment import capped_shares, sainte_lague
+from imagelens.llm.apportionment import capped_share_of, sainte_lague, with_seats
 from imagelens.llm.documents import identified
 from imagelens.llm.text import SPACE, WORD, words
 from imagelens.plans.joins import lookup, unused_names
-from imagelens.plans.lineage import write_out
+from imagelens.plans.lineage import materialize, write_out
+from imagelens.plans.ordering import with_rank
 from imagelens.sources.tables import literal_table
 
-Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Sequence[float]
 
 # Blocks are made short enough that the lightest source's share of the budget holds so many.
 _LEAST_BLOCKS = 512
@@ -28,18 +29,13 @@ _LEAST_BLOCKS = 512
 _RUN_WORDS = 8192
 
 
-def repeating_weights(*pattern: float) -> Weights:
-    """Weights that go to the sources in turn, starting over at the end of the pattern."""
-    return lambda sources: list(itertools.islice(itertools.cycle(pattern), len(sources)))
-
-
 def plan_mix(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: int = 3, block_words: int = 2048, seed: int = 0
 ) -> DataFrame:
     """Decide which words of `docs` (doc_id, text, source) the mix takes, and how often. Reruns agree.
 
-    `weights` maps sources to their weights, 0 for those that it lacks, or is a function of the list of sources in
-    code point order with null last. The sources share `budget` times the corpus's words. No source's target is
+    `weights` maps sources to their weights, 0 for those that it lacks, or is a pattern that repeats along the sources
+    in code point order with null last. The sources share `budget` times the corpus's words. No source's target is
     above `max_passes` times its size; the excess goes to the others. Blocks have at most `block_words` words.
 
     Every row gives one: doc_id, size (its words), source_size, target, taken (words, repeats counted), source, and
@@ -51,7 +47,7 @@ def plan_mix(
     # Inside a struct a null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source"))
     sizes = write_out(docs.select("doc_id", origin.alias("origin"), F.size(words("text")).cast("long").alias("size")))
-    sources, block_words = _source_quotas(sizes, weights, budget, max_passes, block_words)
+    sources, block_words = _source_quotas(_weighted_sources(sizes, weights), budget, max_passes, block_words)
     dealt = lookup(sizes, sources, ["origin"]).withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     dealt = dealt.withColumn("shard", F.pmod("lot", "n_shards"))
     dealt = lookup(dealt, _shard_quotas(dealt, max_passes, block_words), ["origin", "shard"])
@@ -95,28 +91,39 @@ def _copies(pieces: Column, size: Column) -> Column:
     return F.flatten(F.transform(F.flatten(F.transform(F.array(spaced), cut)), repeated))
 
 
-def _source_quotas(
-    sizes: DataFrame, weights: Weights, budget: float, max_passes: int, block_words: int
-) -> tuple[DataFrame, int]:
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+    """One row per source with its size, documents and weight. `party` is its place in code point order, from 1."""
+    sources = sizes.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    sources = with_rank(sources, [], [F.isnull("origin.source"), F.coalesce("origin.source", F.lit(""))], "party")
+    if isinstance(weights, Mapping):
+        rows = [(source, float(weight)) for source, weight in weights.items()]
+        named = literal_table(sizes.sparkSession, rows, "source string, weight double")
+        weighted = lookup(sources, named.select(F.struct("source").alias("origin"), "weight"), ["origin"], "left")
+    else:
+        turn = F.expr(f"int((party - 1) % {len(weights)})")
+        weighted = sources.withColumn("weight", F.lit(list(map(float, weights)))[turn])
+    return materialize(weighted.fillna({"weight": 0.0}))
+
+
+def _source_quotas(sources: DataFrame, budget: float, max_passes: int, block_words: int) -> tuple[DataFrame, int]:
     """One row per source with its target, its blocks and its number of shards; and the length of a block."""
-    totals = sizes.groupBy("origin.source").agg(F.sum("size").alias("size"), F.count("*").alias("n_docs")).toArrow()
-    totals = totals.sort_by("source")
-    names, size = totals["source"].to_pylist(), totals["size"].to_numpy()
-    votes = np.array(weights(names) if callable(weights) else [weights.get(name, 0) for name in names], float)
-    wanted = budget * size.sum()
-    targets = capped_shares(wanted, votes, max_passes * size)
-    if votes.any():
-        block_words = int(np.clip(wanted * votes[votes > 0].min() / votes.sum() / _LEAST_BLOCKS, 1, block_words))
-    caps = -(-max_passes * size // block_words)
+    lightest = "try_divide(min(nullif(weight, 0)), sum(cast(weight AS decimal(38, 18))))"
+    n_words, lightest_share = sources.selectExpr("coalesce(sum(source_size), 0)", lightest).first()
+    wanted = budget * n_words
+    if lightest_share:
+        block_words = int(np.clip(wanted * lightest_share / _LEAST_BLOCKS, 1, block_words))
+
+    in_words = sources.withColumn("cap", max_passes * F.col("source_size"))
+    targeted = in_words.withColumn("target", capped_share_of(in_words, wanted))
+    targeted = targeted.withColumn("used_up", F.expr("target >= cap"))
+    in_blocks = targeted.withColumn("cap", F.expr(f"(cap + {block_words} - 1) div {block_words}"))
     # A source that is used up ends in a short block, which must not cost the others a whole one.
-    used_up = targets >= max_passes * size
-    blocks = sainte_lague(int(caps[used_up].sum()) + round(targets[~used_up].sum() / block_words), votes, caps)
+    sums = "sum(cap) FILTER (WHERE used_up)", "sum(cast(target AS decimal(38, 9))) FILTER (WHERE NOT used_up)"
+    whole_blocks, other_words = (value or 0 for value in in_blocks.selectExpr(*sums).first())
+    seated = with_seats(in_blocks, whole_blocks + round(other_words / block_words))
     # The number of shards and their size both grow with the square root of a source's documents.
-    n_shards = np.ceil(np.sqrt(totals["n_docs"].to_numpy()) / 4).astype(np.int64)
-    rows = list(zip(names, size.tolist(), targets.tolist(), blocks.tolist(), n_shards.tolist(), strict=True))
-    schema = "source string, source_size bigint, target double, source_blocks bigint, n_shards bigint"
-    table = literal_table(sizes.sparkSession, rows, schema)
-    return table.withColumn("origin", F.struct("source")).drop("source"), block_words
+    n_shards = "ceil(sqrt(n_docs) / 4) AS n_shards"
+    return seated.selectExpr("origin", "source_size", "target", "seats AS source_blocks", n_shards), block_words
 
 
 def _shard_quotas(dealt: DataFrame, max_passes: int, block_words: int) -> DataFrame:

@@ -13,7 +13,7 @@ from imagelens.llm.training import is_held_out
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import scratch_folder
 
-SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
+SOURCE_WEIGHTS = (5, 2, 1)
 
 URL_RULES = (
     url_filter.UrlRule("block", "net", "/"),

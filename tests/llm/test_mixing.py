@@ -9,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from imagelens.llm import queries
-from imagelens.llm.apportionment import capped_shares, sainte_lague
+from imagelens.llm.apportionment import capped_share_of, capped_shares, sainte_lague, with_seats
 from imagelens.llm.mixing import mix_sources, plan_mix
+from imagelens.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes, words_of
 from tests.support import read_rows
 
@@ -66,6 +67,21 @@ def test_trillions_of_seats_take_no_longer():
     assert sainte_lague(8 * 10**12, [5, 2, 1], [10**15] * 3).tolist() == [5 * 10**12, 2 * 10**12, 10**12]
 
 
+@pytest.mark.parametrize("seats", [7, 700, 10**12])
+def test_a_table_of_parties_is_served_like_an_array_of_them(crowded_spark, seats):
+    weights, caps = np.resize([5.0, 2.0, 1.0, 0.0, 0.1], 60), np.arange(60) * 37 % 50
+    rows = list(zip(range(60), weights, caps, strict=True))
+    parties = literal_table(crowded_spark, rows, "party bigint, weight double, cap bigint")
+    found = sorted(with_seats(parties, seats).select("party", "seats", capped_share_of(parties, seats)).collect())
+    assert [row[1] for row in found] == sainte_lague(seats, weights, caps).tolist()
+    assert [row[2] for row in found] == pytest.approx(capped_shares(seats, weights, caps))
+
+
+def test_thousands_of_sources_meet_their_targets(spark):
+    rows = [(number, numbered(number, 1 + number % 70), None, f"host{number % 2500}") for number in range(3000)]
+    assert_meets_targets(plan_mix(table(spark, "documents", rows), queries.SOURCE_WEIGHTS).collect(), rows)
+
+
 def test_the_sample_meets_its_targets(spark, sample_dir):
     rows = [(row["doc_id"], row["text"], None, row["source"]) for row in read_rows(sample_dir, "documents")]
     assert_meets_targets(queries.source_mix(spark, sample_dir).collect(), rows)
