@@ -28,7 +28,7 @@ DEFAULT_THRESHOLD = 0.5
 CONSTANT_SCENARIO = "test (always pneumonia)"
 
 # A 95% interval reaches this many standard errors to either side.
-_Z_95 = 1.96
+Z_95 = 1.96
 
 
 def validation_thresholds(steps: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def rate_confidence_intervals(metrics: DataFrame, by: Sequence[str] = CURVE) ->
         'sensitivity', fn + tp, tp,
         'specificity', tn + fp, tn) AS (metric, n_trials, n_correct)"""
     rates = metrics.selectExpr(*by, trials).withColumn("rate", F.try_divide("n_correct", "n_trials"))
-    margin = f"{_Z_95}D * sqrt(try_divide(rate * (1 - rate), n_trials))"
+    margin = f"{Z_95}D * sqrt(try_divide(rate * (1 - rate), n_trials))"
     return rates.selectExpr(
         "*",
         f"if(rate - {margin} < 0, 0, rate - {margin}) AS ci_low",

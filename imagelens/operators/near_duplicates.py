@@ -26,38 +26,80 @@ _IMAGES_AT_ONCE = 256
 
 
 def pooled_images(images: DataFrame, exports: DataFrame) -> DataFrame:
-    """The rows of the collection and of later exports, with ids that tell them apart."""
+    """The rows of the collection and of later exports, with ids that tell them apart. Only exports have `export_id`."""
     columns = ("split", "label", *_PIXEL_COLUMNS)
-    exported = exports.select(F.concat(F.lit("export:"), "export_id").alias("image_id"), *columns)
-    return images.select(image_id().alias("image_id"), *columns).union(exported)
+    exported = exports.select(F.concat(F.lit("export:"), "export_id").alias("image_id"), *columns, "export_id")
+    return images.select(image_id().alias("image_id"), *columns).unionByName(exported, allowMissingColumns=True)
 
 
-def near_duplicate_images(
+def near_duplicate_images(pool: DataFrame, **options) -> DataFrame:
+    """The members of each group of linked images that are not all exact copies, with the group's size and splits.
+
+    The options are those of `linked_images`.
+    """
+    grouped = materialize(linked_images(pool, **options).dropna(subset="root"))
+    summaries = grouped.groupBy("root").agg(
+        F.expr("min(image_id) AS group_id"),
+        F.expr("count(*) AS group_size"),
+        F.expr("bigint(size(collect_set(split))) AS n_splits"),
+    )
+    return lookup(grouped.select("root", "image_id", "split", "label"), summaries, ["root"]).drop("root")
+
+
+def screen_exports(pool: DataFrame, **options) -> DataFrame:
+    """Decide for each export among the `pooled_images` whether it may join its split, so that no X-ray comes in twice.
+
+    An export's family is its exact copies and everything linked to them. Its `verdict` is the first of these to apply:
+    `unreadable`; `leak`, if the collection has one of the family in another split; `known`, if it has one at all;
+    `repeat`, if one has a smaller `export_id`; `admit`. `copy_of` names the image that makes the export needless, and
+    `label_conflict` says whether the family carries both labels. The options are those of `linked_images`.
+    """
+    family = F.expr("coalesce(string(root), content_hash)")
+    members = materialize(linked_images(pool, **options).withColumn("family", family).drop("root", "content_hash"))
+    families = members.dropna(subset="family").groupBy("family")
+    families = families.agg(
+        # Null sorts first, so an image of the collection goes before any export.
+        F.expr("min(struct(export_id, image_id)) AS first"),
+        F.expr("min(split) FILTER (WHERE export_id IS NULL) AS first_split"),
+        F.expr("max(split) FILTER (WHERE export_id IS NULL) AS last_split"),
+        F.expr("bool_or(label <=> 0) AND bool_or(label <=> 1) AS label_conflict"),
+    )
+    verdict = """CASE
+        WHEN family IS NULL THEN 'unreadable'
+        WHEN split != first_split OR split != last_split THEN 'leak'
+        WHEN first.export_id IS NULL THEN 'known'
+        WHEN first.export_id < export_id THEN 'repeat'
+        ELSE 'admit' END AS verdict"""
+    return lookup(members.dropna(subset="export_id"), families, ["family"], "left").selectExpr(
+        "export_id",
+        "split",
+        "label",
+        verdict,
+        "nullif(first.image_id, image_id) AS copy_of",
+        "coalesce(label_conflict, false) AS label_conflict",
+    )
+
+
+def linked_images(
     pool: DataFrame, min_correlation: float = MIN_CORRELATION, recall: float = 0.99, tile_rows: int = 256
 ) -> DataFrame:
-    """The members of each group of linked images that are not all exact copies, with the group's size and splits.
+    """Each image once and without pixels, with its `content_hash` if readable and its group's `root` if it is linked.
 
-    Unreadable images and those under 24 pixels on a side take no part. A link is never invented, and one right at
+    Unreadable images and those under 24 pixels on a side have no links. A link is never invented, and one right at
     `min_correlation` is found with about probability `recall`; closer copies are all but certain to be found.
     """
+    hashed = pool.withColumn("content_hash", F.when(is_readable(), content_hash()))
+    members = materialize(hashed.drop(*_PIXEL_COLUMNS).distinct())
     usable = pool.where(is_readable() & (F.least("height", "width") >= WINDOW_SIDE))
-    usable = usable.withColumn("content_hash", content_hash())
-    members = materialize(usable.select("image_id", "split", "label", "content_hash").distinct())
     # A checkpoint fixes the numbers, and exact copies are one node.
-    contents = usable.select("content_hash", *_PIXEL_COLUMNS).distinct()
+    contents = usable.select(content_hash().alias("content_hash"), *_PIXEL_COLUMNS).distinct()
     contents = materialize(contents.withColumn("node", F.monotonically_increasing_id()))
     hasher = WindowHasher(contents.count(), min_correlation, recall)
     roots = _linked_contents(contents.drop("content_hash"), hasher, min_correlation, tile_rows)
 
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
     groups = lookup(contents.select("content_hash", "node"), linked, ["node"]).drop("node")
-    grouped = materialize(lookup(members, groups, ["content_hash"]))
-    summaries = grouped.groupBy("root").agg(
-        F.expr("min(image_id) AS group_id"),
-        F.expr("count(*) AS group_size"),
-        F.expr("bigint(size(collect_set(split))) AS n_splits"),
-    )
-    return lookup(grouped, summaries, ["root"]).drop("root", "content_hash")
+    return lookup(members, groups, ["content_hash"], "left")
 
 
 def _linked_contents(contents: DataFrame, hasher: WindowHasher, min_correlation: float, tile_rows: int) -> DataFrame:

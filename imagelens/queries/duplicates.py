@@ -44,8 +44,12 @@ def verify_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of re-encoded, shifted, cropped or resized copies among the collection and the later exports."""
-    pool = near_duplicates.pooled_images(*inputs.tables(spark, data_dir, "images", "exported_images"))
-    return near_duplicates.near_duplicate_images(pool)
+    return near_duplicates.near_duplicate_images(_pool(spark, data_dir))
+
+
+def export_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which later exports may join their split, and which repeat or leak an X-ray in an exact or altered copy."""
+    return near_duplicates.screen_exports(_pool(spark, data_dir))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,7 @@ def _groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(inputs.profiles(spark, data_dir).select("image_id", "split", "label", "pixel_sha1"))
+
+
+def _pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicates.pooled_images(*inputs.tables(spark, data_dir, "images", "exported_images"))

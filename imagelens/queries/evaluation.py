@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from imagelens.operators import bootstrap, evaluation, roc, sketches
+from imagelens.operators import bootstrap, calibration, challengers, evaluation, roc, sketches
 from imagelens.operators.evaluation import CURVE, MODEL
 from imagelens.operators.profile import distinct_images
 from imagelens.queries import inputs
@@ -28,6 +28,17 @@ def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.auc_confidence_intervals(_steps(spark, data_dir), CURVE)
 
 
+def auc_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each classifier's AUC lies from that of the best one on val, with a paired 95% interval."""
+    scores = inputs.scores(spark, data_dir)
+    return challengers.auc_differences(scores, challengers.best_on_validation(scores))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's reliability curve on each split, with its calibration error and Brier score."""
+    return calibration.score_calibration(inputs.scores(spark, data_dir), CURVE)
+
+
 def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's threshold that maximises sensitivity plus specificity on val."""
     return roc.youden_threshold(roc.roc_steps(inputs.scores(spark, data_dir).where("split = 'val'"), MODEL), MODEL)

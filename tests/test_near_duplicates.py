@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from imagelens.operators.near_duplicates import near_duplicate_images, pooled_images
+from imagelens.operators.near_duplicates import near_duplicate_images, pooled_images, screen_exports
 from imagelens.queries import duplicates
 from imagelens.spec import BYTES_PER_VALUE
 from tests import brute_force
@@ -87,5 +87,23 @@ def test_planted_versions_chains_and_crowds_are_grouped(request, session, tile_r
     ]
 
 
-def test_no_images_give_no_groups(spark, empty_dir):
-    assert duplicates.near_duplicate_images(spark, empty_dir).collect() == []
+def test_only_the_first_export_of_a_new_x_ray_is_admitted(spark):
+    images = [image("train", 0, 0, picture(0)), image("train", 1, 1, picture(1)), image("test", 0, 1, picture(1))]
+    cases = {
+        1: ("test", 0, np.roll(picture(0), 1, 0), "leak", "train_00000", True),
+        2: ("train", 1, picture(0), "known", "train_00000", True),
+        3: ("train", 1, picture(1), "leak", "test_00000", False),
+        9: ("val", None, picture(2), "admit", None, False),
+        10: ("test", 0, picture(2).astype(np.uint16) * 99, "repeat", "export:9", False),
+        11: ("val", 0, picture(3)[:5], "admit", None, False),
+        12: ("val", 7, picture(3)[:5], "repeat", "export:11", False),
+        13: ("val", 0, np.full((28, 28), np.nan, np.float32), "unreadable", None, False),
+    }
+    exports = [{"export_id": key, "split": c[0], "label": c[1], **pixel_columns(c[2])} for key, c in cases.items()]
+    pool = pooled_images(frame(spark, "images", images), frame(spark, "exported_images", exports * 2))
+    assert sorted(screen_exports(pool).collect()) == [(key, *case[:2], *case[3:]) for key, case in cases.items()]
+
+
+@pytest.mark.parametrize("query", [duplicates.near_duplicate_images, duplicates.export_screening])
+def test_no_images_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
