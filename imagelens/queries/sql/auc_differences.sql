@@ -19,7 +19,8 @@ WITH paired AS (
         abs(1 - label - their_below / nullif(n_others, 0)) AS theirs
     FROM counted
 )
-SELECT model_name, split, champion, count(*) FILTER (label = 0) AS n_negative, count(*) FILTER (label = 1) AS n_positive,
+SELECT model_name, split, champion,
+    count(*) FILTER (label = 0) AS n_negative, count(*) FILTER (label = 1) AS n_positive,
     avg(own) FILTER (label = 1) AS roc_auc, avg(theirs) FILTER (label = 1) AS champion_auc,
     avg(own - theirs) FILTER (label = 1) AS difference,
     sqrt(var_samp(own - theirs) FILTER (label = 0) / n_negative
