@@ -33,6 +33,16 @@ def test_the_key_bitmap_keeps_every_match_and_few_others(crowded_spark):
     assert n_matching == 1000 <= n_kept < 2000
 
 
+def test_the_key_bitmap_of_a_large_table_stays_small_and_loses_no_match(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda table: sent.append(table) or broadcast(table))
+    kept = likely_matches(spark.range(-50_000, 50_000), spark.range(3_000_000), ["id"])
+    n_kept, n_matching = kept.selectExpr("count(*)", "count_if(id >= 0)").first()
+    assert n_matching == 50_000 <= n_kept < 51_000
+    (bitmap,) = sent
+    assert bitmap.selectExpr("sum(length(_key_bitmap))").first()[0] <= 32 << 20
+
+
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, crowded_spark):
     small, large = (lookup(session.range(100), session.range(10), ["id"]) for session in (spark, crowded_spark))
     assert "BroadcastHashJoin" in plan_of(small)
