@@ -1,63 +1,87 @@
-"""An image as square windows that can be correlated, and their perceptual hashes."""
+"""An image as square windows that can be correlated, and short sketches of them."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
+PIXEL_COLUMNS = ["height", "width", "channels", "dtype", "pixels"]
 WINDOW_SIDE = 24
 THUMBNAIL_SIDE = 28
+SKETCH_LENGTH = 32
 
-# Hashes are made from the cosine coefficients up to this frequency. Those of radiographs fall off about as 1 / f,
-# while the noise of re-encoding is flat; so they are weighted by frequency, up to where noise would take over.
-_MAX_FREQUENCY = 10
-_MAX_WEIGHT = 8
-# The width of a hash cell, in units of the distance that the noise between two barely linked windows amounts to.
-_CELL_WIDTH = 9
-_AGREEMENT = 1 - math.sqrt(2 / math.pi) / _CELL_WIDTH
+_OFFSETS = np.array(list(np.ndindex(THUMBNAIL_SIDE - WINDOW_SIDE + 1, THUMBNAIL_SIDE - WINDOW_SIDE + 1)))
+# A sketch counts this many steps to the length of a unit window.
+_STEPS = 254
+# Averaging leaves rounding errors in a constant window, below this share of its mean.
+_FLAT = 1e-11
 
 
-def unit_windows(height: int, width: int, channels: int, dtype: str, pixels: bytes) -> np.ndarray:
-    """Every window of the image's thumbnail as a centred unit vector, the central one first. A constant one is 0.
+def thumbnails(images: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Each image with its channels averaged, and sides above 28 shrunk to 28 by area."""
+    for row in zip(*images.select(PIXEL_COLUMNS).columns, strict=True):
+        height, width, channels, dtype, pixels = (value.as_py() for value in row)
+        values = np.frombuffer(pixels, np.dtype(dtype).newbyteorder("<")).reshape(height, width, channels)
+        thumbnail = values.mean(axis=2, dtype=np.float64)
+        if max(height, width) > THUMBNAIL_SIDE:
+            thumbnail = _area_weights(height) @ thumbnail @ _area_weights(width).T
+        yield thumbnail
 
-    The thumbnail averages the channels, and shrinks sides above 28 to 28 by area. The dot product of two such
-    vectors is the windows' Pearson correlation.
+
+def unit_windows(thumbnail: np.ndarray) -> np.ndarray:
+    """Every window of a thumbnail as a centred unit vector, the central one first. A constant one is 0.
+
+    The dot product of two such vectors is the windows' Pearson correlation.
     """
-    values = np.frombuffer(pixels, np.dtype(dtype).newbyteorder("<")).reshape(height, width, channels)
-    thumbnail = values.mean(axis=2, dtype=np.float64)
-    if max(height, width) > THUMBNAIL_SIDE:
-        thumbnail = _area_weights(height) @ thumbnail @ _area_weights(width).T
     grid = np.lib.stride_tricks.sliding_window_view(thumbnail, (WINDOW_SIDE, WINDOW_SIDE))
     central = (grid.shape[0] - 1) // 2 * grid.shape[1] + (grid.shape[1] - 1) // 2
     windows = np.roll(grid.reshape(-1, WINDOW_SIDE**2), -central, axis=0)
     means = windows.mean(axis=1, keepdims=True)
     windows -= means
     lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows))[:, None]
-    # Averaging leaves rounding errors in a constant window.
-    return windows / np.where(lengths > 1e-11 * np.abs(means), lengths, np.inf)
+    return windows / np.where(lengths > _FLAT * np.abs(means), lengths, np.inf)
 
 
-class WindowHasher:
-    """Bands of quantised random projections (Datar et al. 2004) of a window's low frequencies.
+def sketch_reach(min_correlation: float) -> float:
+    """How far apart the sketches of two windows with that correlation can lie, with an allowance for rounding."""
+    return _STEPS * math.sqrt(2 * (1 - min_correlation)) + math.sqrt(SKETCH_LENGTH / 6)
 
-    Bands get longer as the collection grows, so that strangers stay apart, and more numerous, so that two windows
-    whose noise leaves them only just at `min_correlation` still share a bucket with probability `recall`.
-    """
 
-    def __init__(self, n_images: int, min_correlation: float, recall: float, seed: int = 0) -> None:
-        band_length = max(math.ceil(math.log2(n_images + 1)), 8)
-        n_bands = math.ceil(math.log(1 - recall) / math.log(1 - _AGREEMENT**band_length))
-        basis = _weighted_cosines()
-        noise = math.sqrt(2 * (1 - min_correlation)) * np.linalg.norm(basis) / WINDOW_SIDE
-        random = np.random.default_rng(seed)
-        self._directions = basis.T @ random.standard_normal((len(basis), n_bands * band_length)) / (_CELL_WIDTH * noise)
-        self._offsets = random.random(n_bands * band_length)
-        self._multipliers = random.integers(1 << 62, size=(n_bands, band_length + 1))
+class WindowSketcher:
+    """A unit window's coordinates along the principal axes of a sample of thumbnails, in a byte each.
+
+    Projecting and clipping only ever bring two windows closer. So the sample decides how well strangers are
+    kept apart, but not whether copies stay together.
+    """
 
-    def buckets(self, windows: np.ndarray) -> np.ndarray:
-        """The distinct buckets of all bands of those windows that are not constant."""
-        cells = np.floor(windows[windows.any(axis=1)] @ self._directions + self._offsets).astype(np.int64)
-        band, factors = self._multipliers[:, 0], self._multipliers[:, 1:]
-        return np.unique(band + (cells.reshape(-1, *factors.shape) * factors).sum(axis=2))
+    def __init__(self, sample: Sequence[np.ndarray]) -> None:
+        centres = np.reshape([unit_windows(thumbnail)[0].copy() for thumbnail in sample], (-1, WINDOW_SIDE**2))
+        mean = centres.sum(axis=0) / max(len(centres), 1)
+        axes = _STEPS * np.linalg.eigh((centres - mean).T @ (centres - mean)).eigenvectors[:, -SKETCH_LENGTH:]
+        self._origin = (mean @ axes).astype(np.float32)
+        # Centring the axes has the effect of centring every window.
+        self._axes = _at_every_offset(axes - axes.mean(axis=0)).astype(np.float32)
+        self._boxes = _at_every_offset(np.ones((WINDOW_SIDE**2, 1)))
+
+    def sketches(self, images: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each window that is not constant: its thumbnail's position, whether it is central, and its sketch."""
+        padded = np.zeros((len(images), THUMBNAIL_SIDE, THUMBNAIL_SIDE))
+        # Measured from a pixel that all windows share, the sums of squares keep their precision.
+        levels = np.array([image[WINDOW_SIDE // 2, WINDOW_SIDE // 2] for image in images])
+        for frame, image, level in zip(padded, images, levels, strict=True):
+            frame[: image.shape[0], : image.shape[1]] = image - level
+        values = padded.reshape(-1, THUMBNAIL_SIDE**2)
+        means = values @ self._boxes / WINDOW_SIDE**2
+        lengths = np.sqrt(np.maximum(values**2 @ self._boxes - means**2 * WINDOW_SIDE**2, 0))
+        slack = np.reshape([image.shape for image in images], (-1, 1, 2)) - WINDOW_SIDE
+        kept = (_OFFSETS <= slack).all(axis=2) & (lengths > _FLAT * np.abs(means + levels[:, None]))
+
+        scales = np.maximum(lengths.max(axis=1, keepdims=True), np.finfo(float).tiny)
+        products = ((values / scales).astype(np.float32) @ self._axes).reshape(*kept.shape, SKETCH_LENGTH)
+        steps = products[kept] / (lengths / scales)[kept, None].astype(np.float32) - self._origin
+        is_central = (_OFFSETS == slack // 2).all(axis=2)
+        return np.nonzero(kept)[0], is_central[kept], np.rint(steps).clip(-127, 127).astype(np.int8)
 
 
 def _area_weights(side: int) -> np.ndarray:
@@ -67,10 +91,9 @@ def _area_weights(side: int) -> np.ndarray:
     return np.maximum(np.minimum(edges[1:], pixels[1:]) - np.maximum(edges[:-1], pixels[:-1]), 0) / side
 
 
-def _weighted_cosines() -> np.ndarray:
-    steps = np.arange(WINDOW_SIDE)
-    waves = np.cos(np.pi * np.outer(steps, steps + 0.5) / WINDOW_SIDE)
-    waves /= np.linalg.norm(waves, axis=1, keepdims=True)
-    frequencies = np.hypot.outer(steps, steps).ravel()
-    kept = (frequencies > 0) & (frequencies <= _MAX_FREQUENCY)
-    return np.kron(waves, waves)[kept] * np.minimum(frequencies[kept], _MAX_WEIGHT)[:, None]
+def _at_every_offset(weights: np.ndarray) -> np.ndarray:
+    """Columns of weights for a window's pixels as weights for a thumbnail's, once for each place of the window."""
+    placed = np.zeros((THUMBNAIL_SIDE, THUMBNAIL_SIDE, len(_OFFSETS), weights.shape[1]))
+    for place, (top, left) in enumerate(_OFFSETS):
+        placed[top:, left:][:WINDOW_SIDE, :WINDOW_SIDE, place] = weights.reshape(WINDOW_SIDE, WINDOW_SIDE, -1)
+    return placed.reshape(THUMBNAIL_SIDE**2, -1)

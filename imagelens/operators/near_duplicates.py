@@ -1,7 +1,7 @@
 """Copies of an X-ray that exact hashes miss: re-encoded, shifted, cropped, resized or with other grey levels.
 
 Two images are linked if the central window of either correlates almost perfectly with some window of the other.
-Perceptual hashes say which images to compare, and every link is verified on the pixels.
+Sketches of the windows say which images to compare, and every link is verified on the pixels.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from imagelens.functions.identity import image_id
 from imagelens.functions.pixels import content_hash, is_readable
-from imagelens.functions.windows import WINDOW_SIDE, WindowHasher, unit_windows
+from imagelens.functions.windows import PIXEL_COLUMNS, WINDOW_SIDE, thumbnails, unit_windows
+from imagelens.operators.window_search import CELL_WINDOWS, candidate_buckets
 from imagelens.plans.components import connected_components, spanning_stars
 from imagelens.plans.joins import lookup
 from imagelens.plans.lineage import materialize, write_out
@@ -21,13 +22,10 @@ from imagelens.plans.tiles import in_tiles, map_tiles
 
 MIN_CORRELATION = 0.998
 
-_PIXEL_COLUMNS = ["height", "width", "channels", "dtype", "pixels"]
-_IMAGES_AT_ONCE = 256
-
 
 def pooled_images(images: DataFrame, exports: DataFrame) -> DataFrame:
     """The rows of the collection and of later exports, with ids that tell them apart. Only exports have `export_id`."""
-    columns = ("split", "label", *_PIXEL_COLUMNS)
+    columns = ("split", "label", *PIXEL_COLUMNS)
     exported = exports.select(F.concat(F.lit("export:"), "export_id").alias("image_id"), *columns, "export_id")
     return images.select(image_id().alias("image_id"), *columns).unionByName(exported, allowMissingColumns=True)
 
@@ -81,38 +79,43 @@ def screen_exports(pool: DataFrame, **options) -> DataFrame:
 
 
 def linked_images(
-    pool: DataFrame, min_correlation: float = MIN_CORRELATION, recall: float = 0.99, tile_rows: int = 256
+    pool: DataFrame,
+    min_correlation: float = MIN_CORRELATION,
+    recall: float = 0.99,
+    tile_rows: int = 256,
+    cell_windows: int = CELL_WINDOWS,
 ) -> DataFrame:
     """Each image once and without pixels, with its `content_hash` if readable and its group's `root` if it is linked.
 
     Unreadable images and those under 24 pixels on a side have no links. A link is never invented, and one right at
-    `min_correlation` is found with about probability `recall`; closer copies are all but certain to be found.
+    `min_correlation` is found with about probability `recall`; closer copies are all but certain to be found. A task
+    searches about `cell_windows` windows at a time, and correlates about `tile_rows` images with as many others.
     """
     hashed = pool.withColumn("content_hash", F.when(is_readable(), content_hash()))
-    members = materialize(hashed.drop(*_PIXEL_COLUMNS).distinct())
+    members = materialize(hashed.drop(*PIXEL_COLUMNS).distinct())
     usable = pool.where(is_readable() & (F.least("height", "width") >= WINDOW_SIDE))
     # A checkpoint fixes the numbers, and exact copies are one node.
-    contents = usable.select(content_hash().alias("content_hash"), *_PIXEL_COLUMNS).distinct()
+    contents = usable.select(content_hash().alias("content_hash"), *PIXEL_COLUMNS).distinct()
     contents = materialize(contents.withColumn("node", F.monotonically_increasing_id()))
-    hasher = WindowHasher(contents.count(), min_correlation, recall)
-    roots = _linked_contents(contents.drop("content_hash"), hasher, min_correlation, tile_rows)
+    buckets = write_out(candidate_buckets(contents, min_correlation, recall, cell_windows))
+    roots = _linked_contents(contents.drop("content_hash"), buckets, min_correlation, tile_rows)
 
     linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
     groups = lookup(contents.select("content_hash", "node"), linked, ["node"]).drop("node")
     return lookup(members, groups, ["content_hash"], "left")
 
 
-def _linked_contents(contents: DataFrame, hasher: WindowHasher, min_correlation: float, tile_rows: int) -> DataFrame:
+def _linked_contents(contents: DataFrame, buckets: DataFrame, min_correlation: float, tile_rows: int) -> DataFrame:
     """The connected components of the verified links.
 
     Central windows are the entries of the buckets, and all windows probe them. First each probe is compared with
     its bucket's leader alone, which in linear time joins a crowd of true copies. Then only those pairs of a bucket
     are compared that are not both in the leader's component by now.
     """
-    entries = write_out(_buckets(contents, hasher, central_only=True))
+    entries = buckets.where("NOT is_probe").drop("is_probe")
     leaders = entries.groupBy("bucket").agg(F.expr("min(node) AS leader"), F.expr("count(*) > 1 AS shared"))
     leaders = materialize(leaders)
-    probes = lookup(_buckets(contents, hasher, central_only=False), leaders, ["bucket"], wide=True)
+    probes = lookup(buckets.where("is_probe").drop("is_probe"), leaders, ["bucket"])
     probes = write_out(probes.where("shared OR node != leader"))
 
     def verified(rows: DataFrame) -> DataFrame:
@@ -141,22 +144,10 @@ def _linked_contents(contents: DataFrame, hasher: WindowHasher, min_correlation:
     return connected_components(roots.union(verified(remaining)), "node", "root")
 
 
-def _buckets(contents: DataFrame, hasher: WindowHasher, central_only: bool) -> DataFrame:
-    def window_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _IMAGES_AT_ONCE):
-                part = batch.slice(start, _IMAGES_AT_ONCE)
-                found = [hasher.buckets(windows[: 1 if central_only else None]) for windows in _windows(part)]
-                nodes = part["node"].to_numpy().repeat(list(map(len, found)))
-                yield pa.record_batch({"bucket": np.concatenate(found), "node": nodes})
-
-    return contents.mapInArrow(window_buckets, "bucket bigint, node bigint")
-
-
 def _verify(tiles: pa.RecordBatch, min_correlation: float) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the links between each tile's entries and its probes."""
     nodes, is_probe = tiles["node"].to_numpy(), tiles["is_probe"].to_numpy(zero_copy_only=False)
-    windows, forests = _windows(tiles), []
+    windows, forests = map(unit_windows, thumbnails(tiles)), []
     for start, size in zip(*np.unique(tiles["tile"], return_index=True, return_counts=True)[1:], strict=True):
         n_entries = size - is_probe[start : start + size].sum()
         centres = np.array([next(windows)[0].copy() for _ in range(n_entries)]).reshape(n_entries, WINDOW_SIDE**2)
@@ -164,8 +155,3 @@ def _verify(tiles: pa.RecordBatch, min_correlation: float) -> Iterator[pa.Record
         probe, entry = np.nonzero(np.reshape(best, (size - n_entries, n_entries)) >= min_correlation)
         forests.append(spanning_stars(nodes[start + n_entries + probe], nodes[start + entry]))
     yield pa.concat_batches(forests)
-
-
-def _windows(images: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for row in zip(*images.select(_PIXEL_COLUMNS).columns, strict=True):
-        yield unit_windows(*(value.as_py() for value in row))

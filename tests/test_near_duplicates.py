@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from imagelens.functions.windows import WindowSketcher, sketch_reach
+from imagelens.operators import near_duplicates
 from imagelens.operators.near_duplicates import near_duplicate_images, pooled_images, screen_exports
 from imagelens.queries import duplicates
 from imagelens.spec import BYTES_PER_VALUE
@@ -87,6 +89,51 @@ def test_planted_versions_chains_and_crowds_are_grouped(request, session, tile_r
     ]
 
 
+def as_exports(pictures: list[np.ndarray]) -> list[dict]:
+    return [{"export_id": key, "split": "test", "label": None, **pixel_columns(p)} for key, p in enumerate(pictures)]
+
+
+def test_strangers_and_a_crowd_bring_only_a_few_rows_each_into_joins(spark, monkeypatch):
+    joined, lookup = [], near_duplicates.lookup
+
+    def counting_lookup(rows, *args, **options):
+        joined.append(rows.count())
+        return lookup(rows, *args, **options)
+
+    monkeypatch.setattr(near_duplicates, "lookup", counting_lookup)
+    crowd = (picture(0) + np.random.default_rng(0).normal(0, 0.5, (700, 28, 28))).astype(np.float32)
+    exports = as_exports([*crowd, *map(picture, range(1, 1301))])
+    pool = pooled_images(frame(spark, "images", []), frame(spark, "exported_images", exports))
+    found = near_duplicate_images(pool).select("image_id", "group_id").collect()
+    assert sorted(found) == sorted((f"export:{key}", "export:0") for key in range(700))
+    assert max(joined) <= 3 * len(exports)
+
+
+@pytest.mark.parametrize("cell_windows", [20, 3000])
+def test_barely_linked_copies_meet_across_cells_and_in_overfull_ones(spark, cell_windows):
+    random = np.random.default_rng(0)
+    patterns = random.normal(0, 1, (28, 28, 32))
+    originals = [picture(0) + patterns @ random.normal(0, 2, 32) for _ in range(200)]
+    copies = [np.roll(p + patterns @ random.normal(0, 0.38, 32), random.integers(-2, 3, 2), (0, 1)) for p in originals]
+    crowd = picture(1) + random.normal(0, 0.5, (50, 28, 28))
+    exports = as_exports([values.astype(np.float32) for values in (*originals, *copies, *crowd)])
+    pool = pooled_images(frame(spark, "images", []), frame(spark, "exported_images", exports))
+    expected = expected_groups([], exports)
+    assert sorted(near_duplicate_images(pool, cell_windows=cell_windows).collect()) == expected
+    assert 150 < len(expected) < 400
+
+
+@pytest.mark.parametrize(("gain", "level"), [(1, 0), (1e30, 0), (1e-40, 0), (1e-3, 1e6)])
+def test_a_crop_keeps_its_sketch_whatever_the_grey_levels(gain, level):
+    sketcher = WindowSketcher([picture(seed).astype(float) for seed in range(50)])
+    whole = picture(3).astype(float)
+    positions, is_central, sketches = sketcher.sketches([whole, np.ones((28, 26)), whole[1:, 2:27] * gain + level])
+    assert np.bincount(positions).tolist() == [25, 0, 8]
+    original, cropped = sketches[is_central].astype(float)
+    assert np.linalg.norm(original - cropped) <= sketch_reach(1)
+    assert np.linalg.norm(original - sketches[0]) > sketch_reach(0.998)
+
+
 def test_only_the_first_export_of_a_new_x_ray_is_admitted(spark):
     images = [image("train", 0, 0, picture(0)), image("train", 1, 1, picture(1)), image("test", 0, 1, picture(1))]
     cases = {
